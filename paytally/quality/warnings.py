@@ -1,0 +1,18 @@
+"""Telling the operator about findings without gathering them."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+
+def warn_of(findings: DataFrame, what: str) -> int:
+    """Log how many findings there are, with the first as an example, and return the number."""
+    count, example = findings.agg(F.count("*"), F.min(F.struct("*"))).first()
+    if count:
+        log.warning("%d %s, such as %s", count, what, example.asDict())
+    return count

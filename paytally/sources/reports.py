@@ -1,0 +1,163 @@
+"""PDF reports as pages with their text and ruled tables.
+
+A task only lists each file's marks: pieces of text and straight lines with their positions. Spark
+then lays out every page on its own after one shuffle, so a long report is spread over many tasks.
+Lines that touch form a table, their positions form its grid, and each piece of text falls into
+the cell in which it starts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from paytally.schemas import FILE_KEY
+from paytally.sources.decoding import UNREADABLE, decode_files
+from paytally.sources.files import read_files
+from paytally.sources.pdf import Document
+
+REPORT_SUFFIXES = (".pdf",)
+
+# Distances in points. Rules this close count as one, text this close in height shares a line,
+# and pieces of text this close belong to one word.
+SNAP = 5.0
+SAME_LINE = 3.0
+SAME_WORD = 1.0
+
+_MARKS = {
+    "page_no": "int",
+    "x0": "double",
+    "y0": "double",
+    "x1": "double",
+    "y1": "double",
+    "text": "string",
+    "error": "string",
+}
+_PAGE = (*FILE_KEY, "page_no", "error")
+_TABLE = (*_PAGE, "band", "strip")
+
+
+def _marks(content: bytes) -> list[tuple]:
+    # The blank mark keeps an empty page from vanishing.
+    return [
+        (page_no, *mark, None)
+        for page_no, marks in enumerate(Document(content).pages(), 1)
+        for mark in [(None,) * 5, *marks]
+    ]
+
+
+def _boxes(marks: DataFrame) -> DataFrame:
+    """Marks as boxes measured downward. Text is reduced to the point at which it starts."""
+    width, height = F.abs(F.col("x1") - F.col("x0")), F.abs(F.col("y1") - F.col("y0"))
+    is_rule = F.isnull("text") & (F.least(width, height) < 1) & (width + height > SNAP)
+    return marks.select(
+        *_PAGE,
+        "text",
+        F.coalesce(is_rule, F.lit(False)).alias("is_rule"),
+        (height > width).alias("upright"),
+        F.least("x0", "x1").alias("left"),
+        F.greatest("x0", "x1").alias("right"),
+        (-F.greatest("y0", "y1")).alias("top"),
+        (-F.least("y0", "y1")).alias("bottom"),
+    )
+
+
+def _with_islands(boxes: DataFrame, by: Sequence[str], low: str, high: str, name: str) -> DataFrame:
+    """Number the stretches of one axis that rules cover; the marks outside them get null."""
+    along = Window.partitionBy(*by).orderBy(low, F.desc("is_rule"), high)
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    reached = boxes.withColumn("reach", F.max(F.when(F.col("is_rule"), F.col(high))).over(earlier))
+    beyond = F.col(low) - F.col("reach")
+    opens = F.col("is_rule") & (F.isnull("reach") | (beyond > SNAP))
+    island = F.when(F.col("is_rule") | (beyond <= 0), F.count_if(opens).over(along))
+    return reached.withColumn(name, island).drop("reach")
+
+
+def _with_lines(boxes: DataFrame) -> DataFrame:
+    downward = Window.partitionBy(*_PAGE).orderBy("top", F.desc("is_rule"), "bottom")
+    baseline = F.when(F.isnotnull("text"), F.col("top"))
+    step = baseline - F.max(baseline).over(downward.rowsBetween(Window.unboundedPreceding, -1))
+    stepped = boxes.withColumn("step", step)
+    return stepped.withColumn("line", F.count_if(F.col("step") > SAME_LINE).over(downward))
+
+
+def _snapped(positions: str) -> Column:
+    """Sorted positions without those that lie too close behind their predecessor."""
+    return F.filter(positions, lambda at, i: (i == 0) | (at - F.get(positions, i - 1) > SNAP))
+
+
+def _slot(edges: str, position: str) -> Column:
+    return F.size(F.filter(edges, lambda edge: edge <= F.col(position))) - 1
+
+
+def _joined(pieces: str) -> Column:
+    """Sorted pieces of text as one text, with line breaks and spaces where they stand apart."""
+
+    def separated(piece: Column, index: Column) -> Column:
+        before = F.get(pieces, index - 1)
+        separator = F.when(piece["line"] != before["line"], "\n").when(
+            F.abs(piece["left"] - before["right"]) > SAME_WORD, " "
+        )
+        return F.concat_ws("", separator, piece["text"])
+
+    return F.array_join(F.transform(pieces, separated), "")
+
+
+def _lay_out(marks: DataFrame) -> DataFrame:
+    boxes = _with_islands(_with_lines(_boxes(marks)), _PAGE, "top", "bottom", "band")
+    boxes = _with_islands(boxes, [*_PAGE, "band"], "left", "right", "strip")
+
+    def rules_at(position: str, wanted: Column) -> Column:
+        positions = F.collect_set(F.when(F.col("is_rule") & wanted, F.col(position)))
+        return F.sort_array(positions.over(Window.partitionBy(*_TABLE)))
+
+    upright = F.col("upright")
+    placed = (
+        boxes.withColumns({"xs": rules_at("left", upright), "ys": rules_at("top", ~upright)})
+        .withColumns({"xs": _snapped("xs"), "ys": _snapped("ys")})
+        .withColumn("cell", F.array(_slot("ys", "top"), _slot("xs", "left")))
+    )
+    piece = F.when(F.isnotnull("text"), F.struct("line", "left", "right", "text"))
+    cells = placed.groupBy(*_TABLE, "cell").agg(
+        F.max(F.size("ys") - 1).alias("rows"),
+        F.max(F.size("xs") - 1).alias("columns"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+    )
+
+    all_pieces = F.sort_array(F.flatten(F.collect_list("pieces"))).alias("pieces")
+    filled = F.when(F.size("pieces") > 0, F.struct("cell", _joined("pieces")))
+    tables = cells.groupBy(*_TABLE, "rows", "columns").agg(
+        F.map_from_entries(F.collect_list(filled)).alias("texts"), all_pieces
+    )
+    rows, columns = F.col("rows"), F.col("columns")
+    grid = F.transform(
+        F.sequence(F.lit(0), rows - 1),
+        lambda row: F.transform(
+            F.sequence(F.lit(0), columns - 1),
+            lambda column: F.try_element_at("texts", F.array(row, column)),
+        ),
+    )
+    # A lone box around some text is no table.
+    is_table = (rows > 0) & (columns > 0) & (rows + columns > 2)
+    table = F.when(is_table, F.struct("band", "strip", grid.alias("grid")))
+    pages = tables.groupBy(*_PAGE).agg(F.sort_array(F.collect_list(table)).alias("found"), all_pieces)
+    return pages.select(
+        *FILE_KEY,
+        "page_no",
+        F.when(F.isnull("error"), _joined("pieces")).alias("text"),
+        F.when(F.isnull("error"), F.col("found.grid")).alias("tables"),
+        "error",
+    )
+
+
+def decode_reports(files: DataFrame) -> DataFrame:
+    """One row per page, with its text and tables; a damaged file gives one page with an error."""
+    damaged = (1, None, None, None, None, None, UNREADABLE)
+    return _lay_out(decode_files(files.select(*FILE_KEY, "content"), _marks, _MARKS, damaged))
+
+
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the PDF files in the networks' folders."""
+    return decode_reports(read_files(spark, root, REPORT_SUFFIXES))
