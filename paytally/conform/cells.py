@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.functions.months import month_form, parse_month
+from paytally.functions.months import first_form, parse_month
 from paytally.functions.numbers import parse_number, whole
+from paytally.operators.selection import require_keys
 
 
 def _distinct_cells(grid: DataFrame) -> DataFrame:
@@ -27,7 +28,5 @@ def cells_as_numbers(grid: DataFrame) -> DataFrame:
 
 def cells_as_months(grid: DataFrame) -> DataFrame:
     """Every text that is a month label, with its form and month."""
-    read = _distinct_cells(grid).withColumns(
-        {"form": month_form("cell"), "month": parse_month("cell")}
-    )
-    return read.dropna(subset="month")
+    labels = require_keys(_distinct_cells(grid), month=parse_month("cell"))
+    return labels.select("cell", "occurrences", first_form("cell").alias("form"), "month")

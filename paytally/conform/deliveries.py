@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 from paytally import schemas
 from paytally.conform.rules import MIN_NAME_LENGTH
 from paytally.functions.numbers import finite
-from paytally.functions.text import strip_to_null
+from paytally.functions.text import strip
 from paytally.operators.selection import first_per_key, latest_period
 from paytally.schemas import ARRIVAL_ORDER
 
 
-def tidy(deliveries: DataFrame, min_name_length: int = 1) -> DataFrame:
-    """Tidy every row of any of the delivery tables. Names that are too short become null."""
+def tidy(deliveries: DataFrame) -> DataFrame:
+    """Tidy every row of any of the delivery tables."""
     columns = {name: finite(name) for name, kind in deliveries.dtypes if kind == "double"}
     for month in {"month", "report_month"} & set(deliveries.columns):
         columns[month] = F.trunc(month, "month")
     if "bank_name" in deliveries.columns:
-        columns["bank_name"] = strip_to_null("bank_name", min_name_length)
+        columns["bank_name"] = strip("bank_name")
     return deliveries.withColumns(columns)
 
 
@@ -33,6 +33,10 @@ def _dated(deliveries: DataFrame, month: str) -> DataFrame:
     return deliveries.where(F.col(month).isNotNull())
 
 
+def _named(deliveries: DataFrame, min_length: int) -> DataFrame:
+    return deliveries.where(F.length("bank_name") >= min_length)
+
+
 def _first_arrivals(rows: DataFrame, key: Sequence[str], figures: Iterable[str]) -> DataFrame:
     first = first_per_key(rows.select(*key, *ARRIVAL_ORDER, *figures), key, ARRIVAL_ORDER)
     return first.drop(*ARRIVAL_ORDER)
@@ -46,12 +50,12 @@ def monthly_deliveries(monthly_figures: DataFrame) -> DataFrame:
 def quality_deliveries(bank_quality: DataFrame, keep_undated: bool = False) -> DataFrame:
     """The tidied deliveries that have a proper bank name and, unless asked otherwise, a month."""
     rows = bank_quality if keep_undated else _dated(bank_quality, "report_month")
-    return tidy(rows, MIN_NAME_LENGTH).dropna(subset="bank_name")
+    return _named(tidy(rows), MIN_NAME_LENGTH)
 
 
 def flow_deliveries(bank_flows: DataFrame, min_name_length: int = 1) -> DataFrame:
     """The tidied deliveries that have a month and a bank name."""
-    return tidy(_dated(bank_flows, "month"), min_name_length).dropna(subset="bank_name")
+    return _named(tidy(_dated(bank_flows, "month")), min_name_length)
 
 
 def published_months(monthly_figures: DataFrame) -> DataFrame:

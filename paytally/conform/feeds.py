@@ -6,16 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.conform.rules import FEED, FEED_FORMS
-from paytally.functions.months import DAY_FORM, fits, parse_date, readable_label
+from paytally.functions.months import DAY_FORM, parse_date, spelt_in
 from paytally.functions.text import first_match, strip
 from paytally.operators.headers import cell
-from paytally.operators.selection import first_per_key
+from paytally.operators.selection import first_per_key, require_keys
 from paytally.schemas import MONTH_KEY
 from paytally.sources.feeds import chosen_feeds, feed_tables
 
 
-def _reads_all(labels: str, form: str) -> Column:
-    return F.forall(labels, lambda label: fits(label, form))
+def _common_form(labels: str) -> Column:
+    """The first form in which every label is a real date, or null."""
+
+    def all_spelt_in(form: str) -> Column:
+        return F.forall(labels, lambda label: spelt_in(label, [form]))
+
+    all_real = F.forall(labels, lambda label: parse_date(label, FEED_FORMS).isNotNull())
+    return F.when(all_real, first_match((all_spelt_in(form), form) for form in FEED_FORMS))
 
 
 def feed_rows(feeds: DataFrame) -> DataFrame:
@@ -24,27 +30,23 @@ def feed_rows(feeds: DataFrame) -> DataFrame:
     A feed is trusted only if a single form reads every one of its month labels.
     """
     records = F.slice("table", 2, F.size("table"))
-    labels = F.transform(records, lambda fields: strip(cell("month", fields)))
-    readable = F.transform(
-        F.filter(labels, lambda label: label != ""), lambda label: readable_label(label)
-    )
+    labels = F.transform(records, lambda fields: cell("month", fields))
     tables = (
         feed_tables(chosen_feeds(feeds))
         .withColumn("columns", FEED.map_header(F.get("table", 0)))
         .withColumns(FEED.positions("columns"))
-        .withColumn("labels", readable)
-        .withColumn("form", first_match((_reads_all("labels", form), form) for form in FEED_FORMS))
+        .withColumn("labels", F.filter(labels, lambda label: strip(label) != ""))
+        .withColumn("form", _common_form("labels"))
     )
     trusted = F.when(F.col("form").isNotNull(), records)
     rows = tables.select("*", F.posexplode(trusted).alias("position", "cells"))
-    date = parse_date(cell("month"))
-    month = F.when(F.col("form") == DAY_FORM, date).otherwise(F.trunc(date, "month"))
-    return rows.select(
+    month = F.when(F.col("form") == DAY_FORM, F.col("date")).otherwise(F.trunc("date", "month"))
+    return require_keys(rows, date=parse_date(cell("month"), FEED_FORMS)).select(
         "network_id",
         (F.col("position") + 1).alias("record_no"),
         month.alias("month"),
         *FEED.parse_figures(),
-    ).dropna(subset="month")
+    )
 
 
 def feed_series(rows: DataFrame) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from paytally.conform.rules import REPORT_FORMS, REPORT_TABLE
 from paytally.functions.months import SHORT_NAMES, first_day, month_number, parse_month
 from paytally.functions.numbers import parse_figure
+from paytally.functions.text import SPACE_PATTERN
 from paytally.operators.headers import cell, holds_a_cell
-from paytally.operators.selection import first_per_key, stack
+from paytally.operators.selection import first_per_key, require_keys, stack
 from paytally.schemas import FILE_KEY, MONTH_KEY, TOTAL_FIGURES
 
 PAGE_KEY = (*FILE_KEY, "page_no")
 MENTION_ORDER = ("path", "page_no", "table_idx", "row_idx")
 
 # A month, the banks live, the volume and the value: "Apr-23  414  8,863.26  14,15,504.71".
-_GAP = r"\p{IsWhite_Space}++"
+_GAP = f"{SPACE_PATTERN}++"
 _DECIMAL = r"([\d,]++(?:\.\d*+)?)"
 _TEXT_RECORD = (
     rf"({'|'.join(SHORT_NAMES)})[-–](\d{{4}}|\d{{2}})"
@@ -44,10 +45,8 @@ def report_table_rows(pages: DataFrame) -> DataFrame:
     # The header needs no filter of its own: its month cell is no month.
     rows = tables.select("*", F.posexplode("table").alias("row_idx", "cells"))
     read = F.when(F.col("is_usual"), month("cells", usual_form))
-    read = read.otherwise(month("cells", other_form))
-    return rows.select(
-        *PAGE_KEY, "table_idx", "row_idx", read.alias("month"), *REPORT_TABLE.parse_figures()
-    ).dropna(subset="month")
+    dated = require_keys(rows, month=read.otherwise(month("cells", other_form)))
+    return dated.select(*PAGE_KEY, "table_idx", "row_idx", "month", *REPORT_TABLE.parse_figures())
 
 
 def report_text_rows(pages: DataFrame, strict: bool = False) -> DataFrame:

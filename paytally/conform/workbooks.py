@@ -18,29 +18,38 @@ from paytally.functions.calendar import calendar_columns
 from paytally.functions.guessing import guess_month
 from paytally.functions.text import first_match, strip_to_null
 from paytally.operators.headers import cell
-from paytally.operators.selection import first_per_key
+from paytally.operators.selection import first_per_key, require_keys
 from paytally.operators.skew import lookup_join
 from paytally.schemas import FILE_KEY, MONTH_KEY, SHEET_ORDER, TOTAL_FIGURES
 
 
-def _readers(label: Column) -> dict[str, Column]:
-    """For each possible outcome of a vote, whether it reads the label."""
-    readers = {form: months.fits(label, form) for form in rules.YEARLY_FORMS}
-    return {**readers, months.ANY_FORM: label.isNotNull()}
+def _with_reading(rows: DataFrame, label: Column) -> DataFrame:
+    """Add the label's ``month`` and first ``form``, both null if no yearly form reads it."""
+    dated = rows.withColumn("month", months.parse_month(label, rules.YEARLY_FORMS))
+    return dated.withColumn("form", F.when(F.isnotnull("month"), months.first_form(label)))
 
 
-def _with_vote(labels: DataFrame, per_network: bool) -> DataFrame:
-    """Add the ``vote`` of each file, or of its whole network, to counted distinct labels."""
+def _readers() -> dict[str, Column]:
+    """For each possible outcome of a vote, whether it reads a row's label."""
+    first, month = F.col("form"), F.col("month")
+    readers = {form: months.also_reads(form, first, month) for form in rules.YEARLY_FORMS}
+    return {**readers, months.ANY_FORM: month.isNotNull()}
+
+
+def _elected(labels: DataFrame, per_network: bool) -> DataFrame:
+    """The counted labels that are read by the vote of their file, or of their whole network."""
+    uses, readers = F.col("uses"), _readers()
 
     def vote(total: Callable[[Column], Column]) -> Column:
-        uses, readers = F.col("uses"), _readers(F.col("label"))
-        votes = {form: total(F.when(read, uses)) for form, read in readers.items()}
+        votes = {form: total(F.when(readers[form], uses)) for form in rules.YEARLY_FORMS}
         return months.winning_form(votes, total(uses), rules.VOTE_ABOVE_PCT).alias("vote")
 
     if per_network:
-        return lookup_join(labels, labels.groupBy("network_id").agg(vote(F.sum)), ["network_id"])
-    file = Window.partitionBy(*FILE_KEY)
-    return labels.select("*", vote(lambda uses: F.sum(uses).over(file)))
+        voted = lookup_join(labels, labels.groupBy("network_id").agg(vote(F.sum)), ["network_id"])
+    else:
+        file = Window.partitionBy(*FILE_KEY)
+        voted = labels.select("*", vote(lambda counted: F.sum(counted).over(file)))
+    return voted.where(first_match((F.col("vote") == form, read) for form, read in readers.items()))
 
 
 def yearly_rows(
@@ -48,35 +57,23 @@ def yearly_rows(
 ) -> DataFrame:
     """The rows of yearly files whose month label is in the form that wins the file's vote.
 
-    Of the rows that repeat a label only the first is returned. That leaves the vote's window a
-    row per distinct readable label, which the calendar bounds, however long a sheet is.
+    Of the rows that repeat a month in one form only the first is returned. That leaves the vote's
+    window a number of rows that the calendar bounds, however long a sheet is.
 
     Args:
         guess: Where no form wins, also keep the labels whose month can only be guessed.
         vote_per_network: Hold one vote over all of a network's files, which loses the files
             that are written in a minority form.
     """
-    text = cell("month")
-    label = months.readable_label(text, rules.YEARLY_FORMS)
-    guessed = F.when(label.isNull(), guess_month(text)) if guess else F.lit(None)
-    parsed = table_rows(grid, layouts, rules.YEARLY).where(text.isNotNull())
-    parsed = parsed.select(
-        *FILE_KEY,
-        label.alias("label"),
-        guessed.cast("date").alias("guessed"),
-        F.struct("row_idx", *rules.YEARLY.columns.parse_figures()).alias("row"),
-    )
-    labels = parsed.groupBy(*FILE_KEY, "label", "guessed").agg(
+    label = cell("month")
+    rows = _with_reading(table_rows(grid, layouts, rules.YEARLY).where(label.isNotNull()), label)
+    if guess:
+        rows = rows.withColumn("month", F.coalesce("month", guess_month(label)))
+    parsed = rows.withColumn("row", F.struct("row_idx", *rules.YEARLY.columns.parse_figures()))
+    labels = parsed.groupBy(*FILE_KEY, "month", "form").agg(
         F.count("*").alias("uses"), F.min("row").alias("row")
     )
-
-    readers = _readers(F.col("label"))
-    readers[months.ANY_FORM] |= F.isnotnull("guessed")
-    kept = _with_vote(labels, vote_per_network).where(
-        first_match((F.col("vote") == form, read) for form, read in readers.items())
-    )
-    month = F.coalesce(months.parse_month("label"), "guessed")
-    return kept.select(*FILE_KEY, month.alias("month"), "row.*")
+    return _elected(labels, vote_per_network).select(*FILE_KEY, "month", "row.*")
 
 
 def yearly_series(rows: DataFrame) -> DataFrame:
@@ -95,8 +92,7 @@ def yearly_labels(grid: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def month_votes(labels: DataFrame) -> DataFrame:
     """Each file's month form by its own vote and by its network's, and the labels each reads."""
-    readable = labels.withColumn("label", months.readable_label("cell", rules.YEARLY_FORMS))
-    readers = _readers(F.col("label"))
+    readable, readers = _with_reading(labels, F.col("cell")), _readers()
     tally = {form: f"read_{number}" for number, form in enumerate(readers)}
     files = readable.groupBy(*FILE_KEY).agg(
         F.count("*").alias("labels"),
@@ -137,18 +133,13 @@ def quality_rows(grid: DataFrame, layouts: DataFrame, not_banks: Sequence[str] =
     A footer such as ``Total`` counts as a bank unless it is listed, in any case, in ``not_banks``.
     """
     report_month = months.month_in_file_name("path")
-    rows = (
-        table_rows(grid, layouts, rules.BANK_QUALITY, report_month=report_month)
-        .select(
-            *FILE_KEY,
-            "row_idx",
-            "report_month",
-            strip_to_null(cell("bank_name"), rules.MIN_NAME_LENGTH).alias("bank_name"),
-            *rules.BANK_QUALITY.columns.parse_figures(),
-        )
-        .dropna(subset="bank_name")
+    rows = require_keys(
+        table_rows(grid, layouts, rules.BANK_QUALITY, report_month=report_month),
+        bank_name=strip_to_null(cell("bank_name"), rules.MIN_NAME_LENGTH),
     )
-    return rows.where(~F.lower("bank_name").isin([name.lower() for name in not_banks]))
+    banks = rows.where(~F.lower("bank_name").isin([name.lower() for name in not_banks]))
+    figures = rules.BANK_QUALITY.columns.parse_figures()
+    return banks.select(*FILE_KEY, "row_idx", "report_month", "bank_name", *figures)
 
 
 def monthly_sheet_rows(
@@ -156,25 +147,17 @@ def monthly_sheet_rows(
 ) -> DataFrame:
     """The dated rows of combined workbooks' monthly sheets, with P2P and P2M figures if any."""
     month = months.parse_month(cell("month"), rules.MONTHLY_SHEET_FORMS)
-    return (
-        table_rows(grid, layouts, profile)
-        .select(*FILE_KEY, "row_idx", month.alias("month"), *profile.columns.parse_figures())
-        .dropna(subset="month")
-    )
+    rows = require_keys(table_rows(grid, layouts, profile), month=month)
+    return rows.select(*FILE_KEY, "row_idx", "month", *profile.columns.parse_figures())
 
 
 def flow_sheet_rows(
     grid: DataFrame, layouts: DataFrame, profile: rules.SheetProfile = rules.BANK_FLOWS
 ) -> DataFrame:
     """What each bank sent and received, from the bank sheets of combined workbooks."""
-    return (
-        table_rows(grid, layouts, profile)
-        .select(
-            *FILE_KEY,
-            "row_idx",
-            months.parse_month(cell("month"), rules.FLOW_SHEET_FORMS).alias("month"),
-            strip_to_null(cell("bank_name")).alias("bank_name"),
-            *profile.columns.parse_figures(),
-        )
-        .dropna(subset=["month", "bank_name"])
+    rows = require_keys(
+        table_rows(grid, layouts, profile),
+        month=months.parse_month(cell("month"), rules.FLOW_SHEET_FORMS),
+        bank_name=strip_to_null(cell("bank_name")),
     )
+    return rows.select(*FILE_KEY, "row_idx", "month", "bank_name", *profile.columns.parse_figures())

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paytally.functions.text import first_match, strip
+from paytally.functions.text import SPACE_PATTERN, first_match
 
 MONTH_NAMES = (
     "January",
@@ -50,12 +50,26 @@ DAY_FORM = "28-04-2023"
 ANY_FORM = "any"
 
 # A date cell reaches us as an ISO date. It has no spelling of its own, so it fits every form.
-_DATE_CELL = rf"{_YEAR}-\d\d-\d\d"
+DATE_CELL = "iso"
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 
 
-def _spelt_in(text: Column, forms: Sequence[str]) -> Column:
-    spellings = "|".join([_DATE_CELL, *(FORMS[form] for form in forms)])
-    return text.rlike(rf"^(?i:{spellings})\z")
+def spelt_in(label: Column | str, forms: Sequence[str]) -> Column:
+    """Whether a label, without outer white space, is spelt like one of the forms."""
+    spellings = "|".join([_ISO_DATE, *(FORMS[form] for form in forms)])
+    return F.rlike(label, F.lit(rf"^{SPACE_PATTERN}*+(?i:{spellings}){SPACE_PATTERN}*+\z"))
+
+
+def first_form(label: Column | str) -> Column:
+    """The first form that the label is spelt in, ``iso`` for a date cell, or null."""
+    forms = ((spelt_in(label, [form]), form) for form in FORMS)
+    return first_match([(spelt_in(label, []), DATE_CELL), *forms])
+
+
+def also_reads(form: str, first: Column, month: Column) -> Column:
+    """Whether a form reads a label, given its :func:`first_form`. May is both full and short."""
+    is_may_in_full = (first == form.replace("Apr", "April")) & (F.month(month) == 5)
+    return first.isin(DATE_CELL, form) | is_may_in_full
 
 
 def month_number(name: Column) -> Column:
@@ -63,22 +77,26 @@ def month_number(name: Column) -> Column:
     return F.find_in_set(F.lower(F.substring(name, 1, 3)), F.lit(",".join(SHORT_NAMES).lower()))
 
 
+def _year(digits: Column) -> Column:
+    year = digits.try_cast("int")
+    return F.when(F.length(digits) == 2, 1969 + F.pmod(year - 69, 100)).otherwise(year)
+
+
 def first_day(year_digits: Column, month: Column) -> Column:
     """The first day of a month, or null. Two-digit years mean 1969 to 2068."""
-    year = year_digits.try_cast("int")
-    year = F.when(F.length(year_digits) == 2, 1969 + F.pmod(year - 69, 100)).otherwise(year)
-    return F.when((year > 0) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    is_real = (year_digits != "0000") & month.between(1, 12)
+    return F.when(is_real, F.make_date(_year(year_digits), month, F.lit(1)))
 
 
 def parse_date(label: Column | str, forms: Sequence[str] = ALL_FORMS) -> Column:
     """The real date that a label in one of ``forms`` names, the 1st if it has no day."""
-    text = strip(label)
-    named = first_day(F.regexp_extract(text, r"\d+", 0), month_number(text))
-    year_first = F.when(text.rlike(r"^\d{4}"), text).otherwise(
-        F.array_join(F.reverse(F.split(text, "[-/]")), "-")
+    name, year = F.regexp_extract(label, "[A-Za-z]+", 0), F.regexp_extract(label, r"\d+", 0)
+    numbers = F.regexp_extract_all(label, F.lit(r"\d+"), 0)
+    year_first = F.when(F.length(year) == 4, numbers).otherwise(F.reverse(numbers))
+    date = F.when(name == "", F.array_join(year_first, "-").try_cast("date")).otherwise(
+        F.make_date(_year(year), month_number(name), F.lit(1))
     )
-    date = F.when(text.rlike(r"^\d"), year_first.try_cast("date")).otherwise(named)
-    return F.when(_spelt_in(text, forms), date)
+    return F.when(spelt_in(label, forms), date)
 
 
 def parse_month(label: Column | str, forms: Sequence[str] = ALL_FORMS) -> Column:
@@ -86,23 +104,6 @@ def parse_month(label: Column | str, forms: Sequence[str] = ALL_FORMS) -> Column
     return F.trunc(parse_date(label, forms), "month")
 
 
-def readable_label(label: Column | str, forms: Sequence[str] = ALL_FORMS) -> Column:
-    """The stripped, lower-cased label if one of ``forms`` reads it, else null."""
-    return F.when(parse_date(label, forms).isNotNull(), F.lower(strip(label)))
-
-
-def fits(readable: Column, form: str) -> Column:
-    """Whether the form reads a result of :func:`readable_label`. May fits two forms."""
-    return _spelt_in(readable, [form])
-
-
-def month_form(label: Column | str) -> Column:
-    """The first form that reads the label, ``iso`` for a date cell, or null."""
-    text = strip(label)
-    spellings = [(_spelt_in(text, []), "iso"), *((fits(text, form), form) for form in FORMS)]
-    return F.when(parse_date(label).isNotNull(), first_match(spellings))
-
-
 def winning_form(votes: Mapping[str, Column], labels: Column, above_pct: int) -> Column:
     """The first form that reads more than ``above_pct`` percent of the labels, else ``any``."""
     return first_match(

@@ -2,35 +2,36 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from paytally.functions.text import strip
+from paytally.functions.text import SPACE_PATTERN
 
 # Stricter than Spark's cast, which also accepts NaN, inf, 12d and hexadecimal.
-_PLAIN_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PADDED_NUMBER = rf"^{SPACE_PATTERN}*+({_NUMBER}){SPACE_PATTERN}*+\z"
 
 
 def finite(figure: Column | str) -> Column:
     """The figure, or null if it is NaN or infinite."""
     figure = F.col(figure) if isinstance(figure, str) else figure
-    return F.when(F.abs(figure) < math.inf, figure)
+    # Infinity times zero is NaN. Unlike a CASE, this lets Spark evaluate the figure only once.
+    return F.nanvl(figure + figure * 0, F.lit(None))
 
 
 def parse_number(text: Column | str, symbols: str = "") -> Column:
     """Read a figure with commas in any grouping, ignoring ``symbols``; bad text gives null."""
     for symbol in "," + symbols:
         text = F.replace(text, F.lit(symbol))
-    digits = strip(text)
-    return F.when(digits.rlike(_PLAIN_NUMBER), finite(digits.try_cast("double")))
+    digits = F.get(F.regexp_extract_all(text, F.lit(_PADDED_NUMBER), 1), 0)
+    return finite(digits.cast("double"))
 
 
 def whole(figure: Column, kind: str = "bigint") -> Column:
     """Truncate toward zero; null outside the range of the integer type."""
+    truncated = figure.try_cast(kind)
     # The cast alone turns 2^63 into the largest bigint.
-    return F.when(figure < 2.0**63, figure.try_cast(kind))
+    return F.when(figure < 2.0**63, truncated) if kind == "bigint" else truncated
 
 
 def parse_figure(text: Column | str, kind: str, symbols: str = "") -> Column:

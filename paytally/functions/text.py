@@ -18,11 +18,20 @@ WHITE_SPACE = "".join(
         + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
     )
 )
+SPACE_PATTERN = r"\p{IsWhite_Space}"
+
+
+def _starts_visibly(utf8: Column) -> Column:
+    return (utf8 >= b"!") & (utf8 < b"\x7f")
 
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space; Spark's ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most texts have visible ASCII at both ends, which is far quicker to see than to trim.
+    utf8 = text.cast("binary")
+    is_bare = _starts_visibly(utf8) & _starts_visibly(F.substring(utf8, -1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: Column | str, min_length: int = 1) -> Column:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import ClassVar, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,10 @@ class Mart:
         """The name under which SQL users find a table or view."""
         return f"`{self.database}`.`{relation}`"
 
+    def exists(self) -> bool:
+        """Whether a mart of this kind has ever been created under the root."""
+        return any(table.folder.exists() for table in self.tables.values())
+
     def create(self) -> Self:
         """Create the missing tables and replace the views. Stored rows are left as they are."""
         self.spark.sql(
@@ -83,20 +88,19 @@ class Mart:
         """Count every table and view through SQL. A missing one is left out with a warning."""
         columns = {"mart": "string", "relation": "string", "kind": "string", "row_count": "bigint"}
         counts = [no_rows(self.spark, columns)]
-        for name in self.existing([*self.tables, *self.views]):
+        for name, rows in self.existing([*self.tables, *self.views]).items():
             labels = map(F.lit, (self.kind, name, "table" if name in self.tables else "view"))
-            counts.append(self.relation(name).select(*labels, F.count("*")).toDF(*columns))
+            counts.append(rows.select(*labels, F.count("*")).toDF(*columns))
         return stack(counts)
 
-    def existing(self, names: Sequence[str]) -> list[str]:
-        """Those of the relations that exist, with a warning for each of the others."""
-        found = []
+    def existing(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Those of the relations that can be read, with a warning for each of the others."""
+        found = {}
         for name in names:
-            has_files = name not in self.tables or self.tables[name].folder.exists()
-            if has_files and self.spark.catalog.tableExists(self.sql_name(name)):
-                found.append(name)
-            else:
-                log.warning("%s is missing from the %s mart", name, self.kind)
+            try:
+                found[name] = self.relation(name)
+            except AnalysisException as error:
+                log.warning("%s is missing from %s: %s", name, self.root, error.getCondition())
         return found
 
     def report_skipped(self, *findings: DataFrame) -> int:

@@ -77,7 +77,7 @@ class StarMart(Mart):
         if flows is not None:
             dim_bank = self.read("dim_bank")
             rows["fact_bank_performance"] = facts.bank_facts(flows, series, dim_date, dim_bank)
-        return self._insert(rows)
+        return self._insert(rows, dim_date.join(series.select("month").distinct(), "month"))
 
     def read(self, table: str) -> DataFrame:
         return self.tables[table].read()
@@ -91,10 +91,10 @@ class StarMart(Mart):
             "value_sum": "double",
         }
         totals = [no_rows(self.spark, columns)]
-        for name in self.existing(list(self.tables)):
+        for name, rows in self.existing(self.tables).items():
             measures = [F.lit(name), F.count("*"), *map(exact_sum, _CONTROL_FIGURES.get(name, ()))]
             named = (measure.alias(column) for measure, column in zip(measures, columns))
-            totals.append(self.read(name).select(*named))
+            totals.append(rows.select(*named))
         return stack(totals)
 
     def log_profile(self) -> None:
@@ -128,6 +128,11 @@ class StarMart(Mart):
         if broken := stack(reports).where(F.col("violations") > 0).collect():
             raise BrokenMart(", ".join(f"{row.table_name}: {row.rule}" for row in broken))
 
-    def _insert(self, rows: Mapping[str, DataFrame]) -> dict[str, int]:
-        inserts = (partial(self.tables[name].insert_absent, new) for name, new in rows.items())
+    def _insert(
+        self, rows: Mapping[str, DataFrame], periods: DataFrame | None = None
+    ) -> dict[str, int]:
+        inserts = (
+            partial(self.tables[name].insert_absent, new, periods=periods)
+            for name, new in rows.items()
+        )
         return dict(zip(rows, together(self.spark, *inserts)))

@@ -12,8 +12,8 @@ from paytally.operators.selection import stack
 from paytally.operators.series import MONTH_NO, timeline
 from paytally.schemas import MONTH_KEY
 
-# The trend is the line through this many of the latest known months.
-TREND_MONTHS = 6
+# The trend is the line through the latest known year, over which errors in the seasons cancel.
+TREND_MONTHS = 12
 # Each further month ahead keeps this share of the month before's growth.
 DAMPING = 0.9
 # A month counts toward its season if this many of the 13 months around it are known.
@@ -33,6 +33,7 @@ def _predict(months: DataFrame) -> DataFrame:
             "ahead": F.col(MONTH_NO) - F.max(last_known).over(whole_series),
             "baseline_mn": F.max_by("known_mn", last_known).over(whole_series),
             "is_recent": F.count("known_mn").over(onwards) <= TREND_MONTHS,
+            "is_launch_year": F.row_number().over(series) <= 12,
             "level": F.log("known_mn"),
         }
     )
@@ -42,8 +43,10 @@ def _predict(months: DataFrame) -> DataFrame:
     local += F.regr_slope(level, ahead).over(around) * ahead
     swing = F.when(F.count(level).over(around) >= _MIN_NEIGHBOURS, level - local)
     same_season = Window.partitionBy("network_id", F.month("month"))
-    rows = rows.withColumn("swing", swing)
-    rows = rows.withColumn("season", F.coalesce(F.median("swing").over(same_season), F.lit(0.0)))
+    # A launch bends the curve so sharply that its swings are used only for want of later ones.
+    settled = F.when(~F.col("is_launch_year"), F.col("swing"))
+    estimates = (F.median(swings).over(same_season) for swings in (settled, "swing"))
+    rows = rows.withColumn("swing", swing).withColumn("season", F.coalesce(*estimates, F.lit(0.0)))
 
     adjusted = F.when(F.col("is_recent"), level - F.col("season"))
     now = F.coalesce(F.regr_intercept(adjusted, ahead).over(whole_series), F.log("baseline_mn"))

@@ -32,8 +32,9 @@ def segment_banks(bank_rows: DataFrame, segments: int = 4, seed: int = 1) -> Dat
 
     # Single precision drops the last digits, which depend on the order of summation.
     spreads = (F.stddev_pop(rate).cast("float") for rate in RATES)
-    count, *deviations = banks.agg(F.count("*"), *spreads).first()
-    if not any(deviations):
+    sizes = (F.count("*"), F.count_distinct(*RATES))
+    count, distinct, *deviations = banks.agg(*sizes, *spreads).first()
+    if distinct < 2:
         return banks.withColumn("segment", F.lit(1))
     scaled = (F.col(rate) / by if by else F.lit(0.0) for rate, by in zip(RATES, deviations))
     points = banks.withColumn("features", array_to_vector(F.array(*scaled)))
@@ -41,7 +42,9 @@ def segment_banks(bank_rows: DataFrame, segments: int = 4, seed: int = 1) -> Dat
     # A seed repeats only if every task sees the same rows in the same order.
     tasks = math.ceil(count / _BANKS_PER_TASK)
     arranged = points.repartition(tasks, *MEMBER_KEY).sortWithinPartitions(*MEMBER_KEY)
-    model = KMeans(k=segments, seed=seed, tol=0.005, maxIter=100).fit(arranged)
+    # Spark fails if seeding finds fewer than k centres; a step per centre makes sure of them.
+    k = min(segments, distinct)
+    model = KMeans(k=k, initSteps=k, seed=seed, tol=0.005, maxIter=100).fit(arranged)
 
     declines = [centre[RATES.index("td_pct")] for centre in model.clusterCenters()]
     ranking = sorted(range(len(declines)), key=declines.__getitem__)

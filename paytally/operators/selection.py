@@ -1,4 +1,4 @@
-"""Choosing rows within groups. Every operator here reduces its input before the shuffle."""
+"""Choosing rows within groups. Whatever is shuffled here is reduced first."""
 
 from __future__ import annotations
 
@@ -33,6 +33,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def require_keys(rows: DataFrame, **keys: Column) -> DataFrame:
+    """Add the key columns and drop the rows in which one is null, such as notes and totals.
+
+    The keys come out of a generator. After a projection, Spark would push the filter down and
+    parse every key a second time.
+    """
+    parsed = F.inline(F.array(F.struct(*(key.alias(name) for name, key in keys.items()))))
+    return rows.select("*", parsed).dropna(subset=list(keys))
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> DataFrame:
     """Each group's first ``n`` rows with their ``position`` from 1.
 

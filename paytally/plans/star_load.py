@@ -21,7 +21,9 @@ from paytally.operators.selection import first_per_key
 from paytally.operators.skew import lookup_join
 from paytally.plans.flat_load import networks_without, of_networks_in
 from paytally.schemas import FLOW_KEY, MONTH_KEY, SHEET_ORDER
-from paytally.storage.scratch import stage
+from paytally.sources.reports import read_reports
+from paytally.sources.workbooks import read_workbooks
+from paytally.storage.scratch import stage, staged
 
 
 def load_star_from_workbooks(
@@ -47,6 +49,14 @@ def load_star_from_workbooks(
     return inserted
 
 
+def load_star_from_folder(
+    mart: StarMart, input_root: str, known_banks: DataFrame | None = None
+) -> dict[str, int]:
+    """:func:`load_star_from_workbooks` from the networks' folders, decoding each file once."""
+    with staged(read_workbooks(mart.spark, input_root, [MONTHLY_SHEET.role])) as grid:
+        return load_star_from_workbooks(mart, grid, known_banks)
+
+
 def _report_skipped(
     mart: StarMart, layouts: DataFrame, months: DataFrame, flows: DataFrame
 ) -> None:
@@ -70,6 +80,13 @@ def load_star_from_reports(mart: StarMart, pages: DataFrame) -> dict[str, int]:
     return mart.load(series)
 
 
+def load_star_from_pdfs(mart: StarMart, input_root: str) -> dict[str, int]:
+    """:func:`load_star_from_reports` from the PDF files in the networks' folders."""
+    with staged(read_reports(mart.spark, input_root)) as pages:
+        mart.report_skipped(pages.dropna(subset="error").withColumnRenamed("error", "reason"))
+        return load_star_from_reports(mart, pages)
+
+
 def load_star_from_deliveries(
     mart: StarMart,
     monthly_figures: DataFrame,

@@ -63,6 +63,11 @@ def violations(rows: DataFrame, rules: Constraints) -> DataFrame:
     return networks.agg(F.array(*findings).alias("findings")).select(F.inline_outer("findings"))
 
 
+def _delivered_keys(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's id and tidied key, in which a blank name counts as null."""
+    return tidy(deliveries.select("row_id", *key)).replace("", None)
+
+
 def delivery_violations(
     monthly_figures: DataFrame,
     bank_quality: DataFrame,
@@ -70,13 +75,9 @@ def delivery_violations(
     stored_banks: DataFrame,
 ) -> DataFrame:
     """The marts' rules applied to the waiting deliveries, counting each row_id once."""
-
-    def keys_of(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
-        return tidy(deliveries.select("row_id", *key)).distinct()
-
     dated = {"month_not_null": "month"}
     monthly_rules = Constraints("monthly_figures", MONTH_KEY, dated)
-    reports = [violations(keys_of(monthly_figures, MONTH_KEY), monthly_rules)]
+    reports = [violations(_delivered_keys(monthly_figures, MONTH_KEY).distinct(), monthly_rules)]
 
     parents = {
         "month_known": published_months(monthly_figures),
@@ -88,7 +89,7 @@ def delivery_violations(
     }
     for name, rows in bank_tables.items():
         rules = Constraints(name, FLOW_KEY, {**dated, "name_not_null": "bank_name"}, parents)
-        reports.append(violations(keys_of(rows, FLOW_KEY), rules))
+        reports.append(violations(_delivered_keys(rows, FLOW_KEY).distinct(), rules))
     return stack(reports)
 
 
@@ -101,7 +102,7 @@ def unmatched_rows(monthly_figures: DataFrame, bank_flows: DataFrame) -> DataFra
         F.lit("no_month").alias("reason"),
     )
     months = published_months(monthly_figures).withColumn("published", F.lit(True))
-    flows = lookup_join(tidy(bank_flows.select("row_id", *FLOW_KEY)), months, MONTH_KEY, "left")
+    flows = lookup_join(_delivered_keys(bank_flows, FLOW_KEY), months, MONTH_KEY, "left")
     reason = (
         F.when(F.isnull("month"), "no_month")
         .when(F.isnull("bank_name"), "no_bank")

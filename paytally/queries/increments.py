@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from paytally.functions.numbers import exact_sum
 from paytally.marts.flat import BANK_PERFORMANCE, MONTHLY
-from paytally.operators.selection import stack
 from paytally.plans import increments
 from paytally.schemas import QUALITY_FIGURES, QUALITY_KEY
-from paytally.sources.tables import read_table
+from paytally.sources.tables import literal_table, read_table
 from paytally.storage.scratch import scratch_folder
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
@@ -22,6 +21,14 @@ from paytally.storage.tables import Table, TableSpec
 CUT_OFF = datetime(2025, 1, 1, tzinfo=UTC)
 LANDING_CUT_OFFS = (datetime(2024, 7, 1, tzinfo=UTC), datetime(2025, 4, 1, tzinfo=UTC))
 
+_RECEIPT = {
+    "batch": "int",
+    "appended_rows": "bigint",
+    "stored_rows": "bigint",
+    "null_volumes": "bigint",
+    "remitter_sum": "double",
+}
+
 
 def _batches(deliveries: DataFrame, *cut_offs: datetime) -> list[DataFrame]:
     """The rows received before each cut-off but not the previous one, and then the rest."""
@@ -79,16 +86,11 @@ def append_bank_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = []
     for number, rows in enumerate([*_batches(flows, *LANDING_CUT_OFFS), flows.where("false")], 1):
         appended = table.append(rows)
-        receipts.append(
-            table.read().select(
-                F.lit(number).alias("batch"),
-                F.lit(appended).cast("bigint").alias("appended_rows"),
-                F.count("*").alias("stored_rows"),
-                F.count_if(F.isnull("remitter_vol")).alias("null_volumes"),
-                exact_sum("remitter_vol").alias("remitter_sum"),
-            )
+        totals = table.read().agg(
+            F.count("*"), F.count_if(F.isnull("remitter_vol")), exact_sum("remitter_vol")
         )
-    return stack(receipts)
+        receipts.append((number, appended, *totals.first()))
+    return literal_table(spark, receipts, _RECEIPT)
 
 
 def extend_bank_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from paytally.conform import cells, layouts, reports, rules, workbooks
 from paytally.conform.feeds import feed_rows
 from paytally.conform.sources import MonthlySources
 from paytally.operators.headers import holds_a_cell
+from paytally.quality.reconcile import compare_sources
 from paytally.quality.warnings import warn_of
 from paytally.schemas import FILE_KEY
 from paytally.sources import feeds
@@ -24,8 +25,7 @@ def _inspected(
     return grid, layouts.inspect_layouts(grid, profiles)
 
 
-def monthly_sources(spark: SparkSession, data_dir: str) -> MonthlySources:
-    """The monthly rows of all four kinds of source."""
+def _monthly_sources(spark: SparkSession, data_dir: str) -> MonthlySources:
     names = ("sheet_rows", "report_pages", "feed_files")
     return MonthlySources.conform(*(read_table(spark, data_dir, name) for name in names))
 
@@ -150,4 +150,9 @@ def conform_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_monthly_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rows of all four kinds of source in one table."""
-    return monthly_sources(spark, data_dir).stacked()
+    return _monthly_sources(spark, data_dir).stacked()
+
+
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume that workbooks, reports and feeds give for each month, and whether they agree."""
+    return compare_sources(_monthly_sources(spark, data_dir).series())

@@ -8,7 +8,6 @@ from paytally.conform import deliveries
 from paytally.quality import constraints, reconcile
 from paytally.quality.history import store_history
 from paytally.quality.quarantine import screen_bank_rows
-from paytally.queries.ingestion import monthly_sources
 from paytally.schemas import QUALITY_KEY
 from paytally.sources.tables import read_table
 from paytally.storage.scratch import scratch_folder
@@ -45,11 +44,6 @@ def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_history(monthly_figures, scratch_folder(spark, "history")).read().drop("fy_num")
 
 
-def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume that workbooks, reports and feeds give for each month, and whether they agree."""
-    return reconcile.compare_sources(monthly_sources(spark, data_dir).series())
-
-
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's volume the listed banks and the payment types account for."""
     volumes = ["volume_mn", "p2p_vol_mn", "p2m_vol_mn"]

@@ -18,6 +18,7 @@ BACKUP_FOLDER = "backup/"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -55,8 +56,9 @@ def _records() -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"', "$1")
-    text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, rest = (F.regexp_extract(field, _QUOTED_FIELD, part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    text = F.when(field.startswith('"'), unquoted).otherwise(field)
     return F.when(~field.isin("", '""'), text)
 
 

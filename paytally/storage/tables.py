@@ -94,7 +94,10 @@ class Table:
         self.sql_name = sql_name
 
     def read(self, periods: Sequence | None = None) -> DataFrame:
-        """The rows stored at this moment, in all periods or the given ones."""
+        """The stored rows, in all periods or the given ones.
+
+        Do not combine reads from before and after a write: Spark takes them for the same scan.
+        """
         if not self.folder.has_data():
             return no_rows(self.spark, self.spec.columns)
         stored = self.spark.read.schema(ddl(self.spec.columns)).parquet(str(self.folder))
@@ -123,17 +126,21 @@ class Table:
         log.info("%s: %d rows added", spec.name, written.get["rows"])
         return written.get["rows"]
 
-    def insert_absent(self, rows: DataFrame, order: Sequence[str] = ()) -> int:
+    def insert_absent(
+        self, rows: DataFrame, order: Sequence[str] = (), periods: DataFrame | None = None
+    ) -> int:
         """Store the rows whose key is new and return their number. Stored rows never change.
 
-        Among rows with the same key the first in ``order`` wins. Without an order, the keys
-        must already be unique.
+        Args:
+            order: Among rows with one key the first wins. Without it, keys must be unique.
+            periods: A frame with all of the rows' periods, if one is cheaper to compute.
         """
         spec = self.spec
         rows = rows.select(*(name for name in rows.columns if name in (*spec.columns, *order)))
         new_rows = first_per_key(rows, spec.key, order) if order else rows
         if self.folder.has_data():
-            stored = self.read(spec.periods_of(rows) if spec.period else None)
+            dated = rows if periods is None else periods
+            stored = self.read(spec.periods_of(dated) if spec.period else None)
             new_rows = lookup_join(new_rows, stored.select(*spec.key), spec.key, "left_anti")
         return self.append(new_rows)
 
@@ -149,5 +156,10 @@ class Table:
         """The smallest id that a later row can get."""
         if not self.folder.has_data():
             return 1
-        greatest = self.read().agg(F.max(self.spec.id_column)).first()[0]
+        # Only Spark's newer Parquet reader answers a maximum from the file footers alone.
+        footers = self.spark.newSession()
+        footers.conf.set("spark.sql.sources.useV1SourceList", "")
+        footers.conf.set("spark.sql.parquet.aggregatePushdown", True)
+        stored = footers.read.schema(ddl(self.spec.columns)).parquet(str(self.folder))
+        greatest = stored.agg(F.max(self.spec.id_column)).first()[0]
         return 1 if greatest is None else greatest + 1

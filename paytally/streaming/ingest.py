@@ -59,24 +59,24 @@ class BankIngest(TableBackedJob):
 
 
 class WorkbookIngest(TableBackedJob):
-    """Loads the months of yearly workbooks as they land; unusable files go to ``skipped``."""
+    """Loads the months of yearly workbooks as they land in the folders under ``input_root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Unusable files are recorded in ``skipped``. A file must appear whole, as a move makes it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, input_root: str):
         super().__init__(spark, root)
+        self.input_root = input_root
         self.monthly = Table(spark, STREAMED_MONTHS, root)
         self.skipped = Table(spark, SKIPPED, root)
 
-    def catch_up_with_folder(self, input_root: str) -> None:
-        """Take the files that have landed in the networks' folders since the last run."""
-        self.catch_up(watch_files(self.spark, input_root))
-
-    def sweep(self, input_root: str) -> None:
-        """Take the empty and hidden files, which a file stream never delivers."""
-        with staged(read_unwatched_files(self.spark, input_root)) as files:
-            self.apply(files, batch_id=-1)
+    def landing_files(self) -> DataFrame:
+        """The stream to run this job on."""
+        return watch_files(self.spark, self.input_root)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.where(has_role(YEARLY.role))
+        unwatched = read_unwatched_files(self.spark, self.input_root)
+        files = batch.unionByName(unwatched).where(has_role(YEARLY.role))
         with (
             staged(decode_workbooks(files, carried=["modified_at"])) as grid,
             staged(find_layouts(grid, [YEARLY])) as layouts,

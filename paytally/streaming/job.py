@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paytally.session import temporary_settings
+
 
 class StreamJob(ABC):
     """A job whose tables and progress lie under ``root``, from where a new instance resumes."""
@@ -23,6 +25,10 @@ class StreamJob(ABC):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's work on its input streams."""
 
+    def settings(self) -> dict[str, object]:
+        """Spark settings for this job's query alone."""
+        return {}
+
     def start(self, *streams: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, taking what has arrived at the given interval."""
         return self._start(streams, processingTime=every)
@@ -33,7 +39,8 @@ class StreamJob(ABC):
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/progress")
-        return writer.trigger(**trigger).start()
+        with temporary_settings(self.spark, self.settings()):
+            return writer.trigger(**trigger).start()
 
 
 class TableBackedJob(StreamJob):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -67,7 +67,22 @@ def match_returns(bank_quality: DataFrame, bank_flows: DataFrame) -> DataFrame:
 
 
 class ReturnMatcher(StreamJob):
-    """Appends the :func:`match_returns` of two streams to a table, exactly once."""
+    """Appends the :func:`match_returns` of two streams to a table, exactly once.
+
+    The first run fixes the number of ``state_partitions``, by default to the session's shuffle
+    partitions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
+        super().__init__(spark, root)
+        self.state_partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
+
+    def settings(self) -> dict[str, object]:
+        return {
+            "spark.sql.shuffle.partitions": self.state_partitions,
+            # An inner join emits nothing when only the watermark moves.
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        }
 
     def writer(self, bank_quality: DataFrame, bank_flows: DataFrame) -> DataStreamWriter:
         writer = match_returns(bank_quality, bank_flows).writeStream

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from paytally.operators.skew import MAX_GROUP_ROWS_SETTING
-from paytally.session import build_session
-from tests.support import settings
+from paytally.session import build_session, temporary_settings
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,5 +32,16 @@ def data_dir() -> str:
 def any_group_size(request, spark):
     """Runs a test twice: as usual, and with every group of over three rows treated as hot."""
     limit = {MAX_GROUP_ROWS_SETTING: 3} if request.param == "groups_are_oversized" else {}
-    with settings(spark, limit):
+    with temporary_settings(spark, limit):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """Runs a test on the sample tables and on the hostile ones."""
+    return request.getfixturevalue(request.param)

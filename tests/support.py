@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from functools import cache
 
@@ -111,3 +110,10 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert got.column_names == expected.column_names, f"{got.column_names}"
     assert got.schema.types == expected.schema.types, f"{got.schema} != {expected.schema}"
     assert_rows(_tuples(got), _tuples(expected))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended up with."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]

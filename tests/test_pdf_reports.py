@@ -1,0 +1,77 @@
+"""Decoding PDF files into pages of text and ruled tables."""
+
+import pytest
+
+from paytally.sources.reports import decode_reports
+from tests.files import pdf, pdf_stream
+from tests.support import frame, rows_of
+
+
+def _text(x: float, y: float, text: str) -> bytes:
+    return f"BT /F 10 Tf {x} {y} Td ({text}) Tj ET\n".encode()
+
+
+def _boxed(rows: list[list[str]], x: int, y: int) -> bytes:
+    """A table in which every cell is a rectangle of its own, drawn slightly out of line."""
+    program = b""
+    for row_no, cells in enumerate(rows):
+        for column_no, text in enumerate(cells):
+            left, bottom = x + 60 * column_no + row_no % 2, y - 20 * row_no
+            program += b"%d %d 59 19 re S\n" % (left, bottom) + _text(left + 3, bottom + 5, text)
+    return program
+
+
+@pytest.fixture
+def pages(spark):
+    def decode(content: bytes) -> list[tuple]:
+        files = frame(spark, "network_id bigint, path string, content binary", [(1, "a", content)])
+        return rows_of(decode_reports(files).orderBy("page_no"), "text", "tables", "error")
+
+    return decode
+
+
+def test_text_is_put_in_reading_order(pages):
+    scattered = _text(100, 600, "below") + _text(200, 701, "right") + _text(100, 700, r"\(left\051")
+    flowing = b"BT /F 10 Tf 14 TL 50 700 Td [(Vol) 20 (ume) -400 (up)] TJ (next) ' T* (last) Tj ET"
+    assert pages(pdf(scattered, b"", flowing)) == [
+        ("(left) right\nbelow", [], None),
+        ("", [], None),
+        ("Volume up\nnext\nlast", [], None),
+    ]
+
+
+def test_touching_rules_form_tables_and_a_lone_box_does_not(pages):
+    first, beside, below = [["Month", "Volume"], ["Apr-23", ""]], [["a"], ["b"]], [["c", "d"]]
+    program = _boxed(below, 50, 500) + _boxed(beside, 300, 700) + _boxed(first, 50, 700)
+    program += _boxed([["note"]], 50, 300) + _text(200, 705, "between") + b"0 100 m 500 100 l S"
+    ((text, tables, _),) = pages(pdf(program))
+    assert tables == [[["Month", "Volume"], ["Apr-23", None]], beside, below]
+    assert text == "Month Volume between a\nApr-23 b\nc d\nnote"
+
+
+def test_forms_transforms_packed_objects_and_unicode_maps(pages):
+    font = b"3 0 << /Subtype /Type0 /DescendantFonts [<< /W [1 [600] 2 3 500] >>] /ToUnicode 5 0 R >>"
+    mapping = b"1 beginbfchar <0001> <20B9> endbfchar 1 beginbfrange <0002> <0003> <0031> endbfrange"
+    form = b"0 0 30 10 re 30 0 30 10 re S BT /F 5 Tf 1 0 0 1 32 2 Tm <0001> Tj <00020003> Tj ET"
+    more = {
+        4: pdf_stream(font, b"/Type /ObjStm /N 1 /First 4"),
+        5: pdf_stream(mapping),
+        6: pdf_stream(form, b"/Subtype /Form"),
+    }
+    content = pdf(b"q 2 0 0 2 50 50 cm /X Do Q", resources=b"/XObject << /X 6 0 R >>", more=more)
+    assert pages(content) == [("₹12", [[[None, "₹12"]]], None)]
+
+
+# Deliberately damaged for the test.
+@pytest.mark.parametrize(
+    "content",
+    [
+        b"",
+        pdf(b"")[:-30],
+        pdf(b"").replace(b"/Root", b"/Encrypt 9 0 R /Root"),
+        pdf(b"", more={2: b"<< /Kids [2 0 R] >>"}),
+    ],
+    ids=["empty", "cut off", "encrypted", "circular"],
+)
+def test_a_damaged_report_is_marked(pages, content):
+    assert pages(content) == [(None, None, "unreadable")]
