@@ -76,6 +76,7 @@ def _polish_in_place(rates: DataFrame, sweeps: int) -> DataFrame:
 
 def _polish_across_tasks(rates: DataFrame, sweeps: int) -> DataFrame:
     """The same for networks of any size. Only the month effects are kept between sweeps."""
+    rates = stage(rates)
     rows = rates.withColumn("month_effect", F.lit(0.0))
     for _ in range(sweeps):
         levelled = _with_bank_levels(rows).drop("month_effect")

@@ -39,16 +39,16 @@ def one_slip_links(spellings: DataFrame) -> DataFrame:
     Each text gives a pattern with a hole in place of every character, and one with a hole in
     every gap. Two texts are one edit apart exactly if they share a pattern. A pattern fits one
     text per character of the alphabet at most, and each of them is linked to the smallest only,
-    so the work is linear in the number of texts and no pairs are compared.
+    so no pairs are compared. The work is linear in the texts and quadratic in their length.
     """
     node, hole = F.col("node"), F.col("hole")
     holes = spellings.withColumn("hole", F.explode(F.sequence(F.lit(0), 2 * F.length(node))))
     before = F.shiftright(hole, 1)
     around = F.concat(F.left(node, before), F.substr(node, before + hole % 2 + 1))
-    patterns = holes.select("network_id", "node", before.alias("at"), around.alias("around"))
-    # The hash adds nothing to the key, but lets the sort tell most patterns apart at a glance.
-    same_pattern = Window.partitionBy(F.xxhash64("around", "at"), "network_id", "at", "around")
-    linked = patterns.select("network_id", "node", F.min(node).over(same_pattern).alias("other"))
+    # Only a hash of the pattern travels with each text; the exact pattern is rebuilt afterwards.
+    hashed = holes.withColumn("hash", F.xxhash64("network_id", before, around)).repartition("hash")
+    same_pattern = Window.partitionBy("hash", "network_id", before, around)
+    linked = hashed.select("network_id", "node", F.min(node).over(same_pattern).alias("other"))
     return linked.where(node != F.col("other"))
 
 

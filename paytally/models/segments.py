@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.functions.numbers import exact_sum
+from paytally.functions.numbers import millionths
 from paytally.schemas import MEMBER_KEY
 from paytally.storage.scratch import stage
 
@@ -27,7 +27,7 @@ def segment_banks(bank_rows: DataFrame, segments: int = 4, seed: int = 1) -> Dat
     deviation over all banks, so that none dominates the distances.
     """
     plausible = reduce(operator.and_, (F.col(rate).between(0, 100) for rate in RATES))
-    means = [(exact_sum(rate) / F.count("*")).alias(rate) for rate in RATES]
+    means = [(F.avg(millionths(rate)) / 1e6).alias(rate) for rate in RATES]
     banks = stage(bank_rows.where(plausible).groupBy(*MEMBER_KEY).agg(*means))
 
     # Single precision drops the last digits, which depend on the order of summation.

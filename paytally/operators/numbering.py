@@ -94,10 +94,14 @@ def in_order(
     order: Sequence[str],
     work: Callable[[DataFrame, Steps], DataFrame],
 ) -> DataFrame:
-    """Run ``work`` on every group with the steps that suit its size; ``order`` has no ties."""
+    """Run ``work`` on every group with the steps that suit its size.
+
+    Only exact copies may tie in ``order``. Oversized groups lose their copies first, since no
+    range can divide them, so ``work`` must give the same result with and without.
+    """
     return by_group_size(
         rows,
         by,
         direct=lambda groups: work(groups, WithinTask(by, order)),
-        spread=lambda groups: work(groups, AcrossTasks(by, order)),
+        spread=lambda groups: work(groups.distinct(), AcrossTasks(by, order)),
     )

@@ -27,7 +27,8 @@ def _ranked_levels_sql(source: str, by: Sequence[str], value: str) -> str:
     group = ", ".join(by)
     return f"""
         WITH levels AS (
-            SELECT *, signum(level) * rint(log1p(abs(level)) * {_BANDS_PER_E_FOLD}) AS band
+            SELECT *, coalesce(signum(level) * rint(log1p(abs(level)) * {_BANDS_PER_E_FOLD}), 0)
+                          AS band
             FROM (
                 SELECT {group}, {_level_sql(value)} AS level, count(*) AS tied
                 FROM {source} GROUP BY ALL)

@@ -9,28 +9,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.operators.skew import lookup_join
+from paytally.storage.scratch import stage
 
 Order = Sequence[Column | str]
 
 
 def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[[Column, Column], Column]
+    rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[[Column], Column]
 ) -> DataFrame:
+    ordered_by_name = [column for column in order if isinstance(column, str)]
     payload = [name for name in rows.columns if name not in key]
-    if not payload:
-        return rows.distinct()
-    picked = rows.groupBy(*key).agg(pick(F.struct(*payload), F.struct(*order)).alias("_row"))
-    return picked.select(*key, "_row.*")
+    row = F.struct(*order, *(name for name in payload if name not in ordered_by_name))
+    picked = rows.groupBy(*key).agg(pick(row).alias("_row"))
+    return picked.select(*key, *(f"_row.{name}" for name in payload))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Each key's first row in ``order``, whole. Select the needed columns before calling."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, F.min)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Each key's last row in ``order``, whole."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, F.max)
 
 
 def require_keys(rows: DataFrame, **keys: Column) -> DataFrame:
@@ -54,9 +55,13 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> D
 
 
 def latest_period(rows: DataFrame, by: Sequence[str], period: str) -> DataFrame:
-    """The rows of each group's greatest period. Rows without a period never qualify."""
+    """The rows of each group's greatest period. Rows without a period never qualify.
+
+    The greatest periods are staged. Knowing their size, Spark broadcasts them if they are few,
+    and the older rows are then dropped in the scan instead of being shuffled.
+    """
     dated = rows.where(F.col(period).isNotNull())
-    latest = dated.groupBy(*by).agg(F.max(period).alias(period))
+    latest = stage(dated.groupBy(*by).agg(F.max(period).alias(period)))
     return lookup_join(dated, latest, [*by, period], "left_semi")
 
 

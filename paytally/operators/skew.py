@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.storage.scratch import stage
-
 Transform = Callable[[DataFrame], DataFrame]
 
 MAX_GROUP_ROWS_SETTING = "spark.paytally.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
+# With more oversized groups than this, no list of them is kept and all groups are spread.
+MAX_LISTED_GROUPS = 50_000
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given. Results do not depend on it."""
@@ -41,12 +42,16 @@ def by_group_size(
     """Apply ``direct`` to the groups that fit one task and ``spread`` to the oversized ones.
 
     Both must compute the same result. Group sizes are counted when this is called, so that the
-    extra shuffles of ``spread`` are paid only for the rows that need them.
+    extra shuffles of ``spread`` are paid only for the rows that need them. The rows are read more
+    than once; stage them first if they are costly to compute.
     """
-    too_many = F.col("count") > max_group_rows(rows.sparkSession)
-    oversized = rows.groupBy(*by).count().where(too_many).select(*by)
-    if oversized.count() == 0:
+    spark = rows.sparkSession
+    oversized = rows.groupBy(*by).count().where(F.col("count") > max_group_rows(spark))
+    keys = oversized.select(*by).orderBy(*by).limit(MAX_LISTED_GROUPS + 1).toArrow()
+    if keys.num_rows == 0:
         return direct(rows)
-    oversized = stage(oversized)
-    ordinary = direct(lookup_join(rows, oversized, by, "left_anti"))
-    return ordinary.unionByName(spread(stage(lookup_join(rows, oversized, by, "left_semi"))))
+    if keys.num_rows > MAX_LISTED_GROUPS:
+        return spread(rows)
+    listed = F.broadcast(spark.createDataFrame(keys))
+    ordinary = direct(lookup_join(rows, listed, by, "left_anti"))
+    return ordinary.unionByName(spread(lookup_join(rows, listed, by, "left_semi")))

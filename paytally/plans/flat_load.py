@@ -18,7 +18,7 @@ from paytally.marts.mart import require_months
 from paytally.operators.skew import lookup_join
 from paytally.schemas import SHEET_ORDER
 from paytally.sources.workbooks import read_workbooks
-from paytally.storage.scratch import stage, staged
+from paytally.storage.scratch import stage, temporary_stages
 from paytally.storage.tables import Table
 
 
@@ -34,6 +34,7 @@ def of_networks_in(rows: DataFrame, months: DataFrame) -> DataFrame:
     return lookup_join(rows, months.select("network_id").distinct(), ["network_id"], "left_semi")
 
 
+@temporary_stages()
 def load_flat(
     mart: FlatMart, grid: DataFrame, guess_months: bool = False, not_banks: Sequence[str] = ()
 ) -> dict[str, int]:
@@ -66,10 +67,11 @@ def load_flat(
     return {"monthly": new_months, "bank_performance": new_banks}
 
 
+@temporary_stages()
 def load_flat_from_folder(mart: FlatMart, input_root: str, **options) -> dict[str, int]:
     """:func:`load_flat` from the networks' folders of workbook files, each decoded once."""
-    with staged(read_workbooks(mart.spark, input_root, [YEARLY.role, BANK_QUALITY.role])) as grid:
-        return load_flat(mart, grid, **options)
+    grid = stage(read_workbooks(mart.spark, input_root, [YEARLY.role, BANK_QUALITY.role]))
+    return load_flat(mart, grid, **options)
 
 
 def top_up_flat(mart: FlatMart, input_root: str, **options) -> DataFrame:

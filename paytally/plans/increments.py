@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +16,7 @@ from paytally.marts.flat import FlatMart
 from paytally.operators.numbering import number_all
 from paytally.operators.selection import last_per_key
 from paytally.schemas import ARRIVAL_ORDER, INPUTS, QUALITY_KEY
-from paytally.storage.scratch import staged
+from paytally.storage.scratch import stage, temporary_stages
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
 
@@ -50,10 +50,9 @@ class MergeCounts(NamedTuple):
     updated: int
 
 
-def _insert(table: Table, rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> InsertCounts:
-    counts = InsertCounts(
-        *together(table.spark, rows.count, lambda: table.insert_absent(rows, order))
-    )
+def _insert(table: Table, rows: DataFrame) -> InsertCounts:
+    insert = partial(table.insert_absent, rows, ARRIVAL_ORDER)
+    counts = InsertCounts(*together(table.spark, rows.count, insert))
     log.info("%s: %d rows offered, %d inserted", table.spec.name, *counts)
     return counts
 
@@ -86,6 +85,7 @@ def extend_bank_keys(table: Table, bank_flows: DataFrame) -> int:
     return table.insert_absent(flow_deliveries(bank_flows).select("bank_name").distinct())
 
 
+@temporary_stages()
 def merge_restatements(table: SnapshotTable, bank_quality: DataFrame, batch: int) -> MergeCounts:
     """Merge a batch into a ``CORRECTED_BANKS`` table, in which the last arrival of a key wins.
 
@@ -98,14 +98,14 @@ def merge_restatements(table: SnapshotTable, bank_quality: DataFrame, batch: int
     compared = last_per_key(rows, QUALITY_KEY, ARRIVAL_ORDER).join(stored, [*QUALITY_KEY], "left")
 
     is_new, counted = F.isnull("inserted_in"), Observation()
+    tallies = F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("updated")
     changes = (
         compared.where(is_new | (arrival > F.col("stored_arrival")))
-        .observe(counted, F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("updated"))
+        .observe(counted, *tallies)
         .fillna({"inserted_in": batch})
         .withColumn("changed_in", F.lit(batch))
     )
-    with staged(table.spec.fit(changes)) as revised:
-        table.upsert(revised)
+    table.upsert(stage(table.spec.fit(changes)))
     counts = MergeCounts(**counted.get)
     log.info("%s: %d rows inserted, %d updated", table.spec.name, *counts)
     return counts

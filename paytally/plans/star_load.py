@@ -23,9 +23,10 @@ from paytally.plans.flat_load import networks_without, of_networks_in
 from paytally.schemas import FLOW_KEY, MONTH_KEY, SHEET_ORDER
 from paytally.sources.reports import read_reports
 from paytally.sources.workbooks import read_workbooks
-from paytally.storage.scratch import stage, staged
+from paytally.storage.scratch import stage, temporary_stages
 
 
+@temporary_stages()
 def load_star_from_workbooks(
     mart: StarMart, grid: DataFrame, known_banks: DataFrame | None = None
 ) -> dict[str, int]:
@@ -49,12 +50,13 @@ def load_star_from_workbooks(
     return inserted
 
 
+@temporary_stages()
 def load_star_from_folder(
     mart: StarMart, input_root: str, known_banks: DataFrame | None = None
 ) -> dict[str, int]:
     """:func:`load_star_from_workbooks` from the networks' folders, decoding each file once."""
-    with staged(read_workbooks(mart.spark, input_root, [MONTHLY_SHEET.role])) as grid:
-        return load_star_from_workbooks(mart, grid, known_banks)
+    grid = stage(read_workbooks(mart.spark, input_root, [MONTHLY_SHEET.role]))
+    return load_star_from_workbooks(mart, grid, known_banks)
 
 
 def _report_skipped(
@@ -73,6 +75,7 @@ def _report_skipped(
     )
 
 
+@temporary_stages()
 def load_star_from_reports(mart: StarMart, pages: DataFrame) -> dict[str, int]:
     """Load report pages, the fallback source. They carry neither splits nor banks."""
     _, series = together(mart.spark, mart.create, lambda: stage(report_series(pages)))
@@ -80,11 +83,12 @@ def load_star_from_reports(mart: StarMart, pages: DataFrame) -> dict[str, int]:
     return mart.load(series)
 
 
+@temporary_stages()
 def load_star_from_pdfs(mart: StarMart, input_root: str) -> dict[str, int]:
     """:func:`load_star_from_reports` from the PDF files in the networks' folders."""
-    with staged(read_reports(mart.spark, input_root)) as pages:
-        mart.report_skipped(pages.dropna(subset="error").withColumnRenamed("error", "reason"))
-        return load_star_from_reports(mart, pages)
+    pages = stage(read_reports(mart.spark, input_root))
+    mart.report_skipped(pages.dropna(subset="error").withColumnRenamed("error", "reason"))
+    return load_star_from_reports(mart, pages)
 
 
 def load_star_from_deliveries(

@@ -40,7 +40,7 @@ def restatement_history(monthly_figures: DataFrame) -> DataFrame:
     deliveries = monthly_deliveries(monthly_figures).select(
         *MONTH_KEY, *ARRIVAL_ORDER, F.struct(*TOTAL_FIGURES).alias("figures")
     )
-    return in_order(deliveries.distinct(), MONTH_KEY, ARRIVAL_ORDER, _versions).select(
+    return in_order(deliveries, MONTH_KEY, ARRIVAL_ORDER, _versions).select(
         *MONTH_KEY,
         "version",
         "figures.*",

@@ -9,11 +9,11 @@ from paytally.conform import deliveries
 from paytally.conform.rules import MIN_NAME_LENGTH
 from paytally.marts.flat_views import MARKET_SHARE_FIGURES, market_share
 from paytally.sources.tables import read_table
-from paytally.storage.scratch import scratch_folder
+from paytally.storage.scratch import scratch_folder, stage
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.quality_deliveries(read_table(spark, data_dir, "bank_quality"))
+def _deliveries(spark: SparkSession, data_dir: str, keep_undated: bool = False) -> DataFrame:
+    return deliveries.quality_deliveries(read_table(spark, data_dir, "bank_quality"), keep_undated)
 
 
 def _rows(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
@@ -58,7 +58,7 @@ def bank_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bank's share and rank in every month, and the places that it moved."""
-    return market.share_history(_rows(spark, data_dir, "volume_mn"))
+    return market.share_history(stage(_rows(spark, data_dir, "volume_mn")))
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,22 +100,17 @@ def decline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decline_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technical declines split into a bank's level, the month's effect and what remains."""
-    return declines.median_polish(_rows(spark, data_dir, "td_pct"))
+    return declines.median_polish(stage(_rows(spark, data_dir, "td_pct")))
 
 
 def bank_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that differ in case, punctuation or legal suffix, with a preferred name."""
-    return names.name_variants(_named_deliveries(spark, data_dir))
+    return names.name_variants(_deliveries(spark, data_dir, keep_undated=True))
 
 
 def cluster_bank_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's bank names, gathered along chains of one-character slips."""
-    return names.name_clusters(_named_deliveries(spark, data_dir))
-
-
-def _named_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    bank_quality = read_table(spark, data_dir, "bank_quality")
-    return deliveries.quality_deliveries(bank_quality, keep_undated=True)
+    return names.name_clusters(_deliveries(spark, data_dir, keep_undated=True))
 
 
 def approx_active_banks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from paytally.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_stages", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,22 +40,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(folder)
 
 
-def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.mode("append").parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them without their lineage."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    location = scratch_folder(spark, "stage")
+    if (made_in_block := _temporary.get()) is not None:
+        made_in_block.append(Folder(spark, location))
+    rows.write.mode("append").parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`stage`, but frees the space after the block, as endless streams need."""
-    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "stage"))
+def temporary_stages() -> Iterator[None]:
+    """Free whatever :func:`stage` writes in this block or function as soon as it ends."""
+    made_in_block: list[Folder] = []
+    token = _temporary.set(made_in_block)
     try:
-        yield _write_and_read(rows, str(folder))
+        yield
     finally:
-        folder.file_system.cancelDeleteOnExit(folder.path)
-        folder.file_system.delete(folder.path, True)
+        _temporary.reset(token)
+        for folder in made_in_block:
+            folder.file_system.cancelDeleteOnExit(folder.path)
+            folder.file_system.delete(folder.path, True)

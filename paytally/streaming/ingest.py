@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally.concurrency import together
 from paytally.conform.deliveries import quality_deliveries
-from paytally.conform.layouts import find_layouts, rejected_files
+from paytally.conform.layouts import inspect_layouts, rejected_files
 from paytally.conform.rules import YEARLY
 from paytally.conform.workbooks import yearly_rows
 from paytally.functions.calendar import fiscal_year
@@ -23,7 +23,7 @@ from paytally.schemas import (
 )
 from paytally.sources.files import read_unwatched_files, watch_files
 from paytally.sources.workbooks import decode_workbooks, has_role
-from paytally.storage.scratch import staged
+from paytally.storage.scratch import stage
 from paytally.storage.tables import Table, TableSpec
 from paytally.streaming.job import TableBackedJob
 
@@ -77,19 +77,18 @@ class WorkbookIngest(TableBackedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unwatched = read_unwatched_files(self.spark, self.input_root)
         files = batch.unionByName(unwatched).where(has_role(YEARLY.role))
-        with (
-            staged(decode_workbooks(files, carried=["modified_at"])) as grid,
-            staged(find_layouts(grid, [YEARLY])) as layouts,
-            staged(yearly_rows(grid, layouts)) as months,
-        ):
-            landed = grid.select(*FILE_KEY, "modified_at").distinct()
-            rows = months.join(landed, list(FILE_KEY)).withColumn("fy_num", fiscal_year("month"))
-            rejected = SKIPPED.pad(rejected_files(layouts, {YEARLY.name: months}))
-            together(
-                self.spark,
-                lambda: self.monthly.insert_absent(rows, ["modified_at", *SHEET_ORDER]),
-                lambda: self.skipped.insert_absent(rejected),
-            )
+        grid = stage(decode_workbooks(files, carried=["modified_at"]))
+        layouts = inspect_layouts(grid, [YEARLY])
+        months = stage(yearly_rows(grid, layouts))
+
+        landed = grid.select(*FILE_KEY, "modified_at").distinct()
+        rows = months.join(landed, list(FILE_KEY)).withColumn("fy_num", fiscal_year("month"))
+        rejected = SKIPPED.pad(rejected_files(layouts, {YEARLY.name: months}))
+        together(
+            self.spark,
+            lambda: self.monthly.insert_absent(rows, ["modified_at", *SHEET_ORDER]),
+            lambda: self.skipped.insert_absent(rejected),
+        )
 
     def result(self) -> DataFrame:
         return self.monthly.read().drop("fy_num")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paytally.session import temporary_settings
+from paytally.storage.scratch import temporary_stages
 
 
 class StreamJob(ABC):
@@ -56,4 +57,4 @@ class TableBackedJob(StreamJob):
         """Bring the tables up to date with one batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        return stream.writeStream.foreachBatch(temporary_stages()(self.apply))

@@ -16,7 +16,7 @@ from paytally.marts.flat_views import fy_summary, growth_momentum, market_share
 from paytally.operators.selection import first_per_key, latest_period, stack
 from paytally.operators.skew import lookup_join
 from paytally.schemas import ISSUE_KEY, MEMBER_KEY, MONTH_KEY, QUALITY_KEY, TOTAL_FIGURES
-from paytally.storage.scratch import staged
+from paytally.storage.scratch import stage
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
 from paytally.streaming.job import TableBackedJob
@@ -120,8 +120,7 @@ class LiveGrowth(TableBackedJob):
         firsts = series.where("is_new").groupBy("network_id").agg(F.min("month").alias("first_new"))
         rates = growth_momentum(series.withColumn("value_cr", F.lit(None)), ordered=False)
         revised = rates.join(firsts, "network_id").where(F.col("month") >= F.col("first_new"))
-        with staged(GROWTH.fit(revised.withColumn("fy_num", fiscal_year("month")))) as rows:
-            self.growth.upsert(rows)
+        self.growth.upsert(stage(GROWTH.fit(revised.withColumn("fy_num", fiscal_year("month")))))
 
     def result(self) -> DataFrame:
         return self.growth.read().drop("fy_num")
@@ -138,12 +137,11 @@ class LiveMarketShare(TableBackedJob):
         self.ranking = SnapshotTable(spark, RANKING, root)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(latest_bank_rows(batch, ["volume_mn"])) as arrivals:
-            stored = _of_networks(self.ranking.read(), arrivals)
-            with staged(_stored_first(stored, arrivals, QUALITY_KEY)) as candidates:
-                latest = latest_period(candidates, ["network_id"], "report_month")
-                issues = candidates.select(*ISSUE_KEY).distinct()
-                self.ranking.replace_groups(market_share(latest), issues)
+        arrivals = latest_bank_rows(batch, ["volume_mn"])
+        stored = _of_networks(self.ranking.read(), arrivals)
+        candidates = stage(_stored_first(stored, arrivals, QUALITY_KEY))
+        latest = latest_period(candidates, ["network_id"], "report_month")
+        self.ranking.replace_groups(market_share(latest), candidates.select(*ISSUE_KEY).distinct())
 
     def result(self) -> DataFrame:
         return self.ranking.read()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytally.concurrency import together
+from paytally.operators import skew
 from paytally.operators.components import connected_components
 from paytally.operators.numbering import in_order, number_all, number_few
 from paytally.operators.ranking import exact_median, rank_and_total
@@ -70,6 +71,20 @@ def test_lookup_join_splits_a_hot_key_between_two_aggregations(spark):
         assert "skew=true" in final_plan(tops)
 
 
+@pytest.mark.parametrize(("listed", "way_of_small_group"), [(2, "direct"), (1, "spread")])
+def test_only_oversized_groups_are_spread_while_they_can_be_listed(
+    spark, monkeypatch, listed, way_of_small_group
+):
+    def way(name: str):
+        return lambda rows: rows.groupBy("g", F.lit(name).alias("way")).count()
+
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed)
+    rows = frame(spark, "g int", zip([1] * 3 + [2] * 4 + [None] * 5))
+    with temporary_settings(spark, {skew.MAX_GROUP_ROWS_SETTING: 3}):
+        routed = skew.by_group_size(rows, ["g"], way("direct"), way("spread"))
+    assert_rows(routed, [(1, way_of_small_group, 3), (2, "spread", 4), (None, "spread", 5)])
+
+
 @pytest.mark.parametrize("numbering", [number_all, number_few])
 @pytest.mark.parametrize("count", [0, 500])
 def test_numbering_is_consecutive_in_code_point_order(spark, numbering, count):

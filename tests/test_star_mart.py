@@ -1,5 +1,6 @@
 """The star mart's loads, views and checks."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +9,13 @@ from paytally.marts.mart import NoMonthlyData
 from paytally.marts.star import BrokenMart, StarMart
 from paytally.plans import star_load
 from paytally.plans.named_files import load_named_files
+from paytally.queries import loads
+from paytally.queries.sql import statement
 from paytally.storage.tables import Table
 from tests.files import FLOW_HEADER, pdf, workbook, write_files
-from tests.support import assert_rows, month, rows_of, table
+from tests.odd_tables import write_tables
+from tests.plain_decoder import plainly_decoded
+from tests.support import assert_matches_sql, assert_rows, month, rows_of, table
 
 APRIL, MAY = month("2023-04"), month("2023-05")
 MONTHLY = [
@@ -129,3 +134,37 @@ def test_a_missing_table_only_warns(spark, tmp_path, caplog):
     assert "dim_bank is missing" in caplog.text
     counted = {name for (name,) in rows_of(mart.row_counts(), "relation")}
     assert counted == {*mart.tables, *mart.views} - {"dim_bank", "bank_totals"}
+
+
+def test_outcomes_of_the_sample_files(spark, data_dir, tmp_path):
+    files, pages = (
+        pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        for name in ("workbook_files", "report_pages")
+    )
+    # Under these names the SQL for combined workbooks takes every file, whatever its folder.
+    moved = [file | {"path": f"combined/{file['path'].encode().hex()}.xlsx"} for file in files]
+    tables = {"workbook_files": files, "report_pages": pages, "sheet_rows": plainly_decoded(moved)}
+    expected = rf"""
+        WITH files AS (
+            SELECT 'workbook' AS source, network_id, path AS name,
+                   'combined/' || lower(hex(path)) || '.xlsx' AS path,
+                   regexp_matches(lower(name), '\.xlsx?$') AS supported
+            FROM workbook_files
+            UNION SELECT 'report', network_id, path, path, path ILIKE '%.pdf' FROM report_pages),
+        dated AS (
+            SELECT network_id, path, month FROM ({statement("conform_monthly_sheet")})
+            UNION SELECT network_id, path, month FROM ({statement("report_table_rows")})
+            UNION SELECT network_id, path, month FROM ({statement("report_text_rows")}))
+        SELECT source, network_id, name AS path,
+               CASE WHEN NOT supported THEN 'unsupported' WHEN count(error) > 0 THEN 'unreadable'
+                    WHEN count(month) = 0 THEN 'no_monthly_data' ELSE 'loaded' END AS status,
+               count(DISTINCT month) FILTER (supported) AS months,
+               count(DISTINCT month || bank_name) FILTER (supported) AS bank_rows
+        FROM files
+        LEFT JOIN (FROM sheet_rows WHERE error IS NOT NULL) USING (network_id, path)
+        LEFT JOIN dated USING (network_id, path)
+        LEFT JOIN ({statement("conform_bank_flows")}) USING (network_id, path, month)
+        GROUP BY source, network_id, name, supported
+    """
+    outcomes = loads.load_named_files(spark, data_dir)
+    assert_matches_sql(outcomes, write_tables(tmp_path, tables), expected)

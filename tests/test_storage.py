@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from paytally.concurrency import together
 from paytally.operators.numbering import number_all
 from paytally.storage.csv import read_csv, write_csv
 from paytally.storage.folders import Folder
-from paytally.storage.scratch import CHECKPOINT_SETTING, scratch_folder, staged
+from paytally.storage.scratch import CHECKPOINT_SETTING, scratch_folder, stage, temporary_stages
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
 from tests.support import INF, NAN, assert_rows, frame, months_from, rows_of
@@ -108,11 +109,14 @@ def test_csv_keeps_awkward_names_and_writes_no_nan(spark, tmp_path):
 
 
 def test_staged_rows_lie_in_the_shared_folder_and_are_freed(spark):
-    with staged(spark.range(3)) as rows:
+    lasting = stage(spark.range(2))
+    with temporary_stages():
+        (rows,) = together(spark, lambda: stage(spark.range(3)))
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert rows.count() == 3 and file.exists()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert file.is_relative_to(shared.removeprefix("file:")) and not file.parent.exists()
+    assert lasting.count() == 2
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
