@@ -25,7 +25,10 @@ BANK_SKETCHES = TableSpec(
 
 
 def store_bank_sketches(deliveries: DataFrame, root: str) -> SnapshotTable:
-    """Add the deliveries to the stored HyperLogLog sketch of each month's bank names."""
+    """Add the deliveries to the stored HyperLogLog sketch of each month's bank names.
+
+    Adding a batch twice counts its deliveries twice, but none of its banks.
+    """
     table = SnapshotTable(deliveries.sparkSession, BANK_SKETCHES, root)
     new = deliveries.groupBy("report_month").agg(
         F.count("*").alias("deliveries"), F.hll_sketch_agg("bank_name", _SKETCH_BITS).alias("names")

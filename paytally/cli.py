@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +29,20 @@ from paytally.streaming.views import LiveFySummary, LiveGrowth, LiveMarketShare
 
 log = logging.getLogger(__name__)
 
+Command = Callable[[SparkSession, Namespace], int | None]
+
 MARTS = {"flat": FlatMart, "star": StarMart}
 
 ROW_STREAMS = {
-    "banks": (BankIngest, ["bank_quality"]),
-    "fy-summary": (LiveFySummary, ["monthly_figures"]),
-    "growth": (LiveGrowth, ["monthly_figures"]),
-    "market-share": (LiveMarketShare, ["bank_quality"]),
-    "arrivals": (ArrivalMonitor, ["bank_quality"]),
-    "matches": (ReturnMatcher, ["bank_quality", "bank_flows"]),
+    job.name: (job, tables)
+    for job, *tables in (
+        (BankIngest, "bank_quality"),
+        (LiveFySummary, "monthly_figures"),
+        (LiveGrowth, "monthly_figures"),
+        (LiveMarketShare, "bank_quality"),
+        (ArrivalMonitor, "bank_quality"),
+        (ReturnMatcher, "bank_quality", "bank_flows"),
+    )
 }
 
 QUERIES = {
@@ -53,6 +57,10 @@ def _optional_table(spark: SparkSession, location: str | None) -> DataFrame | No
     return spark.read.parquet(location) if location else None
 
 
+def _sheet_options(args: Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("guess_months", "not_banks", "network_names")}
+
+
 def _report_exports(statuses: Mapping[str, str]) -> int:
     for relation, status in statuses.items():
         log.info("%s: %s", relation, status)
@@ -68,7 +76,7 @@ def _create(spark: SparkSession, args: Namespace) -> None:
 def _load_flat(spark: SparkSession, args: Namespace) -> None:
     """Add new months and bank rows to the flat mart."""
     mart = FlatMart(spark, args.mart, args.database)
-    options = {"guess_months": args.guess_months, "not_banks": args.not_a_bank}
+    options = _sheet_options(args)
     if args.source == "workbooks":
         load_flat_from_folder(mart, args.input, **options)
     elif args.source == "sheet-rows":
@@ -83,7 +91,8 @@ def _load_flat(spark: SparkSession, args: Namespace) -> None:
 
 def _load_star(spark: SparkSession, args: Namespace) -> None:
     """Add new dimension rows and facts to the star mart."""
-    mart, known = StarMart(spark, args.mart, args.database), _optional_table(spark, args.known_banks)
+    mart = StarMart(spark, args.mart, args.database)
+    known = _optional_table(spark, args.known_banks)
 
     def table(name: str) -> DataFrame:
         return read_table(spark, args.input, name)
@@ -124,13 +133,12 @@ def _export(spark: SparkSession, args: Namespace) -> int:
 def _refresh_dashboard(spark: SparkSession, args: Namespace) -> int:
     """Load folders of workbooks into the flat mart and export it."""
     mart = FlatMart(spark, args.mart, args.database)
-    options = {"guess_months": args.guess_months, "not_banks": args.not_a_bank}
-    return _report_exports(refresh_dashboard(mart, args.input, args.output, **options))
+    return _report_exports(refresh_dashboard(mart, args.input, args.output, **_sheet_options(args)))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on landing workbooks, or on Parquet files in <input>/<table>/."""
-    if args.job == "workbooks":
+    if args.job == WorkbookIngest.name:
         job = WorkbookIngest(spark, args.output, args.input)
         streams = [job.landing_files()]
     else:
@@ -152,56 +160,54 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-_OPTIONS = {
-    "input": ("--input", {"required": True, "help": "folder of networks' files or of tables"}),
-    "output": ("--output", {"required": True, "help": "folder to write to"}),
-    "mart": ("--mart", {"required": True, "help": "folder that holds the mart"}),
-    "database": ("--database", {"help": "SQL database name; by default derived from the folder"}),
-    "kind": ("--kind", {"choices": MARTS, "default": "flat"}),
-    "flat_source": (
-        "--source",
-        {"choices": ("workbooks", "sheet-rows", "feed", "deliveries"), "default": "workbooks"},
-    ),
-    "star_source": (
-        "--source",
-        {
-            "choices": ("workbooks", "sheet-rows", "reports", "report-pages", "feed", "deliveries"),
-            "default": "workbooks",
-        },
-    ),
-    "file": ("--file", {"nargs": "+", "help": "load only these, as <network_id>/<path>"}),
-    "known_banks": ("--known-banks", {"help": "Parquet table of bank_name and bank_type"}),
-    "downloads": ("--downloads", {"help": "Parquet log of where and when feeds were fetched"}),
-    "guess": ("--guess-months", {"action": "store_true", "help": "recover free-form labels"}),
-    "not_a_bank": ("--not-a-bank", {"nargs": "+", "default": (), "help": "such as Total"}),
-    "relation": ("--relation", {"nargs": "+", "default": (), "help": "export only these"}),
-    "job": ("job", {"choices": ["workbooks", *ROW_STREAMS]}),
-    "every": ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
-    "name": ("name", {"choices": sorted(QUERIES), "metavar": "name", "help": "%(choices)s"}),
-    "save": ("--save", {"help": "new Parquet folder for the result; else its top is shown"}),
-}
+def _parser() -> ArgumentParser:
+    source, output, mart, kind, feed, sheets = (ArgumentParser(add_help=False) for _ in range(6))
+    source.add_argument("--input", required=True, help="folder of networks' files or of tables")
+    output.add_argument("--output", required=True, help="folder to write to")
+    mart.add_argument("--mart", required=True, help="folder that holds the mart")
+    mart.add_argument("--database", help="SQL database name; by default derived from the folder")
+    kind.add_argument("--kind", choices=MARTS, default="flat")
+    feed.add_argument("--downloads", help="Parquet log of where and when feeds were fetched")
+    sheets.add_argument("--guess-months", action="store_true", help="recover free-form labels")
+    sheets.add_argument("--not-banks", nargs="+", default=(), help="footer names, such as Total")
+    sheets.add_argument(
+        "--network-names", nargs="+", default=(), help="words that mark a bank column's header"
+    )
+
+    parser = ArgumentParser(prog="paytally", description=__doc__)
+    parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-_COMMANDS: Mapping[str, tuple[Callable[[SparkSession, Namespace], int | None], str]] = {
-    "create": (_create, "kind mart database"),
-    "load-flat": (_load_flat, "input mart database flat_source downloads guess not_a_bank"),
-    "load-star": (_load_star, "input mart database star_source file known_banks downloads"),
-    "normalise-feed": (_normalise_feed, "input output downloads"),
-    "export": (_export, "kind mart database output relation"),
-    "refresh-dashboard": (_refresh_dashboard, "input mart database output guess not_a_bank"),
-    "stream": (_stream, "job input output every"),
-    "query": (_query, "name input save"),
-}
+    def command(name: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, parents=parents)
+        added.set_defaults(run=run)
+        return added
 
+    command("create", _create, mart, kind)
+    command("normalise-feed", _normalise_feed, source, output, feed)
+    command("refresh-dashboard", _refresh_dashboard, source, mart, output, sheets)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="paytally", description=__doc__)
-    parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for flag, details in map(_OPTIONS.get, options.split()):
-            command.add_argument(flag, **details)
+    sources = ["workbooks", "sheet-rows", "feed", "deliveries"]
+    to_flat = command("load-flat", _load_flat, source, mart, feed, sheets)
+    to_flat.add_argument("--source", choices=sources, default="workbooks")
+
+    to_star = command("load-star", _load_star, source, mart, feed)
+    to_star.add_argument(
+        "--source", choices=[*sources, "reports", "report-pages"], default="workbooks"
+    )
+    to_star.add_argument("--file", nargs="+", help="load only these, as <network_id>/<path>")
+    to_star.add_argument("--known-banks", help="Parquet table of bank_name and bank_type")
+
+    export = command("export", _export, mart, kind, output)
+    export.add_argument("--relation", nargs="+", default=(), help="export only these")
+
+    stream = command("stream", _stream, source, output)
+    stream.add_argument("job", choices=[WorkbookIngest.name, *ROW_STREAMS])
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    query = command("query", _query, source)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    query.add_argument("--save", help="new Parquet folder for the result; else its top is shown")
     return parser
 
 

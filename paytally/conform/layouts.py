@@ -46,8 +46,11 @@ def _names_sheet(profile: SheetProfile) -> Column:
 def _is_header(profile: SheetProfile) -> Column:
     if profile.header is None:
         return F.lit(True)
-    filled_cells = F.size(F.filter("cells", lambda text: strip(text) != ""))
-    return F.when(profile.header.found_in(F.lower(F.concat_ws(" ", "cells"))), filled_cells >= 2)
+    spaced, unspaced = F.concat_ws(" ", "cells"), F.concat_ws("", "cells")
+    # A separator survives stripping only between two filled cells. Unlike a filter over the
+    # cells, this test runs as generated code.
+    has_two_cells = strip(spaced) != strip(unspaced)
+    return F.when(profile.header.found_in(F.lower(spaced)), has_two_cells)
 
 
 def find_layouts(grid: DataFrame, profiles: Sequence[SheetProfile]) -> DataFrame:

@@ -5,7 +5,7 @@ All tests are substring tests on lower-cased text, and the first rule that fits
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from paytally.functions.text import Keywords, has, has_any
 from paytally.operators.headers import HeaderRules
@@ -55,6 +55,11 @@ class SheetProfile:
     key_column: str
     columns: HeaderRules
 
+    def with_rule(self, column: str, test: Keywords) -> SheetProfile:
+        """The profile with a publisher's own wording for a column, tried before all others."""
+        rules = ((column, test), *self.columns.rules)
+        return replace(self, columns=replace(self.columns, rules=rules))
+
 
 _BANK_NAME_RULES = (("bank_name", has("bank", "name")), ("bank_name", Keywords(exactly="bank")))
 

@@ -127,18 +127,23 @@ def guessed_months(labels: DataFrame) -> DataFrame:
     return unread.withColumn("month", guess_month("cell"))
 
 
-def quality_rows(grid: DataFrame, layouts: DataFrame, not_banks: Sequence[str] = ()) -> DataFrame:
+def quality_rows(
+    grid: DataFrame,
+    layouts: DataFrame,
+    profile: rules.SheetProfile = rules.BANK_QUALITY,
+    not_banks: Sequence[str] = (),
+) -> DataFrame:
     """Volumes and rates of the banks in monthly bank files, dated by file name if possible.
 
     A footer such as ``Total`` counts as a bank unless it is listed, in any case, in ``not_banks``.
     """
     report_month = months.month_in_file_name("path")
     rows = require_keys(
-        table_rows(grid, layouts, rules.BANK_QUALITY, report_month=report_month),
+        table_rows(grid, layouts, profile, report_month=report_month),
         bank_name=strip_to_null(cell("bank_name"), rules.MIN_NAME_LENGTH),
     )
     banks = rows.where(~F.lower("bank_name").isin([name.lower() for name in not_banks]))
-    figures = rules.BANK_QUALITY.columns.parse_figures()
+    figures = profile.columns.parse_figures()
     return banks.select(*FILE_KEY, "row_idx", "report_month", "bank_name", *figures)
 
 

@@ -12,19 +12,23 @@ _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _PADDED_NUMBER = rf"^{SPACE_PATTERN}*+({_NUMBER}){SPACE_PATTERN}*+\z"
 
 
-def finite(figure: Column | str) -> Column:
-    """The figure, or null if it is NaN or infinite."""
-    figure = F.col(figure) if isinstance(figure, str) else figure
-    # Infinity times zero is NaN. Unlike a CASE, this lets Spark evaluate the figure only once.
-    return F.nanvl(figure + figure * 0, F.lit(None))
+def finite_sql(figure: str) -> str:
+    """SQL for the figure, or null if it is NaN or infinite."""
+    return f"if(abs({figure}) < double('inf'), {figure}, NULL)"
+
+
+def finite(figure: str) -> Column:
+    """The named column, or null where it is NaN or infinite."""
+    return F.expr(finite_sql(f"`{figure}`"))
 
 
 def parse_number(text: Column | str, symbols: str = "") -> Column:
     """Read a figure with commas in any grouping, ignoring ``symbols``; bad text gives null."""
     for symbol in "," + symbols:
         text = F.replace(text, F.lit(symbol))
-    digits = F.get(F.regexp_extract_all(text, F.lit(_PADDED_NUMBER), 1), 0)
-    return finite(digits.cast("double"))
+    number = F.get(F.regexp_extract_all(text, F.lit(_PADDED_NUMBER), 1), 0).cast("double")
+    # An overflow times zero is NaN. Unlike a conditional, this lets Spark parse the text once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def whole(figure: Column, kind: str = "bigint") -> Column:

@@ -52,6 +52,8 @@ BANK_PERFORMANCE = TableSpec(
 
 
 class FlatMart(Mart):
+    """The two tables and three views of the flat mart; ``paytally.plans`` loads them."""
+
     kind = "flat"
     specs = (MONTHLY, BANK_PERFORMANCE)
     views = {

@@ -68,9 +68,9 @@ class Mart:
 
     def create(self) -> Self:
         """Create the missing tables and replace the views. Stored rows are left as they are."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}"
-        )
+        # Not the root itself: dropping a database removes its folder, and must spare the tables.
+        home = _quoted(f"{self.root}/_database")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
         for table in self.tables.values():
             self._publish(table)
         names = {name: self.sql_name(name) for name in self.tables}

@@ -30,7 +30,9 @@ class BrokenMart(RuntimeError):
 
 
 class StarMart(Mart):
-    """Loads take a ``series`` with one row per network and month, and optionally ``flows`` with
+    """The five tables and three views of the star.
+
+    Loads take a ``series`` with one row per network and month, and optionally ``flows`` with
     one per network, month and bank. They return the rows that each table gained.
     """
 

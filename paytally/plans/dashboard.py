@@ -47,11 +47,10 @@ def _export(mart: Mart, relation: str, output_root: str) -> str:
     return EXPORTED
 
 
-def export_relations(
-    mart: Mart, output_root: str, relations: Sequence[str] = ()
-) -> dict[str, str]:
-    """Write each relation, by default all, to ``<output_root>/<relation>`` in place of the last
-    export. Returns the status of each; a failure does not stop the others.
+def export_relations(mart: Mart, output_root: str, relations: Sequence[str] = ()) -> dict[str, str]:
+    """Write each relation, by default all, to ``<output_root>/<relation>``; return their status.
+
+    Each replaces its own last export and nothing else. A failure does not stop the others.
     """
     names = list(dict.fromkeys(relations or [*mart.views, *mart.tables]))
     exports = (partial(_export, mart, name, output_root) for name in names)

@@ -13,6 +13,7 @@ from paytally.conform.rules import BANK_QUALITY, YEARLY
 from paytally.conform.workbooks import quality_rows, yearly_rows
 from paytally.functions.calendar import calendar_columns
 from paytally.functions.numbers import exact_sum
+from paytally.functions.text import has
 from paytally.marts.flat import FlatMart
 from paytally.marts.mart import require_months
 from paytally.operators.skew import lookup_join
@@ -36,22 +37,33 @@ def of_networks_in(rows: DataFrame, months: DataFrame) -> DataFrame:
 
 @temporary_stages()
 def load_flat(
-    mart: FlatMart, grid: DataFrame, guess_months: bool = False, not_banks: Sequence[str] = ()
+    mart: FlatMart,
+    grid: DataFrame,
+    guess_months: bool = False,
+    not_banks: Sequence[str] = (),
+    network_names: Sequence[str] = (),
 ) -> dict[str, int]:
     """Add the grid's new months and bank rows to the mart, and return how many of each.
 
     Late months are inserted and restated ones ignored. Unusable files, and networks without
     monthly rows, are recorded in ``mart.skipped`` and do not stop the others.
 
+    Args:
+        guess_months: Recover free-form month labels in files where no listed form wins.
+        not_banks: Names of footer rows to leave out, such as Total.
+        network_names: Words that mark a header like "<network> Remitter Banks" as the bank name.
+
     Raises:
         NoMonthlyData: If no network has monthly rows.
     """
-    spark = mart.spark
-    _, layouts = together(spark, mart.create, lambda: inspect_layouts(grid, [YEARLY, BANK_QUALITY]))
+    spark, members = mart.spark, BANK_QUALITY
+    for name in network_names:
+        members = members.with_rule("bank_name", has("bank", name.lower()))
+    _, layouts = together(spark, mart.create, lambda: inspect_layouts(grid, [YEARLY, members]))
     months, banks = together(
         spark,
         lambda: stage(yearly_rows(grid, layouts, guess_months)),
-        lambda: stage(quality_rows(grid, layouts, not_banks)),
+        lambda: stage(quality_rows(grid, layouts, members, not_banks)),
     )
     require_months(months)
 

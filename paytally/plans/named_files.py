@@ -40,7 +40,7 @@ def _is_supported() -> Column:
 def _outcomes(
     files: DataFrame, unreadable: DataFrame, months: DataFrame, flows: DataFrame
 ) -> DataFrame:
-    """Judge each file on its own rows, as if no other had been named."""
+    """Assess each file on its own rows, as if no other had been named."""
     file_months = months.select(*_FILE, "month").distinct()
     file_flows = flows.select(*_FILE, "month", "bank_name").distinct()
     evidence = {
@@ -84,7 +84,7 @@ def load_files(
     unreadable = stack([_from("workbook", grid), _from("report", pages)]).dropna(subset="error")
     loaded_flows = lookup_join(flows, months.select(*_FILE).distinct(), _FILE, "left_semi")
 
-    def judge() -> DataFrame:
+    def report() -> DataFrame:
         outcomes = stage(_outcomes(files, unreadable, months, flows))
         refused = outcomes.where(F.col("status") != "loaded")
         mart.report_skipped(refused.withColumnRenamed("status", "reason"))
@@ -92,7 +92,7 @@ def load_files(
 
     series = first_per_key(months, MONTH_KEY, MENTION_ORDER)
     first_flows = first_per_key(loaded_flows, FLOW_KEY, SHEET_ORDER)
-    outcomes, _ = together(spark, judge, lambda: mart.load(series, first_flows, known_banks))
+    outcomes, _ = together(spark, report, lambda: mart.load(series, first_flows, known_banks))
     return outcomes
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paytally.concurrency import together
 from paytally.conform.rules import MIN_NAME_LENGTH
-from paytally.functions.numbers import finite, millionths
+from paytally.functions.numbers import finite, finite_sql, millionths
 from paytally.functions.text import strip_to_null
 from paytally.schemas import INPUTS
 from paytally.storage.tables import Table, TableSpec
@@ -27,7 +27,7 @@ QUARANTINE = replace(
 def fault() -> Column:
     """The first test that a delivered bank row fails, or null. Missing rates fail nothing."""
     rates = [finite(rate) for rate in (*OUTCOME_RATES, "reversal_success_pct")]
-    excess = finite(sum(map(millionths, OUTCOME_RATES)) / 1e6 - 100)
+    excess = sum(millionths(finite_sql(rate)) for rate in OUTCOME_RATES) / 1e6 - 100
     volume = finite("volume_mn")
     return (
         F.when(strip_to_null("bank_name", MIN_NAME_LENGTH).isNull(), "no_name")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +42,7 @@ def _insert_and_replay(
     deliveries: DataFrame, spec: TableSpec, insert: Callable[[Table, DataFrame], object]
 ) -> DataFrame:
     spark = deliveries.sparkSession
-    traced = replace(spec, columns={**spec.columns, "batch": "int"})
-    table = Table(spark, traced, scratch_folder(spark, "flat"))
+    table = Table(spark, spec.with_columns(batch="int"), scratch_folder(spark, "flat"))
     for number, rows in enumerate([*_batches(deliveries, CUT_OFF), deliveries], 1):
         insert(table, rows.withColumn("batch", F.lit(number)))
     return table.read()

@@ -1,7 +1,8 @@
 -- uses: combined_series, conform_bank_flows
 WITH flows AS (
     SELECT * FROM conform_bank_flows SEMI JOIN combined_series USING (network_id)
-    QUALIFY row_number() OVER (PARTITION BY network_id, month, bank_name ORDER BY path, row_idx) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY network_id, month, bank_name ORDER BY path, row_idx) = 1),
 amounts AS (
     SELECT volume_mn, value_cr FROM combined_series
     UNION ALL SELECT p2p_vol_mn, p2p_val_cr FROM combined_series WHERE p2p_vol_mn IS NOT NULL

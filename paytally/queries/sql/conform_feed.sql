@@ -2,7 +2,8 @@
 WITH named AS (
     SELECT network_id, record_no, col_idx, field, CASE
         WHEN regexp_matches(lower(header), 'month|date') THEN 'month'
-        WHEN @has(header, 'bank') AND regexp_matches(lower(header), 'live|count|number') THEN 'banks'
+        WHEN @has(header, 'bank') AND regexp_matches(lower(header), 'live|count|number')
+            THEN 'banks'
         WHEN regexp_matches(lower(header), 'volume|no\.|count')
              AND NOT regexp_matches(lower(header), 'value|bank') THEN 'volume'
         WHEN regexp_matches(lower(header), 'value|amount|crore') THEN 'value' END AS name
@@ -16,8 +17,9 @@ records AS (
            max(replace(field, '₹', '')) FILTER (name = 'value') AS amount
     FROM named GROUP BY ALL),
 readings AS (
-    SELECT *, list_position(['Apr-23', 'April 2023', '2023-04', '04/2023', 'Apr 2023', '28-04-2023'],
-                            form) AS preference
+    SELECT *, list_position(
+        ['Apr-23', 'April 2023', '2023-04', '04/2023', 'Apr 2023', '28-04-2023'], form
+    ) AS preference
     FROM (SELECT *, count(*) OVER (PARTITION BY network_id) AS labels
           FROM records WHERE @strip(cell) <> '')
     JOIN month_readings USING (cell)

@@ -1,7 +1,8 @@
 WITH found AS (
     SELECT network_id, path, page_no, regexp_extract_all(
         regexp_replace(text, @space() || '+', ' ', 'g'),
-        '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[-–](\d\d){1,2} [\d,]+( [\d,]+(\.\d*)?){2}'
+        '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[-–](\d\d){1,2}'
+            || ' [\d,]+( [\d,]+(\.\d*)?){2}'
     ) AS records
     FROM report_pages WHERE coalesce(len(tables), 0) = 0),
 fields AS (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.conform import deliveries
 from paytally.marts import dimensions, facts, star_views
+from paytally.operators.numbering import number_all
 from paytally.sources.tables import read_table
 from paytally.storage.scratch import scratch_folder
 from paytally.storage.tables import Table
@@ -66,9 +67,14 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_bank_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one fact per network, month and bank, and return the table."""
-    flows = deliveries.flow_rows(read_table(spark, data_dir, "bank_flows"))
-    published = _published_months(spark, data_dir)
-    rows = facts.bank_facts(flows, published, dim_date(spark, data_dir), dim_bank(spark, data_dir))
+    bank_flows = read_table(spark, data_dir, "bank_flows")
+    names = deliveries.flow_deliveries(bank_flows).select("bank_name").distinct()
+    rows = facts.bank_facts(
+        deliveries.flow_rows(bank_flows),
+        _published_months(spark, data_dir),
+        dim_date(spark, data_dir),
+        number_all(names, ["bank_name"], "bank_id"),
+    )
     table = Table(spark, facts.FACT_BANK_PERFORMANCE, scratch_folder(spark, "star"))
     table.insert_absent(rows)
     return table.read()

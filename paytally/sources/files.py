@@ -30,13 +30,14 @@ _ARROW_FILES = pa.schema(
 )
 _BINARY_SOURCE = "path string, modificationTime timestamp, length bigint, content binary"
 _NETWORK_FOLDER = re.compile(r"-?[0-9]+")
+_HIDDEN_FROM_SPARK = re.compile(r"(^|/)(\.|_[^=/]*$|_(?!(common_)?metadata)[^=/]*/)")
 _BOOKKEEPING = (".crc", "._COPYING_", "_SUCCESS")
 _MAX_LISTING_TASKS = 256
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path with which a task reaches a location that has a scheme."""
-    return fs.FileSystem.from_uri(quote(location, safe="/:@"))
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
 
 
 def has_suffix(suffixes: Sequence[str], name: str = "path") -> Column:
@@ -83,8 +84,8 @@ def _passed_over(spark: SparkSession, root: str) -> DataFrame:
                 continue
             for info in file_system.get_file_info(fs.FileSelector(folder.path, recursive=True)):
                 path = info.path[len(folder.path) + 1 :]
-                hidden = re.search(r"(^|/)(\.|_[^=/]*(/|$))", path)
-                if info.is_file and (hidden or not info.size) and not path.endswith(_BOOKKEEPING):
+                skipped = not info.size or _HIDDEN_FROM_SPARK.search(path)
+                if info.is_file and skipped and not path.endswith(_BOOKKEEPING):
                     yield _file_row(file_system, info, int(name), path)
 
     return spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, _FILES)

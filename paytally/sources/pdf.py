@@ -123,7 +123,7 @@ class Document:
         if b"%PDF-" not in content[:1024] or b"%%EOF" not in content[-1024:]:
             raise ValueError("not a whole PDF file")
         self._objects, self._fonts, self._trailer, at = {}, {}, {}, 0
-        # Reading in file order lets later revisions win, and needs no cross-reference table.
+        # Reading in file order lets later revisions win, and needs no index of the objects.
         while found := _OBJECT.search(content, at):
             keyword, (value, *_), at = next(_statements(content, found.end()))
             if keyword == "stream":
@@ -192,6 +192,13 @@ class Document:
             font.texts = dict(_unicode_map(self._data(mapping)))
         return self._fonts.setdefault(id(entry), font)
 
+    def _form_marks(self, name: str, resources: dict, pen: _Pen) -> Iterator[tuple]:
+        form = self._get(self._get(resources, "XObject"), name)
+        if form.get("Subtype") == "Form":
+            placed = _times(self._get(form, "Matrix", _IDENTITY), pen.transform)
+            inner = self._get(form, "Resources", resources)
+            yield from self._marks(self._data(form), inner, replace(pen, transform=placed))
+
     def _marks(self, program: bytes, resources: dict, pen: _Pen) -> Iterator[tuple]:
         saved, paths, line, cursor = [], [], _IDENTITY, 0.0
         for keyword, values, _ in _statements(program):
@@ -225,11 +232,7 @@ class Document:
                 case "T*" | "'" | '"', *_:
                     line, cursor = _times((1, 0, 0, 1, 0, -pen.leading), line), 0.0
                 case "Do", name:
-                    form = self._get(self._get(resources, "XObject"), name)
-                    if form.get("Subtype") == "Form":
-                        placed = _times(self._get(form, "Matrix", _IDENTITY), pen.transform)
-                        inner = self._get(form, "Resources", resources)
-                        yield from self._marks(self._data(form), inner, replace(pen, transform=placed))
+                    yield from self._form_marks(name, resources, pen)
 
             if keyword in ("S", "s", "f", "F", "f*", "B", "B*", "b", "b*", "n"):
                 for path in paths if keyword != "n" else ():

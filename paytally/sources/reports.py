@@ -142,7 +142,8 @@ def _lay_out(marks: DataFrame) -> DataFrame:
     # A lone box around some text is no table.
     is_table = (rows > 0) & (columns > 0) & (rows + columns > 2)
     table = F.when(is_table, F.struct("band", "strip", grid.alias("grid")))
-    pages = tables.groupBy(*_PAGE).agg(F.sort_array(F.collect_list(table)).alias("found"), all_pieces)
+    found = F.sort_array(F.collect_list(table)).alias("found")
+    pages = tables.groupBy(*_PAGE).agg(found, all_pieces)
     return pages.select(
         *FILE_KEY,
         "page_no",

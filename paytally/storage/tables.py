@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.functions.numbers import finite
+from paytally.functions.numbers import finite_sql
 from paytally.operators.numbering import Numbering
 from paytally.operators.selection import first_per_key
 from paytally.operators.skew import lookup_join
@@ -47,14 +47,19 @@ class TableSpec:
     numbering: Numbering | None = None
     verbatim: bool = False
 
+    def with_columns(self, **columns: str) -> TableSpec:
+        """The same table with more columns, which readers of the plain definition ignore."""
+        return replace(self, columns={**self.columns, **columns})
+
     def fit(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns and types."""
 
-        def stored(name: str, kind: str) -> Column:
-            typed = F.col(name).cast(kind)
-            return (finite(typed) if kind == "double" and not self.verbatim else typed).alias(name)
+        def stored(name: str, kind: str) -> str:
+            typed = f"CAST(`{name}` AS {kind})"
+            cleaned = finite_sql(typed) if kind == "double" and not self.verbatim else typed
+            return f"{cleaned} AS `{name}`"
 
-        return rows.select(*(stored(name, kind) for name, kind in self.columns.items()))
+        return rows.selectExpr(*(stored(name, kind) for name, kind in self.columns.items()))
 
     def pad(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`fit`, with nulls for the columns that the rows lack."""

@@ -62,6 +62,8 @@ def daily_counts(ledger: DataFrame) -> DataFrame:
 class ArrivalMonitor(TableBackedJob):
     """Keeps exact daily counts of a stream of ``bank_quality`` rows, in whatever order it comes."""
 
+    name = "arrivals"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.ledger = Table(spark, LEDGER, root)

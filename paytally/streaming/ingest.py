@@ -1,4 +1,7 @@
-"""Streams that add new keys to a table exactly once. The first arrival of a key wins."""
+"""Streams that add new keys to the flat mart's tables exactly once; the first arrival wins.
+
+Give them a mart's root to feed its views and exports. Each row also records where it came from.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,12 @@ from paytally.conform.deliveries import quality_deliveries
 from paytally.conform.layouts import inspect_layouts, rejected_files
 from paytally.conform.rules import YEARLY
 from paytally.conform.workbooks import yearly_rows
-from paytally.functions.calendar import fiscal_year
+from paytally.functions.calendar import calendar_columns
+from paytally.marts.flat import BANK_PERFORMANCE, MONTHLY
 from paytally.marts.mart import SKIPPED
 from paytally.schemas import (
     ARRIVAL_ORDER,
     FILE_KEY,
-    INPUTS,
     MONTH_KEY,
     QUALITY_FIGURES,
     QUALITY_KEY,
@@ -24,29 +27,18 @@ from paytally.schemas import (
 from paytally.sources.files import read_unwatched_files, watch_files
 from paytally.sources.workbooks import decode_workbooks, has_role
 from paytally.storage.scratch import stage
-from paytally.storage.tables import Table, TableSpec
+from paytally.storage.tables import Table
 from paytally.streaming.job import TableBackedJob
 
-STREAMED_BANKS = TableSpec(
-    "bank_performance",
-    INPUTS["bank_quality"],
-    key=QUALITY_KEY,
-    period="report_month",
-    partitioned=True,
-)
-
-STREAMED_MONTHS = TableSpec(
-    "monthly",
-    {"network_id": "bigint", "month": "date", **TOTAL_FIGURES, "path": "string", "fy_num": "int"},
-    key=MONTH_KEY,
-    period="fy_num",
-    partitioned=True,
-)
+STREAMED_BANKS = BANK_PERFORMANCE.with_columns(row_id="bigint")
+STREAMED_MONTHS = MONTHLY.with_columns(path="string")
 
 
 class BankIngest(TableBackedJob):
     """Loads a stream of ``bank_quality`` rows into the bank table."""
 
+    name = "banks"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.banks = Table(spark, STREAMED_BANKS, root)
@@ -64,6 +56,8 @@ class WorkbookIngest(TableBackedJob):
     Unusable files are recorded in ``skipped``. A file must appear whole, as a move makes it.
     """
 
+    name = "workbooks"
+
     def __init__(self, spark: SparkSession, root: str, input_root: str):
         super().__init__(spark, root)
         self.input_root = input_root
@@ -82,7 +76,7 @@ class WorkbookIngest(TableBackedJob):
         months = stage(yearly_rows(grid, layouts))
 
         landed = grid.select(*FILE_KEY, "modified_at").distinct()
-        rows = months.join(landed, list(FILE_KEY)).withColumn("fy_num", fiscal_year("month"))
+        rows = months.join(landed, list(FILE_KEY)).withColumns(calendar_columns())
         rejected = SKIPPED.pad(rejected_files(layouts, {YEARLY.name: months}))
         together(
             self.spark,
@@ -91,4 +85,4 @@ class WorkbookIngest(TableBackedJob):
         )
 
     def result(self) -> DataFrame:
-        return self.monthly.read().drop("fy_num")
+        return self.monthly.read().select(*MONTH_KEY, *TOTAL_FIGURES, "path")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,8 @@ from paytally.storage.scratch import temporary_stages
 class StreamJob(ABC):
     """A job whose tables and progress lie under ``root``, from where a new instance resumes."""
 
+    name: ClassVar[str]
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -39,7 +42,8 @@ class StreamJob(ABC):
         self._start(streams, availableNow=True).awaitTermination()
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/progress")
+        progress = f"{self.root}/_progress/{self.name}"
+        writer = self.writer(*streams).option("checkpointLocation", progress)
         with temporary_settings(self.spark, self.settings()):
             return writer.trigger(**trigger).start()
 

@@ -73,6 +73,8 @@ class ReturnMatcher(StreamJob):
     partitions.
     """
 
+    name = "matches"
+
     def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         super().__init__(spark, root)
         self.state_partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")

@@ -10,25 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.conform.deliveries import latest_bank_rows, monthly_series
-from paytally.functions.calendar import fiscal_year
+from paytally.conform.deliveries import latest_bank_rows, monthly_deliveries, monthly_series
+from paytally.functions.calendar import calendar_columns, fiscal_year
+from paytally.marts.flat import MONTHLY
 from paytally.marts.flat_views import fy_summary, growth_momentum, market_share
 from paytally.operators.selection import first_per_key, latest_period, stack
 from paytally.operators.skew import lookup_join
-from paytally.schemas import ISSUE_KEY, MEMBER_KEY, MONTH_KEY, QUALITY_KEY, TOTAL_FIGURES
+from paytally.schemas import ARRIVAL_ORDER, ISSUE_KEY, MEMBER_KEY, MONTH_KEY, QUALITY_KEY
 from paytally.storage.scratch import stage
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
 from paytally.streaming.job import TableBackedJob
 
-SERIES = TableSpec(
-    "series",
-    {"network_id": "bigint", "month": "date", **TOTAL_FIGURES, "fy_num": "int"},
-    key=MONTH_KEY,
-    period="fy_num",
-    partitioned=True,
-)
-
 FY_SUMMARY = TableSpec(
     "fy_summary",
     {
@@ -88,17 +81,19 @@ def _stored_first(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) ->
 class LiveFySummary(TableBackedJob):
     """Keeps the fiscal-year summary of a stream of ``monthly_figures``."""
 
+    name = "fy-summary"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.series = Table(spark, SERIES, root)
+        self.monthly = Table(spark, MONTHLY, root)
         self.summary = SnapshotTable(spark, FY_SUMMARY, root)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = monthly_series(batch, TOTAL_FIGURES).withColumn("fy_num", fiscal_year("month"))
-        self.series.insert_absent(months)
+        months = monthly_deliveries(batch).withColumns(calendar_columns())
+        self.monthly.insert_absent(months, ARRIVAL_ORDER)
         # All the batch's years, new or not: an earlier attempt may have stopped right here.
         years = months.select(*FY_SUMMARY.key).distinct()
-        stored = self.series.read(SERIES.periods_of(years))
+        stored = self.monthly.read(MONTHLY.periods_of(years))
         affected = stored.join(years, list(FY_SUMMARY.key), "left_semi")
         self.summary.replace_groups(fy_summary(affected, ordered=False), years)
 
@@ -109,6 +104,8 @@ class LiveFySummary(TableBackedJob):
 class LiveGrowth(TableBackedJob):
     """Keeps the growth rates of a stream of ``monthly_figures``."""
 
+    name = "growth"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.growth = SnapshotTable(spark, GROWTH, root)
@@ -132,6 +129,8 @@ class LiveMarketShare(TableBackedJob):
     The latest month only moves forward, so the ranking itself is all that must be remembered.
     """
 
+    name = "market-share"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.ranking = SnapshotTable(spark, RANKING, root)

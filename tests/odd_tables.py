@@ -19,14 +19,18 @@ NAMES = [
     *("Zuco Co-op", "State Bank of Ωmega", "\N{GOTHIC LETTER AHSA}b", "\N{GOTHIC LETTER AHSA} SFB"),
     "\N{FULLWIDTH LATIN CAPITAL LETTER Z} Payments Bank",
 ]
-FIGURES = [None, NAN, INF, -INF, 0.0, 0.1, 0.2, -0.3, 1.0, 1.005, 1.25, 2.5, 8.0, 40.0, 98.95, 101.0]
+FIGURES = [
+    *(None, NAN, INF, -INF),
+    *(0.0, 0.1, 0.2, -0.3, 1.0, 1.005, 1.25, 2.5, 8.0, 40.0, 98.95, 101.0),
+]
 NUMBER_TEXTS = [
     *(None, "", "-", "NaN", "inf", "12d", "(5)", "0x10", "1e999", "1 2", "١٢", "12", "-12.7", "5."),
     *(".5", "+1.5E2", "12,34,567.8", f"{NO_BREAK_SPACE}7\t", "91.18%", "₹ 1,200", "3000000000"),
 ]
 LABELS = [
     *(None, "", " ", "Total", "Sept-23", "Apr  2023", "13/2023", "31-04-2023", "2023-02-30"),
-    *("Apr-68", "Apr-69", "May-23", "MAY-2023", "may 2023", f" Jun-23{NO_BREAK_SPACE}", "2023-04-28"),
+    *("Apr-68", "Apr-69", "May-23", "MAY-2023", "may 2023", "2023-04-28"),
+    f" Jun-23{NO_BREAK_SPACE}",
 ]
 LABEL_FORMATS = ["%B-%Y", "%b-%Y", "%B %Y", "%b %Y", "%B-%y", "%m/%Y", "%Y-%m", "28-%m-%Y"]
 HEADERS = [
@@ -42,6 +46,7 @@ PATHS = [
 ]
 SHEET_NAMES = [None, "Cover", "Monthly", "Statistics", "Members", "Bank performance", "Remitter"]
 MONTHS = months_from("2023-02", 26)
+ODD_DATES = [None, date(2024, 2, 29), date(1969, 12, 31)]
 NETWORKS = range(1, 7)
 
 
@@ -56,7 +61,7 @@ class _Maker:
     def deliveries(self, name: str, count: int) -> list[dict]:
         rows = []
         for row_id in self.random.sample(range(-count, count), count):
-            dated = self.mostly(self.pick(MONTHS), [None, date(2024, 2, 29), date(1969, 12, 31)], 0.1)
+            dated = self.mostly(self.pick(MONTHS), ODD_DATES, 0.1)
             row = {
                 column: self.mostly(self.random.randrange(1, 250) / 100, FIGURES)
                 for column, kind in INPUTS[name].items()
@@ -76,7 +81,8 @@ class _Maker:
 
     def grid(self) -> list:
         usual = ["Month", "Bank Name", "Volume", "Remitter Vol"]
-        header = [self.mostly(text, HEADERS, 0.1) for text in usual] + self.random.sample(HEADERS, 4)
+        header = [self.mostly(text, HEADERS, 0.1) for text in usual]
+        header += self.random.sample(HEADERS, 4)
         header = self.mostly(header, [self.random.sample(header, len(header))])
         spelling, noise = self.mostly("%b-%y", LABEL_FORMATS, 0.5), self.pick([0, 0, 0.3])
 
@@ -103,7 +109,8 @@ class _Maker:
         return rows
 
     def report_pages(self) -> list[dict]:
-        words = ["Apr-23", "May–2023", "Jun-123", "jul-23", "1,0", "2.", "3.5.1", ",", "99999999999"]
+        words = ["Apr-23", "May–2023", "Jun-123", "jul-23"]
+        words += ["1,0", "2.", "3.5.1", ",", "99999999999"]
         return [
             {
                 "network_id": network,
@@ -127,7 +134,8 @@ class _Maker:
         def content() -> str:
             text = io.StringIO()
             quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-            writer = csv.writer(text, lineterminator=self.pick(["\n", "\r\n", "\r"]), quoting=quoting)
+            ending = self.pick(["\n", "\r\n", "\r"])
+            writer = csv.writer(text, lineterminator=ending, quoting=quoting)
             writer.writerows(row or [] for row in self.grid())
             whole = text.getvalue()
             return self.mostly(whole, ["", "\N{BYTE ORDER MARK}" + whole, whole + '"cut'])

@@ -43,7 +43,8 @@ def plainly_decoded(files: list[dict]) -> list[tuple]:
         except BadZipFile:
             rows.append((*key, 0, None, 0, None, "unreadable"))
             continue
-        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+        members = archive.namelist()
+        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in members}
         shared = [_text(item) for _, item in _between("si", parts.get("sharedStrings.xml", ""))]
         links = _between("Relationship", parts["_rels/workbook.xml.rels"])
         targets = {link["Id"]: link["Target"] for link, _ in links}

@@ -104,16 +104,20 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     return pa.table(_database(data_dir).sql(statement))
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The same column names, column types and rows as DuckDB gives for the statement."""
-    got, expected = actual.toArrow(), run_sql(data_dir, statement)
+    got = actual if isinstance(actual, pa.Table) else actual.toArrow()
+    expected = run_sql(data_dir, statement)
     assert got.column_names == expected.column_names, f"{got.column_names}"
     assert got.schema.types == expected.schema.types, f"{got.schema} != {expected.schema}"
     assert_rows(_tuples(got), _tuples(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
-    execution = rows._jdf.queryExecution()
-    execution.toRdd().count()
-    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+    rows._jdf.queryExecution().toRdd().count()
+    return physical_plan(rows).split("== Initial Plan ==")[0]

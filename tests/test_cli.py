@@ -3,22 +3,26 @@
 from paytally.cli import main
 from paytally.marts.flat import FlatMart
 from paytally.marts.star import StarMart
-from paytally.streaming.ingest import BankIngest
 from tests.files import YEARLY_HEADER, workbook, write_files
 from tests.support import rows_of, table
 
 
 def test_create_load_and_export(spark, tmp_path, caplog):
-    files = {"1/a.xlsx": workbook(Sheet1=[YEARLY_HEADER, ["Sept'23", "4", "2", "30"]])}
+    members = [["ZIP Remitter Banks", "Volume"], ["Alpha", "2"], ["Total", "2"]]
+    files = {
+        "1/a.xlsx": workbook(Sheet1=[YEARLY_HEADER, ["Sept'23", "4", "2", "30"]]),
+        "1/bank/a.xlsx": workbook(Members=members),
+    }
     inbox, mart, output = write_files(tmp_path / "in", files), str(tmp_path / "m"), tmp_path / "csv"
     export = ["export", "--mart", mart, "--output", str(output), "--relation", "fy_summary"]
     assert main(export) == 1 and not output.exists()
     assert main(["create", "--mart", mart]) == 0
     assert FlatMart(spark, mart).relation("fy_summary").count() == 0
 
-    assert main(["load-flat", "--input", inbox, "--mart", mart]) == 1
-    assert main(["load-flat", "--input", inbox, "--mart", mart, "--guess-months"]) == 0
-    assert "monthly_rows 1" in caplog.text
+    load = ["load-flat", "--input", inbox, "--mart", mart]
+    assert main(load) == 1
+    assert main([*load, "--guess-months", "--network-names", "Zip", "--not-banks", "total"]) == 0
+    assert "monthly_rows 1, bank_rows 1" in caplog.text
     assert main(export) == 0
     (part,) = output.glob("*/*.csv")
     assert part.read_text().splitlines()[1] == "1,FY2023-24,2024,2.0,30.0,150.0,4"
@@ -32,10 +36,11 @@ def test_the_feed_as_the_source_of_the_star(spark, tmp_path, caplog):
     assert "fact_transactions 1" in caplog.text
 
 
-def test_stream_catches_up_and_stops(spark, tmp_path):
+def test_a_stream_feeds_the_flat_mart_and_stops(spark, tmp_path):
     table(spark, "bank_quality", [{"bank_name": "Alpha"}]).write.parquet(f"{tmp_path}/bank_quality")
     assert main(["stream", "banks", "--input", str(tmp_path), "--output", f"{tmp_path}/job"]) == 0
-    assert BankIngest(spark, f"{tmp_path}/job").result().count() == 1
+    banks = FlatMart(spark, f"{tmp_path}/job").create().relation("bank_performance")
+    assert rows_of(banks, "id", "bank_name") == [(1, "Alpha")]
 
 
 def test_query_saves_its_result(spark, data_dir, tmp_path):

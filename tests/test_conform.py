@@ -120,7 +120,8 @@ def test_unusable_files_are_reported_with_their_first_fault(inspected, caplog):
 
 
 def test_report_text_records(spark):
-    text = "xApr-23 10 1,000.5\n1,20,000.75x May–23 , 5. 6 Jun-2023 1 2 3 jul-23 1 2 3 Aug-123 1 2 3"
+    text = "xApr-23 10 1,000.5\n1,20,000.75x May–23 , 5. 6 Jun-2023 1 2 3"
+    text += " jul-23 1 2 3 Aug-123 1 2 3"
     pages = [
         {"path": "a.pdf", "page_no": 1, "text": text},
         {"path": "a.pdf", "page_no": 2, "text": "Apr-23 99 1 1", "tables": []},

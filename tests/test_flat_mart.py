@@ -56,7 +56,8 @@ def test_growth_reaches_across_a_gap_and_partial_years_are_kept(spark):
     ]
     series = _series(spark, months_from("2025-02", 2) + months_from("2026-04", 2), figures)
     assert rows_of(growth_momentum(series), *RATES)[2] == (22.1, None, 18918.17)
-    assert rows_of(fy_summary(series))[1] == (1, "FY2026-27", 2027, 45548.7, 5893412.26, 1294.0, 720)
+    _, partial_year = rows_of(fy_summary(series))
+    assert partial_year == (1, "FY2026-27", 2027, 45548.7, 5893412.26, 1294.0, 720)
 
 
 def _yearly(**volumes: str) -> bytes:
@@ -82,7 +83,8 @@ def test_reloading_adds_late_months_and_changes_no_stored_row(spark, tmp_path):
     inbox, mart = write_files(tmp_path / "in", FILES), FlatMart(spark, tmp_path / "it's a mart")
     assert load_flat_from_folder(mart, inbox) == {"monthly": 2, "bank_performance": 6}
     stored = rows_of(mart.monthly.read())
-    shares = spark.sql(f"SELECT bank_name, vol_share_pct, rank FROM {mart.database}.bank_market_share")
+    view = f"{mart.database}.bank_market_share"
+    shares = spark.sql(f"SELECT bank_name, vol_share_pct, rank FROM {view}")
     assert_rows(shares, [("Alpha", 50, 1), ("Beta", 20, 2), ("Gamma", 20, 2), ("Delta", 10, 4)])
 
     write_files(tmp_path / "in", {"1/a sorts first.xlsx": _yearly(Mar="5", May="99")})
@@ -139,8 +141,8 @@ def test_a_merge_takes_only_later_arrivals_and_can_be_replayed(spark, tmp_path):
 
     def merge(batch: int, *rows: tuple):
         names = ("bank_name", "received_at", "volume_mn")
-        deliveries = [dict(zip(names, row), report_month=APRIL) for row in rows]
-        return increments.merge_restatements(corrected, table(spark, "bank_quality", deliveries), batch)
+        named = [dict(zip(names, row), report_month=APRIL) for row in rows]
+        return increments.merge_restatements(corrected, table(spark, "bank_quality", named), batch)
 
     first = [("Alpha", instant(5), 1.0), ("Beta", instant(5), 2.0)]
     second = [("Alpha", instant(6), NAN), ("Beta", instant(4), 9.0), ("Gamma", instant(1), 3.0)]

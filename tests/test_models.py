@@ -37,7 +37,7 @@ def test_forecasts_ignore_the_held_out_volumes(spark):
     expected = rows_of(forecast.backtest(honest), *columns)
     assert_rows(rows_of(forecast.backtest(wild), *columns), expected, tolerance=0)
 
-    ahead = sorted(rows_of(forecast.forecast_ahead(_series(spark, history)), "month", "forecast_mn"))
+    ahead = sorted(rows_of(forecast.forecast_ahead(_series(spark, history)).drop("network_id")))
     assert_rows(ahead, [row[::2] for row in expected])
     truth = [100 * 1.01**48, 120 * 1.01**49, 100 * 1.01**50]
     assert [volume for _, volume in ahead] == pytest.approx(truth, rel=0.02)
@@ -62,15 +62,17 @@ def test_bank_types_are_learnt_from_earlier_labels_only(spark, data_dir, tmp_pat
     expected = [(row[0], row[-1]) for row in predictions]
     assert_rows(rows_of(again, "label_id", "predicted_type"), expected)
 
-    shouted = frame(spark, "id bigint, bank_name string", [(r[0], r[1].upper()) for r in predictions])
+    capitals = [(label_id, name.upper()) for label_id, name, *_ in predictions]
+    shouted = frame(spark, "id bigint, bank_name string", capitals)
     classified = bank_type.classify(PipelineModel.load(str(tmp_path / "a")), shouted)
     assert_rows(rows_of(classified, "id", "predicted_type"), expected)
 
 
 @pytest.mark.parametrize("earlier_type", [None, "PSU"])
 def test_bank_types_from_one_label_or_none(spark, tmp_path, earlier_type):
+    earlier = month("2024-12")
     rows = [
-        {"label_id": 1, "bank_name": "?", "bank_type": earlier_type, "labelled_on": month("2024-12")},
+        {"label_id": 1, "bank_name": "?", "bank_type": earlier_type, "labelled_on": earlier},
         {"label_id": 2, "bank_name": " New ", "bank_type": "SFB", "labelled_on": LEARN_BEFORE},
         {"label_id": 3, "bank_name": " ", "bank_type": "SFB", "labelled_on": LEARN_BEFORE},
     ]
@@ -87,7 +89,7 @@ def test_segments_are_tight_and_repeatable(spark, data_dir):
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert set(labels) == {0, 1, 2, 3}
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.98
-    assert ((points - centres[labels]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    assert ((points - centres[labels]) ** 2).sum() <= len(points) * points.var(axis=0).sum() / 2
 
     other_layout = {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.enabled": False}
     with temporary_settings(spark, other_layout):
@@ -125,10 +127,12 @@ def test_breach_model_beats_both_baselines_without_seeing_the_future(spark, data
 
 
 @pytest.mark.parametrize(
-    ("first", "rate", "probability"), [("2024-12", 0.2, 0.5), ("2024-11", 0.2, 0), ("2024-11", 2.0, 1)]
+    ("first", "rate", "probability"),
+    [("2024-12", 0.2, 0.5), ("2024-11", 0.2, 0), ("2024-11", 2.0, 1)],
 )
 def test_breach_model_with_one_outcome_or_no_history(spark, tmp_path, first, rate, probability):
     months = [each for each in months_from(first, 3) if each <= LEARN_BEFORE] + [month("2025-03")]
     rows = [{"bank_name": "A", "report_month": each, "td_pct": rate} for each in months]
-    scored = breach.train_and_test(table(spark, "bank_quality", rows), LEARN_BEFORE, f"{tmp_path}/m")
+    history = table(spark, "bank_quality", rows)
+    scored = breach.train_and_test(history, LEARN_BEFORE, str(tmp_path / "model"))
     assert_rows(scored, [(1, "A", LEARN_BEFORE, rate, rate > 1, probability)])

@@ -50,8 +50,10 @@ def test_touching_rules_form_tables_and_a_lone_box_does_not(pages):
 
 
 def test_forms_transforms_packed_objects_and_unicode_maps(pages):
-    font = b"3 0 << /Subtype /Type0 /DescendantFonts [<< /W [1 [600] 2 3 500] >>] /ToUnicode 5 0 R >>"
-    mapping = b"1 beginbfchar <0001> <20B9> endbfchar 1 beginbfrange <0002> <0003> <0031> endbfrange"
+    glyphs = b"<< /W [1 [600] 2 3 500] >>"
+    font = b"3 0 << /Subtype /Type0 /DescendantFonts [%s] /ToUnicode 5 0 R >>" % glyphs
+    mapping = b"1 beginbfchar <0001> <20B9> endbfchar\n"
+    mapping += b"1 beginbfrange <0002> <0003> <0031> endbfrange"
     form = b"0 0 30 10 re 30 0 30 10 re S BT /F 5 Tf 1 0 0 1 32 2 Tm <0001> Tj <00020003> Tj ET"
     more = {
         4: pdf_stream(font, b"/Type /ObjStm /N 1 /First 4"),

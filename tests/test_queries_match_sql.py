@@ -1,17 +1,47 @@
 """Each query against its independent DuckDB statement."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paytally.cli import QUERIES
 from paytally.operators.skew import MAX_GROUP_ROWS_SETTING
 from paytally.queries import sql
 from paytally.session import temporary_settings
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, physical_plan, rows_of
+
+# All pairs, Python in the row path, and a window that starts with its order, not a partition.
+UNSCALABLE = re.compile(
+    r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow"
+    r"|windowspecdefinition\((specifiedwindowframe|[^, ]+ (ASC|DESC))"
+)
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir, odd_dir):
+    """The selected comparisons' queries, run side by side; each alone leaves most cores idle."""
+
+    def run(name: str, folder: str):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), physical_plan(result)
+
+    folders = {"data_dir": data_dir, "odd_dir": odd_dir}
+    selected = [
+        (test.callspec.params["name"], folders[test.callspec.params["any_dir"]])
+        for test in request.session.items
+        if test.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(3)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql.names()))
-def test_query_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, sql.statement(name))
+def test_query_matches_its_sql(started, any_dir, name):
+    result, plan = started[name, any_dir].result()
+    assert_matches_sql(result, any_dir, sql.statement(name))
+    assert not UNSCALABLE.search(plan)
 
 
 @pytest.mark.parametrize(
@@ -23,7 +53,7 @@ def test_query_matches_its_sql(spark, any_dir, name):
         ("insert_new_bank_rows", "id", "inserted_bank_rows"),
     ],
 )
-def test_stored_rows_match_their_sql_and_have_unique_ids(spark, any_dir, name, id_column, statement):
+def test_stored_rows_match_their_sql_under_unique_ids(spark, any_dir, name, id_column, statement):
     stored = QUERIES[name](spark, any_dir)
     assert_matches_sql(stored.drop(id_column), any_dir, sql.statement(statement))
     ids = [row_id for (row_id,) in rows_of(stored, id_column)]
@@ -33,7 +63,9 @@ def test_stored_rows_match_their_sql_and_have_unique_ids(spark, any_dir, name, i
         assert batches == sorted(batches)
 
 
-@pytest.mark.parametrize("name", ["select_input_files", "bank_share_history", "restatement_history"])
+@pytest.mark.parametrize(
+    "name", ["select_input_files", "bank_share_history", "restatement_history"]
+)
 def test_oversized_groups_give_the_same_result(spark, odd_dir, name):
     with temporary_settings(spark, {MAX_GROUP_ROWS_SETTING: 3}):
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql.statement(name))
@@ -46,7 +78,16 @@ def test_results_do_not_depend_on_session_settings(spark, odd_dir, name):
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql.statement(name))
 
 
-@pytest.mark.parametrize(("name", "period"), [("fy_summary", "fy_num"), ("growth_momentum", "month")])
+@pytest.mark.parametrize(
+    ("name", "period"), [("fy_summary", "fy_num"), ("growth_momentum", "month")]
+)
 def test_dashboard_views_are_ordered(spark, data_dir, name, period):
     keys = rows_of(QUERIES[name](spark, data_dir), "network_id", period)
     assert keys == sorted(keys)
+
+
+def test_only_the_needed_figures_are_read_and_repeats_go_before_the_shuffle(spark, data_dir):
+    plan = physical_plan(QUERIES["decline_outliers"](spark, data_dir))
+    assert "td_pct" in plan and "volume_mn" not in plan
+    assert "PushedFilters: [IsNotNull(report_month)]" in plan
+    assert plan.rindex("partial_min(") > plan.rindex("Exchange")

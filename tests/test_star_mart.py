@@ -1,4 +1,4 @@
-"""The star mart's loads, views and checks."""
+"""The star mart's loads, views and checks. All figures are made up."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,6 +25,8 @@ MONTHLY = [
 ]
 FLOWS = [FLOW_HEADER, ["IDBI Bank", "Apr-23", "1,500.9", "20.5", "900"], ["Gamma", "Jun-23", "10"]]
 REPORT = pdf(b"BT /F 10 Tf 50 700 Td (Apr-23 1 7 7) Tj 0 -20 Td (Jul-23 1 8 8) Tj ET")
+# Deliberately damaged for the tests.
+CUT_REPORT = REPORT[:99]
 
 
 def test_workbooks_load_once_and_dropped_input_is_recorded(spark, tmp_path):
@@ -43,7 +45,8 @@ def test_workbooks_load_once_and_dropped_input_is_recorded(spark, tmp_path):
     }
     assert not any(star_load.load_star_from_folder(mart, inbox).values())
 
-    assert_rows(mart.read("dim_bank"), [(1, "Gamma", "Private", True), (2, "IDBI Bank", "PSU", True)])
+    banks = [(1, "Gamma", "Private", True), (2, "IDBI Bank", "PSU", True)]
+    assert_rows(mart.read("dim_bank"), banks)
     assert_rows(mart.relation("bank_totals"), [(1, "IDBI Bank", "PSU", 1500, 900)])
     overview = mart.relation("monthly_overview")
     assert_rows(rows_of(overview, "month", "total_vol_mn"), [(APRIL, 1000.0), (MAY, 1200.5)])
@@ -64,8 +67,9 @@ def test_workbooks_load_once_and_dropped_input_is_recorded(spark, tmp_path):
 
 def test_pdf_reports_load_as_totals(spark, tmp_path):
     mart = StarMart(spark, tmp_path / "mart")
+    inbox = write_files(tmp_path / "in", {"1/cut.pdf": CUT_REPORT})
     with pytest.raises(NoMonthlyData):
-        star_load.load_star_from_pdfs(mart, write_files(tmp_path / "in", {"1/cut.pdf": REPORT[:99]}))
+        star_load.load_star_from_pdfs(mart, inbox)
     star_load.load_star_from_pdfs(mart, write_files(tmp_path / "in", {"1/a.pdf": REPORT}))
     assert_rows(mart.fiscal_totals(), [(1, "FY2023-24", 2024, 2, 15.0, 15.0, 1)])
     assert_rows(mart.skipped.read(), [(1, "cut.pdf", None, "unreadable")])
@@ -78,7 +82,7 @@ def test_named_files_are_read_by_suffix_and_judged_one_by_one(spark, tmp_path):
         "1/a.PDF": REPORT,
         "1/flows only.xlsx": workbook(Banks=[FLOW_HEADER, ["Refused", "Apr-23", "1"]]),
         "1/c.xlsm": workbook(Monthly=MONTHLY),
-        "1/cut.pdf": REPORT[:99],
+        "1/cut.pdf": CUT_REPORT,
     }
     inbox, mart = write_files(tmp_path / "in", files), StarMart(spark, tmp_path / "mart")
     assert_rows(

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -65,6 +66,21 @@ def test_a_load_does_not_read_the_periods_that_it_does_not_mention(spark, tmp_pa
     assert _insert(table, (APR, 3.0), (MAY, 4.0)) == 1
 
 
+@pytest.mark.parametrize("numbering", [None, number_all])
+def test_tasks_that_fail_while_writing_double_no_row_id_or_count(spark, tmp_path, numbering):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    spec = TableSpec("keys", {"id": "bigint", "key": "bigint"}, ("key",), id_column="id")
+    table = Table(spark, replace(spec, numbering=numbering), tmp_path)
+    rows = spark.range(60_000, numPartitions=3).toDF("key").mapInArrow(fail_once, "key bigint")
+    assert table.insert_absent(rows) == 60_000
+    counts = table.read().agg(F.count("*"), F.count_distinct("id"), F.count_distinct("key"))
+    assert_rows(counts, [(60_000,) * 3])
+
+
 def _revise(table, *rows):
     table.upsert(frame(table.spark, "month date, bank string, volume double", rows))
 
@@ -98,7 +114,8 @@ def test_a_change_that_stops_leaves_the_snapshot_whole(spark, tmp_path, monkeypa
 
 
 def test_csv_keeps_awkward_names_and_writes_no_nan(spark, tmp_path):
-    names = ['say "hi", ok', "two\nlines", "cr\rlf\r\nend", " pad ", "back\\", "#1 Bánk", "null", None]
+    names = ['say "hi", ok', "two\nlines", "cr\rlf\r\nend", " pad ", "back\\"]
+    names += ["#1 Bánk", "null", None]
     schema = "name string, month date, volume double"
     rows = frame(spark, schema, [(name, APR, NAN) for name in names]).coalesce(1)
     write_csv(rows.union(rows), str(tmp_path))

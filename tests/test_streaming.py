@@ -112,7 +112,7 @@ def test_arrivals_count_copies_across_batches_but_not_a_repeated_batch(spark, tm
 def test_returns_pair_within_exactly_thirty_days_across_restarts(spark, tmp_path, deliver):
     def row(row_id: int, hours: float, **more) -> dict:
         dated = {"month": JANUARY, "report_month": date(2024, 1, 9), "bank_name": "Alpha"}
-        return {"row_id": row_id, "received_at": instant(1400 + hours), "td_pct": NAN} | dated | more
+        return dict(dated, row_id=row_id, received_at=instant(1400 + hours), td_pct=NAN, **more)
 
     waves = [
         ([row(1, 0), row(1, 0), row(2, 0, bank_name="alpha")], [row(11, -720.01), row(12, -720)]),

@@ -53,7 +53,8 @@ def test_date_systems_and_numbers_beyond_the_calendar():
     styles = '<cellXfs><xf numFmtId="14"/></cellXfs>'
     cells = "<c><v>1</v></c><c><v>61</v></c><c><v>1e12</v></c>"
     assert _first_row(cells, styles=styles) == ["1900-01-01", "1900-03-01", "1e12"]
-    assert _first_row(cells, styles=styles, properties='<workbookPr date1904="1"/>')[0] == "1904-01-02"
+    from_1904 = '<workbookPr date1904="1"/>'
+    assert _first_row(cells, styles=styles, properties=from_1904)[0] == "1904-01-02"
 
 
 def test_positions_follow_tab_order_and_cell_addresses():
@@ -88,7 +89,8 @@ def test_each_damaged_file_gives_one_row_and_stops_nothing(spark, tmp_path):
 def test_every_file_is_read_once_under_its_exact_path(spark, tmp_path):
     paths = [
         *("a b (1).xlsx", "50%25 + #1?.xlsx", "é[1]{x}*.XLSX", "bank/deep/x.xlsx", "k=v/x.xlsx"),
-        *("_draft.xlsx", "_a=b.xlsx", ".old/x.xlsx", "_metadata.xlsx", "_old/_a=b.xlsx", "notes.txt"),
+        *("_draft.xlsx", "_a=b.xlsx", ".old/x.xlsx", "_metadata.xlsx", "_old/_a=b.xlsx"),
+        *("_metadata_old/x.xlsx", "notes.txt"),
     ]
     root = tmp_path / "in put [1]"
     write_files(root / "12", {path: path for path in paths})
