@@ -17,7 +17,7 @@ from paytally.storage.scratch import stage
 
 RATES = ("bd_pct", "td_pct", "reversal_success_pct")
 
-_BANKS_PER_TASK = 2_000_000
+_BANKS_PER_TASK = 200_000
 
 
 def segment_banks(bank_rows: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
@@ -32,7 +32,7 @@ def segment_banks(bank_rows: DataFrame, segments: int = 4, seed: int = 1) -> Dat
 
     # Single precision drops the last digits, which depend on the order of summation.
     spreads = (F.stddev_pop(rate).cast("float") for rate in RATES)
-    sizes = (F.count("*"), F.count_distinct(*RATES))
+    sizes = (F.count("*"), F.approx_count_distinct(F.struct(*RATES)))
     count, distinct, *deviations = banks.agg(*sizes, *spreads).first()
     if distinct < 2:
         return banks.withColumn("segment", F.lit(1))

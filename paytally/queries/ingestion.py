@@ -9,13 +9,12 @@ from paytally.conform import cells, layouts, reports, rules, workbooks
 from paytally.conform.feeds import feed_rows
 from paytally.conform.sources import MonthlySources
 from paytally.operators.headers import holds_a_cell
+from paytally.quality.alerts import warn_of
 from paytally.quality.reconcile import compare_sources
-from paytally.quality.warnings import warn_of
 from paytally.schemas import FILE_KEY
 from paytally.sources import feeds
 from paytally.sources.tables import read_table
 from paytally.sources.workbooks import file_role, input_files
-from paytally.storage.scratch import stage
 
 
 def _inspected(
@@ -137,7 +136,7 @@ def feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_source_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feeds have enough rows and which one each network uses; warns where there is none."""
-    gated = stage(feeds.gate_feeds(read_table(spark, data_dir, "feed_files")))
+    gated = feeds.gate_feeds(read_table(spark, data_dir, "feed_files"))
     networks = gated.groupBy("network_id").agg(F.bool_or("chosen").alias("served"))
     warn_of(networks.where(~F.col("served")).drop("served"), "networks without a chosen feed")
     return gated

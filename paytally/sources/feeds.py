@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paytally.operators.selection import first_per_key
 from paytally.schemas import FILE_KEY
 from paytally.sources.files import read_files
+from paytally.storage.scratch import stage
 
 MIN_FEED_ROWS = 10
 BACKUP_FOLDER = "backup/"
@@ -109,7 +110,7 @@ def chosen_feeds(feeds: DataFrame, min_rows: int = MIN_FEED_ROWS) -> DataFrame:
 
 def gate_feeds(feeds: DataFrame, min_rows: int = MIN_FEED_ROWS) -> DataFrame:
     """Every file with its row count, whether that is enough, and whether it is the chosen one."""
-    gated = _with_gate(feeds, min_rows).drop("content")
+    gated = stage(_with_gate(feeds, min_rows).drop("content"))
     chosen = _best_per_network(gated).select(*FILE_KEY, F.lit(True).alias("chosen"))
     marked = gated.join(chosen, list(FILE_KEY), "left").fillna({"chosen": False})
     return marked.select(*FILE_KEY, "is_primary", "data_rows", "passed", "chosen")

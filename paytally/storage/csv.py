@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytally.functions.numbers import finite
@@ -20,9 +21,16 @@ _DIALECT = {
 }
 
 
+def _plain_digits(name: str) -> Column:
+    """A figure as text. Spark alone would write everything from ten million up as 1.0E7."""
+    figure = finite(name)
+    digits = F.regexp_replace(figure.try_cast("decimal(38, 12)").cast("string"), r"(?<=\d)0+$", "")
+    return F.coalesce(F.when(F.abs(figure) >= 1e7, digits), figure.cast("string"))
+
+
 def write_csv(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Write the rows as a folder of CSV parts in place of an earlier export. NaN becomes null."""
-    figures = {name: finite(name) for name, kind in rows.dtypes if kind == "double"}
+    figures = {name: _plain_digits(name) for name, kind in rows.dtypes if kind == "double"}
     writer = rows.withColumns(figures).write.options(**_DIALECT, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").csv(location)
 

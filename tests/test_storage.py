@@ -125,6 +125,15 @@ def test_csv_keeps_awkward_names_and_writes_no_nan(spark, tmp_path):
     assert part.read_text("utf-8").startswith('name,month,volume\n"say ""hi"", ok",2024-04-01,\n')
 
 
+def test_csv_writes_large_figures_in_plain_digits_and_loses_none(spark, tmp_path):
+    texts = ["-0.25", "9999999.0", "10000000.0", "-70598684.82", "12345678.12345679", "1.0E300"]
+    figures = [(float(text),) for text in texts]
+    write_csv(frame(spark, "value double", figures).coalesce(1), str(tmp_path))
+    (part,) = tmp_path.glob("*.csv")
+    assert part.read_text().split() == ["value", *texts]
+    assert rows_of(read_csv(spark, str(tmp_path), "value double")) == figures
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_are_freed(spark):
     lasting = stage(spark.range(2))
     with temporary_stages():
