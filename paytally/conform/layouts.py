@@ -40,17 +40,18 @@ def _claims_file(profile: SheetProfile) -> Column:
 
 
 def _names_sheet(profile: SheetProfile) -> Column:
-    return profile.sheet.found_in(F.lower("sheet_name")) if profile.sheet else F.lit(False)
+    return profile.sheet.found_in(F.col("tab")) if profile.sheet else F.lit(False)
 
 
-def _is_header(profile: SheetProfile) -> Column:
-    if profile.header is None:
-        return F.lit(True)
-    spaced, unspaced = F.concat_ws(" ", "cells"), F.concat_ws("", "cells")
+def _is_header(profiles: Sequence[SheetProfile]) -> Column:
+    def has_keywords(profile: SheetProfile) -> Column:
+        return profile.header.found_in(F.col("line")) if profile.header else F.lit(False)
+
+    any_row_will_do = F.col("profile").isin([each.name for each in profiles if not each.header])
     # A separator survives stripping only between two filled cells. Unlike a filter over the
     # cells, this test runs as generated code.
-    has_two_cells = strip(spaced) != strip(unspaced)
-    return F.when(profile.header.found_in(F.lower(spaced)), has_two_cells)
+    has_two_cells = strip(F.concat_ws(" ", "cells")) != strip(F.concat_ws("", "cells"))
+    return any_row_will_do | F.when(_per_profile(profiles, has_keywords), has_two_cells)
 
 
 def find_layouts(grid: DataFrame, profiles: Sequence[SheetProfile]) -> DataFrame:
@@ -61,10 +62,11 @@ def find_layouts(grid: DataFrame, profiles: Sequence[SheetProfile]) -> DataFrame
     """
     claims = F.explode(F.array(*map(_claims_file, profiles)))
     rows = grid.withColumn("profile", claims).where(F.col("profile").isNotNull())
-    rows = rows.withColumns(
+    lowered = {"tab": F.lower("sheet_name"), "line": F.lower(F.concat_ws(" ", "cells"))}
+    rows = rows.withColumns(lowered).withColumns(
         {
             "named": _per_profile(profiles, _names_sheet),
-            "header": F.when(_per_profile(profiles, _is_header), F.struct("row_idx", "cells")),
+            "header": F.when(_is_header(profiles), F.struct("row_idx", "cells")),
         }
     )
     sheets = rows.groupBy(*FILE_KEY, "profile", "sheet_idx").agg(

@@ -22,26 +22,31 @@ from paytally.operators.selection import first_per_key, require_keys
 from paytally.operators.skew import lookup_join
 from paytally.schemas import FILE_KEY, MONTH_KEY, SHEET_ORDER, TOTAL_FIGURES
 
+_READING = ("month", "form", "second_form")
+_OUTCOMES = (*rules.YEARLY_FORMS, months.ANY_FORM)
+
 
 def _with_reading(rows: DataFrame, label: Column) -> DataFrame:
-    """Add the label's ``month`` and first ``form``, both null if no yearly form reads it."""
-    dated = rows.withColumn("month", months.parse_month(label, rules.YEARLY_FORMS))
-    return dated.withColumn("form", F.when(F.isnotnull("month"), months.first_form(label)))
+    """Add the label's month and the forms that read it, all null if no yearly form does."""
+    return (
+        rows.withColumn("month", months.parse_month(label, rules.YEARLY_FORMS))
+        .withColumn("form", F.when(F.isnotnull("month"), months.first_form(label)))
+        .withColumn("second_form", months.second_form("form", "month"))
+    )
 
 
-def _readers() -> dict[str, Column]:
-    """For each possible outcome of a vote, whether it reads a row's label."""
-    first, month = F.col("form"), F.col("month")
-    readers = {form: months.also_reads(form, first, month) for form in rules.YEARLY_FORMS}
-    return {**readers, months.ANY_FORM: month.isNotNull()}
+def _is_read_by(outcome: Column | str) -> Column:
+    """Whether an outcome of the vote reads a row's label."""
+    matches = F.lit(outcome).isin(months.ANY_FORM, F.col("form"), F.col("second_form"))
+    return F.isnotnull("month") & (matches | (F.col("form") == months.DATE_CELL))
 
 
 def _elected(labels: DataFrame, per_network: bool) -> DataFrame:
     """The counted labels that are read by the vote of their file, or of their whole network."""
-    uses, readers = F.col("uses"), _readers()
+    uses = F.col("uses")
 
     def vote(total: Callable[[Column], Column]) -> Column:
-        votes = {form: total(F.when(readers[form], uses)) for form in rules.YEARLY_FORMS}
+        votes = {form: total(F.when(_is_read_by(form), uses)) for form in rules.YEARLY_FORMS}
         return months.winning_form(votes, total(uses), rules.VOTE_ABOVE_PCT).alias("vote")
 
     if per_network:
@@ -49,7 +54,7 @@ def _elected(labels: DataFrame, per_network: bool) -> DataFrame:
     else:
         file = Window.partitionBy(*FILE_KEY)
         voted = labels.select("*", vote(lambda counted: F.sum(counted).over(file)))
-    return voted.where(first_match((F.col("vote") == form, read) for form, read in readers.items()))
+    return voted.where(_is_read_by(F.col("vote")))
 
 
 def yearly_rows(
@@ -70,7 +75,7 @@ def yearly_rows(
     if guess:
         rows = rows.withColumn("month", F.coalesce("month", guess_month(label)))
     parsed = rows.withColumn("row", F.struct("row_idx", *rules.YEARLY.columns.parse_figures()))
-    labels = parsed.groupBy(*FILE_KEY, "month", "form").agg(
+    labels = parsed.groupBy(*FILE_KEY, *_READING).agg(
         F.count("*").alias("uses"), F.min("row").alias("row")
     )
     return _elected(labels, vote_per_network).select(*FILE_KEY, "month", "row.*")
@@ -92,11 +97,10 @@ def yearly_labels(grid: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def month_votes(labels: DataFrame) -> DataFrame:
     """Each file's month form by its own vote and by its network's, and the labels each reads."""
-    readable, readers = _with_reading(labels, F.col("cell")), _readers()
-    tally = {form: f"read_{number}" for number, form in enumerate(readers)}
-    files = readable.groupBy(*FILE_KEY).agg(
+    tally = {form: f"read_{number}" for number, form in enumerate(_OUTCOMES)}
+    files = _with_reading(labels, F.col("cell")).groupBy(*FILE_KEY).agg(
         F.count("*").alias("labels"),
-        *(F.count_if(read).alias(tally[form]) for form, read in readers.items()),
+        *(F.count_if(_is_read_by(form)).alias(name) for form, name in tally.items()),
     )
     votes = {form: F.col(name) for form, name in tally.items()}
     vote = months.winning_form(votes, F.col("labels"), rules.VOTE_ABOVE_PCT)

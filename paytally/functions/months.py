@@ -66,10 +66,9 @@ def first_form(label: Column | str) -> Column:
     return first_match([(spelt_in(label, []), DATE_CELL), *forms])
 
 
-def also_reads(form: str, first: Column, month: Column) -> Column:
-    """Whether a form reads a label, given its :func:`first_form`. May is both full and short."""
-    is_may_in_full = (first == form.replace("Apr", "April")) & (F.month(month) == 5)
-    return first.isin(DATE_CELL, form) | is_may_in_full
+def second_form(first: Column | str, month: Column | str) -> Column:
+    """The other form of a label in May, whose name is both full and short; else null."""
+    return F.when(F.month(month) == 5, F.replace(first, F.lit("April"), F.lit("Apr")))
 
 
 def month_number(name: Column) -> Column:

@@ -43,8 +43,10 @@ def normalise_feeds(
     feeds = stage(read_feeds(spark, input_root, downloads))
     rows = stage(feed_rows(feeds))
     skipped = networks_without(feeds, rows, "no_usable_feed")
-    # A network's rows all come from one downloaded file, so they fit one task again.
-    by_month = rows.repartition("network_id").sortWithinPartitions(*MONTH_KEY, "record_no")
+    # A network's rows all come from one downloaded file, so they fit one task again. The cost
+    # lies in the number of files, not in their size, so the tasks must not be merged.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_month = rows.repartition(tasks, "network_id").sortWithinPartitions(*MONTH_KEY, "record_no")
     canonical = by_month.select("network_id", *TOTAL_FIGURES, "month")
     span, *_ = together(
         spark,

@@ -18,6 +18,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +34,7 @@ def build_session(
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+            .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
 

@@ -37,9 +37,11 @@ class StreamJob(ABC):
         """Run until stopped, taking what has arrived at the given interval."""
         return self._start(streams, processingTime=every)
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Take everything that has arrived since the last run, then stop."""
-        self._start(streams, availableNow=True).awaitTermination()
+    def catch_up(self, *streams: DataFrame) -> StreamingQuery:
+        """Take everything that has arrived since the last run, and return the finished query."""
+        query = self._start(streams, availableNow=True)
+        query.awaitTermination()
+        return query
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
         progress = f"{self.root}/_progress/{self.name}"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,12 +38,27 @@ PAIRS = TableSpec(
 )
 
 
+def _without_nearby_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Drop the copies within each batch of a task's rows.
+
+    A stream's ``dropDuplicates`` has no step before the shuffle, so on its own it would send all
+    copies of a much repeated row to one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def _side(deliveries: DataFrame, name: str, *figures: str) -> DataFrame:
     row_id, arrived = f"{name}_row_id", f"{name}_at"
     rows = deliveries.select(
         *FLOW_KEY, F.col("row_id").alias(row_id), F.col("received_at").alias(arrived), *figures
     )
-    return rows.withWatermark(arrived, ARRIVAL_SLACK).dropDuplicates([row_id, arrived])
+    thinned = _without_nearby_copies(rows, row_id)
+    return thinned.withWatermark(arrived, ARRIVAL_SLACK).dropDuplicates([row_id, arrived])
 
 
 def match_returns(bank_quality: DataFrame, bank_flows: DataFrame) -> DataFrame:
@@ -55,14 +73,13 @@ def match_returns(bank_quality: DataFrame, bank_flows: DataFrame) -> DataFrame:
     flows = _side(flows, "flow", "remitter_vol", "beneficiary_vol")
 
     quality_at, flow_at = F.col("quality_at"), F.col("flow_at")
-    # Spark frees state by intervals, which stretch over clock changes; microseconds decide.
+    # Spark frees state by these intervals, which stretch over clock changes. Microseconds decide,
+    # in a test that is no inequality, since Spark would try to read that as another interval.
     reach = F.expr(f"INTERVAL {MAX_APART.days + 1} DAYS")
+    in_reach = (flow_at >= quality_at - reach) & (flow_at <= quality_at + reach)
     apart = F.abs(F.unix_micros(flow_at) - F.unix_micros(quality_at))
-    close_enough = (
-        (flow_at >= quality_at - reach)
-        & (flow_at <= quality_at + reach)
-        & (apart <= MAX_APART // timedelta(microseconds=1))
-    )
+    allowed = F.lit(MAX_APART // timedelta(microseconds=1))
+    close_enough = in_reach & (F.greatest(apart, allowed) == allowed)
     return quality.join(flows, list(FLOW_KEY)).where(close_enough).select(*PAIRS.columns)
 
 

@@ -128,6 +128,16 @@ def test_returns_pair_within_exactly_thirty_days_across_restarts(spark, tmp_path
     assert Counter(pairs) == Counter([(1, 12, None), (1, 13, None), (3, 14, None)])
 
 
+def test_the_matcher_forgets_rows_that_can_find_no_more_partners(spark, tmp_path, deliver):
+    job = ReturnMatcher(spark, str(tmp_path / "job"), state_partitions=1)
+    for wave in range(3):
+        row = {"row_id": wave, "received_at": instant(wave * 1000), "bank_name": "Alpha"}
+        rows = [row | {"month": JANUARY, "report_month": JANUARY}]
+        query = job.catch_up(deliver("bank_quality", rows), deliver("bank_flows", rows))
+    assert all(state.numRowsRemoved > 0 for state in query.lastProgress.stateOperators)
+    assert job.result().count() == 3
+
+
 def test_workbooks_add_months_in_the_order_in_which_they_land(spark, tmp_path):
     inbox = tmp_path / "in"
 
