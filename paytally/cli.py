@@ -205,9 +205,13 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=[WorkbookIngest.name, *ROW_STREAMS])
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    query = command("query", _query, source)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
-    query.add_argument("--save", help="new Parquet folder for the result; else its top is shown")
+    save = ArgumentParser(add_help=False)
+    save.add_argument("--save", help="new Parquet folder for the result; else its top is shown")
+    query = command("query", _query)
+    names = query.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in QUERIES.items():
+        summary = inspect.getdoc(function).partition("\n")[0]
+        names.add_parser(name, help=summary, description=function.__doc__, parents=[source, save])
     return parser
 
 

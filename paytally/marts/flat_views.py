@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from paytally.functions.calendar import calendar_columns
 from paytally.functions.numbers import average_ticket_sql, millionths_sql
-from paytally.operators.ranking import rank_and_total_sql
+from paytally.operators.ranking import rank_and_total, rank_and_total_sql
 
 _VOLUME = millionths_sql("volume_mn")
 _VALUE = millionths_sql("value_cr")
@@ -43,16 +43,11 @@ GROWTH_MOMENTUM = f"{_GROWTH} ORDER BY network_id, month"
 
 MARKET_SHARE_FIGURES = ("volume_mn", "approved_pct", "bd_pct", "td_pct", "reversal_success_pct")
 
-
-def _shares_sql(banks: str) -> str:
-    return f"""
-        SELECT * EXCEPT (rank, group_total),
-               round(try_divide(100 * {_VOLUME}, {millionths_sql("group_total")}), 2)
-                   AS vol_share_pct,
-               rank
-        FROM ({rank_and_total_sql(banks, ["network_id"], "volume_mn")})
-    """
-
+_SHARE_COLUMNS = f"""
+    * EXCEPT (rank, group_total),
+    round(try_divide(100 * {_VOLUME}, {millionths_sql("group_total")}), 2) AS vol_share_pct,
+    rank
+"""
 
 BANK_MARKET_SHARE = f"""
     WITH latest AS (
@@ -63,7 +58,7 @@ BANK_MARKET_SHARE = f"""
             FROM {{bank_performance}} GROUP BY ALL
         ) USING (network_id, report_month)
     )
-    {_shares_sql("latest")}
+    SELECT {_SHARE_COLUMNS} FROM ({rank_and_total_sql("latest", ["network_id"], "volume_mn")})
 """
 
 
@@ -87,4 +82,5 @@ def growth_momentum(series: DataFrame, ordered: bool = True) -> DataFrame:
 
 def market_share(latest_banks: DataFrame) -> DataFrame:
     """Add ``vol_share_pct`` and ``rank`` to rows that hold one month of each network."""
-    return latest_banks.sparkSession.sql(_shares_sql("{banks}"), banks=latest_banks)
+    ranked = rank_and_total(latest_banks, ["network_id"], "volume_mn")
+    return ranked.sparkSession.sql(f"SELECT {_SHARE_COLUMNS} FROM {{ranked}}", ranked=ranked)

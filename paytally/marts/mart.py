@@ -31,7 +31,7 @@ class NoMonthlyData(ValueError):
 
 
 def require_months(rows: DataFrame) -> None:
-    """Stop a load before it writes anything if it has no monthly rows."""
+    """Stop a load before it stores any row if it has no monthly rows."""
     if rows.isEmpty():
         raise NoMonthlyData("no monthly rows were found in the input")
 

@@ -1,7 +1,7 @@
 """Ranks, totals and medians of groups that may be too large to sort in one task.
 
-Equal values are counted first, so ties cannot pile up anywhere. The distinct values are then cut
-into narrow bands by magnitude. Each band is ordered on its own, and only one row per band is
+Equal values are counted first, so ties cannot pile up anywhere. These distinct levels are then cut
+into bands of neighbouring values. Each band is ordered on its own, and only one row per band is
 needed to find how many rows lie above it.
 """
 
@@ -14,71 +14,90 @@ from pyspark.sql import functions as F
 
 from paytally.functions.numbers import exact_sum, millionths_sql
 from paytally.operators.skew import by_group_size
+from paytally.storage.scratch import stage
 
-# A band spans about 0.4% of its values' magnitude; all doubles fit in some 360,000 bands.
-_BANDS_PER_E_FOLD = 256
+# Such a band spans about 0.4% of its values' magnitude; all doubles fit in some 360,000 of them.
+_BAND_BY_MAGNITUDE = "coalesce(signum(level) * rint(log1p(abs(level)) * 256), 0)"
 
 
 def _level_sql(value: str) -> str:
     return f"coalesce({value}, double('-inf'))"
 
 
-def _ranked_levels_sql(source: str, by: Sequence[str], value: str) -> str:
+def _levels_sql(rows: str, by: Sequence[str], value: str) -> str:
+    return f"""
+        SELECT {", ".join(by)}, {_level_sql(value)} AS level, count(*) AS tied
+        FROM {rows} GROUP BY ALL
+    """
+
+
+def _ranks_sql(banded_levels: str, by: Sequence[str]) -> str:
     group = ", ".join(by)
     return f"""
-        WITH levels AS (
-            SELECT *, coalesce(signum(level) * rint(log1p(abs(level)) * {_BANDS_PER_E_FOLD}), 0)
-                          AS band
-            FROM (
-                SELECT {group}, {_level_sql(value)} AS level, count(*) AS tied
-                FROM {source} GROUP BY ALL)
+        WITH band_sizes AS (
+            SELECT {group}, band, sum(tied) AS band_rows,
+                   sum(tied * {millionths_sql("level")})
+                       FILTER (WHERE level > double('-inf')) AS band_total
+            FROM {banded_levels} GROUP BY ALL
         ), bands AS (
             SELECT {group}, band,
                    sum(band_rows) OVER (PARTITION BY {group} ORDER BY band DESC) - band_rows
                        AS rows_above,
                    sum(band_rows) OVER (PARTITION BY {group}) AS group_rows,
                    sum(band_total) OVER (PARTITION BY {group}) / 1e6 AS group_total
-            FROM (
-                SELECT {group}, band, sum(tied) AS band_rows,
-                       sum(tied * {millionths_sql("level")})
-                           FILTER (WHERE level > double('-inf')) AS band_total
-                FROM levels GROUP BY ALL)
+            FROM band_sizes
         )
         SELECT {group}, level, tied, group_rows, group_total,
                rows_above + sum(tied) OVER (PARTITION BY {group}, band ORDER BY level DESC)
                    - tied + 1 AS rank
-        FROM levels JOIN bands USING ({group}, band)
+        FROM {banded_levels} JOIN bands USING ({group}, band)
     """
 
 
-def rank_and_total_sql(source: str, by: Sequence[str], value: str) -> str:
-    """SQL for :func:`rank_and_total` over a named relation, safe for groups of any size."""
+def _with_ranks_sql(rows: str, ranks: str, by: Sequence[str], value: str) -> str:
     same_group = " AND ".join(f"member.{name} = ranked.{name}" for name in by)
     return f"""
         SELECT member.*, int(ranked.rank) AS rank, ranked.group_total
-        FROM {source} AS member
-        JOIN ({_ranked_levels_sql(source, by, value)}) AS ranked
-          ON {same_group} AND {_level_sql(f"member.{value}")} = ranked.level
+        FROM {rows} AS member
+        JOIN {ranks} AS ranked ON {same_group} AND {_level_sql("member." + value)} = ranked.level
     """
 
 
+def _ranked_levels(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value with its rank, in bands that are even for any spread of values."""
+    spark = rows.sparkSession
+    levels = spark.sql(_levels_sql("{rows}", by, value), rows=rows).repartitionByRange(*by, "level")
+    # Staged, because the bounds come from a sample and could differ on a second evaluation.
+    banded = stage(levels.withColumn("band", F.spark_partition_id()))
+    return spark.sql(_ranks_sql("{levels}", by), levels=banded)
+
+
 def rank_and_total(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add each row's ``rank`` by descending finite ``value`` and its ``group_total``.
 
     Ties share a rank and leave a gap; nulls tie for last. ``by`` must not be null.
     """
-    group = Window.partitionBy(*by)
-    columns = {
-        "rank": F.rank().over(group.orderBy(F.desc_nulls_last(value))),
-        "group_total": exact_sum(value, over=group),
-    }
-    banded = rank_and_total_sql("{rows}", by, value)
-    return by_group_size(
-        rows,
-        by,
-        direct=lambda groups: groups.withColumns(columns),
-        spread=lambda groups: groups.sparkSession.sql(banded, rows=groups),
-    )
+
+    def direct(groups: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*by)
+        rank = F.rank().over(group.orderBy(F.desc_nulls_last(value)))
+        return groups.withColumns({"rank": rank, "group_total": exact_sum(value, over=group)})
+
+    def spread(groups: DataFrame) -> DataFrame:
+        query = _with_ranks_sql("{rows}", "{ranks}", by, value)
+        return groups.sparkSession.sql(query, rows=groups, ranks=_ranked_levels(groups, by, value))
+
+    return by_group_size(rows, by, direct, spread)
+
+
+def rank_and_total_sql(rows: str, by: Sequence[str], value: str) -> str:
+    """:func:`rank_and_total` for a view, which cannot stage a sample and so bands by magnitude."""
+    return f"""
+        WITH levels AS (
+            SELECT *, {_BAND_BY_MAGNITUDE} AS band FROM ({_levels_sql(rows, by, value)})
+        ), ranks AS ({_ranks_sql("levels", by)})
+        {_with_ranks_sql(rows, "ranks", by, value)}
+    """
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
@@ -86,9 +105,8 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
 
     Spark's own ``median`` holds all of a group's values in one task's memory.
     """
-    present = rows.where(F.col(value).isNotNull())
-    levels = rows.sparkSession.sql(_ranked_levels_sql("{rows}", by, value), rows=present)
     middle = (F.col("group_rows") + 1) / 2
     first, last = F.col("rank"), F.col("rank") + F.col("tied") - 1
+    levels = _ranked_levels(rows.where(F.isnotnull(value)), by, value)
     central = levels.where((first <= F.ceil(middle)) & (last >= F.floor(middle)))
     return central.groupBy(*by).agg(F.avg("level").alias(name))

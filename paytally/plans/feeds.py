@@ -14,7 +14,7 @@ from paytally.functions.numbers import exact_sum
 from paytally.marts.flat import FlatMart
 from paytally.marts.mart import require_months
 from paytally.marts.star import StarMart
-from paytally.plans.flat_load import networks_without
+from paytally.operators.networks import networks_without
 from paytally.quality.alerts import warn_of
 from paytally.schemas import MONTH_KEY, TOTAL_FIGURES
 from paytally.sources.feeds import feed_fields, read_feeds, unreadable_feeds

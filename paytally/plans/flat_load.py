@@ -16,23 +16,21 @@ from paytally.functions.numbers import exact_sum
 from paytally.functions.text import has
 from paytally.marts.flat import FlatMart
 from paytally.marts.mart import require_months
-from paytally.operators.skew import lookup_join
+from paytally.operators.networks import networks_without, of_networks_in
 from paytally.schemas import SHEET_ORDER
 from paytally.sources.workbooks import read_workbooks
 from paytally.storage.scratch import stage, temporary_stages
 from paytally.storage.tables import Table
 
 
-def networks_without(candidates: DataFrame, rows: DataFrame, reason: str) -> DataFrame:
-    """The networks of ``candidates`` that have none of the ``rows``, each with the reason."""
-    present = rows.select("network_id").distinct()
-    absent = candidates.select("network_id").distinct().join(present, "network_id", "left_anti")
-    return absent.withColumn("reason", F.lit(reason))
-
-
-def of_networks_in(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """The rows of those networks that have monthly rows."""
-    return lookup_join(rows, months.select("network_id").distinct(), ["network_id"], "left_semi")
+def _store(mart: FlatMart, months: DataFrame, banks: DataFrame) -> dict[str, int]:
+    require_months(months)
+    new_months, new_banks = together(
+        mart.spark,
+        lambda: mart.monthly.insert_absent(months.withColumns(calendar_columns()), SHEET_ORDER),
+        lambda: mart.banks.insert_absent(of_networks_in(banks, months), SHEET_ORDER),
+    )
+    return {"monthly": new_months, "bank_performance": new_banks}
 
 
 @temporary_stages()
@@ -65,18 +63,15 @@ def load_flat(
         lambda: stage(yearly_rows(grid, layouts, guess_months)),
         lambda: stage(quality_rows(grid, layouts, members, not_banks)),
     )
-    require_months(months)
-
-    new_months, new_banks, _ = together(
+    inserted, _ = together(
         spark,
-        lambda: mart.monthly.insert_absent(months.withColumns(calendar_columns()), SHEET_ORDER),
-        lambda: mart.banks.insert_absent(of_networks_in(banks, months), SHEET_ORDER),
+        lambda: _store(mart, months, banks),
         lambda: mart.report_skipped(
             rejected_files(layouts, {YEARLY.name: months, BANK_QUALITY.name: banks}),
             networks_without(layouts, months, "no_monthly_data"),
         ),
     )
-    return {"monthly": new_months, "bank_performance": new_banks}
+    return inserted
 
 
 @temporary_stages()

@@ -1,6 +1,6 @@
 """Loading the star mart from combined workbooks, reports or typed deliveries.
 
-Each load returns the rows that every table gained, and raises ``NoMonthlyData`` before it stores
+Each load returns the rows that every table gained, and raises ``NoMonthlyData`` before it loads
 anything if its input has no monthly rows.
 """
 
@@ -17,9 +17,9 @@ from paytally.conform.rules import BANK_FLOWS, MONTHLY_SHEET
 from paytally.conform.workbooks import flow_sheet_rows, monthly_sheet_rows
 from paytally.marts.mart import require_months
 from paytally.marts.star import StarMart
+from paytally.operators.networks import networks_without, of_networks_in
 from paytally.operators.selection import first_per_key
 from paytally.operators.skew import lookup_join
-from paytally.plans.flat_load import networks_without, of_networks_in
 from paytally.schemas import FLOW_KEY, MONTH_KEY, SHEET_ORDER
 from paytally.sources.reports import read_reports
 from paytally.sources.workbooks import read_workbooks
@@ -38,15 +38,13 @@ def load_star_from_workbooks(
         lambda: stage(monthly_sheet_rows(grid, layouts)),
         lambda: stage(flow_sheet_rows(grid, layouts)),
     )
-    require_months(months)
 
-    series = first_per_key(months, MONTH_KEY, SHEET_ORDER)
-    first_flows = first_per_key(of_networks_in(flows, months), FLOW_KEY, SHEET_ORDER)
-    inserted, _ = together(
-        spark,
-        lambda: mart.load(series, first_flows, known_banks),
-        lambda: _report_skipped(mart, layouts, months, flows),
-    )
+    def store() -> dict[str, int]:
+        require_months(months)
+        first_flows = first_per_key(of_networks_in(flows, months), FLOW_KEY, SHEET_ORDER)
+        return mart.load(first_per_key(months, MONTH_KEY, SHEET_ORDER), first_flows, known_banks)
+
+    inserted, _ = together(spark, store, lambda: _report_skipped(mart, layouts, months, flows))
     return inserted
 
 

@@ -36,7 +36,7 @@ def latest_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's banks ranked by volume, with their shares and quality rates."""
-    return market_share(_latest(spark, data_dir, *MARKET_SHARE_FIGURES)).drop("report_month")
+    return market_share(stage(_latest(spark, data_dir, *MARKET_SHARE_FIGURES).drop("report_month")))
 
 
 def top_banks(spark: SparkSession, data_dir: str) -> DataFrame:

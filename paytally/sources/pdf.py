@@ -17,7 +17,7 @@ from itertools import pairwise
 _TOKEN = re.compile(
     rb"(?P<number>[+-]?(?:\d+\.?\d*|\.\d+))|/(?P<name>[^\s()<>\[\]{}/%]*)|(?P<open><<|\[)"
     rb"|(?P<close>>>|\])|<(?P<hex>[\s0-9A-Fa-f]*)>|(?P<string>\()"
-    rb"|(?P<skip>%[^\r\n]*|BI\s.*?\sEI\b)|(?P<word>[^\s()<>\[\]{}/%]+)",
+    rb"|(?P<skip>%[^\r\n]*|BI\s.*?(?:\sEI\b|\Z))|(?P<word>[^\s()<>\[\]{}/%]+)",
     re.DOTALL,
 )
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)

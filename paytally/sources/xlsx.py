@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import reduce
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
@@ -15,6 +16,7 @@ from zipfile import ZipFile
 # Ids of the built-in number formats that show a date, including the East Asian ones.
 _BUILT_IN_DATES = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)])
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]{3,}\]|[\\_*].')
+_COLUMN_LETTERS = re.compile("[A-Z]{1,3}")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
@@ -24,11 +26,10 @@ def _shows_date(format_code: str) -> bool:
     return bool(symbols & {"d", "y"}) or ("m" in symbols and not symbols & {"h", "s"})
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if not 1 <= len(letters) <= 3:
-        raise ValueError(f"bad cell address {address!r}")
-    return reduce(lambda index, letter: index * 26 + ord(letter) - 64, letters.upper(), 0) - 1
+def _column_index(letters: str) -> int:
+    if not _COLUMN_LETTERS.fullmatch(letters):
+        raise ValueError(f"bad column {letters!r}")
+    return reduce(lambda index, letter: index * 26 + ord(letter) - 64, letters, 0) - 1
 
 
 class Workbook:
@@ -69,7 +70,7 @@ class Workbook:
         texts, column = {}, -1
         for cell in row.findall(self._namespace + "c"):
             address = cell.get("r")
-            column = _column_index(address) if address else column + 1
+            column = _column_index(address.rstrip(digits)) if address else column + 1
             if text := self._value(cell):
                 texts[column] = text
         return [texts.get(column) for column in range(max(texts, default=-1) + 1)]

@@ -14,8 +14,8 @@ from paytally.conform.deliveries import latest_bank_rows, monthly_deliveries, mo
 from paytally.functions.calendar import calendar_columns, fiscal_year
 from paytally.marts.flat import MONTHLY
 from paytally.marts.flat_views import fy_summary, growth_momentum, market_share
+from paytally.operators.networks import of_networks_in
 from paytally.operators.selection import first_per_key, latest_period, stack
-from paytally.operators.skew import lookup_join
 from paytally.schemas import ARRIVAL_ORDER, ISSUE_KEY, MEMBER_KEY, MONTH_KEY, QUALITY_KEY
 from paytally.storage.scratch import stage
 from paytally.storage.snapshots import SnapshotTable
@@ -67,14 +67,10 @@ RANKING = TableSpec(
 )
 
 
-def _of_networks(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    networks = arrivals.select("network_id").distinct()
-    return lookup_join(stored, networks, ["network_id"], "left_semi").select(*arrivals.columns)
-
-
 def _stored_first(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows, and the arrivals whose key is not among them, marked by ``is_new``."""
-    marked = [stored.withColumn("is_new", F.lit(False)), arrivals.withColumn("is_new", F.lit(True))]
+    """The stored rows of the arrivals' networks, and the arrivals with a key that ``is_new``."""
+    known = of_networks_in(stored, arrivals).select(*arrivals.columns)
+    marked = [known.withColumn("is_new", F.lit(False)), arrivals.withColumn("is_new", F.lit(True))]
     return first_per_key(stack(marked), key, ["is_new"])
 
 
@@ -112,7 +108,7 @@ class LiveGrowth(TableBackedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = monthly_series(batch, ["volume_mn"])
-        series = _stored_first(_of_networks(self.growth.read(), arrivals), arrivals, MONTH_KEY)
+        series = _stored_first(self.growth.read(), arrivals, MONTH_KEY)
         # A new month shifts the rows after it, but none before it.
         firsts = series.where("is_new").groupBy("network_id").agg(F.min("month").alias("first_new"))
         rates = growth_momentum(series.withColumn("value_cr", F.lit(None)), ordered=False)
@@ -137,8 +133,7 @@ class LiveMarketShare(TableBackedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = latest_bank_rows(batch, ["volume_mn"])
-        stored = _of_networks(self.ranking.read(), arrivals)
-        candidates = stage(_stored_first(stored, arrivals, QUALITY_KEY))
+        candidates = stage(_stored_first(self.ranking.read(), arrivals, QUALITY_KEY))
         latest = latest_period(candidates, ["network_id"], "report_month")
         self.ranking.replace_groups(market_share(latest), candidates.select(*ISSUE_KEY).distinct())
 

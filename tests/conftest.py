@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from paytally.operators.skew import MAX_GROUP_ROWS_SETTING
 from paytally.session import build_session, temporary_settings
 from tests.odd_tables import odd_tables, write_tables
+from tests.support import TINY_TASKS
 
 # Thousands of tiny jobs end before an optimising compiler would pay off.
 SHORT_RUN_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -37,8 +37,8 @@ def data_dir() -> str:
 @pytest.fixture(params=["groups_fit_a_task", "groups_are_oversized"])
 def any_group_size(request, spark):
     """Runs a test twice: as usual, and with every group of over three rows treated as hot."""
-    limit = {MAX_GROUP_ROWS_SETTING: 3} if request.param == "groups_are_oversized" else {}
-    with temporary_settings(spark, limit):
+    oversized = request.param == "groups_are_oversized"
+    with temporary_settings(spark, TINY_TASKS if oversized else {}):
         yield
 
 

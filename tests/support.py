@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paytally.operators.skew import MAX_GROUP_ROWS_SETTING
 from paytally.schemas import INPUTS, ddl
 
 NAN, INF = math.nan, math.inf
 NO_BREAK_SPACE, EM_SPACE = "\N{NO-BREAK SPACE}", "\N{EM SPACE}"
 
+# Makes small inputs take the paths of large ones: hot groups, and partitions that stay apart.
+TINY_TASKS = {MAX_GROUP_ROWS_SETTING: 3, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def month(text: str) -> date:
     """``month("2024-04")`` is the first of April 2024."""

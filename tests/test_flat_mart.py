@@ -97,12 +97,13 @@ def test_reloading_adds_late_months_and_changes_no_stored_row(spark, tmp_path):
     )
 
 
-def test_a_load_without_monthly_rows_fails_and_stores_nothing(spark, tmp_path):
+def test_a_load_without_monthly_rows_fails_and_stores_only_why(spark, tmp_path):
     mart = FlatMart(spark, tmp_path)
     grid = table(spark, "sheet_rows", sheet("bank/a.xlsx", [QUALITY_HEADER, ["Alpha", "1"]]))
     with pytest.raises(NoMonthlyData):
         load_flat(mart, grid)
     assert rows_of(mart.row_counts(), "row_count") == [(0,)] * 5
+    assert_rows(mart.skipped.read(), [(1, None, None, "no_monthly_data")])
 
 
 def test_a_database_name_cannot_serve_two_locations(spark, tmp_path):

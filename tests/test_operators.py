@@ -11,7 +11,7 @@ from paytally.concurrency import together
 from paytally.operators import skew
 from paytally.operators.components import connected_components
 from paytally.operators.numbering import in_order, number_all, number_few
-from paytally.operators.ranking import exact_median, rank_and_total
+from paytally.operators.ranking import exact_median, rank_and_total, rank_and_total_sql
 from paytally.operators.selection import (
     first_per_key,
     last_per_key,
@@ -126,17 +126,26 @@ def _value_rows(spark, values):
     return frame(spark, "g int, v double", [(g, v) for g, group in values.items() for v in group])
 
 
-def test_rank_and_total(spark, any_group_size, values):
+def _ranked(values):
     expected = []
     for g, group in values.items():
         given = [v for v in group if v is not None]
         for v in group:
             above = len(given) if v is None else sum(other > v for other in given)
             expected.append((g, v, above + 1, sum(given) if given else None))
-    assert_rows(rank_and_total(_value_rows(spark, values), ["g"], "v"), expected)
+    return expected
+
+
+def test_rank_and_total(spark, any_group_size, values):
+    assert_rows(rank_and_total(_value_rows(spark, values), ["g"], "v"), _ranked(values))
+
+
+def test_rank_and_total_as_a_view(spark, values):
+    ranked = spark.sql(rank_and_total_sql("{rows}", ["g"], "v"), rows=_value_rows(spark, values))
+    assert_rows(ranked, _ranked(values))
 
 
-def test_exact_median(spark, values):
+def test_exact_median(spark, any_group_size, values):
     given = {g: [v for v in group if v is not None] for g, group in values.items()}
     medians = exact_median(_value_rows(spark, values), ["g"], "v", "median")
     assert_rows(medians, [(g, median(group)) for g, group in given.items() if group], tolerance=0)

@@ -40,6 +40,11 @@ def test_text_is_put_in_reading_order(pages):
     ]
 
 
+def test_inline_images_are_skipped_even_without_an_end(pages):
+    program = b"BI /W 1 ID (\xff Tj EI " + _text(50, 700, "after") + b"BI " * 30_000
+    assert pages(pdf(program)) == [("after", [], None)]
+
+
 def test_touching_rules_form_tables_and_a_lone_box_does_not(pages):
     first, beside, below = [["Month", "Volume"], ["Apr-23", ""]], [["a"], ["b"]], [["c", "d"]]
     program = _boxed(below, 50, 500) + _boxed(beside, 300, 700) + _boxed(first, 50, 700)

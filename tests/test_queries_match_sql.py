@@ -6,10 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from paytally.cli import QUERIES
-from paytally.operators.skew import MAX_GROUP_ROWS_SETTING
+from paytally.marts.flat import FlatMart
+from paytally.marts.star import StarMart
+from paytally.plans.increments import load_flat_from_deliveries
+from paytally.plans.star_load import load_star_from_deliveries
 from paytally.queries import sql
 from paytally.session import temporary_settings
-from tests.support import assert_matches_sql, physical_plan, rows_of
+from paytally.sources.tables import read_table
+from tests.support import TINY_TASKS, assert_matches_sql, physical_plan, rows_of
 
 # All pairs, Python in the row path, and a window that starts with its order, not a partition.
 UNSCALABLE = re.compile(
@@ -64,10 +68,10 @@ def test_stored_rows_match_their_sql_under_unique_ids(spark, any_dir, name, id_c
 
 
 @pytest.mark.parametrize(
-    "name", ["select_input_files", "bank_share_history", "restatement_history"]
+    "name", ["select_input_files", "bank_market_share", "bank_share_history", "restatement_history"]
 )
 def test_oversized_groups_give_the_same_result(spark, odd_dir, name):
-    with temporary_settings(spark, {MAX_GROUP_ROWS_SETTING: 3}):
+    with temporary_settings(spark, TINY_TASKS):
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql.statement(name))
 
 
@@ -86,6 +90,20 @@ def test_dashboard_views_are_ordered(spark, data_dir, name, period):
     assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize(
+    ("kind", "load", "inputs"),
+    [
+        (FlatMart, load_flat_from_deliveries, ["monthly_figures", "bank_quality"]),
+        (StarMart, load_star_from_deliveries, ["monthly_figures", "bank_flows", "known_banks"]),
+    ],
+)
+def test_catalog_views_match_their_sql(spark, odd_dir, tmp_path, kind, load, inputs):
+    mart = kind(spark, tmp_path)
+    load(mart, *(read_table(spark, odd_dir, name) for name in inputs))
+    for view in mart.views:
+        assert_matches_sql(mart.relation(view), odd_dir, sql.statement(view))
+
+
 def test_only_the_needed_figures_are_read_and_repeats_go_before_the_shuffle(spark, data_dir):
     plan = physical_plan(QUERIES["decline_outliers"](spark, data_dir))
     assert "td_pct" in plan and "volume_mn" not in plan

@@ -76,6 +76,7 @@ def test_each_damaged_file_gives_one_row_and_stops_nothing(spark, tmp_path):
         "empty.xlsx": b"",
         "page.xlsx": b"<html>Not found</html>",
         "cut.xlsx": good[:-40],
+        "address.xlsx": raw_workbook({"S": '<row><c r="é1"><v>1</v></c></row>'}),
         "late.xlsx": raw_workbook({"Fine": "<row><c><v>1</v></c></row>", "Broken": "<row>"}),
     }
     write_files(tmp_path / "7", damaged | {"good.txt": good})
