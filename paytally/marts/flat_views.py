@@ -49,9 +49,10 @@ _SHARE_COLUMNS = f"""
     rank
 """
 
+# DISTINCT drops nothing. It keeps the uses of ``latest`` alike, so that they share one join.
 BANK_MARKET_SHARE = f"""
     WITH latest AS (
-        SELECT network_id, bank_name, {", ".join(MARKET_SHARE_FIGURES)}
+        SELECT DISTINCT network_id, bank_name, {", ".join(MARKET_SHARE_FIGURES)}
         FROM {{bank_performance}}
         LEFT SEMI JOIN (
             SELECT network_id, max(report_month) AS report_month

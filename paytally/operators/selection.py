@@ -34,6 +34,14 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame
     return _one_per_key(rows, key, order, F.max)
 
 
+def stored_first(
+    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Order = ()
+) -> DataFrame:
+    """Each key's stored row or else its first arrival, which ``is_new`` then marks."""
+    marked = [stored.withColumn("is_new", F.lit(False)), arrivals.withColumn("is_new", F.lit(True))]
+    return first_per_key(stack(marked), key, ["is_new", *order])
+
+
 def require_keys(rows: DataFrame, **keys: Column) -> DataFrame:
     """Add the key columns and drop the rows in which one is null, such as notes and totals.
 

@@ -41,7 +41,7 @@ def _export(mart: Mart, relation: str, output_root: str) -> str:
         return FAILED
     try:
         write_csv(mart.relation(relation), f"{output_root}/{relation}")
-    except (PySparkException, Py4JJavaError):
+    except (PySparkException, Py4JJavaError, FileExistsError):
         log.exception("could not export %s", relation)
         return FAILED
     return EXPORTED

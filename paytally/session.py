@@ -7,12 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to broadcast small sides and to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key must be split even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet shrinks these tables severalfold; a broadcast must fit at its unpacked size.
     "spark.sql.sources.fileCompressionFactor": "4",
@@ -20,17 +24,17 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every expression slows the building of wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``local_cores`` the master comes from spark-submit."""
-    builder = SparkSession.builder.appName("paytally").config(map=SETTINGS)
+    """Start or join a session. Without ``local_cores`` the master comes from spark-submit.
+
+    ``DEFAULTS`` apply only where neither ``settings`` nor the cluster says otherwise.
+    """
+    builder = SparkSession.builder.appName("paytally").config(map=_AT_START)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
@@ -38,7 +42,11 @@ def build_session(
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
             .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

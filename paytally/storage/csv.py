@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytally.functions.numbers import finite
+from paytally.storage.folders import Folder
 
 _DIALECT = {
     "header": True,
@@ -19,6 +22,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ENTRIES_TO_CHECK = 1_000
+
+
+def _require_export(folder: Folder, partition_by: Sequence[str]) -> None:
+    expected = f"{partition_by[0]}=*" if partition_by else "part-*.csv"
+    for name in islice(folder.names(), _ENTRIES_TO_CHECK):
+        if not fnmatchcase(name, expected):
+            raise FileExistsError(f"{folder} holds {name}, so it is not an earlier export")
 
 
 def _plain_digits(name: str) -> Column:
@@ -29,7 +40,12 @@ def _plain_digits(name: str) -> Column:
 
 
 def write_csv(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows as a folder of CSV parts in place of an earlier export. NaN becomes null."""
+    """Write the rows as a folder of CSV parts in place of an earlier export. NaN becomes null.
+
+    Raises:
+        FileExistsError: If the folder holds something else, such as a table or a user's files.
+    """
+    _require_export(Folder(rows.sparkSession, location), partition_by)
     figures = {name: _plain_digits(name) for name, kind in rows.dtypes if kind == "double"}
     writer = rows.withColumns(figures).write.options(**_DIALECT, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").csv(location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -23,20 +25,18 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.path)
 
-    def has_data(self) -> bool:
-        """Whether the folder holds anything but markers and unfinished writes."""
+    def names(self) -> Iterator[str]:
+        """The names of the entries directly inside, without markers and unfinished writes."""
         if not self.exists():
-            return False
+            return
         entries = self.file_system.listStatusIterator(self.path)
         while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
-
-    def names(self) -> list[str]:
-        """The names of the entries directly inside; none if the folder is missing."""
-        entries = self.file_system.listStatus(self.path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+    def has_data(self) -> bool:
+        return any(self.names())
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file in the folder, or None if it is missing."""

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.numbers import finite_sql
 from paytally.operators.numbering import Numbering
-from paytally.operators.selection import first_per_key
-from paytally.operators.skew import lookup_join
+from paytally.operators.selection import first_per_key, stored_first
 from paytally.schemas import Columns, ddl
 from paytally.storage.folders import Folder
 
@@ -142,12 +141,13 @@ class Table:
         """
         spec = self.spec
         rows = rows.select(*(name for name in rows.columns if name in (*spec.columns, *order)))
-        new_rows = first_per_key(rows, spec.key, order) if order else rows
-        if self.folder.has_data():
-            dated = rows if periods is None else periods
-            stored = self.read(spec.periods_of(dated) if spec.period else None)
-            new_rows = lookup_join(new_rows, stored.select(*spec.key), spec.key, "left_anti")
-        return self.append(new_rows)
+        if not self.folder.has_data():
+            return self.append(first_per_key(rows, spec.key, order) if order else rows)
+
+        # Stored keys enter the contest for first place too, so one shuffle settles everything.
+        dated = rows if periods is None else periods
+        stored = self.read(spec.periods_of(dated) if spec.period else None).select(*spec.key)
+        return self.append(stored_first(stored, rows, spec.key, order).where("is_new"))
 
     def refresh(self) -> None:
         """Bring the catalog's picture of the table's files up to date."""

@@ -15,7 +15,7 @@ from paytally.functions.calendar import calendar_columns, fiscal_year
 from paytally.marts.flat import MONTHLY
 from paytally.marts.flat_views import fy_summary, growth_momentum, market_share
 from paytally.operators.networks import of_networks_in
-from paytally.operators.selection import first_per_key, latest_period, stack
+from paytally.operators.selection import latest_period, stored_first
 from paytally.schemas import ARRIVAL_ORDER, ISSUE_KEY, MEMBER_KEY, MONTH_KEY, QUALITY_KEY
 from paytally.storage.scratch import stage
 from paytally.storage.snapshots import SnapshotTable
@@ -67,11 +67,9 @@ RANKING = TableSpec(
 )
 
 
-def _stored_first(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+def _merged(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows of the arrivals' networks, and the arrivals with a key that ``is_new``."""
-    known = of_networks_in(stored, arrivals).select(*arrivals.columns)
-    marked = [known.withColumn("is_new", F.lit(False)), arrivals.withColumn("is_new", F.lit(True))]
-    return first_per_key(stack(marked), key, ["is_new"])
+    return stored_first(of_networks_in(stored, arrivals).select(*arrivals.columns), arrivals, key)
 
 
 class LiveFySummary(TableBackedJob):
@@ -108,7 +106,7 @@ class LiveGrowth(TableBackedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = monthly_series(batch, ["volume_mn"])
-        series = _stored_first(self.growth.read(), arrivals, MONTH_KEY)
+        series = _merged(self.growth.read(), arrivals, MONTH_KEY)
         # A new month shifts the rows after it, but none before it.
         firsts = series.where("is_new").groupBy("network_id").agg(F.min("month").alias("first_new"))
         rates = growth_momentum(series.withColumn("value_cr", F.lit(None)), ordered=False)
@@ -133,7 +131,7 @@ class LiveMarketShare(TableBackedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = latest_bank_rows(batch, ["volume_mn"])
-        candidates = stage(_stored_first(self.ranking.read(), arrivals, QUALITY_KEY))
+        candidates = stage(_merged(self.ranking.read(), arrivals, QUALITY_KEY))
         latest = latest_period(candidates, ["network_id"], "report_month")
         self.ranking.replace_groups(market_share(latest), candidates.select(*ISSUE_KEY).distinct())
 

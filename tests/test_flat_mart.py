@@ -137,6 +137,15 @@ def test_a_failed_export_stops_no_other_and_a_second_one_replaces_the_first(spar
     )
 
 
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
+    mart = FlatMart(spark, tmp_path).create()
+    increments.insert_months(mart.monthly, table(spark, "monthly_figures", [{"month": APRIL}]))
+    write_files(tmp_path, {"fy_summary/notes.csv": "kept by hand"})
+    statuses = dashboard.export_relations(mart, mart.root, ["monthly", "fy_summary"])
+    assert set(statuses.values()) == {"failed"}
+    assert mart.monthly.read().count() == 1 and (tmp_path / "fy_summary/notes.csv").exists()
+
+
 def test_a_merge_takes_only_later_arrivals_and_can_be_replayed(spark, tmp_path):
     corrected = SnapshotTable(spark, increments.CORRECTED_BANKS, tmp_path)
 
