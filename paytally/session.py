@@ -39,7 +39,8 @@ def build_session(
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+            # On one machine, listing folders directly is quicker than starting a job for it.
+            .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
             .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         )
     spark = builder.config(map=dict(settings or {})).getOrCreate()

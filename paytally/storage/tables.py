@@ -71,10 +71,10 @@ class TableSpec:
 
     def in_periods(self, periods: Sequence) -> Column:
         """A filter for the periods that Spark can apply to folders and row groups."""
-        period = F.col(self.period)
-        dated = [value for value in periods if value is not None]
-        test = period.isin(dated) if dated else F.lit(False)
-        return test | period.isNull() if None in periods else test
+        kind = self.columns[self.period]
+        listed = ", ".join(f"{kind}('{value}')" for value in periods if value is not None)
+        test = F.expr(f"`{self.period}` IN ({listed})" if listed else "false")
+        return test | F.isnull(self.period) if None in periods else test
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

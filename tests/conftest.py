@@ -8,9 +8,6 @@ from paytally.session import build_session, temporary_settings
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import TINY_TASKS
 
-# Thousands of tiny jobs end before an optimising compiler would pay off.
-SHORT_RUN_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +17,6 @@ def spark(tmp_path_factory):
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
