@@ -3,50 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from paytally.operators.skew import by_group_size, lookup_join
+from paytally.operators.skew import lookup_join, max_group_rows
 from paytally.storage.scratch import stage
 
-_ROWS_PER_BATCH = 10_000
 
+def smallest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and the links that one task holds, each node's smallest partner."""
+    smallest = np.arange(nodes)
+    while len(left):
+        np.minimum.at(smallest, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(smallest, jumped := smallest[smallest]):
+            smallest = jumped
+        apart = smallest[left] != smallest[right]
+        left, right = smallest[left[apart]], smallest[right[apart]]
+    return smallest
 
-def _smallest_reachable(links: Iterable[tuple]) -> dict:
-    parent = {}
 
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+def _as_stars(links: pa.Table) -> pa.Table:
+    """The same connections, as one link from each node to the smallest that it reaches."""
+    *by, node, other = links.column_names
+    ends = pa.concat_tables(
+        links.select([*by, end]).rename_columns([*by, node]) for end in (node, other)
+    )
+    number = np.zeros(len(ends), np.int64)
+    for column in ends.columns:
+        rank = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
+        _, first, number = np.unique(
+            number * (len(ends) + 1) + rank, return_index=True, return_inverse=True
+        )
+    smallest = smallest_reachable(len(first), *np.split(number, 2))
+    leaves = np.flatnonzero(smallest != np.arange(len(first)))
+    return ends.take(first[leaves]).append_column(other, ends[node].take(first[smallest[leaves]]))
 
-    for node, other in links:
-        low, high = sorted((root(node), root(other)))
-        parent[high] = low
-    return {node: root(node) for node in parent if root(node) != node}
 
+def _contract_within_tasks(links: DataFrame) -> DataFrame:
+    """Join up whatever links meet in a task, a bounded number at a time and of whichever graphs."""
+    limit = max_group_rows(links.sparkSession)
 
-def _union_find(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Solve each graph in memory, one after the other as they stream through a task."""
-    schema = to_arrow_schema(links.schema)
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for start in range(0, len(batch), limit):
+                held.append(pa.table(batch.slice(start, limit).columns, batch.schema.names))
+                if sum(map(len, held)) >= limit:
+                    yield from _as_stars(pa.concat_tables(held)).to_batches()
+                    held = []
+        if held:
+            yield from _as_stars(pa.concat_tables(held)).to_batches()
 
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        solved = (
-            (*group, node, smallest)
-            for group, graph in groupby(rows, key=lambda row: row[:-2])
-            for node, smallest in _smallest_reachable(row[-2:] for row in graph).items()
-        )
-        while chunk := list(islice(solved, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=schema)
+    tasks = links.count() // limit + 1
+    return links.coalesce(tasks).mapInArrow(contract, links.schema.toNullable())
+
+
+def _pointing(rows: DataFrame, by: Sequence[str], node: str, other: str) -> DataFrame:
+    pairs = rows.select(*by, F.col(node).alias("node"), F.col(other).alias("other"))
+    return pairs.where(F.col("node") != F.col("other"))
 
-    return links.repartition(*by).sortWithinPartitions(*by).mapInArrow(solve, links.schema)
+
+def _both_ways(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    return links.unionByName(_pointing(links, by, "other", "node"))
 
 
 def _with_smallest_neighbour(links: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -54,41 +76,34 @@ def _with_smallest_neighbour(links: DataFrame, by: Sequence[str]) -> DataFrame:
     return lookup_join(links, smallest, [*by, "node"])
 
 
-def _contract_to_stars(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Alternate the large-star and small-star steps of Kiveris et al. (2014) until done.
+def _star_steps(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One large-star and one small-star step of Kiveris et al. (2014).
 
     Long chains shrink geometrically, and a node's neighbours are only ever aggregated.
     """
-
-    def pointing(rows: DataFrame, node: str, other: str) -> DataFrame:
-        pairs = rows.select(*by, F.col(node).alias("node"), F.col(other).alias("other"))
-        return pairs.where(F.col("node") != F.col("other"))
-
-    while True:
-        both_ways = links.unionByName(pointing(links, "other", "node"))
-        upward = _with_smallest_neighbour(both_ways, by).where(F.col("other") > F.col("node"))
-        lowered = stage(pointing(upward, "other", "smallest").distinct())
-        downward = _with_smallest_neighbour(lowered, by)
-        ends = downward.withColumn("end", F.explode(F.array("node", "other")))
-        links = stage(pointing(ends, "end", "smallest").distinct())
-
-        # In a forest of stars, a node that points down has no other link.
-        degrees = links.unionByName(pointing(links, "other", "node")).groupBy(*by, "node").agg(
-            F.count("*").alias("links"), F.min("other").alias("smallest")
-        )
-        if degrees.where((F.col("smallest") < F.col("node")) & (F.col("links") > 1)).count() == 0:
-            return links
+    neighbours = _with_smallest_neighbour(_both_ways(links, by), by)
+    upward = neighbours.where(F.col("other") > F.col("node"))
+    lowered = stage(_pointing(upward, by, "other", "smallest").distinct())
+    downward = _with_smallest_neighbour(lowered, by)
+    ends = downward.withColumn("end", F.explode(F.array("node", "other")))
+    return _pointing(ends, by, "end", "smallest").distinct()
+
+
+def _are_stars(links: DataFrame, by: Sequence[str]) -> bool:
+    """In a forest of stars, a node that points down has no other link."""
+    degrees = _both_ways(links, by).groupBy(*by, "node").agg(
+        F.count("*").alias("links"), F.min("other").alias("smallest")
+    )
+    return degrees.where((F.col("smallest") < F.col("node")) & (F.col("links") > 1)).count() == 0
 
 
-def connected_components(links: DataFrame, by: Sequence[str]) -> DataFrame:
+def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` with the smallest one that it is connected to, as ``component``.
 
-    That smallest node gets no row of its own.
+    That smallest node gets no row of its own. Tasks first contract the links that they hold, and
+    star steps then join what lay in different tasks. The links are read twice; stage them first.
     """
-    solved = by_group_size(
-        links.select(*by, "node", "other"),
-        by,
-        direct=partial(_union_find, by=by),
-        spread=partial(_contract_to_stars, by=by),
-    )
-    return solved.withColumnRenamed("other", "component")
+    links = stage(_contract_within_tasks(links.select(*by, "node", "other")))
+    while not _are_stars(links, by):
+        links = stage(_star_steps(links, by))
+    return links.withColumnRenamed("other", "component")
