@@ -71,7 +71,8 @@ class PieceModel:
         """Raises ValueError for a damaged model and for one that cannot be reproduced exactly."""
         fields = list(_fields(proto))
         trainer, normaliser = (
-            dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER)
+            dict(_fields(b"".join(value for number, value in fields if number == part)))
+            for part in (_TRAINER, _NORMALISER)
         )
         pieces = [
             (

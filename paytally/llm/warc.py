@@ -244,7 +244,8 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         }
 
 
-def _read_archive(location: str, chunk_bytes: int) -> Iterator[dict]:
+def archive_chunks(location: str, chunk_bytes: int) -> Iterator[dict]:
+    """Stream one file as rows of ``CHUNKS``."""
     files, path = _locate(location)
     place = {"archive": location, "record_no": 0}
     with io.BufferedReader(files.open_input_stream(path, compression=None), 1 << 20) as raw:
@@ -273,7 +274,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for location in (name for batch in batches for name in batch["archive"].to_pylist()):
-            for row in _read_archive(location, chunk_bytes):
+            for row in archive_chunks(location, chunk_bytes):
                 rows.append(row)
                 size += len(row.get("data", b""))
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
