@@ -69,13 +69,13 @@ class MarkovModel:
 class _Lattice:
     """The sequences of a block side by side, so that one step advances all that are still running.
 
-    Sequences come longest first. Row ``place[n]`` of the lattice belongs to the block's token n.
+    Sequences come longest first. Column ``place[n]`` belongs to the block's token n.
     """
 
     def __init__(self, chain: Chain, symbols: np.ndarray, lengths: np.ndarray):
         running = np.searchsorted(-lengths, -np.arange(lengths[0]))
         bounds = offsets(running)
-        self.chain = chain
+        self.chain, self.emission = chain, chain.emission.T.copy()
         self.steps = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
         self.place = bounds[positions_within(lengths)] + np.repeat(np.arange(len(lengths)), lengths)
         self.symbols = np.empty(len(symbols), np.intp)
@@ -83,36 +83,36 @@ class _Lattice:
 
     def forward(self, beliefs: np.ndarray | None = None) -> np.ndarray:
         """Each token's probability given those before it. Fills in ``beliefs`` about its state."""
-        chain, scales = self.chain, np.empty((len(self.symbols), 1))
-        ones = np.ones((len(chain.initial), 1))
-        expected = chain.initial[None]
+        scales, expected = np.empty(len(self.symbols)), self.chain.initial[:, None]
+        onward, ones = self.chain.transition.T.copy(), np.ones(len(expected))
         for step in self.steps:
-            belief = chain.emission.take(self.symbols[step], axis=0)
-            belief *= expected[: len(belief)]
-            scales[step] = scale = belief.dot(ones)
+            belief = self.emission.take(self.symbols[step], axis=1)
+            belief *= expected[:, : belief.shape[1]]
+            scales[step] = scale = ones.dot(belief)
             belief /= scale
             if beliefs is not None:
-                beliefs[step] = belief
-            expected = belief.dot(chain.transition)
+                beliefs[:, step] = belief
+            expected = onward.dot(belief)
         return scales
 
     def expected_counts(self) -> np.ndarray:
         """Expected starts, transitions and emissions, stacked in that order, a column per state."""
-        chain = self.chain
-        beliefs = np.empty((len(self.symbols), len(chain.initial)))
+        transition = self.chain.transition
+        beliefs = np.empty((len(transition), len(self.symbols)))
         scales = self.forward(beliefs)
-        moves, ahead = np.zeros_like(chain.transition), beliefs[:0]
+        moves, ahead = np.zeros_like(transition), beliefs[:, :0]
         for step in reversed(self.steps):
-            continuing = beliefs[step.start : step.start + len(ahead)]
-            moves += continuing.T.dot(ahead)
-            backward = ahead.dot(chain.transition.T)
+            going_on = ahead.shape[1]
+            continuing = beliefs[:, step.start : step.start + going_on]
+            moves += continuing.dot(ahead.T)
+            backward = transition.dot(ahead)
             continuing *= backward
-            ahead = chain.emission.take(self.symbols[step], axis=0)
+            ahead = self.emission.take(self.symbols[step], axis=1)
             ahead /= scales[step]
-            ahead[: len(backward)] *= backward
-        emitted = [np.bincount(self.symbols, state, len(chain.emission)) for state in beliefs.T]
-        started = beliefs[self.steps[0]].sum(axis=0)
-        return np.vstack([started, moves * chain.transition, np.transpose(emitted)])
+            ahead[:, :going_on] *= backward
+        emitted = [np.bincount(self.symbols, state, self.emission.shape[1]) for state in beliefs]
+        started = beliefs[:, self.steps[0]].sum(axis=1)
+        return np.vstack([started, moves * transition, np.transpose(emitted)])
 
 
 def _encode(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -268,38 +268,34 @@ def score_corpus(corpus: DataFrame, model: MarkovModel, id_col: str = "doc_id")
     known = settle(
         corpus.select("block", F.posexplode("words").alias("slot", "word"))
         .join(model.vocabulary, "word")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("slot", "uses")).alias("known"))
-        .select("block", F.col("known.slot").alias("known"), F.col("known.uses").alias("uses"))
+        .drop("word")
     )
     shared = corpus.sparkSession.sparkContext.broadcast(model.chain)
     all_mass = model.tokens + model.distinct_words + 1
     rare_mass = model.rare_tokens + model.distinct_words - len(model.chain.common) + 1
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = shared.value
-        for slots, block in _blocks(batches):
-            lengths, symbols = block["lengths"].to_numpy(), chain.symbols(block["words"])
-            uses = np.zeros(len(symbols))
-            if block["known"] is not None:
-                uses[block["known"].to_numpy()] = block["uses"].to_numpy()
-            within_symbol = np.where(symbols == len(chain.common), (uses + 1) / rare_mass, 1)
-            lattice = _Lattice(chain, symbols[slots], lengths)
-            chances = lattice.forward()[lattice.place, 0] * within_symbol[slots]
-            yield pa.record_batch(
-                {
-                    "id": block["ids"],
-                    "held_out": block["held_out"],
-                    "n_tokens": lengths.astype(np.int64),
-                    "n_known": sum_runs((uses > 0)[slots], lengths).astype(np.int64),
-                    "base_score": sum_runs(np.log10((uses + 1) / all_mass)[slots], lengths),
-                    "score": sum_runs(np.log10(chances), lengths),
-                }
-            )
+    def score(one_block: pa.Table, counted: pa.Table) -> pa.Table:
+        chain, [(slots, block)] = shared.value, _blocks(one_block.drop("block").to_batches())
+        lengths, symbols = block["lengths"].to_numpy(), chain.symbols(block["words"])
+        uses = np.zeros(len(symbols))
+        uses[counted["slot"].to_numpy()] = counted["uses"].to_numpy()
+        within_symbol = np.where(symbols == len(chain.common), (uses + 1) / rare_mass, 1)
+        lattice = _Lattice(chain, symbols[slots], lengths)
+        chances = lattice.forward()[lattice.place] * within_symbol[slots]
+        return pa.table(
+            {
+                "id": block["ids"],
+                "held_out": block["held_out"],
+                "n_tokens": lengths.astype(np.int64),
+                "n_known": sum_runs((uses > 0)[slots], lengths).astype(np.int64),
+                "base_score": sum_runs(np.log10((uses + 1) / all_mass)[slots], lengths),
+                "score": sum_runs(np.log10(chances), lengths),
+            }
+        )
 
     schema = (
         f"id {corpus.schema['ids'].dataType.elementType.simpleString()}, held_out boolean, "
         "n_tokens long, n_known long, base_score double, score double"
     )
-    blocks = corpus.drop("uses").join(known.hint("shuffle_merge"), "block", "left").drop("block")
-    return blocks.mapInArrow(score, schema).withColumnRenamed("id", id_col)
+    with_counts = corpus.drop("uses").groupBy("block").cogroup(known.groupBy("block"))
+    return with_counts.applyInArrow(score, schema).withColumnRenamed("id", id_col)
