@@ -9,11 +9,12 @@ the table of languages is too large for Spark to broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.llm.columns import BLANKS, WORD, let, sliding, spaced, terms, text_of, total, words
+from paytally.llm.columns import BLANKS, WORD, let, sliding, spaced, text_of, total, words
 from paytally.llm.staging import settle
 
 SYMBOLS = "#*$%&|<>"
@@ -39,9 +40,9 @@ class QualityLimits:
     min_words: int = 20
     max_repeat_percent: int = 30
     min_chars_judged: int = 200
-    max_class_distance: float = 0.22
-    min_terms_judged: int = 100
-    max_word_distance: float = 0.38
+    max_class_distance: float = 0.18
+    min_words_judged: int = 100
+    max_word_distance: float = 0.32
 
 
 def jensen_shannon(counts: Column, other_counts: Column) -> Column:
@@ -76,14 +77,14 @@ def class_histogram(text: Column) -> Column:
     return peel(text, list(CHARACTER_CLASSES.values()))
 
 
-def word_histogram(all_terms: Column, common: Column) -> Column:
+def word_histogram(all_words: Column, common: Column) -> Column:
     """Occurrences of each common word, then of all other words together."""
 
     def count(ranks: Column) -> Column:
         each = F.transform(common, lambda _, n: F.size(ranks) - F.size(F.array_remove(ranks, n + 1)))
-        return F.array_append(each, F.size(all_terms) - F.size(ranks))
+        return F.array_append(each, F.size(all_words) - F.size(ranks))
 
-    ranks = F.transform(all_terms, lambda term: F.array_position(common, term).cast("int"))
+    ranks = F.transform(all_words, lambda word: F.array_position(common, word).cast("int"))
     return let(F.array_remove(ranks, 0), count)
 
 
@@ -107,11 +108,16 @@ def _repeated_words(all_words: Column) -> Column:
 
         return total(F.transform(starts, added))
 
-    word_hashes = F.transform(all_words, lambda word: F.xxhash64(word))
-    may_repeat = let(
-        sliding(word_hashes, _REPEAT_WIDTH, F.xxhash64),
-        lambda hashes: F.size(F.array_distinct(hashes)) < F.size(hashes),
-    )
+    def doubled(hashes: Column, reach: int) -> Column:
+        def join(halves: Column) -> Column:
+            later = F.slice(halves, reach + 1, F.size(halves))
+            return F.zip_with(halves, later, lambda a, b: F.shiftleft(a, reach).bitwiseXOR(b))
+
+        return let(hashes, join)
+
+    # Hashes of 1, 2, 4 and then 8 words. The windows that run off the end are one null together.
+    hashes = reduce(doubled, (1, 2, 4), F.transform(all_words, lambda word: F.xxhash64(word)))
+    may_repeat = F.size(F.array_distinct(hashes)) <= F.size(all_words) - (_REPEAT_WIDTH - 1)
     windows = F.transform(
         sliding(all_words, _REPEAT_WIDTH, spaced),
         lambda text, start: F.struct(text.alias("text"), start.alias("start")),
@@ -141,20 +147,20 @@ def language_profiles(
     ]
     classes = counted.groupBy("language").agg(F.array(*medians).alias("usual_classes"))
 
-    uses = texts.select("language", F.explode(terms(F.col("text"))).alias("term"))
-    counts = settle(uses.groupBy("language", "term").agg(F.count("*").alias("uses")))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "term"))
+    uses = texts.select("language", F.explode(words(F.col("text"))).alias("word"))
+    counts = settle(uses.groupBy("language", "word").agg(F.count("*").alias("uses")))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "word"))
     commonest = (
         counts.withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "term", "uses"))).alias("top"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("top"))
     )
     sizes = counts.groupBy("language").agg(F.sum("uses").alias("all_uses"))
     others = F.col("all_uses") - total(F.col("top.uses"))
     vocabulary = commonest.join(sizes, "language").select(
         "language",
-        F.col("top.term").alias("common_words"),
+        F.col("top.word").alias("common_words"),
         F.array_append("top.uses", others).alias("usual_words"),
     )
     return settle(classes.join(vocabulary, "language", "left"))
@@ -181,7 +187,7 @@ def judge_quality(
         text_of(text_col).alias("text"),
         text_of(lang_col).alias("language"),
     ).join(profiles, "language", "left")
-    rows = rows.withColumns({"words": words(text), "terms": terms(text)})
+    rows = rows.withColumn("words", words(text))
 
     counts = {
         "n_words": F.size("words"),
@@ -192,13 +198,13 @@ def judge_quality(
     }
     by_class = jensen_shannon(class_histogram(text), F.col("usual_classes"))
     by_word = jensen_shannon(
-        word_histogram(F.col("terms"), F.col("common_words")), F.col("usual_words")
+        word_histogram(F.col("words"), F.col("common_words")), F.col("usual_words")
     )
     measured = rows.select(
         "id",
         *(count.cast("long").alias(name) for name, count in counts.items()),
         F.when(F.length(text) >= limits.min_chars_judged, by_class).alias("class_distance"),
-        F.when(F.size("terms") >= limits.min_terms_judged, by_word).alias("word_distance"),
+        F.when(F.size("words") >= limits.min_words_judged, by_word).alias("word_distance"),
     )
 
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")

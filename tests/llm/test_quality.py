@@ -1,12 +1,10 @@
 import math
-import re
 import statistics
 import unicodedata
 from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from paytally.llm import quality, queries
 from paytally.llm.tables import read_corpus_table
@@ -98,13 +96,13 @@ def test_distances_match_a_plain_computation_and_decide(spark):
     def expected(number, text, lang):
         peers = [peer for _, peer, language in rows if language == lang]
         shares = [[int(1e4 * n / len(peer) + 0.5) for n in plain_classes(peer)] for peer in peers]
-        usual = Counter(re.findall(r"\w+", " ".join(peers).lower()))
+        usual = Counter(words_of(" ".join(peers)))
         top = sorted(usual, key=lambda word: (-usual[word], word))[:20]
 
         def histogram(counts):
             return [*(counts[word] for word in top), counts.total() - sum(counts[w] for w in top)]
 
-        own = Counter(re.findall(r"\w+", text.lower()))
+        own = Counter(words_of(text))
         by_class = plain_distance(plain_classes(text), list(map(statistics.median, zip(*shares))))
         by_word = plain_distance(histogram(own), histogram(usual))
         return (
