@@ -21,12 +21,13 @@ from paytally.llm.batches import (
     positions_within,
     sum_runs,
 )
-from paytally.llm.columns import terms, text_of
+from paytally.llm.columns import let, terms, text_of
 from paytally.llm.staging import broadcast_if_small, settle
 from paytally.storage.scratch import temporary_stages
 
 THRESHOLD = 0.3
 
+_STEM_LENGTH = 5
 _TERMS_AT_ONCE = 500_000
 
 
@@ -43,31 +44,54 @@ class Training:
     telling_terms: int = 4096
     frequent_terms: int = 256
     factors: int = 8
-    steps: int = 1500
+    steps: int = 600
     batch_rows: int = 128
     learning_rate: float = 0.1
     penalty: float = 1e-4
     seed: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass
 class FactorizationMachine:
-    """A ``bias``, and a weight and a row of ``factors`` for each of the sorted term ``hashes``."""
+    """A ``bias``, and a weight and a row of ``factors`` for each of the sorted term ``hashes``.
+
+    A telling term enters with its ``strength``. The others have none: they act only in pairs, and
+    share a vector of length one, so that a long text cannot bury an insult under common words.
+    """
 
     hashes: np.ndarray
+    strength: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
+    def values(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The input value of each term of some documents, given end to end."""
+        is_context = self.strength[slots] == 0
+        shared = np.repeat(np.maximum(sum_runs(is_context, sizes), 1) ** -0.5, sizes)
+        return np.where(is_context, shared, self.strength[slots])
+
+    def predict(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each document's chance of label 1. The sum over pairs takes time linear in the terms."""
+        vectors = self.factors[slots] * self.values(slots, sizes)[:, None]
+        alone = self.weights[slots] * self.strength[slots] - (vectors**2).sum(axis=1) / 2
+        logits = self.bias + sum_runs(alone, sizes) + (sum_runs(vectors, sizes) ** 2).sum(axis=1) / 2
+        return (1 + np.tanh(logits / 2)) / 2
+
     def probabilities(self, hashed: pa.Array) -> np.ndarray:
         """The chance of label 1 for each list of distinct term hashes."""
         present = _slots(self.hashes, hashed)
-        slots, sizes = present.flatten().to_numpy(), list_lengths(present)
-        return _predict(self.bias, self.weights[slots], self.factors[slots], sizes)[0]
+        return self.predict(present.flatten().to_numpy(), list_lengths(present))
 
 
 def hashed_terms(text: Column) -> Column:
-    return F.array_distinct(F.transform(terms(text), lambda term: F.hash(term)))
+    """The distinct hashes of a text's terms and of their stems, which inflected forms share."""
+
+    def hashes(found: Column) -> Column:
+        stems = F.transform(found, lambda term: F.hash(F.left(term, F.lit(_STEM_LENGTH))))
+        return F.array_union(F.transform(found, lambda term: F.hash(term)), stems)
+
+    return let(terms(text), hashes)
 
 
 def _slots(hashes: np.ndarray, hashed: pa.Array) -> pa.Array:
@@ -79,55 +103,43 @@ def _slots(hashes: np.ndarray, hashed: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), places[found].astype(np.int32))
 
 
-def _predict(
-    bias: float, weights: np.ndarray, factors: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities and summed factors. The sum over all pairs takes time linear in the terms."""
-    summed = sum_runs(factors, sizes)
-    alone = sum_runs(weights - np.einsum("ij,ij->i", factors, factors) / 2, sizes)
-    logits = bias + alone + np.einsum("ij,ij->i", summed, summed) / 2
-    return (1 + np.tanh(logits / 2)) / 2, summed
-
-
 def _fit(
-    hashes: np.ndarray, scales: np.ndarray, rows: pa.Array, labels: np.ndarray, training: Training
+    hashes: np.ndarray, strength: np.ndarray, rows: pa.Array, labels: np.ndarray, training: Training
 ) -> FactorizationMachine:
-    """Minimise the logistic loss by AdaGrad. A present term has its entry of ``scales`` as value."""
+    """Minimise the logistic loss by AdaGrad on random batches of the rows."""
     random = np.random.default_rng(training.seed)
     all_slots, all_sizes = rows.flatten().to_numpy(), list_lengths(rows)
     firsts = offsets(all_sizes)
-    bias = np.log((labels.sum() + 0.01) / (len(labels) - labels.sum() + 1))
-    # Column 0 holds the weights, and the others the factors.
+    prior = np.log((labels.sum() + 0.01) / (len(labels) - labels.sum() + 1))
+    # The model's weights and factors are views of this array.
     learnt = random.normal(scale=0.02, size=(len(hashes), 1 + training.factors))
+    model = FactorizationMachine(hashes, strength, prior, learnt[:, 0], learnt[:, 1:])
     squares, bias_squares = np.full_like(learnt, 1e-6), 1e-2
 
     for _ in range(training.steps if len(labels) else 0):
         chosen = random.integers(len(labels), size=training.batch_rows)
         sizes = all_sizes[chosen]
         slots = all_slots[np.repeat(firsts[chosen], sizes) + positions_within(sizes)]
-        owners = np.repeat(np.arange(len(chosen)), sizes)
-        current = learnt[slots] * scales[slots, None]
-        chances, summed = _predict(bias, current[:, 0], current[:, 1:], sizes)
-        errors = (chances - labels[chosen]) / len(chosen)
-
-        slopes = np.column_stack([np.ones(len(slots)), summed[owners] - current[:, 1:]])
-        slopes *= (errors[owners] * scales[slots])[:, None]
-        gradient = np.transpose([np.bincount(slots, slope, len(hashes)) for slope in slopes.T])
+        errors = (model.predict(slots, sizes) - labels[chosen]) / len(chosen)
+
+        values = model.values(slots, sizes)[:, None]
+        vectors = model.factors[slots] * values
+        partners = np.repeat(sum_runs(vectors, sizes), sizes, axis=0) - vectors
+        slopes = np.column_stack([strength[slots], partners * values]).T * np.repeat(errors, sizes)
+        gradient = np.transpose([np.bincount(slots, slope, len(hashes)) for slope in slopes])
         gradient = gradient + training.penalty * learnt
         squares += gradient**2
         learnt -= training.learning_rate * gradient / np.sqrt(squares)
         bias_squares += errors.sum() ** 2
-        bias -= errors.sum() / np.sqrt(bias_squares)
-
-    learnt *= scales[:, None]
-    return FactorizationMachine(hashes, float(bias), learnt[:, 0], learnt[:, 1:])
+        model.bias -= errors.sum() / np.sqrt(bias_squares)
+    return model
 
 
 def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the model's terms, and the value that each has when present.
+    """The sorted hashes of the model's terms, and their strength.
 
-    A term is telling if its G statistic is beyond what chance gives the best of so many terms. Its
-    value is then its log odds ratio, so that the penalty falls mostly on the others.
+    A term is telling if chance would give its G statistic to only a few of so many terms. Its
+    strength is then the size of its log odds ratio.
     """
     rows, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     counts = settle(
@@ -147,7 +159,7 @@ def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray,
     g = 2 * sum(F.when(n > 0, n * F.ln(n / a / b * rows)).otherwise(0) for n, a, b in cells)
     log_odds = sum(sign * F.ln(n + 0.5) for sign, (n, _, _) in zip((1, -1, -1, 1), cells))
     telling = (
-        counts.where(g > 2 * np.log(counts.count() + 1))
+        counts.where(g > 1.5 * np.log(counts.count() + 1))
         .orderBy(g.desc(), "term")
         .limit(training.telling_terms)
         .select("term", F.abs(log_odds))
@@ -155,7 +167,7 @@ def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray,
     frequent = counts.orderBy(uses.desc(), "term").limit(training.frequent_terms)
     values = {row.term: 0.0 for row in frequent.collect()} | dict(telling.collect())
     hashes = sorted(values)
-    return np.array(hashes, np.int32), np.maximum([values[term] for term in hashes], 0.5)
+    return np.array(hashes, np.int32), np.array([values[term] for term in hashes], float)
 
 
 @temporary_stages()
@@ -183,7 +195,7 @@ def train_toxicity_model(
         .join(broadcast_if_small(verdicts), "id")
         .select("label", F.xxhash64("text").alias("lot"), hashed_terms(F.col("text")).alias("terms"))
     )
-    hashes, scales = _choose_terms(examples, training)
+    hashes, strength = _choose_terms(examples, training)
 
     @F.arrow_udf("array<int>")
     def slots(hashed: pa.Array) -> pa.Array:
@@ -192,7 +204,7 @@ def train_toxicity_model(
     drawn = examples.select("lot", "label", slots("terms").alias("slots"))
     sample = settle(drawn).orderBy("lot", "label").limit(training.max_rows).toArrow()
     targets = sample["label"].to_numpy().astype(float)
-    return _fit(hashes, scales, sample["slots"].combine_chunks(), targets, training)
+    return _fit(hashes, strength, sample["slots"].combine_chunks(), targets, training)
 
 
 def _toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str) -> Column:
