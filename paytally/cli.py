@@ -98,13 +98,13 @@ def _load_star(spark: SparkSession, args: Namespace) -> None:
         return read_table(spark, args.input, name)
 
     if args.file:
-        load_named_files(mart, args.input, args.file, known).show(len(args.file), truncate=False)
+        pages = _optional_table(spark, args.report_pages)
+        outcomes = load_named_files(mart, args.input, args.file, known, pages)
+        outcomes.show(len(args.file), truncate=False)
     elif args.source == "workbooks":
         star_load.load_star_from_folder(mart, args.input, known)
     elif args.source == "sheet-rows":
         star_load.load_star_from_workbooks(mart, table("sheet_rows"), known)
-    elif args.source == "reports":
-        star_load.load_star_from_pdfs(mart, args.input)
     elif args.source == "report-pages":
         star_load.load_star_from_reports(mart, table("report_pages"))
     elif args.source == "feed":
@@ -192,10 +192,9 @@ def _parser() -> ArgumentParser:
     to_flat.add_argument("--source", choices=sources, default="workbooks")
 
     to_star = command("load-star", _load_star, source, mart, feed)
-    to_star.add_argument(
-        "--source", choices=[*sources, "reports", "report-pages"], default="workbooks"
-    )
+    to_star.add_argument("--source", choices=[*sources, "report-pages"], default="workbooks")
     to_star.add_argument("--file", nargs="+", help="load only these, as <network_id>/<path>")
+    to_star.add_argument("--report-pages", help="Parquet table of the named reports' pages")
     to_star.add_argument("--known-banks", help="Parquet table of bank_name and bank_type")
 
     export = command("export", _export, mart, kind, output)

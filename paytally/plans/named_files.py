@@ -16,12 +16,14 @@ from paytally.conform.workbooks import flow_sheet_rows, monthly_sheet_rows
 from paytally.marts.star import StarMart
 from paytally.operators.selection import first_per_key, stack
 from paytally.operators.skew import lookup_join
-from paytally.schemas import FILE_KEY, FLOW_KEY, MONTH_KEY, SHEET_ORDER
+from paytally.schemas import FILE_KEY, FLOW_KEY, INPUTS, MONTH_KEY, SHEET_ORDER
 from paytally.sources.decoding import UNREADABLE
 from paytally.sources.files import has_suffix, read_named_files
-from paytally.sources.reports import REPORT_SUFFIXES, decode_reports
 from paytally.sources.workbooks import WORKBOOK_SUFFIXES, decode_workbooks
 from paytally.storage.scratch import stage
+from paytally.storage.tables import no_rows
+
+REPORT_SUFFIXES = (".pdf",)
 
 _ANY_MONTHLY_SHEET = replace(MONTHLY_SHEET, role=None)
 _ANY_FLOW_SHEET = replace(BANK_FLOWS, role=None)
@@ -97,10 +99,20 @@ def load_files(
 
 
 def load_named_files(
-    mart: StarMart, input_root: str, names: Sequence[str], known_banks: DataFrame | None = None
+    mart: StarMart,
+    input_root: str,
+    names: Sequence[str],
+    known_banks: DataFrame | None = None,
+    report_pages: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`load_files` for files named as ``<network_id>/<path>``, read by their suffix."""
+    """:func:`load_files` for files named as ``<network_id>/<path>``, read by their suffix.
+
+    A report is read from its extracted ``report_pages``, and is unreadable if it has none there.
+    """
     files = stage(read_named_files(mart.spark, input_root, names))
     is_report = has_suffix(REPORT_SUFFIXES)
-    pages = stage(decode_reports(files.where(is_report)))
+    if report_pages is None:
+        report_pages = no_rows(mart.spark, INPUTS["report_pages"])
+    pages = files.where(is_report).select(*FILE_KEY).join(report_pages, list(FILE_KEY), "left")
+    pages = stage(pages.withColumn("error", F.when(F.isnull("page_no"), UNREADABLE)))
     return load_files(mart, files.where(~is_report), pages, known_banks)

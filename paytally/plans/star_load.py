@@ -21,7 +21,6 @@ from paytally.operators.networks import networks_without, of_networks_in
 from paytally.operators.selection import first_per_key
 from paytally.operators.skew import lookup_join
 from paytally.schemas import FLOW_KEY, MONTH_KEY, SHEET_ORDER
-from paytally.sources.reports import read_reports
 from paytally.sources.workbooks import read_workbooks
 from paytally.storage.scratch import stage, temporary_stages
 
@@ -81,14 +80,6 @@ def load_star_from_reports(mart: StarMart, pages: DataFrame) -> dict[str, int]:
     return mart.load(series)
 
 
-@temporary_stages()
-def load_star_from_pdfs(mart: StarMart, input_root: str) -> dict[str, int]:
-    """:func:`load_star_from_reports` from the PDF files in the networks' folders."""
-    pages = stage(read_reports(mart.spark, input_root))
-    mart.report_skipped(pages.dropna(subset="error").withColumnRenamed("error", "reason"))
-    return load_star_from_reports(mart, pages)
-
-
 def load_star_from_deliveries(
     mart: StarMart,
     monthly_figures: DataFrame,

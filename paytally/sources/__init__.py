@@ -1 +1 @@
-"""Readers: input tables, folders of files, workbooks, CSV feeds and PDF reports."""
+"""Reading input tables and folders of workbooks and CSV feeds."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import zlib
 from collections.abc import Mapping
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -62,26 +61,6 @@ def workbook(**sheets: list[list[str]]) -> bytes:
     return raw_workbook({name: "".join(map(row, rows)) for name, rows in sheets.items()})
 
 
-def pdf_stream(data: bytes, entries: bytes = b"") -> bytes:
-    return b"<< %s /Filter /FlateDecode >>\nstream\n%s\nendstream" % (entries, zlib.compress(data))
-
-
-def pdf(*pages: bytes, resources: bytes = b"", more: Mapping[int, bytes] | None = None) -> bytes:
-    """A PDF from the drawing program of each page, which may use Helvetica as /F."""
-    numbers = range(10, 10 + 2 * len(pages), 2)
-    kids = b" ".join(b"%d 0 R" % number for number in numbers)
-    objects = {
-        1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Kids [%s] /Resources << /Font << /F 3 0 R >> %s >> >>" % (kids, resources),
-        3: b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica >>",
-    }
-    for number, program in zip(numbers, pages):
-        objects[number] = b"<< /Type /Page /Contents [%d 0 R] >>" % (number + 1)
-        objects[number + 1] = pdf_stream(program)
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % each for each in (objects | (more or {})).items())
-    return b"%PDF-1.5\n" + body + b"trailer\n<< /Root 1 0 R >>\nstartxref\n0\n%%EOF\n"
-
-
 def write_files(root: Path, files: Mapping[str, bytes | str]) -> str:
     """Write the files, named relative to ``root``, and return the root."""
     for name, content in files.items():

@@ -12,7 +12,7 @@ from paytally.plans.named_files import load_named_files
 from paytally.queries import loads
 from paytally.queries.sql import statement
 from paytally.storage.tables import Table
-from tests.files import FLOW_HEADER, pdf, workbook, write_files
+from tests.files import FLOW_HEADER, workbook, write_files
 from tests.odd_tables import write_tables
 from tests.plain_decoder import plainly_decoded
 from tests.support import assert_matches_sql, assert_rows, month, rows_of, table
@@ -24,9 +24,7 @@ MONTHLY = [
     ["Apr-23", "10", "1,000", "400", "600"],
 ]
 FLOWS = [FLOW_HEADER, ["IDBI Bank", "Apr-23", "1,500.9", "20.5", "900"], ["Gamma", "Jun-23", "10"]]
-REPORT = pdf(b"BT /F 10 Tf 50 700 Td (Apr-23 1 7 7) Tj 0 -20 Td (Jul-23 1 8 8) Tj ET")
-# Deliberately damaged for the tests.
-CUT_REPORT = REPORT[:99]
+REPORT = {"page_no": 1, "text": "Apr-23 1 7 7\nJul-23 1 8 8"}
 
 
 def test_workbooks_load_once_and_dropped_input_is_recorded(spark, tmp_path):
@@ -65,28 +63,27 @@ def test_workbooks_load_once_and_dropped_input_is_recorded(spark, tmp_path):
     )
 
 
-def test_pdf_reports_load_as_totals(spark, tmp_path):
+def test_reports_load_as_totals(spark, tmp_path):
     mart = StarMart(spark, tmp_path / "mart")
-    inbox = write_files(tmp_path / "in", {"1/cut.pdf": CUT_REPORT})
     with pytest.raises(NoMonthlyData):
-        star_load.load_star_from_pdfs(mart, inbox)
-    star_load.load_star_from_pdfs(mart, write_files(tmp_path / "in", {"1/a.pdf": REPORT}))
+        star_load.load_star_from_reports(mart, table(spark, "report_pages", [{"path": "a.pdf"}]))
+    pages = table(spark, "report_pages", [REPORT | {"path": "a.pdf"}])
+    star_load.load_star_from_reports(mart, pages)
     assert_rows(mart.fiscal_totals(), [(1, "FY2023-24", 2024, 2, 15.0, 15.0, 1)])
-    assert_rows(mart.skipped.read(), [(1, "cut.pdf", None, "unreadable")])
     assert mart.relation("dim_bank").count() == 0
 
 
 def test_named_files_are_read_by_suffix_and_judged_one_by_one(spark, tmp_path):
     files = {
         "1/any/b.XLSX": workbook(Monthly=MONTHLY, Banks=FLOWS),
-        "1/a.PDF": REPORT,
         "1/flows only.xlsx": workbook(Banks=[FLOW_HEADER, ["Refused", "Apr-23", "1"]]),
         "1/c.xlsm": workbook(Monthly=MONTHLY),
-        "1/cut.pdf": CUT_REPORT,
     }
     inbox, mart = write_files(tmp_path / "in", files), StarMart(spark, tmp_path / "mart")
+    names = [*files, "1/a.PDF", "1/cut.pdf", "1/missing.xls"]
+    pages = table(spark, "report_pages", [REPORT | {"path": path} for path in ("a.PDF", "b.pdf")])
     assert_rows(
-        load_named_files(mart, inbox, [*files, "1/missing.xls"]),
+        load_named_files(mart, inbox, names, report_pages=pages),
         [
             ("workbook", 1, "any/b.XLSX", "loaded", 2, 1),
             ("report", 1, "a.PDF", "loaded", 2, 0),
