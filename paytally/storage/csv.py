@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +21,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ENTRIES_TO_CHECK = 1_000
 
 
 def _require_export(folder: Folder, partition_by: Sequence[str]) -> None:
-    expected = f"{partition_by[0]}=*" if partition_by else "part-*.csv"
-    for name in islice(folder.names(), _ENTRIES_TO_CHECK):
-        if not fnmatchcase(name, expected):
-            raise FileExistsError(f"{folder} holds {name}, so it is not an earlier export")
+    """Refuse a folder that holds anything, at any depth, that Spark's CSV writer did not make."""
+    partitions = "".join(f"{re.escape(name)}=[^/]*/" for name in partition_by)
+    ours = re.compile(rf"_SUCCESS|_temporary(/.*)?|{partitions}part-\d+-[^/]*\.csv")
+    for path in folder.entries(depth=len(partition_by) + 1):
+        if not ours.fullmatch(path):
+            raise FileExistsError(f"{folder} holds {path}, so it is not an earlier export")
 
 
 def _plain_digits(name: str) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +9,8 @@ class Folder:
     """A location on the file system that the session's Hadoop settings give for it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._jvm = spark._jvm
+        path = self._class("org.apache.hadoop.fs.Path")(str(location))
         self.file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self.file_system.makeQualified(path)
 
@@ -25,18 +24,32 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.path)
 
-    def names(self) -> Iterator[str]:
-        """The names of the entries directly inside, without markers and unfinished writes."""
+    def entries(self, depth: int = 1) -> list[str]:
+        """The relative paths of all that lies so many levels down, and of the files above it.
+
+        However many there are, they cross over from the JVM as one string.
+        """
         if not self.exists():
-            return
-        entries = self.file_system.listStatusIterator(self.path)
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
+            return []
+        as_paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths
+        paths = self.path
+        for _ in range(depth):
+            paths = as_paths(self.file_system.listStatus(paths))
+        listed = self._class("java.util.Arrays").asList(paths)
+        joined = self._class("org.apache.hadoop.util.StringUtils").join("\0\0", listed)
+        prefix = f"{self}/"
+        return [path.removeprefix(prefix) for path in joined.split("\0\0") if path]
+
+    def names(self) -> list[str]:
+        """The names of the entries directly inside, without markers and unfinished writes."""
+        return [name for name in self.entries() if not name.startswith(("_", "."))]
 
     def has_data(self) -> bool:
-        return any(self.names())
+        return bool(self.names())
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self.file_system.getContentSummary(self.path).getLength()
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file in the folder, or None if it is missing."""
@@ -51,11 +64,19 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all."""
-        draft = self.path.suffix(f"/{name}.draft")
-        stream = self.file_system.create(draft, False)
+        self.revise_note(f"{name}.draft", text)
+        note = self.path.suffix(f"/{name}")
+        if not self.file_system.rename(note.suffix(".draft"), note):
+            raise OSError(f"could not publish {self}/{name}")
+
+    def revise_note(self, name: str, text: str) -> None:
+        """Give a small text file a new text. After a failure it may hold only the start of it."""
+        stream = self.file_system.create(self.path.suffix(f"/{name}"), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.file_system.rename(draft, self.path.suffix(f"/{name}")):
-            raise OSError(f"could not publish {self}/{name}")
+
+    def _class(self, name: str):
+        # By its full name a class takes one call to the JVM, not one for each package.
+        return getattr(self._jvm, name)

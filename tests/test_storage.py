@@ -16,6 +16,7 @@ from paytally.storage.folders import Folder
 from paytally.storage.scratch import CHECKPOINT_SETTING, scratch_folder, stage, temporary_stages
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
+from tests.files import write_files
 from tests.support import INF, NAN, assert_rows, frame, months_from, rows_of
 
 MAR, APR, MAY, JUN = months_from("2024-03", 4)
@@ -134,6 +135,16 @@ def test_csv_writes_large_figures_in_plain_digits_and_loses_none(spark, tmp_path
     assert rows_of(read_csv(spark, str(tmp_path), "value double")) == figures
 
 
+@pytest.mark.parametrize(
+    ("folder", "foreign"), [("", "budget.xlsx"), ("", "_notes.txt"), ("id=1/", "id=1/budget.csv")]
+)
+def test_a_foreign_file_among_thousands_of_parts_stops_the_export(spark, tmp_path, folder, foreign):
+    write_files(tmp_path, {f"{folder}part-{n:05d}-x.csv": "" for n in range(3000)} | {foreign: "x"})
+    with pytest.raises(FileExistsError, match=foreign):
+        write_csv(spark.range(1).withColumn("x", F.lit(1)), str(tmp_path), ["id"] * bool(folder))
+    assert (tmp_path / foreign).read_text() == "x"
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_are_freed(spark):
     lasting = stage(spark.range(2))
     with temporary_stages():
