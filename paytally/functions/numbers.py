@@ -47,10 +47,9 @@ def parse_figure(text: Column | str, kind: str, symbols: str = "") -> Column:
 def millionths_sql(figure: str) -> str:
     """SQL for a figure counted in millionths, a whole number if it has up to six decimals.
 
-    Doubles add and subtract whole numbers exactly up to 2^53 and divide them with one rounding.
-    So totals do not depend on the order of rows, figures that cancel give 0, and a result that
-    ends in an exact half is rounded as one, at a fraction of the cost of decimal columns.
-    Longer or larger figures keep ordinary double precision.
+    Doubles subtract whole numbers exactly up to 2^53 and divide them with one rounding, so a ratio
+    of figures under 9e9 that ends in an exact half is rounded as one. Longer or larger figures
+    keep ordinary double precision.
     """
     scaled = f"({figure}) * 1e6"
     return f"if(rint({scaled}) / 1e6 = ({figure}), rint({scaled}), {scaled})"
@@ -61,10 +60,38 @@ def millionths(figure: str) -> Column:
     return F.expr(millionths_sql(figure))
 
 
+def split_sql(figure: str) -> tuple[str, str]:
+    """SQL for a figure as a decimal, and for the double that is left over.
+
+    Nothing is left of a figure under 1e22 with up to six decimals. Added up apart, the two parts
+    give a total that does not depend on the order of rows and that loses no finite figure.
+    """
+    decimal = f"if(abs({figure}) >= 1e22, 0, try_cast({figure} AS DECIMAL(28, 6)))"
+    return decimal, f"({figure} - double({decimal}))"
+
+
 def exact_sum(figure: str, over: WindowSpec | None = None) -> Column:
     """The sum of the named column as its printed decimals would give it; nulls are skipped."""
-    total = F.sum(millionths(figure))
-    return (total if over is None else total.over(over)) / 1e6
+    decimal, rest = (F.sum(F.expr(part)) for part in split_sql(f"`{figure}`"))
+    if over is not None:
+        decimal, rest = decimal.over(over), rest.over(over)
+    return decimal.cast("double") + rest
+
+
+def rounded_total_sql(decimal: str, rest: str, places: int) -> str:
+    """SQL that rounds the two sums of a :func:`split_sql` half away from zero."""
+    exact = f"double(round({decimal}, {places}))"
+    return f"if({rest} = 0, {exact}, round(double({decimal}) + {rest}, {places}))"
+
+
+def rounded_quotient_sql(dividend: str, divisor: str) -> str:
+    """SQL for the whole number nearest to a quotient of decimals; null if the divisor is 0.
+
+    The remainder decides, since a division of wide decimals keeps only a few places.
+    """
+    left = f"try_mod({dividend}, {divisor})"
+    step = f"if(abs({left}) >= abs({divisor}) - abs({left}), sign({left}) * sign({divisor}), 0)"
+    return f"(double(try_divide({dividend} - {left}, {divisor})) + {step})"
 
 
 def percent_of(part: Column | str, total: Column | str) -> Column:
@@ -79,7 +106,9 @@ def growth_pct(figure: Column | str, base: Column | str) -> Column:
 
 def average_ticket_sql(value_cr: str, volume_mn: str) -> str:
     """SQL for rupees per payment: a crore is ten millions. Null if the volume is 0."""
-    return f"try_divide(10 * {millionths_sql(value_cr)}, {millionths_sql(volume_mn)})"
+    exact = f"try_divide(10 * {millionths_sql(value_cr)}, {millionths_sql(volume_mn)})"
+    fits = f"greatest(abs({value_cr}), abs({volume_mn})) < 1e300"
+    return f"if({fits}, {exact}, 10 * try_divide({value_cr}, {volume_mn}))"
 
 
 def average_ticket(value_cr: str, volume_mn: str) -> Column:

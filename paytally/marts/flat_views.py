@@ -8,21 +8,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paytally.functions.calendar import calendar_columns
-from paytally.functions.numbers import average_ticket_sql, millionths_sql
+from paytally.functions.numbers import (
+    millionths_sql,
+    rounded_quotient_sql,
+    rounded_total_sql,
+    split_sql,
+)
 from paytally.operators.ranking import rank_and_total, rank_and_total_sql
 
 _VOLUME = millionths_sql("volume_mn")
-_VALUE = millionths_sql("value_cr")
+_SUMS = ", ".join(
+    f"sum({decimal}) AS {name}, sum({rest}) AS {name}_rest"
+    for name, (decimal, rest) in [("vol", split_sql("volume_mn")), ("val", split_sql("value_cr"))]
+)
 
 _FY_TOTALS = f"""
     SELECT network_id, fy, fy_num,
-           round(volume, 1) AS total_vol_mn,
-           round(value, 2) AS total_val_cr,
-           round({average_ticket_sql("value", "volume")}) AS avg_ticket_inr,
+           {rounded_total_sql("vol", "vol_rest", 1)} AS total_vol_mn,
+           {rounded_total_sql("val", "val_rest", 2)} AS total_val_cr,
+           if(vol_rest = 0 AND val_rest = 0, {rounded_quotient_sql("10 * val", "vol")},
+              round(10 * try_divide(val + val_rest, vol + vol_rest))) AS avg_ticket_inr,
            peak_banks_live
     FROM (
-        SELECT network_id, fy, fy_num, sum({_VOLUME}) / 1e6 AS volume, sum({_VALUE}) / 1e6 AS value,
-               max(banks_live) AS peak_banks_live
+        SELECT network_id, fy, fy_num, {_SUMS}, max(banks_live) AS peak_banks_live
         FROM {{monthly}} GROUP BY ALL)
 """
 FY_SUMMARY = f"{_FY_TOTALS} ORDER BY network_id, fy_num"

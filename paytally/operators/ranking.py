@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.numbers import exact_sum, millionths_sql
+from paytally.functions.numbers import exact_sum, split_sql
 from paytally.operators.skew import by_group_size
 from paytally.storage.scratch import stage
 
@@ -33,18 +33,19 @@ def _levels_sql(rows: str, by: Sequence[str], value: str) -> str:
 
 def _ranks_sql(banded_levels: str, by: Sequence[str]) -> str:
     group = ", ".join(by)
+    decimal, rest = split_sql("if(level > double('-inf'), level, NULL)")
     return f"""
         WITH band_sizes AS (
             SELECT {group}, band, sum(tied) AS band_rows,
-                   sum(tied * {millionths_sql("level")})
-                       FILTER (WHERE level > double('-inf')) AS band_total
+                   sum(tied * {decimal}) AS band_total, sum(tied * {rest}) AS band_rest
             FROM {banded_levels} GROUP BY ALL
         ), bands AS (
             SELECT {group}, band,
                    sum(band_rows) OVER (PARTITION BY {group} ORDER BY band DESC) - band_rows
                        AS rows_above,
                    sum(band_rows) OVER (PARTITION BY {group}) AS group_rows,
-                   sum(band_total) OVER (PARTITION BY {group}) / 1e6 AS group_total
+                   double(sum(band_total) OVER (PARTITION BY {group}))
+                       + sum(band_rest) OVER (PARTITION BY {group}) AS group_total
             FROM band_sizes
         )
         SELECT {group}, level, tied, group_rows, group_total,

@@ -1,5 +1,8 @@
 """The flat mart's views, loads and export."""
 
+from fractions import Fraction
+from random import Random
+
 import pytest
 
 from paytally.marts.flat import FlatMart
@@ -79,6 +82,29 @@ FILES = {
 }
 
 
+def test_halves_round_away_from_zero_in_very_large_totals(spark):
+    def rounded(exact: Fraction, places: int) -> float:
+        steps = int(abs(exact) * 10**places + Fraction(1, 2))
+        return (steps if exact > 0 else -steps) / 10**places
+
+    random, rows = Random(5), []
+    expected = [(0, 2e303, 4e303, 20.0)]
+    years = {0: [(1e303, 2e303)] * 2}
+    for network in range(1, 301):
+        # In hundredths: a volume that ends in a half, or one that gives a ticket ending in one.
+        volume = random.randrange(10**12, 3 * 10**12) * 20 + 5 * (network % 2)
+        value = volume // 20 * random.randrange(-21, 22, 2)
+        part = random.randrange(volume)
+        years[network] = [(part / 100, value / 100), ((volume - part) / 100, 0.0)]
+        ticket = rounded(Fraction(10 * value, volume), 0)
+        expected.append((network, rounded(Fraction(volume, 100), 1), value / 100, ticket))
+    for network, figures in years.items():
+        for each, (volume, value) in zip(months_from("2023-04", 2), figures):
+            rows.append(dict(network_id=network, month=each, volume_mn=volume, value_cr=value))
+    summary = fy_summary(table(spark, "monthly_figures", rows))
+    assert_rows(summary.drop("fy", "fy_num", "peak_banks_live"), expected, tolerance=0)
+
+
 def test_reloading_adds_late_months_and_changes_no_stored_row(spark, tmp_path):
     inbox, mart = write_files(tmp_path / "in", FILES), FlatMart(spark, tmp_path / "it's a mart")
     assert load_flat_from_folder(mart, inbox) == {"monthly": 2, "bank_performance": 6}

@@ -62,6 +62,14 @@ def test_exact_sum_has_no_noise_and_drops_no_extreme_figure(spark):
     assert sums == {1: 0.0, 2: 1.05, 3: None} | extremes
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_large_counts_add_up_to_a_whole_number_in_any_partitioning(spark, partitions):
+    counts = Random(4).sample(range(10**11), 5000)
+    rows = frame(spark, "n bigint, x double, huge double", [(n, n, 1e303) for n in counts])
+    totals = rows.repartition(partitions).agg(*map(numbers.exact_sum, rows.columns)).first()
+    assert tuple(totals) == (sum(counts), sum(counts), pytest.approx(5e306))
+
+
 def test_tickets_are_rounded_like_exact_fractions(spark):
     random = Random(3)
     cents = [(random.randrange(-(10**9), 10**9), random.randrange(1, 400)) for _ in range(20_000)]
