@@ -15,18 +15,26 @@ Order = Sequence[Column | str]
 
 
 def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[[Column], Column]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Order,
+    pick: Callable[[Column], Column],
+    **totals: Column,
 ) -> DataFrame:
     ordered_by_name = [column for column in order if isinstance(column, str)]
     payload = [name for name in rows.columns if name not in key]
     row = F.struct(*order, *(name for name in payload if name not in ordered_by_name))
-    picked = rows.groupBy(*key).agg(pick(row).alias("_row"))
-    return picked.select(*key, *(f"_row.{name}" for name in payload))
+    named = (total.alias(name) for name, total in totals.items())
+    picked = rows.groupBy(*key).agg(pick(row).alias("_row"), *named)
+    return picked.select(*key, *(f"_row.{name}" for name in payload), *totals)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
-    """Each key's first row in ``order``, whole. Select the needed columns before calling."""
-    return _one_per_key(rows, key, order, F.min)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+    """Each key's first row in ``order``, whole, with any ``totals`` over all of the key's rows.
+
+    Select the needed columns before calling.
+    """
+    return _one_per_key(rows, key, order, F.min, **totals)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -18,7 +17,7 @@ from paytally.operators.selection import last_per_key
 from paytally.schemas import ARRIVAL_ORDER, INPUTS, QUALITY_KEY
 from paytally.storage.scratch import stage, temporary_stages
 from paytally.storage.snapshots import SnapshotTable
-from paytally.storage.tables import Table, TableSpec
+from paytally.storage.tables import InsertCounts, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -40,31 +39,20 @@ CORRECTED_BANKS = TableSpec(
 )
 
 
-class InsertCounts(NamedTuple):
-    offered: int
-    inserted: int
-
-
 class MergeCounts(NamedTuple):
     inserted: int
     updated: int
 
 
-def _insert(table: Table, rows: DataFrame) -> InsertCounts:
-    insert = partial(table.insert_absent, rows, ARRIVAL_ORDER)
-    counts = InsertCounts(*together(table.spark, rows.count, insert))
-    log.info("%s: %d rows offered, %d inserted", table.spec.name, *counts)
-    return counts
-
-
 def insert_months(table: Table, monthly_figures: DataFrame) -> InsertCounts:
     """Add a batch's new months to a monthly table. Restated months are ignored."""
-    return _insert(table, monthly_deliveries(monthly_figures).withColumns(calendar_columns()))
+    months = monthly_deliveries(monthly_figures).withColumns(calendar_columns())
+    return table.offer(months, ARRIVAL_ORDER)
 
 
 def insert_bank_rows(table: Table, bank_quality: DataFrame) -> InsertCounts:
     """Add a batch's new keys to a bank table. A bank's undated rows count as one key."""
-    return _insert(table, quality_deliveries(bank_quality, keep_undated=True))
+    return table.offer(quality_deliveries(bank_quality, keep_undated=True), ARRIVAL_ORDER)
 
 
 def load_flat_from_deliveries(
@@ -89,7 +77,7 @@ def extend_bank_keys(table: Table, bank_flows: DataFrame) -> int:
 def merge_restatements(table: SnapshotTable, bank_quality: DataFrame, batch: int) -> MergeCounts:
     """Merge a batch into a ``CORRECTED_BANKS`` table, in which the last arrival of a key wins.
 
-    Only the months with a change are written again, and replaying an old batch changes nothing.
+    Only the rows that change are written, and replaying an old batch changes nothing.
     """
     rows = quality_deliveries(bank_quality)
     arrival = F.struct(*ARRIVAL_ORDER)

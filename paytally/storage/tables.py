@@ -9,18 +9,30 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.concurrency import together
 from paytally.functions.numbers import finite_sql
 from paytally.operators.numbering import Numbering
-from paytally.operators.selection import first_per_key, stored_first
+from paytally.operators.selection import first_per_key
+from paytally.operators.skew import lookup_join
 from paytally.schemas import Columns, ddl
 from paytally.storage.folders import Folder
+from paytally.storage.scratch import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
+_NEXT_ID_NOTE = "_next_id"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class InsertCounts(NamedTuple):
+    offered: int
+    inserted: int
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -69,6 +81,13 @@ class TableSpec:
         """The distinct periods of the rows, a list that the calendar bounds."""
         return [period for (period,) in rows.select(self.period).distinct().collect()]
 
+    def period_set(self) -> Column:
+        """An aggregate ``periods``: each period once, in a struct so that null is one of them."""
+        return F.collect_set(F.struct(self.period or F.lit(0))).alias("periods")
+
+    def period_folder(self, period: object) -> str:
+        return f"{self.period}={_NULL_PARTITION if period is None else period}"
+
     def in_periods(self, periods: Sequence) -> Column:
         """A filter for the periods that Spark can apply to folders and row groups."""
         kind = self.columns[self.period]
@@ -102,52 +121,70 @@ class Table:
 
         Do not combine reads from before and after a write: Spark takes them for the same scan.
         """
-        if not self.folder.has_data():
+        names, paths = self.folder.names(), [root := str(self.folder)]
+        if periods is not None and self.spec.partitioned:
+            names = sorted(set(names) & set(map(self.spec.period_folder, periods)))
+            paths = [f"{root}/{name}" for name in names]
+        if not names:
             return no_rows(self.spark, self.spec.columns)
-        stored = self.spark.read.schema(ddl(self.spec.columns)).parquet(str(self.folder))
-        if periods is not None:
-            stored = stored.where(self.spec.in_periods(periods))
-        return stored.select(*self.spec.columns)
+        stored = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", root)
+        rows = stored.parquet(*paths).select(*self.spec.columns)
+        return rows if periods is None else rows.where(self.spec.in_periods(periods))
+
+    def matching(self, keys: DataFrame, periods: Sequence | None = None) -> DataFrame:
+        """The stored rows, in the given periods, that agree with a row of ``keys``.
+
+        Stage ``keys``. If they are few, Spark then broadcasts them and shuffles no stored row.
+        """
+        return lookup_join(self.read(periods), keys, keys.columns, "left_semi")
 
     def append(self, rows: DataFrame, keep_ids: bool = False) -> int:
         """Store every row and return their number. ``keep_ids`` takes over existing ids."""
         spec = replace(self.spec, id_column=None, numbering=None) if keep_ids else self.spec
+        first_id = self.next_id() if self.spec.id_column else None
         if spec.numbering:
-            rows = spec.numbering(rows, spec.key, spec.id_column, self.next_id())
+            rows = spec.numbering(rows, spec.key, spec.id_column, first_id)
         if spec.partitioned:
             # Gathers each period into few files, yet splits a period that is too large for one.
             rows = rows.hint("rebalance", spec.period)
         elif spec.period:
             rows = rows.sortWithinPartitions(spec.period)
         if spec.id_column and not spec.numbering:
-            new_id = F.monotonically_increasing_id() + self.next_id()
-            rows = rows.withColumn(spec.id_column, new_id)
-
-        written = Observation()
-        writer = spec.fit(rows).observe(written, F.count("*").alias("rows")).write.mode("append")
+            rows = rows.withColumn(spec.id_column, F.monotonically_increasing_id() + first_id)
+
+        written, ids = Observation(), self.spec.id_column
+        greatest = F.max(ids or F.lit(0)).alias("id")
+        rows = spec.fit(rows).observe(written, F.count("*").alias("n"), greatest, spec.period_set())
+        if ids:
+            # Until the write is known to have ended, only the files can say which ids are taken.
+            self.folder.revise_note(_NEXT_ID_NOTE, "")
+        writer = rows.write.mode("append")
         writer.parquet(str(self.folder), partitionBy=spec.period if spec.partitioned else None)
-        self.refresh()
-        log.info("%s: %d rows added", spec.name, written.get["rows"])
-        return written.get["rows"]
-
-    def insert_absent(
-        self, rows: DataFrame, order: Sequence[str] = (), periods: DataFrame | None = None
-    ) -> int:
+        added = written.get
+        if ids:
+            self.folder.revise_note(_NEXT_ID_NOTE, f"{max(first_id, (added['id'] or 0) + 1)}\n")
+        self._announce([period for (period,) in added["periods"]])
+        log.info("%s: %d rows added", spec.name, added["n"])
+        return added["n"]
+
+    def insert_absent(self, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Store the rows whose key is new and return their number. Stored rows never change.
 
-        Args:
-            order: Among rows with one key the first wins. Without it, keys must be unique.
-            periods: A frame with all of the rows' periods, if one is cheaper to compute.
+        Among rows with one key the first in ``order`` wins. Without it, keys must be unique.
         """
-        spec = self.spec
-        rows = rows.select(*(name for name in rows.columns if name in (*spec.columns, *order)))
-        if not self.folder.has_data():
-            return self.append(first_per_key(rows, spec.key, order) if order else rows)
-
-        # Stored keys enter the contest for first place too, so one shuffle settles everything.
-        dated = rows if periods is None else periods
-        stored = self.read(spec.periods_of(dated) if spec.period else None).select(*spec.key)
-        return self.append(stored_first(stored, rows, spec.key, order).where("is_new"))
+        if self.folder.has_data():
+            return self._top_up(self._winners(rows, order)).inserted
+        return self.append(self._winners(rows, order))
+
+    def offer(self, rows: DataFrame, order: Sequence[str] = ()) -> InsertCounts:
+        """:meth:`insert_absent`, but also count the rows that were offered."""
+        winners = self._winners(rows, order)
+        if self.folder.has_data():
+            counts = self._top_up(winners)
+        else:
+            counts = InsertCounts(*together(self.spark, rows.count, lambda: self.append(winners)))
+        log.info("%s: %d rows offered, %d inserted", self.spec.name, *counts)
+        return counts
 
     def refresh(self) -> None:
         """Bring the catalog's picture of the table's files up to date."""
@@ -159,6 +196,8 @@ class Table:
 
     def next_id(self) -> int:
         """The smallest id that a later row can get."""
+        if (noted := self.folder.read_note(_NEXT_ID_NOTE) or "").endswith("\n"):
+            return int(noted)
         if not self.folder.has_data():
             return 1
         # Only Spark's newer Parquet reader answers a maximum from the file footers alone.
@@ -168,3 +207,33 @@ class Table:
         stored = footers.read.schema(ddl(self.spec.columns)).parquet(str(self.folder))
         greatest = stored.agg(F.max(self.spec.id_column)).first()[0]
         return 1 if greatest is None else greatest + 1
+
+    def _winners(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """One row per key, with the number of ``offers`` that it stands for."""
+        rows = rows.select(*(name for name in rows.columns if name in (*self.spec.columns, *order)))
+        if order:
+            return first_per_key(rows, self.spec.key, order, offers=F.count("*"))
+        return rows.withColumn("offers", F.lit(1))
+
+    @temporary_stages()
+    def _top_up(self, winners: DataFrame) -> InsertCounts:
+        """One pass computes the batch, its size and its periods. The rest follows that size."""
+        spec, seen = self.spec, Observation()
+        batch = stage(winners.observe(seen, F.sum("offers").alias("offered"), spec.period_set()))
+        measured = seen.get
+        if not measured["offered"]:
+            return InsertCounts(0, 0)
+        periods = [period for (period,) in measured["periods"]] if spec.period else None
+        taken = self.matching(batch.select(*spec.key), periods).select(*spec.key)
+        inserted = self.append(lookup_join(batch, taken, spec.key, "left_anti"))
+        return InsertCounts(measured["offered"], inserted)
+
+    def _announce(self, periods: Sequence) -> None:
+        """Tell the catalog of the periods just written, without listing the others."""
+        if not (self.sql_name and periods):
+            return
+        if self.spec.partitioned:
+            values = ("NULL" if period is None else f"'{period}'" for period in periods)
+            added = " ".join(f"PARTITION ({self.spec.period} = {value})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(self.sql_name)

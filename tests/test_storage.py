@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from paytally.concurrency import together
 from paytally.operators.numbering import number_all
+from paytally.session import temporary_settings
 from paytally.storage.csv import read_csv, write_csv
 from paytally.storage.folders import Folder
 from paytally.storage.scratch import CHECKPOINT_SETTING, scratch_folder, stage, temporary_stages
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
 from tests.files import write_files
-from tests.support import INF, NAN, assert_rows, frame, months_from, rows_of
+from tests.support import INF, NAN, assert_rows, final_plan, frame, months_from, rows_of
 
 MAR, APR, MAY, JUN = months_from("2024-03", 4)
 VOLUMES = TableSpec(
@@ -58,8 +59,7 @@ def test_a_null_key_is_stored_once_and_ids_only_grow(spark, tmp_path, partitione
 
 
 def test_a_load_does_not_read_the_periods_that_it_does_not_mention(spark, tmp_path):
-    spec = replace(REVISED, key=("month",), columns={"month": "date", "volume": "double"})
-    table = Table(spark, replace(spec, partitioned=True), tmp_path)
+    table = Table(spark, replace(VOLUMES, partitioned=True), tmp_path)
     _insert(table, (MAR, 1.0), (APR, 2.0))
     # Deliberately corrupted for the test: reading March would now fail.
     for file in tmp_path.glob(f"*/month={MAR}/*.parquet"):
@@ -67,6 +67,28 @@ def test_a_load_does_not_read_the_periods_that_it_does_not_mention(spark, tmp_pa
     assert _insert(table, (APR, 3.0), (MAY, 4.0)) == 1
 
 
+def test_a_small_batch_shuffles_no_unrelated_stored_key(spark, tmp_path, monkeypatch):
+    table = Table(spark, TableSpec("keys", {"key": "bigint"}, ("key",)), tmp_path)
+    table.append(spark.range(200_000).select(F.xxhash64("id").alias("key")))
+    plans = []
+    monkeypatch.setattr(Table, "append", lambda _, rows: plans.append(final_plan(rows)))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        table.insert_absent(spark.range(-1, 1).select(F.xxhash64("id").alias("key")))
+    stored_side = plans[0][plans[0].index("LeftSemi") :]
+    assert "LeftSemi, BuildRight" in stored_side and "Exchange hashpartitioning" not in stored_side
+
+
+def test_ids_stay_unique_after_a_write_that_was_never_confirmed(spark, tmp_path, monkeypatch):
+    table, revise = Table(spark, VOLUMES, tmp_path), Folder.revise_note
+    _insert(table, (MAR, 1.0))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "revise_note", lambda *note: note[-1] or revise(*note))
+        _insert(table, (APR, 2.0))
+    _insert(table, (MAY, 3.0))
+    ids = [row_id for (row_id,) in rows_of(table.read().orderBy("month"), "id")]
+    assert ids[0] < ids[1] < ids[2] < table.next_id()
+
+
 @pytest.mark.parametrize("numbering", [None, number_all])
 def test_tasks_that_fail_while_writing_double_no_row_id_or_count(spark, tmp_path, numbering):
     def fail_once(batches):
