@@ -139,8 +139,7 @@ def _refresh_dashboard(spark: SparkSession, args: Namespace) -> int:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on landing workbooks, or on Parquet files in <input>/<table>/."""
     if args.job == WorkbookIngest.name:
-        job = WorkbookIngest(spark, args.output, args.input)
-        streams = [job.landing_files()]
+        job, streams = WorkbookIngest(spark, args.output, args.input), []
     else:
         kind, tables = ROW_STREAMS[args.job]
         job = kind(spark, args.output)

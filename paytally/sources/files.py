@@ -1,12 +1,13 @@
 """Published files, laid out as ``<root>/<network_id>/<path>``.
 
-Every reader here returns network_id, path, modified_at and content.
+Tasks list the folders once, the listing is filtered like any table, and tasks then open what is
+left. Spark's own file source would pass over empty files and names like ``_draft``, and fail on a
+name with a colon. Every reader here returns network_id, path, modified_at and content.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
@@ -14,25 +15,18 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from paytally.schemas import INPUTS, ddl
-from paytally.sources.tables import ANY_FILE_AGE, literal_table
+from paytally.schemas import FILE_KEY, INPUTS, ddl
+from paytally.sources.tables import literal_table
 from paytally.storage.folders import Folder
 
-_FILES = ddl(INPUTS["workbook_files"])
-_ARROW_FILES = pa.schema(
-    {
-        "network_id": pa.int64(),
-        "path": pa.string(),
-        "modified_at": pa.timestamp("us", "UTC"),
-        "content": pa.binary(),
-    }
+_LISTING = pa.schema(
+    {"network_id": pa.int64(), "path": pa.string(), "modified_at": pa.timestamp("us", "UTC")}
 )
-_BINARY_SOURCE = "path string, modificationTime timestamp, length bigint, content binary"
 _NETWORK_FOLDER = re.compile(r"-?[0-9]+")
-_HIDDEN_FROM_SPARK = re.compile(r"(^|/)(\.|_[^=/]*$|_(?!(common_)?metadata)[^=/]*/)")
 _BOOKKEEPING = (".crc", "._COPYING_", "_SUCCESS")
-_MAX_LISTING_TASKS = 256
+_BYTES_PER_BATCH = 16 << 20
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -40,98 +34,85 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
 
 
-def has_suffix(suffixes: Sequence[str], name: str = "path") -> Column:
-    """Whether the file named in a column ends in one of the suffixes, in any case."""
-    return F.col(name).rlike(rf"(?i:{'|'.join(map(re.escape, suffixes))})\z")
+def has_suffix(suffixes: Sequence[str]) -> Column:
+    """Whether ``path`` ends in one of the suffixes, in any case."""
+    return F.col("path").rlike(rf"(?i:{'|'.join(map(re.escape, suffixes))})\z")
 
 
-def _by_network(scanned: DataFrame, root: str) -> DataFrame:
-    parts = F.split(F.col("path").substr(F.lit(len(root) + 2), F.length("path")), "/", 2)
-    return scanned.select(
-        F.get(parts, 0).try_cast("bigint").alias("network_id"),
-        F.get(parts, 1).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    ).dropna(subset=["network_id", "path"])
+def _is_network(name: str) -> bool:
+    """Whether a folder's name is a 64-bit id, spelt as that id prints."""
+    is_number = _NETWORK_FOLDER.fullmatch(name) and str(int(name)) == name
+    return bool(is_number) and -(2**63) <= int(name) < 2**63
 
 
-def _without_wildcards(location: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
-
-
-def _file_row(
-    file_system: fs.FileSystem, info: fs.FileInfo, network_id: int, path: str
-) -> pa.RecordBatch:
-    content = b""
-    if info.is_file and info.size:
-        with file_system.open_input_file(info.path) as stream:
-            content = stream.read()
-    return pa.record_batch([[network_id], [path], [info.mtime], [content]], schema=_ARROW_FILES)
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The network_id, path and modified_at of every file of every network. None is opened."""
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no input folder {folder}")
+    location = str(folder)
 
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_location(location)
+        for network in (each for batch in batches for each in batch["network_id"].to_pylist()):
+            top = f"{base}/{network}"
+            if file_system.get_file_info(top).is_file:
+                continue
+            found = file_system.get_file_info(fs.FileSelector(top, recursive=True))
+            files = [f for f in found if f.is_file and not f.path.endswith(_BOOKKEEPING)]
+            paths, times = [f.path[len(top) + 1 :] for f in files], [f.mtime for f in files]
+            yield pa.record_batch([[network] * len(files), paths, times], schema=_LISTING)
 
-def _passed_over(spark: SparkSession, root: str) -> DataFrame:
-    """The files that Spark's scan skips in silence: empty ones, and names like ``_draft``."""
-    tasks = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
+    networks = [(int(name),) for name in folder.names() if _is_network(name)]
+    return literal_table(spark, networks, {"network_id": "bigint"}).mapInArrow(
+        walk, from_arrow_schema(_LISTING)
+    )
 
-    def list_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = {share for batch in batches for share in batch["id"].to_pylist()}
-        file_system, base = open_location(root)
-        for folder in file_system.get_file_info(fs.FileSelector(base)):
-            name = folder.base_name
-            if folder.is_file or not _NETWORK_FOLDER.fullmatch(name):
-                continue
-            if zlib.crc32(name.encode()) % tasks not in shares:
-                continue
-            for info in file_system.get_file_info(fs.FileSelector(folder.path, recursive=True)):
-                path = info.path[len(folder.path) + 1 :]
-                skipped = not info.size or _HIDDEN_FROM_SPARK.search(path)
-                if info.is_file and skipped and not path.endswith(_BOOKKEEPING):
-                    yield _file_row(file_system, info, int(name), path)
 
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, _FILES)
+def _content(files: fs.FileSystem, path: str) -> bytes:
+    try:
+        with files.open_input_file(path) as source:
+            return source.read()
+    except FileNotFoundError:
+        return b""
 
 
-def read_files(spark: SparkSession, root: str, suffixes: Sequence[str] = ()) -> DataFrame:
-    """Every file of every network, or only those with one of the suffixes in any case."""
-    root = str(Folder(spark, root))
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scanned, others = reader.load(_without_wildcards(root)), _passed_over(spark, root)
-    if suffixes:
-        # A filter on file metadata is applied to the listing, so other files are never opened.
-        scanned = scanned.where(has_suffix(suffixes, "_metadata.file_name"))
-        others = others.where(has_suffix(suffixes))
-    return _by_network(scanned, root).unionByName(others)
+def open_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` to rows of :func:`list_files`. It is empty if the file is gone."""
+    spark = listing.sparkSession
+    location = str(Folder(spark, root))
 
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_location(location)
+        for batch in batches:
+            contents, size = [], 0
+            for end, file in enumerate(batch.select(FILE_KEY).to_pylist(), 1):
+                contents.append(_content(store, f"{base}/{file['network_id']}/{file['path']}"))
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or end == len(batch):
+                    files = batch[end - len(contents) : end]
+                    yield files.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
 
-def read_unwatched_files(spark: SparkSession, root: str) -> DataFrame:
-    """The empty and hidden files, which :func:`watch_files` never delivers."""
-    return _passed_over(spark, str(Folder(spark, root)))
+    # Names weigh nothing, so left to itself Spark would merge these tasks into one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = listing.select(*_LISTING.names).repartition(tasks, *FILE_KEY)
+    return spread.mapInArrow(fetch, ddl(INPUTS["workbook_files"]))
 
 
-def watch_files(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the files that land in the networks' folders."""
-    root = str(Folder(spark, root))
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_SOURCE)
-    scanned = reader.options(recursiveFileLookup=True, **ANY_FILE_AGE)
-    return _by_network(scanned.load(_without_wildcards(root)), root)
+def read_files(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """Every file of every network, or only those whose row of the listing is ``wanted``."""
+    listing = list_files(spark, root)
+    return open_files(listing if wanted is None else listing.where(wanted), root)
 
 
 def read_named_files(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
-    """The files named as ``<network_id>/<path>``. A missing one has empty content."""
-    root = str(Folder(spark, root))
+    """The files named as ``<network_id>/<path>``, undated. A missing one has empty content."""
     wanted = []
     for name in dict.fromkeys(names):
         network, _, path = name.partition("/")
-        if not (_NETWORK_FOLDER.fullmatch(network) and path):
+        if not (_is_network(network) and path):
             raise ValueError(f"expected <network_id>/<path>, got {name!r}")
         wanted.append((int(network), path))
-
-    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_location(root)
-        for batch in batches:
-            for file in batch.to_pylist():
-                info = file_system.get_file_info(f"{base}/{file['network_id']}/{file['path']}")
-                yield _file_row(file_system, info, **file)
-
     listed = literal_table(spark, wanted, {"network_id": "bigint", "path": "string"})
-    return listed.mapInArrow(fetch, _FILES)
+    return open_files(listed.withColumn("modified_at", F.lit(None).cast("timestamp")), root)

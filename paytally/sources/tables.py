@@ -11,7 +11,7 @@ from paytally.schemas import INPUTS, Columns, ddl
 from paytally.storage.tables import no_rows
 
 # By default a file stream ignores files dated a week before the newest one that it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """A stream of the Parquet files with rows of table ``name`` that land in ``inbox``."""
-    return spark.readStream.schema(ddl(INPUTS[name])).options(**ANY_FILE_AGE).parquet(inbox)
+    return spark.readStream.schema(ddl(INPUTS[name])).options(**_ANY_FILE_AGE).parquet(inbox)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:

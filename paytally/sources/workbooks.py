@@ -45,22 +45,16 @@ def _sheet_rows(content: bytes) -> Iterator[tuple]:
     return ((*row, None) for row in Workbook(content).rows())
 
 
-def decode_workbooks(files: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per non-empty sheet row, with any ``carried`` columns of its file.
-
-    A damaged file gives a single row with an ``error``.
-    """
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """One row per non-empty sheet row. A damaged file gives a single row with an ``error``."""
     columns = {name: kind for name, kind in INPUTS["sheet_rows"].items() if name not in FILE_KEY}
     damaged = (0, None, 0, None, UNREADABLE)
-    return decode_files(files.select(*FILE_KEY, *carried, "content"), _sheet_rows, columns, damaged)
+    return decode_files(files.select(*FILE_KEY, "content"), _sheet_rows, columns, damaged)
 
 
 def read_workbooks(spark: SparkSession, root: str, roles: Sequence[str] = ()) -> DataFrame:
     """Decode the networks' files of the given roles, or all of them whatever their suffix."""
-    if not roles:
-        return decode_workbooks(read_files(spark, root))
-    files = read_files(spark, root, WORKBOOK_SUFFIXES)
-    return decode_workbooks(files.where(file_role().isin(*roles)))
+    return decode_workbooks(read_files(spark, root, file_role().isin(*roles) if roles else None))
 
 
 def input_files(grid: DataFrame) -> DataFrame:

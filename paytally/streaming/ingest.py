@@ -6,6 +6,7 @@ Give them a mart's root to feed its views and exports. Each row also records whe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.concurrency import together
 from paytally.conform.deliveries import quality_deliveries
@@ -24,15 +25,21 @@ from paytally.schemas import (
     SHEET_ORDER,
     TOTAL_FIGURES,
 )
-from paytally.sources.files import read_unwatched_files, watch_files
+from paytally.sources.files import list_files, open_files
 from paytally.sources.workbooks import decode_workbooks, has_role
 from paytally.storage.scratch import stage
-from paytally.storage.tables import Table
+from paytally.storage.tables import Table, TableSpec
 from paytally.streaming.job import TableBackedJob
 
 STREAMED_BANKS = BANK_PERFORMANCE.with_columns(row_id="bigint")
 STREAMED_MONTHS = MONTHLY.with_columns(path="string")
 
+HANDLED_FILES = TableSpec(
+    "handled_files",
+    {"network_id": "bigint", "path": "string", "modified_at": "timestamp"},
+    key=(*FILE_KEY, "modified_at"),
+)
+
 
 class BankIngest(TableBackedJob):
     """Loads a stream of ``bank_quality`` rows into the bank table."""
@@ -53,7 +60,8 @@ class BankIngest(TableBackedJob):
 class WorkbookIngest(TableBackedJob):
     """Loads the months of yearly workbooks as they land in the folders under ``input_root``.
 
-    Unusable files are recorded in ``skipped``. A file must appear whole, as a move makes it.
+    The job takes no input stream. Each trigger lists the folders and opens only the files that
+    ``handled`` lacks, or has with another date. Unusable ones are recorded in ``skipped``.
     """
 
     name = "workbooks"
@@ -63,19 +71,23 @@ class WorkbookIngest(TableBackedJob):
         self.input_root = input_root
         self.monthly = Table(spark, STREAMED_MONTHS, root)
         self.skipped = Table(spark, SKIPPED, root)
+        self.handled = Table(spark, HANDLED_FILES, root)
 
-    def landing_files(self) -> DataFrame:
-        """The stream to run this job on."""
-        return watch_files(self.spark, self.input_root)
+    def writer(self) -> DataStreamWriter:
+        clock = self.spark.readStream.format("rate-micro-batch")
+        return super().writer(clock.options(rowsPerBatch=1, numPartitions=1).load())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unwatched = read_unwatched_files(self.spark, self.input_root)
-        files = batch.unionByName(unwatched).where(has_role(YEARLY.role))
-        grid = stage(decode_workbooks(files, carried=["modified_at"]))
+        listing = list_files(self.spark, self.input_root).where(has_role(YEARLY.role))
+        landed = stage(listing.join(self.handled.read(), list(HANDLED_FILES.key), "left_anti"))
+        if not landed.isEmpty():
+            self._load(landed)
+            self.handled.append(landed)
+
+    def _load(self, landed: DataFrame) -> None:
+        grid = stage(decode_workbooks(open_files(landed, self.input_root)))
         layouts = inspect_layouts(grid, [YEARLY])
         months = stage(yearly_rows(grid, layouts))
-
-        landed = grid.select(*FILE_KEY, "modified_at").distinct()
         rows = months.join(landed, list(FILE_KEY)).withColumns(calendar_columns())
         rejected = SKIPPED.pad(rejected_files(layouts, {YEARLY.name: months}))
         together(

@@ -90,8 +90,8 @@ def test_the_download_log_overrides_what_the_folder_says(spark, tmp_path):
 
 
 def test_scanning_warns_of_unreadable_feeds(spark, tmp_path, caplog):
-    root = write_files(tmp_path, {"1/a.csv": "\N{BYTE ORDER MARK}h\nx", "1/cut.csv": 'h\n"x'})
-    assert_rows(scan_feeds(spark, root), [(1, "a.csv", 1, 0, "h", "x")])
+    root = write_files(tmp_path, {"1/9:30.csv": "\N{BYTE ORDER MARK}h\nx", "1/cut.csv": 'h\n"x'})
+    assert_rows(scan_feeds(spark, root), [(1, "9:30.csv", 1, 0, "h", "x")])
     assert "1 unreadable feeds" in caplog.text and "cut.csv" in caplog.text
 
 
@@ -99,7 +99,7 @@ def test_normalising_writes_one_ordered_file_per_network_in_place_of_the_last(sp
     output = tmp_path / "out"
     write_files(output, {"readme.txt": "not ours"})
     normalise_feeds(spark, write_files(tmp_path / "old", {"9/a.csv": feed(12)}), str(output))
-    files = {"1/a.csv": feed(9), "1/backup/a.csv": feed(2, "%m/%Y"), "2/a.csv": feed(3)}
+    files = {"1/a.csv": feed(9), "1/backup/9:30.csv": feed(2, "%m/%Y"), "2/a.csv": feed(3)}
     normalise_feeds(spark, write_files(tmp_path / "new", files), str(output))
 
     (part,) = output.glob("monthly/*/*.csv")

@@ -73,7 +73,7 @@ def _members(**volumes: str) -> bytes:
 
 
 FILES = {
-    "1/m.xlsx": _yearly(Apr="10", May="20"),
+    "1/m 10:30.xlsx": _yearly(Apr="10", May="20"),
     "1/bank/a_jan_2024.xlsx": _members(Gone="9"),
     "1/bank/a_feb_2024.xlsx": _members(Alpha="1,000", Beta="400", Gamma="400", Delta="200", X="5"),
     "1/bank/undated.xlsx": _members(Alpha="1"),

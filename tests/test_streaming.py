@@ -149,23 +149,28 @@ def test_workbooks_add_months_in_the_order_in_which_they_land(spark, tmp_path):
 
     def catch_up() -> WorkbookIngest:
         job = WorkbookIngest(spark, str(tmp_path / "job"), str(inbox))
-        job.catch_up(job.landing_files())
+        job.catch_up()
         return job
 
     land("1/z.xlsx", 100, "Apr-23")
     land("1/y.xlsx", 101, "Apr-23", "May-23")
-    land("1/x.xlsx", 101, "May-23")
+    land("1/x 10:30.xlsx", 101, "May-23")
     land("1/empty.xlsx", 101)
     land("1/bank/other.xlsx", 101, "Dec-23")
     catch_up()
     land("1/a very late one.xlsx", 1, "Mar-23", "Apr-23")
+    catch_up()
+    land("1/_late.xlsx", 102, "Jun-23")
+    # Emptied under its old date: decoding it a second time would report it as unreadable.
+    land("1/z.xlsx", 100)
     job = catch_up()
     assert_rows(
         rows_of(job.result(), "month", "banks_live", "path"),
         [
             (month("2023-03"), 1, "a very late one.xlsx"),
             (month("2023-04"), 100, "z.xlsx"),
-            (month("2023-05"), 101, "x.xlsx"),
+            (month("2023-05"), 101, "x 10:30.xlsx"),
+            (month("2023-06"), 102, "_late.xlsx"),
         ],
     )
     assert_rows(job.skipped.read(), [(1, "empty.xlsx", None, "unreadable")])

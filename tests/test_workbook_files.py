@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from paytally.sources.files import read_files, read_named_files
+from paytally.sources.files import has_suffix, read_files, read_named_files
 from paytally.sources.tables import read_table
 from paytally.sources.workbooks import decode_workbooks, read_workbooks
 from paytally.sources.xlsx import Workbook
@@ -91,14 +91,15 @@ def test_every_file_is_read_once_under_its_exact_path(spark, tmp_path):
     paths = [
         *("a b (1).xlsx", "50%25 + #1?.xlsx", "é[1]{x}*.XLSX", "bank/deep/x.xlsx", "k=v/x.xlsx"),
         *("_draft.xlsx", "_a=b.xlsx", ".old/x.xlsx", "_metadata.xlsx", "_old/_a=b.xlsx"),
-        *("_metadata_old/x.xlsx", "notes.txt"),
+        *("_metadata_old/x.xlsx", "export 10:30.xlsx", "2025-01-01T10:30/a.xlsx", "notes.txt"),
     ]
     root = tmp_path / "in put [1]"
     write_files(root / "12", {path: path for path in paths})
-    write_files(root, {"stray.xlsx": "x", "misc/stray.xlsx": "x", "12/_SUCCESS": ""})
+    write_files(root, {"stray.xlsx": "x", "13": "x", "misc/stray.xlsx": "x", "12/_SUCCESS": ""})
     found = rows_of(read_files(spark, str(root)), "network_id", "path", "content")
     assert_rows(found, [(12, path, path.encode()) for path in paths])
-    assert_rows(rows_of(read_files(spark, str(root), [".xlsx"]), "path"), zip(paths[:-1]))
+    workbooks = read_files(spark, str(root), has_suffix([".xlsx"]))
+    assert_rows(rows_of(workbooks, "path"), zip(paths[:-1]))
 
 
 def test_named_files_may_be_missing_but_not_misnamed(spark, tmp_path):
