@@ -1,81 +1,157 @@
 """Parquet tables whose rows get revised.
 
-Overwriting a folder in place loses its rows if the job stops halfway. Here each change writes the
-periods that it touches into a new ``snapshot=N`` folder, and last of all a note that lists the
-folders now making up the table. A snapshot without its note does not count, so a stopped change
-can simply be run again. Each table has one writer at a time.
+Overwriting a folder in place loses its rows if the job stops halfway. Here each change writes only
+its own rows, into a new ``snapshot=N`` folder, and last of all a note that lists the folders now
+making up the table. A snapshot without its note does not count, so a stopped change can simply be
+run again. A period is thus a stack of layers in which a key's newest row counts, and layers are
+merged when they pile up. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paytally.operators.selection import last_per_key, stack
 from paytally.operators.skew import lookup_join
 from paytally.schemas import ddl
 from paytally.storage.folders import Folder
 from paytally.storage.tables import TableSpec, no_rows
 
+MAX_LAYERS = 8
+VERSIONS_KEPT = 20
+
 _NOTE = "_current_folders"
 
 
 class SnapshotTable:
     """The table ``spec`` under ``root``, partitioned by its period, which is never null."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, root: str):
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, root: str, max_layers: int = MAX_LAYERS
+    ):
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, f"{root}/{spec.name}")
+        self.max_layers = max_layers
+        self._layer = spec.with_columns(is_deleted="boolean")
+        self._identity = list(dict.fromkeys([spec.period, *spec.key]))
+        self._made: dict[str, Folder] = {}
 
     def current_folders(self) -> list[str]:
-        """The period folders that make up the table. A retention policy may expire all others."""
-        for number in sorted(self._snapshots(), reverse=True):
-            note = self.folder.read_note(f"snapshot={number}/{_NOTE}")
-            if note is not None:
-                return note.split()
-        return []
+        """The period folders that make up the table, oldest first."""
+        return next((folders for _, folders in self._versions()), [])
 
     def read(self, periods: Sequence | None = None) -> DataFrame:
         """The current rows, in all periods or the given ones. Later changes do not affect them."""
-        folders = self._within(self.current_folders(), periods)
-        if not folders:
-            return no_rows(self.spark, self.spec.columns)
-        root = str(self.folder)
-        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", root)
-        return reader.parquet(*(f"{root}/{name}" for name in folders)).select(*self.spec.columns)
-
-    def replace(self, rows: DataFrame, periods: Sequence | None = None) -> None:
-        """Make ``rows`` the whole content of the given periods, or of the table."""
-        current = self.current_folders()
-        untouched = sorted(set(current) - set(self._within(current, periods)))
-        snapshot = f"snapshot={max(self._snapshots(), default=0) + 1}"
-        target = Folder(self.spark, f"{self.folder}/{snapshot}")
-        period = self.spec.period
-        self.spec.fit(rows).hint("rebalance", period).write.partitionBy(period).parquet(str(target))
-        written = [f"{snapshot}/{name}" for name in target.names() if name.startswith(f"{period}=")]
-        target.write_note(_NOTE, "\n".join(untouched + written))
+        stacks = self._stacks()
+        if periods is not None:
+            wanted = set(map(self.spec.period_folder, periods))
+            stacks = {period: layers for period, layers in stacks.items() if period in wanted}
+        rows = self._newest(list(stacks.values()))
+        return rows.where(F.isnull("is_deleted")).select(*self.spec.columns)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store the rows, whose keys must be unique, in place of any with the same key."""
+        self._add_layer(self.spec.fit(rows))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Swap the stored rows that match a row of ``groups`` for ``rows``.
 
         ``groups`` holds the period column and covers every one of the new rows.
         """
-        periods = self.spec.periods_of(groups)
-        if periods:
-            others = lookup_join(self.read(periods), groups, groups.columns, "left_anti")
-            self.replace(others.unionByName(self.spec.fit(rows)), periods)
+        stored = self.read(self.spec.periods_of(groups))
+        replaced = lookup_join(stored, groups, groups.columns, "left_semi").select(*self._identity)
+        both = stack([self.spec.fit(rows), replaced.withColumn("is_deleted", F.lit(True))])
+        self._add_layer(last_per_key(both, self._identity, [F.isnull("is_deleted")]))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._publish(self.spec.fit(rows), beside=[])
+
+    def superseded_snapshots(self, versions_kept: int = VERSIONS_KEPT) -> list[str]:
+        """The snapshot folders that none of the latest versions needs any longer."""
+        kept = dict(islice(self._versions(), versions_kept))
+        needed = {folder.partition("/")[0] for folders in kept.values() for folder in folders}
+        older = (f"snapshot={n}" for n in self._snapshots() if n < min(kept, default=0))
+        return [name for name in older if name not in needed]
+
+    def expire(self, versions_kept: int = VERSIONS_KEPT) -> None:
+        """Remove the :meth:`superseded_snapshots` that this very object wrote.
+
+        Those of earlier runs are left to the retention policy of whoever owns the folder.
+        """
+        if len(self._made) > versions_kept:
+            for name in self._made.keys() & set(self.superseded_snapshots(versions_kept)):
+                made = self._made.pop(name)
+                made.file_system.delete(made.path, True)
+
+    def _add_layer(self, rows: DataFrame) -> None:
+        self._publish(rows, beside=self.current_folders())
+        piles = [layers for layers in self._stacks().values() if len(layers) > self.max_layers]
+        if piles:
+            self._merge(piles)
+            self.expire()
+
+    def _merge(self, piles: list[list[str]]) -> None:
+        """Merge each pile's upper layers, and its base too once they have grown to match it."""
+        whole, upper = [], []
+        for base, *above in piles:
+            if sum(self._subfolder(name).size() for name in above) >= self._subfolder(base).size():
+                whole.append([base, *above])
+            else:
+                upper.append(above)
+        rows = self._newest(whole).where(F.isnull("is_deleted")).unionByName(self._newest(upper))
+        merged = {folder for layers in (*whole, *upper) for folder in layers}
+        self._publish(rows, beside=[name for name in self.current_folders() if name not in merged])
+
+    def _publish(self, rows: DataFrame, beside: list[str]) -> None:
+        snapshot, period = f"snapshot={max(self._snapshots(), default=0) + 1}", self.spec.period
+        target = self._subfolder(snapshot)
+        # Sorted by key, so that a reader of a few networks skips most row groups.
+        layer = self._layer.pad(rows).hint("rebalance", period).sortWithinPartitions(self._identity)
+        layer.write.partitionBy(period).parquet(str(target))
+        self._made[snapshot] = target
+        written = [f"{snapshot}/{name}" for name in target.names() if name.startswith(f"{period}=")]
+        target.write_note(_NOTE, "\n".join(beside + written))
+
+    def _newest(self, stacks: list[list[str]]) -> DataFrame:
+        """Each key's newest row. The bases, which hold most rows, only pass through a join."""
+        bases = self._scan([layers[0] for layers in stacks]).drop("snapshot")
+        if not (above := [folder for layers in stacks for folder in layers[1:]]):
+            return bases
+        changes = self._scan(above)
+        unchanged = lookup_join(bases, changes.select(self._identity), self._identity, "left_anti")
+        newest = last_per_key(changes, self._identity, ["snapshot"]).drop("snapshot")
+        return unchanged.unionByName(newest)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        columns, root = {**self._layer.columns, "snapshot": "int"}, str(self.folder)
+        if not folders:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in folders))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store the rows in place of any with the same key."""
-        self.replace_groups(rows, rows.select(*dict.fromkeys([*self.spec.key, self.spec.period])))
+    def _stacks(self) -> dict[str, list[str]]:
+        stacks = defaultdict(list)
+        for folder in self.current_folders():
+            stacks[folder.partition("/")[2]].append(folder)
+        return stacks
 
     def _snapshots(self) -> list[int]:
+        """The numbers of all snapshot folders, newest first."""
         parts = (name.partition("=") for name in self.folder.names())
-        return [int(number) for label, _, number in parts if label == "snapshot"]
+        return sorted((int(n) for label, _, n in parts if label == "snapshot"), reverse=True)
+
+    def _versions(self) -> Iterator[tuple[int, list[str]]]:
+        """Each finished snapshot with the folders of the table as it left it, newest first."""
+        for number in self._snapshots():
+            if (note := self.folder.read_note(f"snapshot={number}/{_NOTE}")) is not None:
+                yield number, note.split()
 
-    def _within(self, folders: list[str], periods: Sequence | None) -> list[str]:
-        if periods is None:
-            return folders
-        wanted = {f"{self.spec.period}={period}" for period in periods}
-        return [name for name in folders if name.rpartition("/")[2] in wanted]
+    def _subfolder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.folder}/{name}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions.calendar import month_index, utc_day
-from paytally.operators.skew import lookup_join
+from paytally.storage.scratch import stage
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
 from paytally.streaming.job import TableBackedJob
@@ -26,9 +26,11 @@ LEDGER = TableSpec(
         "day": "date",
         "report_month": "date",
         "copies": "bigint",
+        "arrival_month": "date",
     },
     key=("batch_id", "row_id"),
-    period="day",
+    period="arrival_month",
+    partitioned=True,
 )
 
 DAILY_COUNTS = TableSpec(
@@ -71,15 +73,13 @@ class ArrivalMonitor(TableBackedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.withColumns({"batch_id": F.lit(batch_id), "day": utc_day("received_at")})
-        entries = arrivals.groupBy(*LEDGER.key, *_DAY, "report_month")
+        arrivals = arrivals.withColumn(LEDGER.period, F.trunc("day", "month"))
+        entries = arrivals.groupBy(*LEDGER.key, *_DAY, "report_month", LEDGER.period)
         self.ledger.insert_absent(entries.agg(F.count("*").alias("copies")))
 
-        days = arrivals.select(*_DAY).distinct()
-        affected = lookup_join(self.ledger.read(LEDGER.periods_of(days)), days, _DAY, "left_semi")
-        year = F.year("day")
-        self.counts.replace_groups(
-            daily_counts(affected).withColumn("year", year), days.withColumn("year", year)
-        )
+        days = stage(arrivals.select(*_DAY, LEDGER.period).distinct())
+        affected = self.ledger.matching(days, LEDGER.periods_of(days))
+        self.counts.upsert(daily_counts(affected).withColumn("year", F.year("day")))
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("year")

@@ -1,6 +1,6 @@
 """Streams that keep the dashboard's views stored and current.
 
-Each batch recomputes only the rows that it can affect, with the same SQL as the batch views.
+Each batch computes and writes only the rows that it can affect, with the SQL of the batch views.
 """
 
 from __future__ import annotations
@@ -69,7 +69,11 @@ RANKING = TableSpec(
 
 def _merged(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows of the arrivals' networks, and the arrivals with a key that ``is_new``."""
-    return stored_first(of_networks_in(stored, arrivals).select(*arrivals.columns), arrivals, key)
+    arrivals = stage(arrivals)
+    # Files are sorted by network, so this range spares a small batch most of the scan.
+    lowest, highest = arrivals.agg(F.min("network_id"), F.max("network_id")).first()
+    nearby = stored.where(F.col("network_id").between(lowest, highest)).select(*arrivals.columns)
+    return stored_first(of_networks_in(nearby, arrivals), arrivals, key)
 
 
 class LiveFySummary(TableBackedJob):
@@ -86,10 +90,9 @@ class LiveFySummary(TableBackedJob):
         months = monthly_deliveries(batch).withColumns(calendar_columns())
         self.monthly.insert_absent(months, ARRIVAL_ORDER)
         # All the batch's years, new or not: an earlier attempt may have stopped right here.
-        years = months.select(*FY_SUMMARY.key).distinct()
-        stored = self.monthly.read(MONTHLY.periods_of(years))
-        affected = stored.join(years, list(FY_SUMMARY.key), "left_semi")
-        self.summary.replace_groups(fy_summary(affected, ordered=False), years)
+        years = stage(months.select(*FY_SUMMARY.key).distinct())
+        affected = self.monthly.matching(years, MONTHLY.periods_of(years))
+        self.summary.upsert(fy_summary(affected, ordered=False))
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -111,7 +114,7 @@ class LiveGrowth(TableBackedJob):
         firsts = series.where("is_new").groupBy("network_id").agg(F.min("month").alias("first_new"))
         rates = growth_momentum(series.withColumn("value_cr", F.lit(None)), ordered=False)
         revised = rates.join(firsts, "network_id").where(F.col("month") >= F.col("first_new"))
-        self.growth.upsert(stage(GROWTH.fit(revised.withColumn("fy_num", fiscal_year("month")))))
+        self.growth.upsert(revised.withColumn("fy_num", fiscal_year("month")))
 
     def result(self) -> DataFrame:
         return self.growth.read().drop("fy_num")

@@ -123,6 +123,27 @@ def test_a_snapshot_rewrites_only_the_periods_that_change(spark, tmp_path):
     assert_rows(table.read(), [(MAR, "a", 1.0), (MAY, "c", 4.0)])
 
 
+def test_layers_are_merged_and_superseded_snapshots_expire(spark, tmp_path):
+    _revise(SnapshotTable(spark, REVISED, tmp_path), (APR, "a", 0.0))
+    table = SnapshotTable(spark, REVISED, tmp_path, max_layers=2)
+    many = [(MAR, str(number), 0.0) for number in range(5000)]
+    _revise(table, *many)
+    table.replace_groups(
+        frame(spark, "month date, bank string, volume double", [(APR, "b", 1.0)]),
+        frame(spark, "month date, bank string", [(MAR, "0"), (APR, "a"), (APR, "b")]),
+    )
+    _revise(table, (MAR, "1", 2.0), (APR, "b", 2.0))
+    # March's large base is left alone, and small April is merged whole.
+    assert set(table.current_folders()) == {
+        f"snapshot={number}/month={period}" for number, period in [(2, MAR), (5, MAR), (5, APR)]
+    }
+
+    table.expire(versions_kept=1)
+    assert table.superseded_snapshots(versions_kept=1) == ["snapshot=1"]
+    assert sorted(table.folder.names()) == ["snapshot=1", "snapshot=2", "snapshot=5"]
+    assert_rows(table.read(), [*many[2:], (MAR, "1", 2.0), (APR, "b", 2.0)])
+
+
 def test_a_change_that_stops_leaves_the_snapshot_whole(spark, tmp_path, monkeypatch):
     table = SnapshotTable(spark, REVISED, tmp_path)
     _revise(table, (MAR, "a", 1.0), (MAR, "b", 2.0))

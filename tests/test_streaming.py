@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def test_summary_catches_up_after_a_stop_between_its_two_tables(
     stream = deliver("monthly_figures", [{"month": JANUARY, "volume_mn": 2.0}])
     job = LiveFySummary(spark, str(tmp_path / "job"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(SnapshotTable, "replace", _fail)
+        patch.setattr(SnapshotTable, "upsert", _fail)
         job.catch_up(stream)
     running = job.start(stream, every="100 milliseconds")
     running.processAllAvailable()
@@ -93,6 +94,22 @@ def test_a_batch_without_a_usable_row_changes_nothing(spark, tmp_path, job, name
     assert running.result().count() == 0
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(LiveFySummary, "monthly_figures"), (LiveGrowth, "monthly_figures")]
+    + [(LiveMarketShare, "bank_quality"), (ArrivalMonitor, "bank_quality")],
+)
+def test_a_batch_of_one_row_writes_no_row_of_another_network(spark, tmp_path, job, name):
+    def row(network: int, period: date, bank: str) -> dict:
+        return dict(network_id=network, month=period, report_month=JANUARY, bank_name=bank)
+
+    running = job(spark, str(tmp_path))
+    running.apply(table(spark, name, [row(network, JANUARY, "Alpha") for network in range(200)]), 0)
+    running.apply(table(spark, name, [row(7, month("2024-02"), "Beta") | {"row_id": 999}]), 1)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/snapshot=2/*/part*"))
+    assert 1 <= written <= 2 and running.result().count() in (200, 201)
+
+
 def test_arrivals_count_copies_across_batches_but_not_a_repeated_batch(spark, tmp_path, deliver):
     first_of_march = 60 * 24
     on_time = {"row_id": 1, "received_at": instant(first_of_march - 1), "report_month": JANUARY}
