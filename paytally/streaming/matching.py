@@ -2,110 +2,98 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.conform.deliveries import flow_deliveries, quality_deliveries
 from paytally.conform.rules import MIN_NAME_LENGTH
+from paytally.functions.calendar import fiscal_year
+from paytally.operators.selection import stack
 from paytally.schemas import FLOW_KEY
+from paytally.storage.scratch import stage
 from paytally.storage.tables import Table, TableSpec
-from paytally.streaming.job import StreamJob
+from paytally.streaming.job import TableBackedJob
 
 MAX_APART = timedelta(days=30)
 
-# Each stream comes in order of arrival; this is the slack allowed in that order.
-ARRIVAL_SLACK = "1 day"
+_SIDES = {"quality": ("volume_mn", "td_pct"), "flow": ("remitter_vol", "beneficiary_vol")}
+_CONTENT = {
+    "network_id": "bigint",
+    "month": "date",
+    "bank_name": "string",
+    **{figure: "double" for figures in _SIDES.values() for figure in figures},
+    "fy_num": "int",
+}
+
+RETURNS = TableSpec(
+    "returns",
+    {"side": "string", "row_id": "bigint", "received_at": "timestamp", **_CONTENT},
+    key=("side", "row_id"),
+    period="fy_num",
+    partitioned=True,
+)
 
 PAIRS = TableSpec(
     "matched_returns",
-    {
-        "quality_row_id": "bigint",
-        "flow_row_id": "bigint",
-        "network_id": "bigint",
-        "month": "date",
-        "bank_name": "string",
-        "volume_mn": "double",
-        "td_pct": "double",
-        "remitter_vol": "double",
-        "beneficiary_vol": "double",
-    },
+    {"quality_row_id": "bigint", "flow_row_id": "bigint", **_CONTENT},
+    key=("quality_row_id", "flow_row_id"),
+    period="fy_num",
+    partitioned=True,
 )
 
 
-def _without_nearby_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """Drop the copies within each batch of a task's rows.
-
-    A stream's ``dropDuplicates`` has no step before the shuffle, so on its own it would send all
-    copies of a much repeated row to one task.
-    """
-
-    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(first_of_each, rows.schema)
-
-
-def _side(deliveries: DataFrame, name: str, *figures: str) -> DataFrame:
-    row_id, arrived = f"{name}_row_id", f"{name}_at"
-    rows = deliveries.select(
-        *FLOW_KEY, F.col("row_id").alias(row_id), F.col("received_at").alias(arrived), *figures
+def both_returns(bank_quality: DataFrame, bank_flows: DataFrame) -> DataFrame:
+    """The usable rows of both tables, or streams, in the columns of ``RETURNS``."""
+    sides = {
+        "quality": quality_deliveries(bank_quality).withColumnRenamed("report_month", "month"),
+        "flow": flow_deliveries(bank_flows, MIN_NAME_LENGTH),
+    }
+    rows = stack(side.withColumn("side", F.lit(name)) for name, side in sides.items())
+    return RETURNS.fit(rows.withColumn("fy_num", fiscal_year("month")))
+
+
+def match_returns(returns: DataFrame, max_apart: timedelta = MAX_APART) -> DataFrame:
+    """Each pair of a quality and a flow row of one bank and month that came close together."""
+    quality, flows = (
+        returns.where(F.col("side") == name).select(
+            *FLOW_KEY,
+            "fy_num",
+            *figures,
+            F.col("row_id").alias(f"{name}_row_id"),
+            F.unix_micros("received_at").alias(f"{name}_at"),
+        )
+        for name, figures in _SIDES.items()
     )
-    thinned = _without_nearby_copies(rows, row_id)
-    return thinned.withWatermark(arrived, ARRIVAL_SLACK).dropDuplicates([row_id, arrived])
-
+    apart = F.abs(F.col("flow_at") - F.col("quality_at"))
+    pairs = quality.join(flows, [*FLOW_KEY, "fy_num"])
+    return pairs.where(apart <= max_apart // timedelta(microseconds=1)).select(*PAIRS.columns)
 
-def match_returns(bank_quality: DataFrame, bank_flows: DataFrame) -> DataFrame:
-    """Each pair of a quality and a flow row of one bank and month that came close enough together.
 
-    The watermarks are on arrival time, not on the reported month. So a return may be for any
-    month, and the join still forgets a row about a month after it came.
-    """
-    quality = quality_deliveries(bank_quality).withColumnRenamed("report_month", "month")
-    quality = _side(quality, "quality", "volume_mn", "td_pct")
-    flows = flow_deliveries(bank_flows, MIN_NAME_LENGTH)
-    flows = _side(flows, "flow", "remitter_vol", "beneficiary_vol")
-
-    quality_at, flow_at = F.col("quality_at"), F.col("flow_at")
-    # Spark frees state by these intervals, which stretch over clock changes. Microseconds decide,
-    # in a test that is no inequality, since Spark would try to read that as another interval.
-    reach = F.expr(f"INTERVAL {MAX_APART.days + 1} DAYS")
-    in_reach = (flow_at >= quality_at - reach) & (flow_at <= quality_at + reach)
-    apart = F.abs(F.unix_micros(flow_at) - F.unix_micros(quality_at))
-    allowed = F.lit(MAX_APART // timedelta(microseconds=1))
-    close_enough = in_reach & (F.greatest(apart, allowed) == allowed)
-    return quality.join(flows, list(FLOW_KEY)).where(close_enough).select(*PAIRS.columns)
-
-
-class ReturnMatcher(StreamJob):
+class ReturnMatcher(TableBackedJob):
     """Appends the :func:`match_returns` of two streams to a table, exactly once.
 
-    The first run fixes the number of ``state_partitions``, by default to the session's shuffle
-    partitions.
+    A row finds its partners however far out of order it is delivered.
     """
 
     name = "matches"
 
-    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, max_apart: timedelta = MAX_APART):
         super().__init__(spark, root)
-        self.state_partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
-
-    def settings(self) -> dict[str, object]:
-        return {
-            "spark.sql.shuffle.partitions": self.state_partitions,
-            # An inner join emits nothing when only the watermark moves.
-            "spark.sql.streaming.noDataMicroBatches.enabled": False,
-        }
+        self.max_apart = max_apart
+        self.returns = Table(spark, RETURNS, root)
+        self.pairs = Table(spark, PAIRS, root)
 
     def writer(self, bank_quality: DataFrame, bank_flows: DataFrame) -> DataStreamWriter:
-        writer = match_returns(bank_quality, bank_flows).writeStream
-        return writer.format("parquet").option("path", f"{self.root}/{PAIRS.name}")
+        return super().writer(both_returns(bank_quality, bank_flows))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.returns.insert_absent(batch, ["received_at"])
+        keys = stage(batch.select(*FLOW_KEY, "fy_num").distinct())
+        affected = stage(self.returns.matching(keys, RETURNS.periods_of(keys)))
+        self.pairs.insert_absent(match_returns(affected, self.max_apart))
 
     def result(self) -> DataFrame:
-        return Table(self.spark, PAIRS, self.root).read()
+        return self.pairs.read().drop("fy_num")

@@ -39,11 +39,11 @@ def _fail(*_):
     raise OSError("made-up failure")
 
 
-def _catch_up_but_lose_the_commit(job, stream):
+def _catch_up_but_lose_the_commit(job, *streams):
     apply = job.apply
     job.apply = lambda batch, batch_id: _fail(apply(batch, batch_id))
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        job.catch_up(stream)
+        job.catch_up(*streams)
 
 
 @pytest.mark.parametrize(
@@ -139,20 +139,25 @@ def test_returns_pair_within_exactly_thirty_days_across_restarts(spark, tmp_path
     # The clocks of this zone change between the first wave and the second.
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for quality, flows in waves:
-            job = ReturnMatcher(spark, str(tmp_path / "job"), state_partitions=2)
+            job = ReturnMatcher(spark, str(tmp_path / "job"))
             job.catch_up(deliver("bank_quality", quality), deliver("bank_flows", flows))
     pairs = rows_of(job.result(), "quality_row_id", "flow_row_id", "td_pct")
     assert Counter(pairs) == Counter([(1, 12, None), (1, 13, None), (3, 14, None)])
 
 
-def test_the_matcher_forgets_rows_that_can_find_no_more_partners(spark, tmp_path, deliver):
-    job = ReturnMatcher(spark, str(tmp_path / "job"), state_partitions=1)
-    for wave in range(3):
-        row = {"row_id": wave, "received_at": instant(wave * 1000), "bank_name": "Alpha"}
-        rows = [row | {"month": JANUARY, "report_month": JANUARY}]
-        query = job.catch_up(deliver("bank_quality", rows), deliver("bank_flows", rows))
-    assert all(state.numRowsRemoved > 0 for state in query.lastProgress.stateOperators)
-    assert job.result().count() == 3
+def test_a_return_that_is_delivered_far_out_of_order_is_still_paired(spark, tmp_path, deliver):
+    def row(row_id: int, hours: float) -> dict:
+        dated = {"month": JANUARY, "report_month": JANUARY, "bank_name": "Alpha"}
+        return dict(dated, row_id=row_id, received_at=instant(hours))
+
+    root = str(tmp_path / "job")
+    quality = deliver("bank_quality", [row(1, 0), row(2, 5000)])
+    ReturnMatcher(spark, root).catch_up(quality, deliver("bank_flows", [row(12, 5000)]))
+    flows = deliver("bank_flows", [row(11, 1)])
+    _catch_up_but_lose_the_commit(ReturnMatcher(spark, root), quality, flows)
+    ReturnMatcher(spark, root).catch_up(quality, flows)
+    pairs = rows_of(ReturnMatcher(spark, root).result(), "quality_row_id", "flow_row_id")
+    assert_rows(pairs, [(1, 11), (2, 12)])
 
 
 def test_workbooks_add_months_in_the_order_in_which_they_land(spark, tmp_path):
