@@ -9,9 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally.conform.deliveries import bank_rows
 from paytally.marts.flat import FlatMart
 from paytally.marts.mart import NoMonthlyData
 from paytally.marts.star import StarMart
+from paytally.models.bank_type import retype_banks
+from paytally.models.breach import score_next_month
+from paytally.models.store import MODEL_DIR_SETTING
 from paytally.plans import star_load
 from paytally.plans.dashboard import FAILED, export_relations, refresh_dashboard
 from paytally.plans.feeds import load_feeds, normalise_feeds
@@ -19,7 +23,7 @@ from paytally.plans.flat_load import load_flat, load_flat_from_folder
 from paytally.plans.increments import load_flat_from_deliveries
 from paytally.plans.named_files import load_named_files
 from paytally.queries import banks, dashboard, increments, ingestion, loads, models, quality, star
-from paytally.session import build_session
+from paytally.session import build_session, temporary_settings
 from paytally.sources.feeds import read_feeds
 from paytally.sources.tables import read_table, watch_table
 from paytally.streaming.arrivals import ArrivalMonitor
@@ -150,13 +154,28 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job.catch_up(*streams)
 
 
+def _save_or_show(result: DataFrame, location: str | None) -> None:
+    if location:
+        result.write.parquet(location)
+    else:
+        result.show(truncate=False)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[args.name](spark, args.input)
-    if args.save:
-        result.write.parquet(args.save)
+    with temporary_settings(spark, {MODEL_DIR_SETTING: args.models} if args.models else {}):
+        _save_or_show(QUERIES[args.name](spark, args.input), args.save)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Type the stored banks, or predict next month's breaches, with a saved model."""
+    if args.what == "bank-type":
+        names = ("stored_banks", "known_banks", "bank_labels")
+        scored = retype_banks(args.model, *(read_table(spark, args.input, name) for name in names))
     else:
-        result.show(truncate=False)
+        rates = bank_rows(read_table(spark, args.input, "bank_quality"), ["td_pct"])
+        scored = score_next_month(args.model, rates)
+    _save_or_show(scored, args.save)
 
 
 def _parser() -> ArgumentParser:
@@ -205,7 +224,12 @@ def _parser() -> ArgumentParser:
 
     save = ArgumentParser(add_help=False)
     save.add_argument("--save", help="new Parquet folder for the result; else its top is shown")
+    score = command("score", _score, source, save)
+    score.add_argument("what", choices=["bank-type", "decline-breach"])
+    score.add_argument("--model", required=True, help="folder of a model that a query saved")
+
     query = command("query", _query)
+    query.add_argument("--models", help="folder that keeps trained models; else the warehouse")
     names = query.add_subparsers(dest="name", required=True, metavar="name")
     for name, function in QUERIES.items():
         summary = inspect.getdoc(function).partition("\n")[0]

@@ -7,16 +7,27 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.banks import name_words
-from paytally.functions.text import strip_to_null
+from paytally.functions.text import strip, strip_to_null
+from paytally.models.store import save_model
+from paytally.operators.selection import last_per_key
+from paytally.operators.skew import lookup_join
+from paytally.schemas import INPUTS
+from paytally.storage.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
-_VOCABULARY_SIZE = 50_000
+TERM_BUCKETS = 2**16
+
+TYPED_BANKS = TableSpec(
+    "typed_banks",
+    INPUTS["stored_banks"] | dict.fromkeys(["source", "bank_type", "predicted_type"], "string"),
+    key=("bank_id",),
+)
 
 
 def _terms() -> Column:
@@ -37,13 +48,14 @@ def usable_labels(bank_labels: DataFrame) -> DataFrame:
     return stripped.dropna(subset=["bank_name", "bank_type"])
 
 
-def train(labels: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression on the terms of the labelled names."""
+def train(labels: DataFrame, term_buckets: int = TERM_BUCKETS) -> PipelineModel:
+    """Fit a multinomial logistic regression on the terms of the labelled names.
+
+    Terms are hashed into buckets, so every term counts, however many there are.
+    """
     stages = [
         StringIndexer(inputCol="bank_type", outputCol="label"),
-        CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        ),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=term_buckets, binary=True),
         # Unscaled, a word seen only once cannot outweigh the words that many names share.
         LogisticRegression(
             family="multinomial", regParam=0.003, standardization=False, maxIter=25, tol=1e-4
@@ -61,7 +73,7 @@ def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def train_and_test(bank_labels: DataFrame, learn_before: date, model_path: str) -> DataFrame:
-    """Learn from the earlier labels, save the model, and predict the later ones."""
+    """Learn from the earlier labels, predict the later ones, and save model and accuracy."""
     labels = usable_labels(bank_labels)
     training = labels.where(F.col("labelled_on") < learn_before)
     held_out = labels.where(F.col("labelled_on") >= learn_before).select(
@@ -72,8 +84,37 @@ def train_and_test(bank_labels: DataFrame, learn_before: date, model_path: str)
         return held_out.withColumn("predicted_type", F.lit(None).cast("string"))
 
     model = train(training)
-    model.save(model_path)
     predictions = classify(model, held_out)
     is_right = (F.col("predicted_type") == F.col("actual_type")).cast("double")
-    log.info("held-out accuracy: %s", predictions.agg(F.avg(is_right)).first()[0])
+    figures = predictions.agg(F.count("*").alias("rows"), F.avg(is_right).alias("accuracy"))
+    save_model(labels.sparkSession, model, model_path, figures.first().asDict())
     return predictions
+
+
+def retype_banks(
+    model_path: str | None, banks: DataFrame, known_banks: DataFrame, bank_labels: DataFrame
+) -> DataFrame:
+    """Each bank's best known type and its ``source``: the list, its latest label or the model.
+
+    The list and the labels must spell the stored name exactly. Without a saved model, the banks
+    that neither has get no type.
+    """
+    names = banks.select("bank_id", F.col("bank_name").alias("stored_name"))
+    if model_path is None:
+        scored = names.withColumn("predicted_type", F.lit(None))
+    else:
+        tidied = names.withColumn("bank_name", strip("stored_name"))
+        scored = classify(PipelineModel.load(model_path), tidied)
+
+    latest = last_per_key(usable_labels(bank_labels), ["bank_name"], ["labelled_on", "label_id"])
+    rows = scored.withColumn("bank_name", F.col("stored_name"))
+    for source, types in {"known": known_banks, "label": latest}.items():
+        given = types.select("bank_name", F.col("bank_type").alias(source))
+        rows = lookup_join(rows, given, ["bank_name"], "left")
+    best = {
+        "source": F.when(F.isnotnull("known"), "known")
+        .when(F.isnotnull("label"), "label")
+        .otherwise("model"),
+        "bank_type": F.coalesce("known", "label", "predicted_type"),
+    }
+    return TYPED_BANKS.fit(rows.withColumns(best))

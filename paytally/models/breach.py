@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.analytics.declines import BREACH_PCT
+from paytally.models.store import save_model
+from paytally.operators.selection import latest_period
 from paytally.operators.series import months_ago, timeline
-from paytally.schemas import MEMBER_KEY
+from paytally.schemas import MEMBER_KEY, QUALITY_KEY
 from paytally.storage.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -79,7 +81,7 @@ def squared_errors(scored: DataFrame, training_rate: float) -> dict[str, float |
 
 
 def train_and_test(bank_rows: DataFrame, learn_before: date, model_path: str) -> DataFrame:
-    """Learn from the earlier months, save the model, and score the later ones."""
+    """Learn from earlier months, score the later ones, and save the model with its errors."""
     rows = stage(examples(bank_rows))
     training = rows.where(F.col("report_month") < learn_before)
     held_out = rows.where(F.col("report_month") >= learn_before)
@@ -89,7 +91,17 @@ def train_and_test(bank_rows: DataFrame, learn_before: date, model_path: str) ->
         return held_out.drop("history").withColumn("probability", F.lit(0.5))
 
     model = train(training)
-    model.save(model_path)
     scored = score(model, held_out)
-    log.info("held-out mean squared errors: %s", squared_errors(scored, training_rate))
+    errors = {"mean_squared_errors": squared_errors(scored, training_rate)}
+    save_model(rows.sparkSession, model, model_path, errors)
     return scored
+
+
+def score_next_month(model_path: str, bank_rows: DataFrame) -> DataFrame:
+    """A saved model's ``probability`` for each bank in the month after its network's latest."""
+    rated = bank_rows.dropna(subset="td_pct")
+    # An example draws only on the months before it, so the rate that is carried over is never read.
+    coming = latest_period(rated, ["network_id"], "report_month")
+    coming = coming.withColumn("report_month", F.add_months("report_month", 1))
+    rows = examples(rated.unionByName(coming)).join(coming, list(QUALITY_KEY), "left_semi")
+    return score(LogisticRegressionModel.load(model_path), rows.drop("breached"))

@@ -1,4 +1,4 @@
-"""Forecasts and learnt labels, reported on held-out rows."""
+"""Forecasts and learnt labels, reported on held-out rows. ``models.store`` keeps the models."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally.conform.deliveries import bank_rows, monthly_series
 from paytally.models import bank_type, breach, forecast, segments
+from paytally.models.store import held_out_figures, new_model_path
 from paytally.sources.tables import read_table
 from paytally.storage.scratch import scratch_folder, stage
+from paytally.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +23,6 @@ def _volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_series(read_table(spark, data_dir, "monthly_figures"), ["volume_mn"])
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'models')}/model"
-
-
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's three latest volumes, forecast from the months before them."""
     results = stage(forecast.backtest(_volumes(spark, data_dir)))
@@ -40,7 +38,19 @@ def forecast_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_bank_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types of the recently labelled banks, predicted from the earlier labels."""
     labels = read_table(spark, data_dir, "bank_labels")
-    return bank_type.train_and_test(labels, LEARN_BEFORE, _model_path(spark))
+    return bank_type.train_and_test(labels, LEARN_BEFORE, new_model_path(spark, "bank-type"))
+
+
+def retype_stored_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored bank's type from the list, else its latest label, else a newly saved model."""
+    names = ("stored_banks", "known_banks", "bank_labels")
+    banks, known_banks, labels = (read_table(spark, data_dir, name) for name in names)
+    path = new_model_path(spark, "bank-type")
+    bank_type.train_and_test(labels, LEARN_BEFORE, path)
+    saved = path if held_out_figures(spark, path) else None
+    dimension = Table(spark, bank_type.TYPED_BANKS, scratch_folder(spark, "star"))
+    dimension.append(bank_type.retype_banks(saved, banks, known_banks, labels))
+    return dimension.read()
 
 
 def segment_banks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +62,4 @@ def segment_banks(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_decline_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For recent months, each bank's chance of technical declines above one percent."""
     rows = bank_rows(read_table(spark, data_dir, "bank_quality"), ["td_pct"])
-    return breach.train_and_test(rows, LEARN_BEFORE, _model_path(spark))
+    return breach.train_and_test(rows, LEARN_BEFORE, new_model_path(spark, "decline-breach"))

@@ -1,10 +1,17 @@
 """The command line, from arguments to files."""
 
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from paytally.cli import main
 from paytally.marts.flat import FlatMart
 from paytally.marts.star import StarMart
+from paytally.models.store import held_out_figures
 from tests.files import YEARLY_HEADER, workbook, write_files
-from tests.support import rows_of, table
+from tests.support import frame, month, rows_of, table
 
 
 def test_create_load_and_export(spark, tmp_path, caplog):
@@ -46,3 +53,23 @@ def test_a_stream_feeds_the_flat_mart_and_stops(spark, tmp_path):
 def test_query_saves_its_result(spark, data_dir, tmp_path):
     assert main(["query", "missing_months", "--input", data_dir, "--save", f"{tmp_path}/gaps"]) == 0
     assert spark.read.parquet(f"{tmp_path}/gaps").count() > 0
+
+
+def test_another_process_scores_with_the_saved_models(spark, data_dir, tmp_path):
+    for name in ("learn_bank_type", "predict_decline_breach"):
+        assert main(["query", "--models", f"{tmp_path}/models", name, "--input", data_dir]) == 0
+    saved = {path.parent.name: str(path) for path in tmp_path.glob("models/*/*")}
+    assert held_out_figures(spark, saved["bank-type"])["accuracy"] >= 0.8
+    assert held_out_figures(spark, saved["decline-breach"])["mean_squared_errors"]["model"] < 0.2
+
+    commands = [
+        ["--local-cores=2", "score", name, f"--model={path}", f"--input={data_dir}"]
+        + [f"--save={tmp_path / name}"]
+        for name, path in saved.items()
+    ]
+    script = f"from paytally.cli import main; assert not any(map(main, {commands}))"
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True)
+    assert "model" in pq.read_table(tmp_path / "bank-type")["source"].to_pylist()
+    chances = pq.read_table(tmp_path / "decline-breach").to_pydict()
+    assert max(chances["report_month"]) == month("2025-09")
+    assert 0 <= min(chances["probability"]) < 0.5 < max(chances["probability"]) <= 1

@@ -12,6 +12,7 @@ from paytally.conform.deliveries import bank_rows
 from paytally.models import bank_type, breach, forecast, segments
 from paytally.queries import models
 from paytally.queries.models import LEARN_BEFORE
+from paytally.schemas import INPUTS, ddl
 from paytally.session import temporary_settings
 from paytally.sources.tables import read_table
 from tests.support import assert_rows, frame, month, months_from, rows_of, table
@@ -81,6 +82,42 @@ def test_bank_types_from_one_label_or_none(spark, tmp_path, earlier_type):
     assert_rows(predictions, [(2, "New", "SFB", earlier_type)])
 
 
+def test_no_term_is_dropped_however_many_there_are(spark):
+    def name(number: int) -> str:
+        return " ".join(f"w{number}x{place}" for place in range(30))
+
+    rows = [(name(number), ("PSU", "SFB")[number % 2]) for number in range(1000)]
+    labels = frame(spark, "bank_name string, bank_type string", rows)
+    for partitions in (2, 5):
+        predicted = bank_type.classify(bank_type.train(labels.repartition(partitions)), labels)
+        assert_rows(rows_of(predicted, "bank_name", "predicted_type"), rows)
+
+
+def test_stored_banks_take_the_list_then_the_latest_label_then_the_model(spark):
+    names = ["Listed", "Labelled", "labelled", " Labelled"]
+    banks = table(spark, "stored_banks", [dict(bank_id=n, bank_name=x) for n, x in enumerate(names)])
+    known = table(spark, "known_banks", [{"bank_name": "Listed", "bank_type": "PSU"}])
+    given = [("Listed", "RRB", 1), ("Labelled ", "SFB", 3), ("Labelled", "RRB", 2), ("Labelled", None, 4)]
+    rows = [(n, name, kind, month(f"2024-0{on}")) for n, (name, kind, on) in enumerate(given)]
+    labels = frame(spark, ddl(INPUTS["bank_labels"]), rows)
+    assert_rows(
+        bank_type.retype_banks(None, banks, known, labels),
+        [
+            (0, "Listed", "known", "PSU", None),
+            (1, "Labelled", "label", "SFB", None),
+            (2, "labelled", "model", None, None),
+            (3, " Labelled", "model", None, None),
+        ],
+    )
+
+
+def test_retyping_keeps_ids_and_mostly_agrees_with_the_labels(spark, data_dir):
+    rows = rows_of(models.retype_stored_banks(spark, data_dir))
+    assert_rows([row[:2] for row in rows], rows_of(read_table(spark, data_dir, "stored_banks")))
+    assert all(kind and kind == guess for *_, source, kind, guess in rows if source == "model")
+    assert np.mean([kind == guess for *_, source, kind, guess in rows if source == "label"]) >= 0.8
+
+
 def test_segments_are_tight_and_repeatable(spark, data_dir):
     rows = rows_of(models.segment_banks(spark, data_dir))
     points, labels = np.array([row[2:5] for row in rows]), np.array([row[5] for row in rows]) - 1
