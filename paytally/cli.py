@@ -26,6 +26,7 @@ from paytally.queries import banks, dashboard, increments, ingestion, loads, mod
 from paytally.session import build_session, temporary_settings
 from paytally.sources.feeds import read_feeds
 from paytally.sources.tables import read_table, watch_table
+from paytally.storage.scratch import stage
 from paytally.streaming.arrivals import ArrivalMonitor
 from paytally.streaming.ingest import BankIngest, WorkbookIngest
 from paytally.streaming.matching import ReturnMatcher
@@ -65,6 +66,10 @@ def _sheet_options(args: Namespace) -> dict:
     return {name: getattr(args, name) for name in ("guess_months", "not_banks", "network_names")}
 
 
+def _feeds(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stage(read_feeds(spark, args.input, _optional_table(spark, args.downloads)))
+
+
 def _report_exports(statuses: Mapping[str, str]) -> int:
     for relation, status in statuses.items():
         log.info("%s: %s", relation, status)
@@ -86,7 +91,7 @@ def _load_flat(spark: SparkSession, args: Namespace) -> None:
     elif args.source == "sheet-rows":
         load_flat(mart, read_table(spark, args.input, "sheet_rows"), **options)
     elif args.source == "feed":
-        load_feeds(read_feeds(spark, args.input, _optional_table(spark, args.downloads)), flat=mart)
+        load_feeds(_feeds(spark, args), flat=mart)
     else:
         names = ("monthly_figures", "bank_quality")
         load_flat_from_deliveries(mart, *(read_table(spark, args.input, name) for name in names))
@@ -112,7 +117,7 @@ def _load_star(spark: SparkSession, args: Namespace) -> None:
     elif args.source == "report-pages":
         star_load.load_star_from_reports(mart, table("report_pages"))
     elif args.source == "feed":
-        load_feeds(read_feeds(spark, args.input, _optional_table(spark, args.downloads)), star=mart)
+        load_feeds(_feeds(spark, args), star=mart)
     else:
         star_load.load_star_from_deliveries(
             mart, table("monthly_figures"), table("bank_flows"), known

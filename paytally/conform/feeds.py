@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.conform.rules import FEED, FEED_FORMS
 from paytally.functions.months import DAY_FORM, parse_date, spelt_in
 from paytally.functions.text import first_match, strip
 from paytally.operators.headers import cell
-from paytally.operators.selection import first_per_key, require_keys
-from paytally.schemas import MONTH_KEY
-from paytally.sources.feeds import chosen_feeds, feed_tables
+from paytally.operators.networks import networks_without, of_networks_in
+from paytally.operators.selection import first_per_key
+from paytally.operators.skew import lookup_join
+from paytally.schemas import FILE_KEY, MONTH_KEY
+from paytally.sources.decoding import UNREADABLE
+from paytally.sources.feeds import chosen_feeds, feed_records, gate_feeds
+from paytally.storage.scratch import stage
 
 
-def _common_form(labels: str) -> Column:
-    """The first form in which every label is a real date, or null."""
+def _readings(chosen: DataFrame) -> DataFrame:
+    """Each record's ``date`` and figures.
 
-    def all_spelt_in(form: str) -> Column:
-        return F.forall(labels, lambda label: spelt_in(label, [form]))
-
-    all_real = F.forall(labels, lambda label: parse_date(label, FEED_FORMS).isNotNull())
-    return F.when(all_real, first_match((all_spelt_in(form), form) for form in FEED_FORMS))
+    ``forms`` has a bit for each form that reads its month label, and is null if that is blank.
+    """
+    label = cell("month")
+    records = (
+        feed_records(chosen, FEED.map_header)
+        .withColumnRenamed("fields", "cells")
+        .withColumns(FEED.positions("header"))
+        .withColumn("date", parse_date(label, FEED_FORMS))
+    )
+    bits = sum(spelt_in(label, [form]).cast("int") * 2**n for n, form in enumerate(FEED_FORMS))
+    forms = F.when(F.isnotnull("date"), bits).when(strip(label) != "", 0).alias("forms")
+    return records.select("network_id", "record_no", "month_at", "date", forms, *FEED.parse_figures())
 
 
 def feed_rows(feeds: DataFrame) -> DataFrame:
@@ -29,24 +40,36 @@ def feed_rows(feeds: DataFrame) -> DataFrame:
 
     A feed is trusted only if a single form reads every one of its month labels.
     """
-    records = F.slice("table", 2, F.size("table"))
-    labels = F.transform(records, lambda fields: cell("month", fields))
-    tables = (
-        feed_tables(chosen_feeds(feeds))
-        .withColumn("columns", FEED.map_header(F.get("table", 0)))
-        .withColumns(FEED.positions("columns"))
-        .withColumn("labels", F.filter(labels, lambda label: strip(label) != ""))
-        .withColumn("form", _common_form("labels"))
-    )
-    trusted = F.when(F.col("form").isNotNull(), records)
-    rows = tables.select("*", F.posexplode(trusted).alias("position", "cells"))
+    readings = stage(_readings(chosen_feeds(feeds)))
+    shared = F.bit_and("forms")
+    form = first_match((shared.bitwiseAND(2**n) > 0, form) for n, form in enumerate(FEED_FORMS))
+    trusted = readings.groupBy("network_id").agg(form.alias("form")).dropna(subset="form")
+    rows = lookup_join(readings.dropna(subset="date"), trusted, ["network_id"])
     month = F.when(F.col("form") == DAY_FORM, F.col("date")).otherwise(F.trunc("date", "month"))
-    return require_keys(rows, date=parse_date(cell("month"), FEED_FORMS)).select(
-        "network_id",
-        (F.col("position") + 1).alias("record_no"),
-        month.alias("month"),
-        *FEED.parse_figures(),
+    return rows.select("network_id", "record_no", month.alias("month"), *FEED.figures)
+
+
+def rejected_feeds(feeds: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each network without :func:`feed_rows`: its ``files``, the chosen one and the ``reason``."""
+    feeds = stage(of_networks_in(feeds, stage(networks_without(feeds, rows, "no_rows"))))
+    gated = gate_feeds(feeds)
+    networks = gated.groupBy("network_id").agg(
+        F.count("*").alias("files"),
+        *(F.max(F.when(gated.chosen, gated[name])).alias(name) for name in ("path", "data_rows")),
+    )
+    chosen = feeds.join(gated.where("chosen"), list(FILE_KEY), "left_semi")
+    labels = _readings(chosen).groupBy("network_id").agg(
+        F.max("month_at").alias("month_at"), F.count("forms").alias("labels")
     )
+    faults = [
+        (F.isnull("path"), "no_source"),
+        (F.isnull("data_rows"), UNREADABLE),
+        (F.col("data_rows") == 0, "no_rows"),
+        (F.col("month_at") < 0, "no_month_column"),
+        (F.col("labels") == 0, "no_labels"),
+    ]
+    reason = first_match(faults).otherwise("no_month_form").alias("reason")
+    return networks.join(labels, "network_id", "left").select(*networks.columns, reason)
 
 
 def feed_series(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,15 @@ SKIPPED = TableSpec(
     key=("network_id", "path", "row_idx", "reason"),
 )
 
+_FEED_COLUMNS = {
+    "network_id": "bigint",
+    "files": "bigint",
+    "path": "string",
+    "data_rows": "bigint",
+    "reason": "string",
+}
+REJECTED_FEEDS = TableSpec("rejected_feeds", _FEED_COLUMNS, key=tuple(_FEED_COLUMNS))
+
 
 class NoMonthlyData(ValueError):
     """The input holds no monthly row at all, so there is nothing to load."""
@@ -57,6 +66,7 @@ class Mart:
         self.database = database or f"{self.kind}_{digest[:12]}"
         self.tables = {spec.name: Table(spark, spec, self.root) for spec in self.specs}
         self.skipped = Table(spark, SKIPPED, self.root)
+        self.rejected_feeds = Table(spark, REJECTED_FEEDS, self.root)
 
     def sql_name(self, relation: str) -> str:
         """The name under which SQL users find a table or view."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.concurrency import together
-from paytally.conform.feeds import feed_rows, feed_series
+from paytally.conform.feeds import feed_rows, feed_series, rejected_feeds
 from paytally.functions.calendar import calendar_columns
 from paytally.functions.numbers import exact_sum
 from paytally.marts.flat import FlatMart
@@ -43,8 +43,8 @@ def normalise_feeds(
     feeds = stage(read_feeds(spark, input_root, downloads))
     rows = stage(feed_rows(feeds))
     skipped = networks_without(feeds, rows, "no_usable_feed")
-    # A network's rows all come from one downloaded file, so they fit one task again. The cost
-    # lies in the number of files, not in their size, so the tasks must not be merged.
+    # A network gets one file, no larger than the one it came from. The cost lies in the number of
+    # files, not in their size, so the tasks must not be merged.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_month = rows.repartition(tasks, "network_id").sortWithinPartitions(*MONTH_KEY, "record_no")
     canonical = by_month.select("network_id", *TOTAL_FIGURES, "month")
@@ -64,19 +64,33 @@ def load_feeds(
 ) -> DataFrame:
     """Add the chosen feeds' new months to the given marts, and return all the feed rows.
 
+    Networks without a usable feed go to each mart's ``skipped`` and, in more detail, to its
+    ``rejected_feeds``. The feeds are read several times; stage them if they come from files.
+
     Raises:
         NoMonthlyData: If no network has a usable feed.
     """
     rows = stage(feed_rows(feeds))
-    require_months(rows)
     series = feed_series(rows)
+
+    def report() -> None:
+        rejected = stage(rejected_feeds(feeds, rows))
+        for mart in filter(None, (flat, star)):
+            mart.rejected_feeds.insert_absent(rejected)
+            mart.report_skipped(rejected)
+
     loads = []
     if flat:
         months = series.withColumns(calendar_columns())
         loads.append(lambda: flat.create().monthly.insert_absent(months))
     if star:
         loads.append(lambda: star.create().load(series))
-    together(feeds.sparkSession, *loads)
+
+    def store() -> None:
+        require_months(rows)
+        together(feeds.sparkSession, *loads)
+
+    together(feeds.sparkSession, store, report)
     return rows
 
 

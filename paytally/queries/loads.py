@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from paytally.concurrency import together
 from paytally.conform.deliveries import flow_rows, monthly_series
 from paytally.marts.flat import FlatMart
+from paytally.marts.mart import NoMonthlyData
 from paytally.marts.star import StarMart
 from paytally.operators.selection import stack
 from paytally.plans import dashboard, feeds, star_load
@@ -78,6 +80,14 @@ def load_marts_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.compare_marts(rows, flat, star)
 
 
+def rejected_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds into both marts, and list the networks that got no row, with the reason."""
+    flat = _new_flat(spark)
+    with suppress(NoMonthlyData):
+        feeds.load_feeds(read_table(spark, data_dir, "feed_files"), flat, _new_star(spark))
+    return flat.rejected_feeds.read()
+
+
 def register_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load both marts, apply their definitions again, and count every relation."""
     flat, star = _new_flat(spark), _new_star(spark)

@@ -1,11 +1,14 @@
 """Downloaded CSV feeds, each with a header of its own.
 
 Spark's CSV source fits all files to one schema and does not number records, so the feeds are read
-as whole texts and cut up with patterns, in the JVM and without a shuffle.
+as whole texts and cut up with patterns in the JVM. One task finds a file's records, which are then
+spread over many to be split into fields.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from paytally.storage.scratch import stage
 
 MIN_FEED_ROWS = 10
 BACKUP_FOLDER = "backup/"
+RECORDS_PER_BLOCK = 10_000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -68,18 +72,23 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1), _unquoted)
 
 
-def feed_tables(feeds: DataFrame) -> DataFrame:
-    """Each readable file as ``table``: its records, header first, as lists of fields."""
-    table = F.transform(_records(), _fields)
-    return feeds.where(_is_readable()).select(*FILE_KEY, table.alias("table"))
+def feed_records(feeds: DataFrame, of_header: Callable[[Column], Column]) -> DataFrame:
+    """The ``fields`` of each readable file's records, numbered by ``record_no`` from 1.
+
+    ``header`` holds what ``of_header`` makes, once per file, of the fields of the first record.
+    """
+    files = feeds.where(_is_readable()).select(*FILE_KEY, _records().alias("records"))
+    headed = files.withColumn("header", of_header(_fields(F.get("records", 0))))
+    records = headed.select(
+        *FILE_KEY, "header", F.posexplode_outer("records").alias("record_no", "record")
+    ).where(F.col("record_no") > 0)
+    spread = records.repartition(*FILE_KEY, F.floor(F.col("record_no") / RECORDS_PER_BLOCK))
+    return spread.withColumn("fields", _fields(F.col("record"))).drop("record")
 
 
 def feed_fields(feeds: DataFrame) -> DataFrame:
     """One row per record and header position, with both texts as they stand in the file."""
-    tables = feed_tables(feeds).withColumn("headers", F.get("table", 0))
-    records = tables.select(
-        *FILE_KEY, "headers", F.posexplode_outer("table").alias("record_no", "fields")
-    ).where(F.col("record_no") > 0)
+    records = feed_records(feeds, lambda fields: fields).withColumnRenamed("header", "headers")
     cells = records.select("*", F.posexplode_outer("headers").alias("col_idx", "header"))
     field = F.get("fields", F.col("col_idx"))
     return cells.select(*FILE_KEY, "record_no", "col_idx", "header", field.alias("field"))
@@ -92,7 +101,7 @@ def unreadable_feeds(feeds: DataFrame) -> DataFrame:
 
 def _with_gate(feeds: DataFrame, min_rows: int) -> DataFrame:
     data_rows = F.when(_is_readable(), F.greatest(F.size(_records()) - 1, F.lit(0)))
-    counted = feeds.withColumn("data_rows", data_rows.cast("bigint"))
+    counted = feeds.withColumn("data_rows", data_rows.cast("bigint")).drop("content")
     return counted.withColumn("passed", F.coalesce(F.col("data_rows") >= min_rows, F.lit(False)))
 
 
@@ -104,13 +113,17 @@ def _best_per_network(gated: DataFrame) -> DataFrame:
 
 
 def chosen_feeds(feeds: DataFrame, min_rows: int = MIN_FEED_ROWS) -> DataFrame:
-    """Each network's newest primary file with enough rows, or else its newest backup."""
-    return _best_per_network(_with_gate(feeds, min_rows))
+    """Each network's newest primary file with enough rows, or else its newest backup.
+
+    The choice is made on names, dates and counts alone. The feeds are read twice.
+    """
+    chosen = stage(_best_per_network(_with_gate(feeds, min_rows)).select(*FILE_KEY))
+    return feeds.join(chosen, list(FILE_KEY), "left_semi")
 
 
 def gate_feeds(feeds: DataFrame, min_rows: int = MIN_FEED_ROWS) -> DataFrame:
     """Every file with its row count, whether that is enough, and whether it is the chosen one."""
-    gated = stage(_with_gate(feeds, min_rows).drop("content"))
+    gated = stage(_with_gate(feeds, min_rows))
     chosen = _best_per_network(gated).select(*FILE_KEY, F.lit(True).alias("chosen"))
     marked = gated.join(chosen, list(FILE_KEY), "left").fillna({"chosen": False})
     return marked.select(*FILE_KEY, "is_primary", "data_rows", "passed", "chosen")

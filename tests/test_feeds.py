@@ -7,15 +7,27 @@ from itertools import zip_longest
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from paytally.conform.feeds import feed_rows
 from paytally.marts.flat import FlatMart
 from paytally.marts.mart import NoMonthlyData
 from paytally.marts.star import StarMart
 from paytally.plans.feeds import compare_marts, load_feeds, normalise_feeds, scan_feeds
+from paytally.session import temporary_settings
 from paytally.sources.feeds import chosen_feeds, feed_fields, read_feeds
+from paytally.storage.scratch import stage
 from tests.files import write_files
-from tests.support import assert_rows, instant, month, months_from, rows_of, table
+from tests.support import (
+    TINY_TASKS,
+    assert_rows,
+    instant,
+    month,
+    months_from,
+    physical_plan,
+    rows_of,
+    table,
+)
 
 
 def feed(rows: int, spelling: str = "%b-%y") -> str:
@@ -123,3 +135,36 @@ def test_feeds_load_into_both_marts_once(spark, tmp_path):
         compare_marts(load_feeds(feeds, *marts), *marts),
         [(1, 11, 10, 10, month("2023-04"), month("2024-01"), 15.0, 15.0)],
     )
+
+
+def test_the_load_records_why_a_network_got_no_rows_even_if_none_did(spark, tmp_path):
+    contents = {
+        "unreadable": 'Month\n"Apr',
+        "no_rows": "Month",
+        "no_month_column": "Volume\n1",
+        "no_labels": "Month,Volume\n ,1",
+        "no_month_form": "Month\nApr-23\n2023-05",
+    }
+    backups = (
+        {"network_id": number, "content": content, "is_primary": False}
+        for number, content in enumerate(contents.values())
+    )
+    feeds = _feeds(spark, *backups, {"network_id": 9, "content": feed(9)})
+    mart = FlatMart(spark, tmp_path)
+    for _ in range(2):
+        with pytest.raises(NoMonthlyData):
+            load_feeds(feeds, mart)
+    expected = [*enumerate(contents), (9, "no_source")]
+    assert_rows(rows_of(mart.rejected_feeds.read(), "network_id", "reason"), expected)
+    assert_rows(rows_of(mart.skipped.read(), "network_id", "reason"), expected)
+
+
+def test_no_content_is_aggregated_and_a_long_feed_is_split_by_many_tasks(spark, monkeypatch):
+    feeds = _feeds(spark, {"content": "Month\n" + "Apr-23\n" * 100_000})
+    staged = []
+    monkeypatch.setattr("paytally.sources.feeds.stage", lambda rows: staged.append(rows) or rows)
+    with temporary_settings(spark, TINY_TASKS):
+        tasks = feed_fields(chosen_feeds(stage(feeds))).select(F.spark_partition_id()).distinct()
+        assert tasks.count() > 1
+    aggregates = [line for line in physical_plan(staged[0]).splitlines() if "Aggregate" in line]
+    assert aggregates and not any("content" in line for line in aggregates)
