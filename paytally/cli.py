@@ -22,6 +22,7 @@ from paytally.plans.feeds import load_feeds, normalise_feeds
 from paytally.plans.flat_load import load_flat, load_flat_from_folder
 from paytally.plans.increments import load_flat_from_deliveries
 from paytally.plans.named_files import load_named_files
+from paytally.quality.audit import next_run
 from paytally.queries import banks, dashboard, increments, ingestion, loads, models, quality, star
 from paytally.session import build_session, temporary_settings
 from paytally.sources.feeds import read_feeds
@@ -62,8 +63,13 @@ def _optional_table(spark: SparkSession, location: str | None) -> DataFrame | No
     return spark.read.parquet(location) if location else None
 
 
-def _sheet_options(args: Namespace) -> dict:
-    return {name: getattr(args, name) for name in ("guess_months", "not_banks", "network_names")}
+def _sheet_options(mart: FlatMart, args: Namespace) -> dict:
+    return {
+        "guess_months": args.guess_months,
+        "not_banks": args.not_banks,
+        "acronyms": _optional_table(mart.spark, args.acronyms),
+        "audit_run": next_run(mart.audit) if args.audit else None,
+    }
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -85,7 +91,7 @@ def _create(spark: SparkSession, args: Namespace) -> None:
 def _load_flat(spark: SparkSession, args: Namespace) -> None:
     """Add new months and bank rows to the flat mart."""
     mart = FlatMart(spark, args.mart, args.database)
-    options = _sheet_options(args)
+    options = _sheet_options(mart, args)
     if args.source == "workbooks":
         load_flat_from_folder(mart, args.input, **options)
     elif args.source == "sheet-rows":
@@ -142,7 +148,8 @@ def _export(spark: SparkSession, args: Namespace) -> int:
 def _refresh_dashboard(spark: SparkSession, args: Namespace) -> int:
     """Load folders of workbooks into the flat mart and export it."""
     mart = FlatMart(spark, args.mart, args.database)
-    return _report_exports(refresh_dashboard(mart, args.input, args.output, **_sheet_options(args)))
+    options = _sheet_options(mart, args)
+    return _report_exports(refresh_dashboard(mart, args.input, args.output, **options))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -193,9 +200,8 @@ def _parser() -> ArgumentParser:
     feed.add_argument("--downloads", help="Parquet log of where and when feeds were fetched")
     sheets.add_argument("--guess-months", action="store_true", help="recover free-form labels")
     sheets.add_argument("--not-banks", nargs="+", default=(), help="footer names, such as Total")
-    sheets.add_argument(
-        "--network-names", nargs="+", default=(), help="words that mark a bank column's header"
-    )
+    sheets.add_argument("--acronyms", help="Parquet table of network_id and acronym")
+    sheets.add_argument("--audit", action="store_true", help="record what became of every row")
 
     parser = ArgumentParser(prog="paytally", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")

@@ -12,10 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from paytally.conform.rules import SheetProfile
-from paytally.functions.text import first_match, strip
+from paytally.conform.rules import BANK_QUALITY, SheetProfile
+from paytally.functions.text import first_match, strip, strip_to_null
 from paytally.operators.headers import holds_a_cell
 from paytally.operators.selection import stack
+from paytally.operators.skew import lookup_join
 from paytally.schemas import FILE_KEY
 from paytally.sources.decoding import UNREADABLE
 from paytally.sources.workbooks import has_role
@@ -54,11 +55,27 @@ def _is_header(profiles: Sequence[SheetProfile]) -> Column:
     return any_row_will_do | F.when(_per_profile(profiles, has_keywords), has_two_cells)
 
 
-def find_layouts(grid: DataFrame, profiles: Sequence[SheetProfile]) -> DataFrame:
+def _with_own_bank_columns(files: DataFrame, acronyms: DataFrame) -> DataFrame:
+    """In a network's bank files, a header with "bank" and its acronym names the bank."""
+
+    def column_of(header: Column, mapped: Column) -> Column:
+        is_own = F.exists("acronyms", lambda word: F.lower(header).contains(word))
+        applies = (F.col("profile") == BANK_QUALITY.name) & F.lower(header).contains("bank")
+        return F.when(applies & is_own, "bank_name").otherwise(mapped)
+
+    words = F.collect_set(F.lower(strip_to_null("acronym"))).alias("acronyms")
+    files = lookup_join(files, acronyms.groupBy("network_id").agg(words), ["network_id"], "left")
+    return files.withColumn("columns", F.zip_with("sheet.header.cells", "columns", column_of))
+
+
+def find_layouts(
+    grid: DataFrame, profiles: Sequence[SheetProfile], acronyms: DataFrame | None = None
+) -> DataFrame:
     """One row per profile and file of its role.
 
     ``sheet_idx``, ``header_row``, ``last_row`` and ``header`` place the table, ``columns`` names
     each header cell's column, and ``problem`` says why the file is of no use, if so.
+    ``acronyms`` may give a ``network_id`` the ``acronym`` in headers like "ZIP Remitter Banks".
     """
     claims = F.explode(F.array(*map(_claims_file, profiles)))
     rows = grid.withColumn("profile", claims).where(F.col("profile").isNotNull())
@@ -94,7 +111,10 @@ def find_layouts(grid: DataFrame, profiles: Sequence[SheetProfile]) -> DataFrame
         F.col("sheet.header").isNull(),
         ~has_key.eqNullSafe(True),
     )
-    return files.withColumn("columns", mapped).select(
+    files = files.withColumn("columns", mapped)
+    if acronyms is not None:
+        files = _with_own_bank_columns(files, acronyms)
+    return files.select(
         "profile",
         *FILE_KEY,
         "input_rows",
@@ -107,11 +127,13 @@ def find_layouts(grid: DataFrame, profiles: Sequence[SheetProfile]) -> DataFrame
     )
 
 
-def inspect_layouts(grid: DataFrame, profiles: Sequence[SheetProfile]) -> DataFrame:
+def inspect_layouts(
+    grid: DataFrame, profiles: Sequence[SheetProfile], acronyms: DataFrame | None = None
+) -> DataFrame:
     """Find the layouts now, keep them for reuse, and warn of the files that will be skipped."""
     skipped = Observation()
     counts = [F.count_if(F.col("problem") == problem).alias(problem) for problem in PROBLEMS]
-    layouts = stage(find_layouts(grid, profiles).observe(skipped, *counts))
+    layouts = stage(find_layouts(grid, profiles, acronyms).observe(skipped, *counts))
     if problems := {problem: files for problem, files in skipped.get.items() if files}:
         log.warning("skipping %s tables: %s", ", ".join(each.name for each in profiles), problems)
     return layouts

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paytally.functions.numbers import exact_sum
 from paytally.marts import flat_views
 from paytally.marts.mart import Mart
+from paytally.quality.audit import LOAD_AUDIT
 from paytally.schemas import ISSUE_KEY, MONTH_KEY, QUALITY_FIGURES, QUALITY_KEY, TOTAL_FIGURES
 from paytally.storage.tables import Table, TableSpec
 
@@ -70,6 +71,11 @@ class FlatMart(Mart):
     def banks(self) -> Table:
         return self.tables[BANK_PERFORMANCE.name]
 
+    @property
+    def audit(self) -> Table:
+        """What became of the rows of each audited load."""
+        return Table(self.spark, LOAD_AUDIT, self.root)
+
     def profile(self) -> DataFrame:
         """What is stored for each network: row counts, month range and volumes."""
         months = self.monthly.read().groupBy("network_id").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +14,32 @@ from paytally.conform.rules import BANK_QUALITY, YEARLY
 from paytally.conform.workbooks import quality_rows, yearly_rows
 from paytally.functions.calendar import calendar_columns
 from paytally.functions.numbers import exact_sum
-from paytally.functions.text import has
 from paytally.marts.flat import FlatMart
 from paytally.marts.mart import require_months
 from paytally.operators.networks import networks_without, of_networks_in
-from paytally.schemas import SHEET_ORDER
+from paytally.operators.selection import first_per_key, stack
+from paytally.quality.audit import account_for
+from paytally.schemas import MONTH_KEY, SHEET_ORDER
 from paytally.sources.workbooks import read_workbooks
 from paytally.storage.scratch import stage, temporary_stages
-from paytally.storage.tables import Table
+from paytally.storage.tables import InsertCounts, Table
 
 
-def _store(mart: FlatMart, months: DataFrame, banks: DataFrame) -> dict[str, int]:
+def _store(
+    mart: FlatMart, months: DataFrame, banks: DataFrame, audit_run: int | None
+) -> dict[str, InsertCounts]:
     require_months(months)
-    new_months, new_banks = together(
-        mart.spark,
-        lambda: mart.monthly.insert_absent(months.withColumns(calendar_columns()), SHEET_ORDER),
-        lambda: mart.banks.insert_absent(of_networks_in(banks, months), SHEET_ORDER),
-    )
-    return {"monthly": new_months, "bank_performance": new_banks}
+    offers = {
+        mart.monthly: first_per_key(months, MONTH_KEY, SHEET_ORDER).withColumns(calendar_columns()),
+        mart.banks: of_networks_in(banks, months),
+    }
+    first_new_ids = [table.next_id() for table in offers]
+    inserts = (partial(table.offer, rows, SHEET_ORDER) for table, rows in offers.items())
+    counts = together(mart.spark, *inserts)
+    if audit_run is not None:
+        accounts = stack(map(account_for, offers.values(), offers, first_new_ids))
+        mart.audit.insert_absent(accounts.withColumn("run", F.lit(audit_run)))
+    return {table.spec.name: count for table, count in zip(offers, counts)}
 
 
 @temporary_stages()
@@ -39,9 +48,10 @@ def load_flat(
     grid: DataFrame,
     guess_months: bool = False,
     not_banks: Sequence[str] = (),
-    network_names: Sequence[str] = (),
-) -> dict[str, int]:
-    """Add the grid's new months and bank rows to the mart, and return how many of each.
+    acronyms: DataFrame | None = None,
+    audit_run: int | None = None,
+) -> dict[str, InsertCounts]:
+    """Add the grid's new months and bank rows; return what each table was offered and gained.
 
     Late months are inserted and restated ones ignored. Unusable files, and networks without
     monthly rows, are recorded in ``mart.skipped`` and do not stop the others.
@@ -49,33 +59,33 @@ def load_flat(
     Args:
         guess_months: Recover free-form month labels in files where no listed form wins.
         not_banks: Names of footer rows to leave out, such as Total.
-        network_names: Words that mark a header like "<network> Remitter Banks" as the bank name.
+        acronyms: Rows of network_id and acronym. In that network's files, a header like
+            "<acronym> Remitter Banks" is the bank name.
+        audit_run: Account for every offered row in ``mart.audit``, under this run number.
 
     Raises:
         NoMonthlyData: If no network has monthly rows.
     """
-    spark, members = mart.spark, BANK_QUALITY
-    for name in network_names:
-        members = members.with_rule("bank_name", has("bank", name.lower()))
-    _, layouts = together(spark, mart.create, lambda: inspect_layouts(grid, [YEARLY, members]))
+    spark, profiles = mart.spark, [YEARLY, BANK_QUALITY]
+    _, layouts = together(spark, mart.create, lambda: inspect_layouts(grid, profiles, acronyms))
     months, banks = together(
         spark,
         lambda: stage(yearly_rows(grid, layouts, guess_months)),
-        lambda: stage(quality_rows(grid, layouts, members, not_banks)),
+        lambda: stage(quality_rows(grid, layouts, not_banks=not_banks)),
     )
-    inserted, _ = together(
+    counts, _ = together(
         spark,
-        lambda: _store(mart, months, banks),
+        lambda: _store(mart, months, banks, audit_run),
         lambda: mart.report_skipped(
             rejected_files(layouts, {YEARLY.name: months, BANK_QUALITY.name: banks}),
             networks_without(layouts, months, "no_monthly_data"),
         ),
     )
-    return inserted
+    return counts
 
 
 @temporary_stages()
-def load_flat_from_folder(mart: FlatMart, input_root: str, **options) -> dict[str, int]:
+def load_flat_from_folder(mart: FlatMart, input_root: str, **options) -> dict[str, InsertCounts]:
     """:func:`load_flat` from the networks' folders of workbook files, each decoded once."""
     grid = stage(read_workbooks(mart.spark, input_root, [YEARLY.role, BANK_QUALITY.role]))
     return load_flat(mart, grid, **options)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.concurrency import together
 from paytally.conform.deliveries import flow_rows, monthly_series
+from paytally.conform.rules import BANK_QUALITY, YEARLY
 from paytally.marts.flat import FlatMart
 from paytally.marts.mart import NoMonthlyData
 from paytally.marts.star import StarMart
@@ -19,7 +20,8 @@ from paytally.plans.flat_load import load_flat
 from paytally.plans.increments import load_flat_from_deliveries
 from paytally.plans.named_files import load_files
 from paytally.sources.tables import read_table
-from paytally.storage.scratch import scratch_folder
+from paytally.sources.workbooks import decode_workbooks, file_role
+from paytally.storage.scratch import scratch_folder, stage, temporary_stages
 
 _FLAT_INPUTS = ("monthly_figures", "bank_quality")
 _STAR_INPUTS = ("monthly_figures", "bank_flows", "known_banks")
@@ -44,6 +46,22 @@ def build_flat_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.profile()
 
 
+def audit_flat_load(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2025, 8, 15, tzinfo=UTC)
+) -> DataFrame:
+    """Load the early workbooks, then all of them twice, and account for every row of each run."""
+    mart, files = _new_flat(spark), read_table(spark, data_dir, "workbook_files")
+    files = files.where(file_role().isin(YEARLY.role, BANK_QUALITY.role))
+    is_early = F.col("modified_at") < first_run_at
+    with temporary_stages():
+        early, late = (stage(decode_workbooks(files.where(each))) for each in (is_early, ~is_early))
+        everything = early.unionByName(late)
+        for run, grid in enumerate([early, everything, everything], 1):
+            with suppress(NoMonthlyData):
+                load_flat(mart, grid, audit_run=run)
+    return mart.audit.read()
+
+
 def export_flat_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries, export the flat mart as CSV, and describe the files as read back."""
     mart, output_root = _new_flat(spark), scratch_folder(spark, "export")

@@ -28,7 +28,10 @@ def test_create_load_and_export(spark, tmp_path, caplog):
 
     load = ["load-flat", "--input", inbox, "--mart", mart]
     assert main(load) == 1
-    assert main([*load, "--guess-months", "--network-names", "Zip", "--not-banks", "total"]) == 0
+    frame(spark, "network_id bigint, acronym string", [(1, "Zip")]).write.parquet(f"{tmp_path}/own")
+    options = ["--guess-months", "--audit", f"--acronyms={tmp_path}/own", "--not-banks", "total"]
+    assert main([*load, *options]) == 0
+    assert rows_of(FlatMart(spark, mart).audit.read(), "run", "inserted") == [(1, 1)] * 2
     assert "monthly_rows 1, bank_rows 1" in caplog.text
     assert main(export) == 0
     (part,) = output.glob("*/*.csv")

@@ -5,7 +5,7 @@ import pytest
 from paytally.conform import layouts, reports, rules, workbooks
 from paytally.schemas import TOTAL_FIGURES
 from tests.files import FLOW_HEADER, QUALITY_HEADER, YEARLY_HEADER
-from tests.support import assert_rows, month, months_from, rows_of, sheet, table
+from tests.support import assert_rows, frame, month, months_from, rows_of, sheet, table
 
 
 @pytest.fixture
@@ -144,3 +144,21 @@ def test_a_report_table_uses_long_months_only_if_it_has_no_short_one(spark):
     tables = [[header, ["April 2023", "1"], ["Jun-23", "2"]], [[None], header, ["July 2023", "3"]]]
     rows = reports.report_table_rows(table(spark, "report_pages", [{"tables": tables}]))
     assert_rows(rows_of(rows, "table_idx", "row_idx", "volume_mn"), [(0, 2, 2.0), (1, 2, 3.0)])
+
+
+def test_an_acronym_names_the_bank_column_in_its_own_network_only(spark):
+    rows = [["ZIP Remitter Banks", "Volume"], ["Alpha", "2"]]
+    sheets = (sheet("bank/a.xlsx", rows, network=network) for network in (1, 2, 3))
+    grid = table(spark, "sheet_rows", [row for each in sheets for row in each])
+    acronyms = frame(spark, "network_id bigint, acronym string", [(1, " Zip"), (2, ""), (2, "PIX")])
+    found = layouts.inspect_layouts(grid, [rules.BANK_QUALITY], acronyms)
+    assert rows_of(workbooks.quality_rows(grid, found), "network_id", "bank_name") == [(1, "Alpha")]
+
+
+def test_labels_that_fit_no_form_are_counted_and_guessed(inspected):
+    rows = _yearly("a.xlsx", ["Apr-23", "Sept'23", "Sept'23", "Total", None, "2023-06-01"])
+    rows += _yearly("b.xlsx", ["Sept'23"]) + _yearly("bank/c.xlsx", ["Sept'23"])
+    assert_rows(
+        workbooks.guessed_months(workbooks.yearly_labels(*inspected(rules.YEARLY, rows))),
+        [("Sept'23", 3, 2, month("2023-09")), ("Total", 1, 1, None)],
+    )

@@ -107,7 +107,7 @@ def test_halves_round_away_from_zero_in_very_large_totals(spark):
 
 def test_reloading_adds_late_months_and_changes_no_stored_row(spark, tmp_path):
     inbox, mart = write_files(tmp_path / "in", FILES), FlatMart(spark, tmp_path / "it's a mart")
-    assert load_flat_from_folder(mart, inbox) == {"monthly": 2, "bank_performance": 6}
+    assert load_flat_from_folder(mart, inbox) == {"monthly": (2, 2), "bank_performance": (6, 6)}
     stored = rows_of(mart.monthly.read())
     view = f"{mart.database}.bank_market_share"
     shares = spark.sql(f"SELECT bank_name, vol_share_pct, rank FROM {view}")
@@ -123,6 +123,29 @@ def test_reloading_adds_late_months_and_changes_no_stored_row(spark, tmp_path):
     )
 
 
+def test_the_audit_accounts_for_every_offered_row(spark, tmp_path):
+    def load(run: int, months: list, banks: list):
+        rows = sheet("a.xlsx", [YEARLY_HEADER, *months])
+        rows += sheet("bank/undated.xlsx", [["Bank Name", "Volume"], *banks])
+        rows += sheet("bank/undated.xlsx", [["Bank Name", "Volume"], *banks], network=2)
+        return load_flat(mart, table(spark, "sheet_rows", rows), audit_run=run)
+
+    mart = FlatMart(spark, tmp_path)
+    banks = [["Alpha", "1"], ["Alpha", "2"], ["Beta", "-"]]
+    load(1, [["Apr-23", "1", "10"]], banks)
+    counts = load(2, [["Apr-23", "1", "11"], ["May-23", "1", "5"]], [*banks, *[["Gamma", "3"]] * 3])
+    assert counts == {"monthly": (2, 1), "bank_performance": (6, 1)}
+    assert_rows(
+        mart.audit.read(),
+        [
+            (1, 1, "monthly", 1, 1, 0, 0, 0),
+            (1, 1, "bank_performance", 3, 2, 0, 0, 1),
+            (2, 1, "monthly", 2, 1, 1, 1, 0),
+            (2, 1, "bank_performance", 6, 1, 3, 1, 2),
+        ],
+    )
+
+
 def test_a_load_without_monthly_rows_fails_and_stores_only_why(spark, tmp_path):
     mart = FlatMart(spark, tmp_path)
     grid = table(spark, "sheet_rows", sheet("bank/a.xlsx", [QUALITY_HEADER, ["Alpha", "1"]]))
