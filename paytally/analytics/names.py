@@ -33,23 +33,37 @@ def name_variants(deliveries: DataFrame) -> DataFrame:
     return variants.select("bank_name", "name_key", "name_rows", "preferred_name")
 
 
+def _pattern() -> list[Column]:
+    """The network, the place of the ``hole`` in ``node``, and the text around it."""
+    node, hole = F.col("node"), F.col("hole")
+    before = F.shiftright(hole, 1)
+    around = F.concat(F.left(node, before), F.substr(node, before + hole % 2 + 1))
+    return [F.col("network_id"), before, around]
+
+
+def colliding_holes(spellings: DataFrame) -> DataFrame:
+    """The ``spelling`` ids and holes whose pattern's ``hash`` occurs again. No text is shuffled."""
+    holes = F.explode(F.sequence(F.lit(0), 2 * F.length("node")))
+    hashed = spellings.withColumn("hole", holes).select(
+        "spelling", "hole", F.xxhash64(*_pattern()).alias("hash")
+    )
+    counted = hashed.withColumn("uses", F.count("*").over(Window.partitionBy("hash")))
+    return counted.where(F.col("uses") > 1).drop("uses")
+
+
 def one_slip_links(spellings: DataFrame) -> DataFrame:
     """Links that connect a network's distinct texts in ``node`` when they are one edit apart.
 
     Each text gives a pattern with a hole in place of every character, and one with a hole in
     every gap. Two texts are one edit apart exactly if they share a pattern. A pattern fits one
     text per character of the alphabet at most, and each of them is linked to the smallest only,
-    so no pairs are compared. The work is linear in the texts and quadratic in their length.
+    so no pairs are compared. Only the patterns whose hashes collide are rebuilt and compared.
     """
-    node, hole = F.col("node"), F.col("hole")
-    holes = spellings.withColumn("hole", F.explode(F.sequence(F.lit(0), 2 * F.length(node))))
-    before = F.shiftright(hole, 1)
-    around = F.concat(F.left(node, before), F.substr(node, before + hole % 2 + 1))
-    # Only a hash of the pattern travels with each text; the exact pattern is rebuilt afterwards.
-    hashed = holes.withColumn("hash", F.xxhash64("network_id", before, around)).repartition("hash")
-    same_pattern = Window.partitionBy("hash", "network_id", before, around)
-    linked = hashed.select("network_id", "node", F.min(node).over(same_pattern).alias("other"))
-    return linked.where(node != F.col("other"))
+    numbered = stage(spellings.withColumn("spelling", F.monotonically_increasing_id()))
+    candidates = colliding_holes(numbered).join(numbered, "spelling")
+    smallest = F.min("node").over(Window.partitionBy(*_pattern()))
+    linked = candidates.select("network_id", "node", smallest.alias("other"))
+    return linked.where(F.col("node") != F.col("other"))
 
 
 def name_clusters(deliveries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small workbook and PDF files, written by hand. All their content is made up for the tests."""
+"""Small workbook files, written by hand. All their content is made up for the tests."""
 
 from __future__ import annotations
 

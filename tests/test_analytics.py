@@ -1,5 +1,6 @@
 """The measures that SQL cannot state simply, against brute force."""
 
+import re
 from collections import defaultdict
 from itertools import combinations
 from random import Random
@@ -9,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytally.analytics import sketches
-from paytally.analytics.names import name_clusters
+from paytally.analytics.names import colliding_holes, name_clusters
 from paytally.operators.skew import MAX_GROUP_ROWS_SETTING
 from paytally.queries import banks, sql
 from paytally.session import temporary_settings
-from tests.support import assert_rows, month, rows_of, run_sql, table
+from tests.support import assert_rows, frame, month, physical_plan, rows_of, run_sql, table
 
 
 def _medians(rates: dict, part: int, other_effects: dict) -> dict:
@@ -116,3 +117,11 @@ def test_decline_quantiles_are_values_near_their_rank(spark, any_dir):
         assert quantiles == sorted(quantiles)
         for q, estimate in zip(sketches.QUANTILES.values(), quantiles):
             assert estimate in [rate for at, rate in ordered if abs(at - q * n) <= 0.005 * n + 1]
+
+
+def test_name_patterns_are_shuffled_without_their_names(spark):
+    rows = [(1, "alpha", 0), (1, "alpka", 1), (2, "alpha", 2)]
+    holes = colliding_holes(frame(spark, "network_id long, node string, spelling long", rows))
+    assert_rows(holes.drop("hash"), [(0, 7), (1, 7)])
+    shuffled = physical_plan(holes).split("Exchange")[1].splitlines()[1]
+    assert re.search(r"Project \[spelling#\w+, hole#\w+, xxhash64\(.*\) AS hash#\w+\]$", shuffled)
