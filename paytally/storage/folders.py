@@ -35,10 +35,8 @@ class Folder:
         paths = self.path
         for _ in range(depth):
             paths = as_paths(self.file_system.listStatus(paths))
-        listed = self._class("java.util.Arrays").asList(paths)
-        joined = self._class("org.apache.hadoop.util.StringUtils").join("\0\0", listed)
-        prefix = f"{self}/"
-        return [path.removeprefix(prefix) for path in joined.split("\0\0") if path]
+        in_braces = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{in_braces[1:-1]}".split(f",{str(self).rstrip('/')}/")[1:]
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, without markers and unfinished writes."""
