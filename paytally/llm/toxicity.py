@@ -75,8 +75,8 @@ class FactorizationMachine:
         """Each document's chance of label 1. The sum over pairs takes time linear in the terms."""
         vectors = self.factors[slots] * self.values(slots, sizes)[:, None]
         alone = self.weights[slots] * self.strength[slots] - (vectors**2).sum(axis=1) / 2
-        logits = self.bias + sum_runs(alone, sizes) + (sum_runs(vectors, sizes) ** 2).sum(axis=1) / 2
-        return (1 + np.tanh(logits / 2)) / 2
+        paired = (sum_runs(vectors, sizes) ** 2).sum(axis=1) / 2
+        return np.exp(-np.logaddexp(0, -(self.bias + sum_runs(alone, sizes) + paired)))
 
     def probabilities(self, hashed: pa.Array) -> np.ndarray:
         """The chance of label 1 for each list of distinct term hashes."""
@@ -135,13 +135,14 @@ def _fit(
     return model
 
 
-def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _choose_terms(
+    examples: DataFrame, rows: int, toxic: int, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the model's terms, and their strength.
 
     A term is telling if chance would give its G statistic to only a few of so many terms. Its
     strength is then the size of its log odds ratio.
     """
-    rows, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     counts = settle(
         examples.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
@@ -181,8 +182,8 @@ def train_toxicity_model(
 ) -> FactorizationMachine:
     """Learn from the whole texts of the documents that ``labels`` marks 1 or 0, and nothing else.
 
-    Null labels and null ids teach nothing. An id labelled twice is toxic if either says so, and a
-    repeated document counts each time. Without any example, every text scores about 0.01.
+    Null labels and null ids teach nothing. An id labelled twice is toxic if either says so, and
+    copies of a text with one label count once. Without any example, every text scores about 0.01.
     """
     verdicts = settle(
         labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("label"))
@@ -193,15 +194,20 @@ def train_toxicity_model(
     examples = settle(
         docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
         .join(broadcast_if_small(verdicts), "id")
-        .select("label", F.xxhash64("text").alias("lot"), hashed_terms(F.col("text")).alias("terms"))
+        .withColumns({"lot": F.xxhash64("text"), "terms": hashed_terms(F.col("text"))})
+        .select("lot", "label", "terms")
+        .dropDuplicates(["lot", "label"])
     )
-    hashes, strength = _choose_terms(examples, training)
+    rows, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
+    hashes, strength = _choose_terms(examples, rows, toxic, training)
 
     @F.arrow_udf("array<int>")
     def slots(hashed: pa.Array) -> pa.Array:
         return _slots(hashes, hashed)
 
-    drawn = examples.select("lot", "label", slots("terms").alias("slots"))
+    # Lots are spread evenly, so only twice the rows that are wanted get as far as the final cut.
+    near_first = (F.col("lot") / 2.0**64 + 0.5) * rows < 2 * training.max_rows
+    drawn = examples.where(near_first).select("lot", "label", slots("terms").alias("slots"))
     sample = settle(drawn).orderBy("lot", "label").limit(training.max_rows).toArrow()
     targets = sample["label"].to_numpy().astype(float)
     return _fit(hashes, strength, sample["slots"].combine_chunks(), targets, training)
