@@ -147,7 +147,8 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """From normalised text to ids and back: the space marker, the pieces and byte fallback."""
         # Marked text holds no space, so a text cannot spell out a name that starts with one.
-        names = [f" {text}" if kind in (UNKNOWN, CONTROL) else text for text, _, kind in self.pieces]
+        reserved = (UNKNOWN, CONTROL)
+        names = [f" {text}" if kind in reserved else text for text, _, kind in self.pieces]
         unknown = self.unknown_id
         if self.algorithm == BPE:
             model = models.BPE(

@@ -75,7 +75,7 @@ class PieceCodec:
         self._model, self._safe_cuts = model, model.safe_cuts().ravel()
         self._normaliser, self._tokenizer = model.normaliser(), model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=model.proto)
-        self._original_pieces = SentencePieceProcessor(model_proto=model.proto_for_normalised_text())
+        self._on_parts = SentencePieceProcessor(model_proto=model.proto_for_normalised_text())
         self._encoded = _PartMemory(self._encode_parts)
         self._decoded = _PartMemory(self._decode_parts)
         self._unknown = model.unknown_id
@@ -91,7 +91,7 @@ class PieceCodec:
         texts = _strings(parts)
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        expected = self._original_pieces.encode(texts, num_threads=1)
+        expected = self._on_parts.encode(texts, num_threads=1)
         differs = [ours != theirs for ours, theirs in zip(ids, expected)]
         columns = [pa.array(ids, _IDS), pa.array(differs, pa.bool_())]
         return pa.StructArray.from_arrays(columns, ["ids", "differs"])
@@ -135,7 +135,8 @@ class PieceCodec:
         bounds = offsets(byte_lengths(parts))[offsets(counts)]
         texts = cut_bytes(joined_bytes(parts), bounds).cast(pa.string())
         if self._model.dummy_prefix or self._model.squeeze_spaces:
-            return pc.if_else(pc.starts_with(texts, " "), pc.utf8_replace_slice(texts, 0, 1, ""), texts)
+            unprefixed = pc.utf8_replace_slice(texts, 0, 1, "")
+            return pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
         return texts
 
 
@@ -165,7 +166,8 @@ def encode_pieces(
     """One row per input row with the ``token_ids`` of its whole text, and ``n_tokens``.
 
     ``parity`` tells whether the rebuilt pipeline matched ``sentencepiece`` on the normalised text
-    and on every part of it; where it did not, the ids are those of ``sentencepiece``.
+    and on every part of it; where it did not, the ids are those of ``sentencepiece``. Where a
+    unigram model scores two spellings alike, rounding decides, so a whole text might get the other.
     ``round_trip`` tells whether decoding gives the text back, which normalising may prevent.
     Null and empty texts have no tokens, and no begin or end token is added. Repeated rows and null
     ids are encoded like any other, and an empty table gives an empty result.

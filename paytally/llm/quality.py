@@ -80,9 +80,9 @@ def class_histogram(text: Column) -> Column:
 def word_histogram(all_words: Column, common: Column) -> Column:
     """Occurrences of each common word, then of all other words together."""
 
-    def count(ranks: Column) -> Column:
-        each = F.transform(common, lambda _, n: F.size(ranks) - F.size(F.array_remove(ranks, n + 1)))
-        return F.array_append(each, F.size(all_words) - F.size(ranks))
+    def count(hits: Column) -> Column:
+        each = F.transform(common, lambda _, n: F.size(hits) - F.size(F.array_remove(hits, n + 1)))
+        return F.array_append(each, F.size(all_words) - F.size(hits))
 
     ranks = F.transform(all_words, lambda word: F.array_position(common, word).cast("int"))
     return let(F.array_remove(ranks, 0), count)

@@ -102,8 +102,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(described, ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     base = [rule.kind for rule in BASE_RULES]
     return find_secrets(_documents(spark, data_dir)).select(

@@ -89,9 +89,9 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     signature = ["mask", "wildcard", "variant"]
     with_zero = variants.where(F.col("value") != F.col("variant")).select(*signature)
     with_one = variants.where(F.col("value") == F.col("variant")).select(*signature)
-    return with_zero.join(with_one.hint("shuffle_merge"), signature).select(
-        "mask", F.col("variant").bitwiseXOR(wildcard).alias("value"), F.col("variant").alias("other")
-    )
+    shared = with_zero.join(with_one.hint("shuffle_merge"), signature)
+    smaller = F.col("variant").bitwiseXOR(wildcard)
+    return shared.select("mask", smaller.alias("value"), F.col("variant").alias("other"))
 
 
 def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -105,9 +105,8 @@ def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa
             first_partner = np.repeat(offsets(wide)[:-1], tall * wide)
             left = np.repeat(members.flatten().to_numpy(), partners)
             right = others.flatten().to_numpy()[first_partner + positions_within(partners)]
-            close = (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance) & (
-                left != right
-            )
+            distances = np.bitwise_count((left ^ right).view(np.uint64))
+            close = (distances > 0) & (distances <= max_distance)
             nodes, ends = np.unique(np.append(left[close], right[close]), return_inverse=True)
             hubs = nodes[smallest_reachable(len(nodes), *np.split(ends, 2))]
             yield pa.record_batch({"node": nodes[hubs != nodes], "other": hubs[hubs != nodes]})

@@ -24,14 +24,16 @@ _SYLLABLES = "ka lo mi ne ru sa ti vo ber dan gil hom jur pex wol zin ñu é".sp
 
 
 def prose(random: Random, words: int) -> str:
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(2, 4))) for _ in range(words))
+    lengths = (random.randint(2, 4) for _ in range(words))
+    return " ".join("".join(random.choices(_SYLLABLES, k=length)) for length in lengths)
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and long texts, null and shared ids, and a row that is there twice."""
     random = Random(first_id)
     twice = prose(random, 60)
-    texts = [None, "", " \t\r\n\x0b\x0c", "one", "A\u00a0b\u2003c\x85d \x00 😀 İ ß", prose(random, 30_000)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "one", "A\u00a0b\u2003c\x85d \x00 😀 İ ß"]
+    texts.append(prose(random, 30_000))
     return [
         *enumerate(texts, first_id),
         (None, prose(random, 50)),

@@ -41,8 +41,9 @@ def planted():
     items = [*enumerate(texts), (0, texts[0]), (50, texts[3]), (None, texts[4])]
     items += [(51, None), (52, ""), (53, "too short to count")]
     quotes = [" ".join(text.split()[cut:]) for text in texts for cut in (0, 1, 2, 3, 6, 13, 59, 60)]
-    quotes += [template, "too short to count", texts[6].upper().replace(" ", ",\n"), " ".join(texts)]
-    rows = [(n, f"{prose(random, 30)} {quote} {prose(random, 9)}") for n, quote in enumerate(quotes)]
+    quotes += [template, "too short to count", texts[6].upper().replace(" ", ",\n")]
+    quotes.append(" ".join(texts))
+    rows = list(enumerate(f"{prose(random, 30)} {quote} {prose(random, 9)}" for quote in quotes))
     rows += [rows[0], (None, texts[2]), (500, f"{prose(random, 40_000)} {texts[0]}"), *odd_rows()]
     return rows, items
 
@@ -69,7 +70,8 @@ def test_only_contaminated_rows_are_dropped(spark, planted):
 
 def test_sketches_are_short_and_avoid_shared_shingles(spark):
     rows = [(item, 30, f"{item if n < 10 else 'all'} {n}") for item in range(3) for n in range(30)]
-    sketches = rows_of(sketch_items(frame(spark, "item long, size long, shingle string", rows), 0.8))
+    item_shingles = frame(spark, "item long, size long, shingle string", rows)
+    sketches = rows_of(sketch_items(item_shingles, 0.8))
     assert len(sketches) == len({minhash for minhash, _, _ in sketches}) == 3 * 8
 
 
@@ -81,4 +83,5 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_query_matches_its_sql(spark, data_dir):
-    assert_matches_statement(queries.benchmark_leaks(spark, data_dir), data_dir, sql.BENCHMARK_LEAKS)
+    leaks = queries.benchmark_leaks(spark, data_dir)
+    assert_matches_statement(leaks, data_dir, sql.BENCHMARK_LEAKS)

@@ -92,8 +92,8 @@ def test_states_learn_word_order_that_holds_for_new_text(spark):
     def grammatical():
         return [random.choice(part) for _ in range(20) for part in parts]
 
-    corpus = markov.tokenise_corpus(documents(spark, [(n, " ".join(grammatical())) for n in range(60)]))
-    model = markov.train_markov_model(corpus, iterations=10)
+    docs = documents(spark, [(n, " ".join(grammatical())) for n in range(60)])
+    model = markov.train_markov_model(markov.tokenise_corpus(docs), iterations=10)
     words = grammatical()
     texts = [" ".join(words), " ".join(random.sample(words, len(words)))]
     new = markov.tokenise_corpus(documents(spark, enumerate(texts)))

@@ -15,7 +15,8 @@ from paytally.llm.tables import read_piece_model
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows, frame, rows_of
 
-FRAGMENTS = [*"a b ab c abc the é ▁ \n \t \x00 😀 梦 𒀀 ﬁ Ａ 12 . <s> <unk> <0x41>".split(" "), " ", " " * 17]
+FRAGMENTS = "a b ab c abc the é ▁ \n \t \x00 😀 梦 𒀀 ﬁ Ａ 12 . <s> <unk> <0x41>".split(" ")
+FRAGMENTS += [" ", " " * 17]
 
 
 def field(number: int, value: int | float | bytes) -> bytes:
@@ -38,7 +39,10 @@ def written_model(algorithm: int, byte_fallback: bool, tidy: bool) -> bytes:
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -random.uniform(2, 9), NORMAL) for text in spelt]
-    listed = (field(1, field(1, t.encode()) + field(2, score) + field(3, kind)) for t, score, kind in pieces)
+    listed = (
+        field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
+        for text, score, kind in pieces
+    )
     nfkc = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto() if tidy else b""
     trainer = field(2, field(3, algorithm) + field(35, byte_fallback))
     spaces = field(3, field(3, True) + field(4, tidy) + field(5, True))
@@ -83,6 +87,7 @@ def test_other_kinds_of_model_are_rebuilt(algorithm, byte_fallback, tidy):
 
 
 def test_a_disagreement_is_reported_and_the_original_decides():
+    # One piece is deliberately corrupted for the test.
     model = PieceModel.parse(written_model(BPE, True, False))
     number = [text for text, _, _ in model.pieces].index("fi")
     model.pieces[number] = ("if", *model.pieces[number][1:])
@@ -111,7 +116,8 @@ def test_odd_rows_make_the_round_trip(spark, model, original):
 def test_odd_ids_decode(spark, model, original):
     word, broken_byte = original.encode("word"), original.piece_to_id("<0xC3>")
     lists = [None, [], [1, *word, 2], [*word, None, -1, 99_999], [broken_byte]]
-    decoded = decode_pieces(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), model)
+    encoded = frame(spark, "doc_id long, token_ids array<int>", enumerate(lists))
+    decoded = decode_pieces(encoded, model)
     assert_rows(decoded, enumerate(["", "", "word", "word" + " ⁇ " * 3, "\ufffd"]))
 
 

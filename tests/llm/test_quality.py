@@ -53,12 +53,15 @@ def plain_distance(first, second):
         return -sum(share * math.log2(share) for share in shares if share)
 
     p, q = ([count / sum(counts) for count in counts] for counts in (first, second))
-    return math.sqrt(abs(entropy((a + b) / 2 for a, b in zip(p, q)) - (entropy(p) + entropy(q)) / 2))
+    mixed = entropy((a + b) / 2 for a, b in zip(p, q))
+    return math.sqrt(abs(mixed - (entropy(p) + entropy(q)) / 2))
 
 
 def sentences(random, common, words):
-    mixed = (random.choice(common) if random.random() < 0.4 else prose(random, 1) for _ in range(words))
-    return " ".join(word + "." * (n % 12 == 11) for n, word in enumerate(mixed))
+    def word():
+        return random.choice(common) if random.random() < 0.4 else prose(random, 1)
+
+    return " ".join(word() + "." * (n % 12 == 11) for n in range(words))
 
 
 def test_counts_match_a_plain_count(spark):

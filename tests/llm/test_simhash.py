@@ -1,3 +1,4 @@
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -32,17 +33,18 @@ def groups(nodes, links):
 
 def plain_groups(fingerprints, distance=3):
     distinct = set(fingerprints)
-    close = ((a, b) for a in distinct for b in distinct if ((a ^ b) % 2**64).bit_count() <= distance)
-    return groups(distinct, close)
+    pairs = combinations(distinct, 2)
+    return groups(distinct, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
 
 
 def plain_result(rows):
     marked = [(number, plain_fingerprint(text)) for number, text in rows]
     reach = plain_groups(mark for _, mark in marked)
-    return [
-        (number, mark, min((n for n, m in marked if m in reach[mark] and n is not None), default=None))
-        for number, mark in marked
-    ]
+
+    def first(group):
+        return min((n for n, mark in marked if mark in group and n is not None), default=None)
+
+    return [(number, mark, first(reach[mark])) for number, mark in marked]
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +93,5 @@ def test_empty_table(spark):
 def test_query_matches_brute_force(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"])
     expected = plain_result(list(zip(*table.to_pydict().values())))
-    assert_rows(
-        queries.simhash_groups(spark, data_dir), [(n, f"{m:016x}", first) for n, m, first in expected]
-    )
+    in_hex = [(number, f"{mark:016x}", first) for number, mark, first in expected]
+    assert_rows(queries.simhash_groups(spark, data_dir), in_hex)

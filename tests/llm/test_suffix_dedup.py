@@ -32,7 +32,7 @@ def plainly_removed(rows, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=6, max_size=60).map(bytes), st.integers(1, 6))
+@given(st.lists(st.sampled_from([0, 1, 255]), min_size=6).map(bytes), st.integers(1, 6))
 def test_factors_match_their_definition(data, depth):
     starts = range(len(data) - depth + 1)
     expected = [

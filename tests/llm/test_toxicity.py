@@ -16,7 +16,8 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_tell(spark):
     # Made-up slang: each word is an insult to one invented group and harmless beside the other.
     random = Random(1)
     insults = {("soggy", "elves"), ("rusty", "gnomes")}
-    pairs = [(random.choice(["soggy", "rusty"]), random.choice(["elves", "gnomes"])) for _ in range(900)]
+    slang, groups = ["soggy", "rusty"], ["elves", "gnomes"]
+    pairs = [(random.choice(slang), random.choice(groups)) for _ in range(900)]
     rows = [(n, f"{a} {prose(random, 12)} {b}") for n, (a, b) in enumerate(pairs)]
     verdicts = [(n, int(pair in insults)) for n, pair in enumerate(pairs)]
     docs = documents(spark, rows)
@@ -28,7 +29,8 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_tell(spark):
 def test_odd_rows_and_labels(spark):
     random = Random(2)
     rows = [(n, f"{prose(random, 30)} {'Soggy, fool!' * (n % 5 == 0)}") for n in range(300)]
-    verdicts = [*((n, int(n % 5 == 0)) for n in range(300)), (0, 0), (1, None), (None, 1), (9000, 0)]
+    verdicts = [(n, int(n % 5 == 0)) for n in range(300)]
+    verdicts += [(0, 0), (1, None), (None, 1), (9000, 0)]
     late_insult = (None, f"{prose(random, 30_000)} soggy FOOL")
     docs = documents(spark, [*rows, late_insult, *odd_rows()])
     model = train_toxicity_model(docs, labels_of(spark, verdicts))

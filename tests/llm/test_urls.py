@@ -21,10 +21,12 @@ RULES = [
     ("net", None, "block"),
     ("com", "//", "block"),
 ]
-HOSTS = "org example.org a.EXAMPLE.org badexample.org example.org. x.com É.net org:80 u@x.org".split()
-PATHS = "/ /es /es/ /en/1 /en/12/open/and/a/long/way/down! /en/12/opener /ea /ES/ // /de/x?/fr/ ?/es/ #/"
+HOSTS = "org example.org a.EXAMPLE.org badexample.org example.org. x.com".split()
+HOSTS += ["É.net", "org:80", "u@x.org"]
+PATHS = "/ /es /es/ /en/1 /en/12/open/and/a/long/way/down! /en/12/opener /ea /ES/".split()
+PATHS += ["", "//", "/de/x?/fr/", "?/es/", "#/"]
 URLS = [
-    *(f"https://{host}{path}" for host, path in product(HOSTS, ["", *PATHS.split()])),
+    *(f"https://{host}{path}" for host, path in product(HOSTS, PATHS)),
     *[None, "", "example.org/es/", "://", "://.org/\n/", "a?b=http://x.com/de/", "x://y://z.org/"],
     "http://" + "a." * 2000 + "org" + "/b" * 20_000,
 ]

@@ -60,17 +60,17 @@ def test_pages_come_back_in_chunks_with_running_digests(spark, tmp_path):
         "intact",
     )
     originals = {7: 3, None: 3, 5: 4}
-    assert_rows(
-        described,
-        [
-            (n, "revisit" if n in originals else "response", originals.get(n), len(data), digest(data), True)
-            for n, data in ((n, (html or "").encode()) for n, _, html in pages)
-        ],
-    )
+
+    def expected(number, payload):
+        kind = "revisit" if number in originals else "response"
+        return number, kind, originals.get(number), len(payload), digest(payload), True
+
+    assert_rows(described, [expected(number, (html or "").encode()) for number, _, html in pages])
 
 
 def test_small_payloads_are_stored_again(spark, tmp_path):
-    pages = documents(spark, [(1, "u", "ab"), (2, "v", "ab"), (3, "w", "abc"), (4, "x", "abc")], SCHEMAS["pages"])
+    rows = [(1, "u", "ab"), (2, "v", "ab"), (3, "w", "abc"), (4, "x", "abc")]
+    pages = documents(spark, rows, SCHEMAS["pages"])
     archives = warc.write_archives(pages, str(tmp_path), min_revisit_bytes=3)
     kinds = dict(rows_of(warc.describe_records(warc.read_chunks(archives)), "url", "record_type"))
     assert kinds == {"u": "response", "v": "response", "w": "response", "x": "revisit"}
