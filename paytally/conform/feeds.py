@@ -32,7 +32,8 @@ def _readings(chosen: DataFrame) -> DataFrame:
     )
     bits = sum(spelt_in(label, [form]).cast("int") * 2**n for n, form in enumerate(FEED_FORMS))
     forms = F.when(F.isnotnull("date"), bits).when(strip(label) != "", 0).alias("forms")
-    return records.select("network_id", "record_no", "month_at", "date", forms, *FEED.parse_figures())
+    figures = FEED.parse_figures()
+    return records.select("network_id", "record_no", "month_at", "date", forms, *figures)
 
 
 def feed_rows(feeds: DataFrame) -> DataFrame:

@@ -95,9 +95,10 @@ def test_no_term_is_dropped_however_many_there_are(spark):
 
 def test_stored_banks_take_the_list_then_the_latest_label_then_the_model(spark):
     names = ["Listed", "Labelled", "labelled", " Labelled"]
-    banks = table(spark, "stored_banks", [dict(bank_id=n, bank_name=x) for n, x in enumerate(names)])
+    banks = frame(spark, ddl(INPUTS["stored_banks"]), enumerate(names))
     known = table(spark, "known_banks", [{"bank_name": "Listed", "bank_type": "PSU"}])
-    given = [("Listed", "RRB", 1), ("Labelled ", "SFB", 3), ("Labelled", "RRB", 2), ("Labelled", None, 4)]
+    given = [("Listed", "RRB", 1), ("Labelled ", "SFB", 3), ("Labelled", "RRB", 2)]
+    given.append(("Labelled", None, 4))
     rows = [(n, name, kind, month(f"2024-0{on}")) for n, (name, kind, on) in enumerate(given)]
     labels = frame(spark, ddl(INPUTS["bank_labels"]), rows)
     assert_rows(
