@@ -29,7 +29,9 @@ WARC_ROUND_TRIP = """
                ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, place, 5))::INTEGER]
                 FOR place IN range(1, 160, 5)], '') AS payload_digest,
            if(page_id = first_id, 'response', 'revisit') AS record_type,
-           nullif(first_id, page_id) AS refers_to
+           nullif(first_id, page_id) AS refers_to,
+           if(page_id = first_id, greatest(payload_bytes - 1, 0) // 65536, 0) + 1 AS n_chunks,
+           true AS intact
     FROM payloads
 """
 

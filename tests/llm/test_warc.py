@@ -132,5 +132,5 @@ def test_empty_table_writes_no_archive(spark, tmp_path):
 
 
 def test_query_matches_its_sql(spark, data_dir):
-    records = queries.warc_round_trip(spark, data_dir).where("intact").drop("n_chunks", "intact")
+    records = queries.warc_round_trip(spark, data_dir)
     assert_matches_statement(records, data_dir, sql.WARC_ROUND_TRIP)
