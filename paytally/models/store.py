@@ -27,11 +27,16 @@ def new_model_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def save_figures(spark: SparkSession, path: str, held_out: Mapping) -> None:
+    """Keep what a model reached on held-out rows in its folder."""
+    Folder(spark, path).write_note(_HELD_OUT_NOTE, json.dumps(held_out))
+    log.info("saved %s; on held-out rows: %s", path, held_out)
+
+
 def save_model(spark: SparkSession, model: MLWritable, path: str, held_out: Mapping) -> None:
     """Save a model and its held-out figures in a folder that does not exist yet."""
     model.save(path)
-    Folder(spark, path).write_note(_HELD_OUT_NOTE, json.dumps(held_out))
-    log.info("saved the model to %s; on held-out rows: %s", path, held_out)
+    save_figures(spark, path, held_out)
 
 
 def held_out_figures(spark: SparkSession, path: str) -> dict | None:

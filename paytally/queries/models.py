@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.conform.deliveries import bank_rows, monthly_series
 from paytally.models import bank_type, breach, forecast, segments
-from paytally.models.store import held_out_figures, new_model_path
+from paytally.models.store import held_out_figures, new_model_path, save_figures
 from paytally.sources.tables import read_table
 from paytally.storage.scratch import scratch_folder, stage
 from paytally.storage.tables import Table
 
-log = logging.getLogger(__name__)
-
 LEARN_BEFORE = date(2025, 1, 1)
 
 
@@ -26,7 +23,8 @@ def _volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's three latest volumes, forecast from the months before them."""
     results = stage(forecast.backtest(_volumes(spark, data_dir)))
-    log.info("held-out median relative errors: %s", forecast.backtest_errors(results))
+    errors = {"median_relative_errors": forecast.backtest_errors(results)}
+    save_figures(spark, new_model_path(spark, "volume-forecast"), errors)
     return results
 
 

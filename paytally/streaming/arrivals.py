@@ -9,7 +9,7 @@ from paytally.functions.calendar import month_index, utc_day
 from paytally.storage.scratch import stage
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
-from paytally.streaming.job import TableBackedJob
+from paytally.streaming.job import StreamJob
 
 # January's figures are late from the first of March.
 LATE_AFTER_MONTHS = 2
@@ -61,7 +61,7 @@ def daily_counts(ledger: DataFrame) -> DataFrame:
     )
 
 
-class ArrivalMonitor(TableBackedJob):
+class ArrivalMonitor(StreamJob):
     """Keeps exact daily counts of a stream of ``bank_quality`` rows, in whatever order it comes."""
 
     name = "arrivals"

@@ -29,7 +29,7 @@ from paytally.sources.files import list_files, open_files
 from paytally.sources.workbooks import decode_workbooks, has_role
 from paytally.storage.scratch import stage
 from paytally.storage.tables import Table, TableSpec
-from paytally.streaming.job import TableBackedJob
+from paytally.streaming.job import StreamJob
 
 STREAMED_BANKS = BANK_PERFORMANCE.with_columns(row_id="bigint")
 STREAMED_MONTHS = MONTHLY.with_columns(path="string")
@@ -41,7 +41,7 @@ HANDLED_FILES = TableSpec(
 )
 
 
-class BankIngest(TableBackedJob):
+class BankIngest(StreamJob):
     """Loads a stream of ``bank_quality`` rows into the bank table."""
 
     name = "banks"
@@ -57,7 +57,7 @@ class BankIngest(TableBackedJob):
         return self.banks.read().select(*QUALITY_KEY, "row_id", *QUALITY_FIGURES)
 
 
-class WorkbookIngest(TableBackedJob):
+class WorkbookIngest(StreamJob):
     """Loads the months of yearly workbooks as they land in the folders under ``input_root``.
 
     The job takes no input stream. Each trigger lists the folders and opens only the files that

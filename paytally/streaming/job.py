@@ -8,12 +8,17 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paytally.session import temporary_settings
 from paytally.storage.scratch import temporary_stages
 
 
 class StreamJob(ABC):
-    """A job whose tables and progress lie under ``root``, from where a new instance resumes."""
+    """A job whose tables and progress lie under ``root``, from where a new instance resumes.
+
+    Its memory is its own tables rather than Spark's state store. Figures come up to years late, so
+    no watermark could ever free their state. A table holds it at no extra cost, and a batch reads
+    only the periods that it mentions. Spark delivers a batch again after a failure, so
+    :meth:`apply` must change nothing the second time.
+    """
 
     name: ClassVar[str]
 
@@ -22,16 +27,16 @@ class StreamJob(ABC):
         self.root = root
 
     @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's table as it stands."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch."""
 
     @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's work on its input streams."""
+    def result(self) -> DataFrame:
+        """The job's table as it stands."""
 
-    def settings(self) -> dict[str, object]:
-        """Spark settings for this job's query alone."""
-        return {}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on its input. A job with no stream, or with two, makes one first."""
+        return stream.writeStream.foreachBatch(temporary_stages()(self.apply))
 
     def start(self, *streams: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, taking what has arrived at the given interval."""
@@ -46,21 +51,4 @@ class StreamJob(ABC):
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
         progress = f"{self.root}/_progress/{self.name}"
         writer = self.writer(*streams).option("checkpointLocation", progress)
-        with temporary_settings(self.spark, self.settings()):
-            return writer.trigger(**trigger).start()
-
-
-class TableBackedJob(StreamJob):
-    """A job whose memory is its own tables rather than Spark's state store.
-
-    Figures come up to years late, so no watermark could ever free their state. A table holds it
-    at no extra cost, and a batch reads only the periods that it mentions. Spark delivers a batch
-    again after a failure, so :meth:`apply` must change nothing the second time.
-    """
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(temporary_stages()(self.apply))
+        return writer.trigger(**trigger).start()

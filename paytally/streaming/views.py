@@ -20,7 +20,7 @@ from paytally.schemas import ARRIVAL_ORDER, ISSUE_KEY, MEMBER_KEY, MONTH_KEY, QU
 from paytally.storage.scratch import stage
 from paytally.storage.snapshots import SnapshotTable
 from paytally.storage.tables import Table, TableSpec
-from paytally.streaming.job import TableBackedJob
+from paytally.streaming.job import StreamJob
 
 FY_SUMMARY = TableSpec(
     "fy_summary",
@@ -76,7 +76,7 @@ def _merged(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataF
     return stored_first(of_networks_in(nearby, arrivals), arrivals, key)
 
 
-class LiveFySummary(TableBackedJob):
+class LiveFySummary(StreamJob):
     """Keeps the fiscal-year summary of a stream of ``monthly_figures``."""
 
     name = "fy-summary"
@@ -98,7 +98,7 @@ class LiveFySummary(TableBackedJob):
         return self.summary.read()
 
 
-class LiveGrowth(TableBackedJob):
+class LiveGrowth(StreamJob):
     """Keeps the growth rates of a stream of ``monthly_figures``."""
 
     name = "growth"
@@ -120,7 +120,7 @@ class LiveGrowth(TableBackedJob):
         return self.growth.read().drop("fy_num")
 
 
-class LiveMarketShare(TableBackedJob):
+class LiveMarketShare(StreamJob):
     """Keeps each network's latest bank ranking from a stream of ``bank_quality`` rows.
 
     The latest month only moves forward, so the ranking itself is all that must be remembered.
