@@ -30,7 +30,7 @@ from paytally.llm.batches import (
     sum_runs,
 )
 from paytally.llm.columns import text_of
-from paytally.llm.staging import settle
+from paytally.llm.staging import broadcast_object, settle
 
 # No word can be spelt like this once A-Z are lowered.
 END = "END"
@@ -188,7 +188,7 @@ def expected_counts(corpus: DataFrame, chain: Chain) -> np.ndarray:
     states = len(chain.initial)
     shape = (1 + states + len(chain.emission), states)
     columns = [f"state_{n}" for n in range(states)]
-    shared = corpus.sparkSession.sparkContext.broadcast(chain)
+    shared = broadcast_object(corpus.sparkSession, chain)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
@@ -270,7 +270,7 @@ def score_corpus(corpus: DataFrame, model: MarkovModel, id_col: str = "doc_id")
         .join(model.vocabulary, "word")
         .drop("word")
     )
-    shared = corpus.sparkSession.sparkContext.broadcast(model.chain)
+    shared = broadcast_object(corpus.sparkSession, model.chain)
     all_mass = model.tokens + model.distinct_words + 1
     rare_mass = model.rare_tokens + model.distinct_words - len(model.chain.common) + 1
 

@@ -29,6 +29,7 @@ from paytally.llm.batches import (
 )
 from paytally.llm.columns import text_of
 from paytally.llm.piece_model import BYTE, CONTROL, MARKER, PieceModel
+from paytally.llm.staging import broadcast_object
 
 THREADS = 2
 
@@ -172,7 +173,7 @@ def encode_pieces(
     Null and empty texts have no tokens, and no begin or end token is added. Repeated rows and null
     ids are encoded like any other, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_WorkerCodec(model.proto, threads))
+    shared = broadcast_object(docs.sparkSession, _WorkerCodec(model.proto, threads))
 
     def encode_some(texts: pa.Array) -> pa.Array:
         codec = shared.value.get()
@@ -205,7 +206,7 @@ def decode_pieces(
     A null or empty list gives an empty text. Control tokens spell nothing, null ids and ids outside
     the vocabulary are the unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(_WorkerCodec(model.proto, threads))
+    shared = broadcast_object(encoded.sparkSession, _WorkerCodec(model.proto, threads))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

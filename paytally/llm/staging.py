@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,13 @@ def settle_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFram
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast, if it is short enough."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, so that executors need no installed copy."""
+
+    class WithItsClass:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithItsClass())

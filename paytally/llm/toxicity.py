@@ -22,7 +22,7 @@ from paytally.llm.batches import (
     sum_runs,
 )
 from paytally.llm.columns import let, terms, text_of
-from paytally.llm.staging import broadcast_if_small, settle
+from paytally.llm.staging import broadcast_if_small, broadcast_object, settle
 from paytally.storage.scratch import temporary_stages
 
 THRESHOLD = 0.3
@@ -214,7 +214,7 @@ def train_toxicity_model(
 
 
 def _toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_object(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def chance(hashed: pa.Array) -> pa.Array:

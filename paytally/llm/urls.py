@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.columns import text_of
-from paytally.llm.staging import settle
+from paytally.llm.staging import broadcast_object, settle
 
 VERDICTS = ("allow", "block")
 MAX_TRIE_BYTES = 16 << 20
@@ -67,7 +67,7 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _match_in_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    trie = urls.sparkSession.sparkContext.broadcast(RuleTrie(rules.collect()))
+    trie = broadcast_object(urls.sparkSession, RuleTrie(rules.collect()))
     found = pa.struct([("verdict", pa.string()), ("rule", pa.string())])
 
     @F.arrow_udf("verdict string, rule string")
