@@ -8,6 +8,7 @@ the table of languages is too large for Spark to broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,8 +22,8 @@ SYMBOLS = "#*$%&|<>"
 
 # A character belongs to the first class that fits; what fits none forms a last class.
 CHARACTER_CLASSES = {
-    "lower case or caseless": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "white space": BLANKS,
+    "lower case or caseless": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "upper case": r"\p{L}",
     "digit": r"\p{N}",
     "symbol": SYMBOLS + r"\p{S}",
@@ -64,28 +65,40 @@ def jensen_shannon(counts: Column, other_counts: Column) -> Column:
 
 
 def class_histogram(text: Column) -> Column:
-    """Characters per class. Each class is counted in the little that the earlier ones leave."""
+    """Characters per class. Each class is counted in what the earlier ones leave."""
 
-    def peel(rest: Column, classes: list[str]) -> Column:
-        if not classes:
+    def peel(rest: Column, removals: list[Callable[[Column], Column]]) -> Column:
+        if not removals:
             return F.array(F.length(rest))
         return let(
-            F.regexp_replace(rest, f"[{classes[0]}]+", ""),
-            lambda less: F.array_prepend(peel(less, classes[1:]), F.length(rest) - F.length(less)),
+            removals[0](rest),
+            lambda less: F.array_prepend(peel(less, removals[1:]), F.length(rest) - F.length(less)),
         )
 
-    return peel(text, list(CHARACTER_CLASSES.values()))
+    def without(members: str) -> Callable[[Column], Column]:
+        return lambda rest: F.regexp_replace(rest, f"[{members}]+", "")
+
+    def by_class(n: Column) -> Column:
+        return F.concat(F.array(n[0] + n[2], n[1] + n[3]), F.slice(n, 5, F.size(n)))
+
+    # Spaces and a-z are most of the first two classes and of the text, and quick to take out.
+    bulk = [lambda rest: F.replace(rest, F.lit(" ")), without("a-z")]
+    return let(peel(text, [*bulk, *map(without, CHARACTER_CLASSES.values())]), by_class)
 
 
 def word_histogram(all_words: Column, common: Column) -> Column:
     """Occurrences of each common word, then of all other words together."""
 
+    def ranks(longest: Column) -> Column:
+        short = F.filter(all_words, lambda word: F.octet_length(word) <= longest)
+        return F.transform(short, lambda word: F.array_position(common, word).cast("int"))
+
     def count(hits: Column) -> Column:
         each = F.transform(common, lambda _, n: F.size(hits) - F.size(F.array_remove(hits, n + 1)))
         return F.array_append(each, F.size(all_words) - F.size(hits))
 
-    ranks = F.transform(all_words, lambda word: F.array_position(common, word).cast("int"))
-    return let(F.array_remove(ranks, 0), count)
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    return let(F.array_remove(let(longest, ranks), 0), count)
 
 
 def _repeated_lines(text: Column) -> Column:
