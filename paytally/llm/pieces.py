@@ -8,7 +8,7 @@ the texts together. That leaves time to give every part to ``sentencepiece`` too
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -175,23 +175,27 @@ def encode_pieces(
     """
     shared = broadcast_object(docs.sparkSession, _WorkerCodec(model.proto, threads))
 
-    def encode_some(texts: pa.Array) -> pa.Array:
-        codec = shared.value.get()
-        ids, parity = codec.encode(texts)
-        columns = [ids, pa.array(parity), pc.equal(codec.decode(ids), texts)]
-        return pa.StructArray.from_arrays(columns, ["token_ids", "parity", "round_trip"])
-
-    @F.arrow_udf("token_ids array<int>, parity boolean, round_trip boolean")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = bounded_slices(byte_lengths(texts), _BYTES_AT_ONCE)
-        return pa.concat_arrays([encode_some(texts[part]) for part in parts])
-
-    encoded = docs.select(F.col(id_col).alias("id"), encode(text_of(text_col)).alias("result"))
-    return encoded.select(
-        F.col("id").alias(id_col),
-        F.size("result.token_ids").cast("long").alias("n_tokens"),
-        "result.*",
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in bounded_slices(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
+                codec, texts = shared.value.get(), batch["text"][rows]
+                ids, parity = codec.encode(texts)
+                yield pa.record_batch(
+                    {
+                        "id": batch["id"][rows],
+                        "n_tokens": list_lengths(ids).astype(np.int64),
+                        "token_ids": ids,
+                        "parity": parity,
+                        "round_trip": pc.equal(codec.decode(ids), texts),
+                    }
+                )
+
+    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    schema = (
+        f"id {rows.schema['id'].dataType.simpleString()}, "
+        "n_tokens long, token_ids array<int>, parity boolean, round_trip boolean"
     )
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(
