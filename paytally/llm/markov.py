@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,17 @@ from paytally.llm.batches import (
 )
 from paytally.llm.columns import text_of
 from paytally.llm.staging import broadcast_object, settle
+from paytally.session import temporary_settings
+from paytally.storage.scratch import temporary_stages
 
 # No word can be spelt like this once A-Z are lowered.
 END = "END"
 BLOCK_BYTES = 8 << 20
 
 _PRIOR_WEIGHT = 0.05
+_HASH_SMALL_PARTITIONS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+# A block's words are distinct, so a Parquet dictionary would be built in vain.
+_PLAIN_PAGES = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": 1}
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,10 @@ class Chain:
     transition: np.ndarray
     emission: np.ndarray
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.common))
+
     def symbols(self, words: pa.Array) -> np.ndarray:
         return pc.index_in(words, self.common).fill_null(len(self.common)).to_numpy()
 
@@ -66,53 +76,49 @@ class MarkovModel:
     rare_tokens: int
 
 
-class _Lattice:
-    """The sequences of a block side by side, so that one step advances all that are still running.
+def _side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lay sequences, longest first, out by step, so that one operation advances all of them.
 
-    Sequences come longest first. Column ``place[n]`` belongs to the block's token n.
+    Returns how many are running at each step, and the new place of each token.
     """
+    running = np.searchsorted(-lengths, -np.arange(lengths[0]))
+    sequences = np.repeat(np.arange(len(lengths)), lengths)
+    return running, offsets(running)[positions_within(lengths)] + sequences
+
+
+def _forward(
+    chain: Chain, symbols: np.ndarray, running: np.ndarray, precision: type
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each step, the beliefs about its tokens' states, and each token's chance given its past.
 
-    def __init__(self, chain: Chain, symbols: np.ndarray, lengths: np.ndarray):
-        running = np.searchsorted(-lengths, -np.arange(lengths[0]))
-        bounds = offsets(running)
-        self.chain, self.emission = chain, chain.emission.T.copy()
-        self.steps = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
-        self.place = bounds[positions_within(lengths)] + np.repeat(np.arange(len(lengths)), lengths)
-        self.symbols = np.empty(len(symbols), np.intp)
-        self.symbols[self.place] = symbols
-
-    def forward(self, beliefs: np.ndarray | None = None) -> np.ndarray:
-        """Each token's probability given those before it. Fills in ``beliefs`` about its state."""
-        scales, expected = np.empty(len(self.symbols)), self.chain.initial[:, None]
-        onward, ones = self.chain.transition.T.copy(), np.ones(len(expected))
-        for step in self.steps:
-            belief = self.emission.take(self.symbols[step], axis=1)
-            belief *= expected[:, : belief.shape[1]]
-            scales[step] = scale = ones.dot(belief)
-            belief /= scale
-            if beliefs is not None:
-                beliefs[:, step] = belief
-            expected = onward.dot(belief)
-        return scales
-
-    def expected_counts(self) -> np.ndarray:
-        """Expected starts, transitions and emissions, stacked in that order, a column per state."""
-        transition = self.chain.transition
-        beliefs = np.empty((len(transition), len(self.symbols)))
-        scales = self.forward(beliefs)
-        moves, ahead = np.zeros_like(transition), beliefs[:, :0]
-        for step in reversed(self.steps):
-            going_on = ahead.shape[1]
-            continuing = beliefs[:, step.start : step.start + going_on]
-            moves += continuing.dot(ahead.T)
-            backward = transition.dot(ahead)
-            continuing *= backward
-            ahead = self.emission.take(self.symbols[step], axis=1)
-            ahead /= scales[step]
-            ahead[:, :going_on] *= backward
-        emitted = [np.bincount(self.symbols, state, self.emission.shape[1]) for state in beliefs]
-        started = beliefs[:, self.steps[0]].sum(axis=1)
-        return np.vstack([started, moves * transition, np.transpose(emitted)])
+    Beliefs are scaled to sum to one, so that no length of text makes them underflow.
+    """
+    emission = np.array(chain.emission.T, precision, order="C")
+    onward = np.array(chain.transition.T, precision, order="C")
+    expected, ones = chain.initial.astype(precision)[:, None], np.ones(len(onward), precision)
+    for start, end in pairwise(offsets(running).tolist()):
+        # No symbol is out of range; this mode only spares the checks.
+        beliefs = emission.take(symbols[start:end], axis=1, mode="clip")
+        beliefs *= expected[:, : end - start]
+        chances = ones.dot(beliefs)
+        beliefs /= chances
+        expected = onward.dot(beliefs)
+        yield beliefs, chances
+
+
+def _count_block(chain: Chain, symbols: np.ndarray, running: np.ndarray) -> np.ndarray:
+    """Expected starts, transitions and emissions, stacked in that order, a column per state."""
+    steps = [beliefs for beliefs, _ in _forward(chain, symbols, running, np.float32)]
+    transition, moves = chain.transition.astype(np.float32), np.zeros_like(chain.transition)
+    onward = transition.T.copy()
+    # Going backward, each step's beliefs are revised by how the next turned out against them.
+    for later, earlier in pairwise(reversed(steps)):
+        continuing = earlier[:, : later.shape[1]]
+        surprise = later / onward.dot(continuing)
+        moves += continuing.dot(surprise.T)
+        continuing *= transition.dot(surprise)
+    emitted = [np.bincount(symbols, state, len(chain.emission)) for state in np.hstack(steps)]
+    return np.vstack([steps[0].sum(axis=1), moves * chain.transition, np.transpose(emitted)])
 
 
 def _encode(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -176,34 +182,51 @@ def tokenise_corpus(
         "lengths array<int>, words array<string>, uses array<long>, slots binary"
     )
     blocks = rows.mapInArrow(partial(_encode, block_bytes=block_bytes), schema)
-    return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
+    with temporary_settings(docs.sparkSession, _PLAIN_PAGES):
+        return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _shares(counts: np.ndarray, axis: int = 0) -> np.ndarray:
     return counts / counts.sum(axis=axis, keepdims=True)
 
 
-def expected_counts(corpus: DataFrame, chain: Chain) -> np.ndarray:
+def training_steps(corpus: DataFrame, chain: Chain) -> DataFrame:
+    """Store what every training pass reads: each block's training symbols, laid out by step."""
+    shared = broadcast_object(corpus.sparkSession, chain)
+
+    def lay_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slots, block in _blocks(batches):
+            lengths = block["lengths"].to_numpy()
+            learnt = ~block["held_out"].to_numpy(zero_copy_only=False)
+            if learnt.any():
+                running, places = _side_by_side(lengths[learnt])
+                of_slot = shared.value.symbols(block["words"])
+                symbols = np.empty(len(places), shared.value.symbol_type)
+                symbols[places] = of_slot[slots[learnt.repeat(lengths)]]
+                cells = {"symbols": symbols, "running": running.astype("<i4")}
+                yield pa.record_batch({name: [cell.tobytes()] for name, cell in cells.items()})
+
+    blocks = corpus.select("slots", "words", "lengths", "held_out")
+    return settle(blocks.mapInArrow(lay_out, "symbols binary, running binary"))
+
+
+def expected_counts(steps: DataFrame, chain: Chain) -> np.ndarray:
     """The expectation step: each task sums over its blocks, and Spark sums over the tasks."""
     states = len(chain.initial)
     shape = (1 + states + len(chain.emission), states)
     columns = [f"state_{n}" for n in range(states)]
-    shared = broadcast_object(corpus.sparkSession, chain)
+    shared = broadcast_object(steps.sparkSession, chain)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
-        for slots, block in _blocks(batches):
-            lengths = block["lengths"].to_numpy()
-            learnt = ~block["held_out"].to_numpy(zero_copy_only=False)
-            if learnt.any():
-                symbols = shared.value.symbols(block["words"])[slots[np.repeat(learnt, lengths)]]
-                counts += _Lattice(shared.value, symbols, lengths[learnt]).expected_counts()
+        for symbols, running in (block for batch in batches for block in zip(*batch.columns)):
+            laid_out = np.frombuffer(symbols.as_buffer(), shared.value.symbol_type).astype(np.intp)
+            counts += _count_block(shared.value, laid_out, np.frombuffer(running.as_py(), "<i4"))
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([rows, *counts[rows].T], ["row", *columns])
 
     summed = (
-        corpus.select("slots", "words", "lengths", "held_out")
-        .mapInArrow(count, ", ".join(["row long", *(f"{name} double" for name in columns)]))
+        steps.mapInArrow(count, ", ".join(["row long", *(f"{name} double" for name in columns)]))
         .groupBy("row")
         .agg(*(F.sum(name).alias(name) for name in columns))
         .toArrow()
@@ -246,15 +269,17 @@ def train_markov_model(
         _shares(1 + random.exponential(size=(states, states)), axis=1),
         _shares(frequencies * random.exponential(size=(len(frequencies), states)) ** 2),
     )
-    for _ in range(iterations if tokens else 0):
-        started, moved, emitted = np.split(expected_counts(corpus, chain), [1, 1 + states])
-        emission = (1 - _PRIOR_WEIGHT) * _shares(emitted + frequencies)
-        chain = Chain(
-            common,
-            _shares(started[0] + 1 / states),
-            _shares(moved + 1 / states, axis=1),
-            emission + _PRIOR_WEIGHT * frequencies,
-        )
+    with temporary_stages():
+        steps = training_steps(corpus, chain)
+        for _ in range(iterations if tokens else 0):
+            started, moved, emitted = np.split(expected_counts(steps, chain), [1, 1 + states])
+            emission = (1 - _PRIOR_WEIGHT) * _shares(emitted + frequencies)
+            chain = Chain(
+                common,
+                _shares(started[0] + 1 / states),
+                _shares(moved + 1 / states, axis=1),
+                emission + _PRIOR_WEIGHT * frequencies,
+            )
     return MarkovModel(chain, vocabulary, tokens, distinct, rare_tokens)
 
 
@@ -265,11 +290,9 @@ def score_corpus(corpus: DataFrame, model: MarkovModel, id_col: str = "doc_id")
     one unknown word. ``base_score`` is the same under add-one word frequencies alone, and
     ``n_known`` counts the tokens seen in training. An empty corpus gives an empty result.
     """
-    known = settle(
-        corpus.select("block", F.posexplode("words").alias("slot", "word"))
-        .join(model.vocabulary, "word")
-        .drop("word")
-    )
+    entries = corpus.select("block", F.posexplode("words").alias("slot", "word"))
+    with temporary_settings(corpus.sparkSession, _HASH_SMALL_PARTITIONS):
+        known = settle(entries.join(model.vocabulary, "word").drop("word"))
     shared = broadcast_object(corpus.sparkSession, model.chain)
     all_mass = model.tokens + model.distinct_words + 1
     rare_mass = model.rare_tokens + model.distinct_words - len(model.chain.common) + 1
@@ -280,8 +303,11 @@ def score_corpus(corpus: DataFrame, model: MarkovModel, id_col: str = "doc_id")
         uses = np.zeros(len(symbols))
         uses[counted["slot"].to_numpy()] = counted["uses"].to_numpy()
         within_symbol = np.where(symbols == len(chain.common), (uses + 1) / rare_mass, 1)
-        lattice = _Lattice(chain, symbols[slots], lengths)
-        chances = lattice.forward()[lattice.place] * within_symbol[slots]
+        running, places = _side_by_side(lengths)
+        laid_out = np.empty(len(slots), np.intp)
+        laid_out[places] = symbols[slots]
+        by_step = [chances for _, chances in _forward(chain, laid_out, running, np.float64)]
+        chances = np.concatenate(by_step)[places] * within_symbol[slots]
         return pa.table(
             {
                 "id": block["ids"],

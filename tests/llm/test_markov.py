@@ -44,7 +44,8 @@ def test_expected_counts_match_a_sum_over_all_paths(spark):
 
     docs = documents(spark, [*enumerate(texts), (99, "a a a b")])
     corpus = markov.tokenise_corpus(docs, F.col("doc_id") == 99, block_bytes=25)
-    assert markov.expected_counts(corpus, chain) == pytest.approx(expected)
+    steps = markov.training_steps(corpus, chain)
+    assert markov.expected_counts(steps, chain) == pytest.approx(expected)
 
 
 def test_scores_match_plain_counts_and_an_unscaled_recursion(spark):
