@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from paytally.llm.columns import let
 from paytally.llm.staging import settle
+from paytally.sources.files import open_location
 from paytally.storage.folders import Folder
 
 CHUNK_BYTES = 64 << 10
@@ -62,7 +63,7 @@ def _base32(sha1: bytes) -> str:
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, ":/@"))
+    return open_location(f"file:{location}" if location.startswith("/") else location)
 
 
 def _head(first_line: str, fields: dict[str, object]) -> bytes:
@@ -93,10 +94,23 @@ def _record_head(record: dict, date: str) -> bytes:
     return _head("WARC/1.1", fields) + http
 
 
+def _compress_records(chunks: Iterable[tuple], archive: BinaryIO, date: str, level: int) -> int:
+    """Write each record as a gzip member of its own, chunk by chunk, and count the records."""
+    records = 0
+    for record, data, is_last in chunks:
+        if record:
+            member, records = zlib.compressobj(level, wbits=31), records + 1
+            archive.write(member.compress(_record_head(record, date)))
+        archive.write(member.compress(data.as_py()))
+        if is_last:
+            archive.write(member.compress(_RECORD_END) + member.flush())
+    return records
+
+
 def _write_archive(
     batches: Iterable[pa.RecordBatch], prefix: str, date: str, level: int
 ) -> Iterator[pa.RecordBatch]:
-    """Stream a task's chunks into one archive, each record a gzip member of its own.
+    """Stream a task's chunks into one archive.
 
     The file gets its name only when whole, and every attempt at a task gives it the same name.
     """
@@ -109,15 +123,9 @@ def _write_archive(
         return
     location = f"{prefix}-{TaskContext.get().partitionId():05d}.warc.gz"
     files, path = _locate(location)
-    draft, records = f"{path}.{uuid.uuid4().hex}.open", 0
+    draft = f"{path}.{uuid.uuid4().hex}.open"
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
-        for record, data, is_last in chain([first], chunks):
-            if record:
-                member, records = zlib.compressobj(level, wbits=31), records + 1
-                archive.write(member.compress(_record_head(record, date)))
-            archive.write(member.compress(data.as_py()))
-            if is_last:
-                archive.write(member.compress(_RECORD_END) + member.flush())
+        records = _compress_records(chain([first], chunks), archive, date, level)
     files.move(draft, path)
     yield pa.record_batch({"archive": [location], "records": [records]})
 

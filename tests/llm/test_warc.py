@@ -4,6 +4,8 @@ import hashlib
 import tracemalloc
 from random import Random
 
+from pyspark import TaskContext
+
 from paytally.llm import queries, sql, warc
 from paytally.llm.tables import SCHEMAS
 from tests.llm.corpus import assert_matches_statement, documents, prose
@@ -76,6 +78,22 @@ def test_small_payloads_are_stored_again(spark, tmp_path):
     assert kinds == {"u": "response", "v": "response", "w": "response", "x": "revisit"}
 
 
+def test_a_task_that_fails_after_writing_doubles_no_record(spark, tmp_path, monkeypatch):
+    write = warc._write_archive
+
+    def fail_once(batches, **options):
+        yield from write(batches, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(warc, "_write_archive", fail_once)
+    pages = documents(spark, [(n, "u", f"page {n}") for n in range(30)], SCHEMAS["pages"])
+    archives = rows_of(warc.write_archives(pages, str(tmp_path)))
+    on_disk = [list(warc.archive_chunks(str(file), 100)) for file in tmp_path.iterdir()]
+    assert sorted(map(len, on_disk)) == sorted(records for _, records in archives)
+    assert sum(map(len, on_disk)) == 30
+
+
 def test_other_writers_archives_and_damage(spark, tmp_path):
     # Archives made up for the test, some of them damaged on purpose.
     note = record(b"plain\r\n\r\ntext", "warc-type: resource", "WARC-Target-URI: file:a", "\tb")
