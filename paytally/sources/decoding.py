@@ -25,28 +25,29 @@ def decode_files(
     A file on which ``decode`` fails gives only the row ``damaged``. Filter the files first:
     Spark pushes no filter through a decoder.
     """
-    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(ddl(columns))])
-    arrow_schema = to_arrow_schema(schema)
+    decoded = StructType.fromDDL(ddl(columns))
+    schema = StructType([*files.drop("content").schema, *decoded])
+    decoded_schema, arrow_schema = to_arrow_schema(decoded), to_arrow_schema(schema)
 
-    def all_or_nothing(content: bytes) -> list[tuple]:
+    def packed(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=decoded_schema)
+
+    def all_or_nothing(content: bytes) -> list[pa.RecordBatch]:
         try:
-            return list(decode(content))
+            return list(packed(iter(decode(content))))
         except MemoryError:
             raise
         except Exception:
             # Damage surfaces as archive, syntax, lookup or number errors, even on the last row.
-            return [damaged]
+            return list(packed(iter([damaged])))
 
     def decode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = (
-                (file_no, *row)
-                for file_no, content in enumerate(batch["content"])
-                for row in all_or_nothing(content.as_py())
-            )
-            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                file_nos, *decoded = map(list, zip(*chunk))
-                described = batch.drop_columns("content").take(file_nos)
-                yield pa.record_batch([*described.columns, *decoded], schema=arrow_schema)
+            described = batch.drop_columns("content")
+            for file_no, content in enumerate(batch["content"]):
+                for rows in all_or_nothing(content.as_py()):
+                    file = described.take([file_no] * len(rows))
+                    yield pa.record_batch([*file.columns, *rows.columns], schema=arrow_schema)
 
     return files.mapInArrow(decode_partition, schema)
