@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -173,16 +174,16 @@ class Table:
         Among rows with one key the first in ``order`` wins. Without it, keys must be unique.
         """
         if self.folder.has_data():
-            return self._top_up(self._winners(rows, order)).inserted
+            return self._top_up(rows, order).inserted
         return self.append(self._winners(rows, order))
 
     def offer(self, rows: DataFrame, order: Sequence[str] = ()) -> InsertCounts:
         """:meth:`insert_absent`, but also count the rows that were offered."""
-        winners = self._winners(rows, order)
         if self.folder.has_data():
-            counts = self._top_up(winners)
+            counts = self._top_up(rows, order)
         else:
-            counts = InsertCounts(*together(self.spark, rows.count, lambda: self.append(winners)))
+            fill = partial(self.append, self._winners(rows, order))
+            counts = InsertCounts(*together(self.spark, rows.count, fill))
         log.info("%s: %d rows offered, %d inserted", self.spec.name, *counts)
         return counts
 
@@ -208,25 +209,26 @@ class Table:
         greatest = stored.agg(F.max(self.spec.id_column)).first()[0]
         return 1 if greatest is None else greatest + 1
 
+    def _needed(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        return rows.select(*(name for name in rows.columns if name in (*self.spec.columns, *order)))
+
     def _winners(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """One row per key, with the number of ``offers`` that it stands for."""
-        rows = rows.select(*(name for name in rows.columns if name in (*self.spec.columns, *order)))
-        if order:
-            return first_per_key(rows, self.spec.key, order, offers=F.count("*"))
-        return rows.withColumn("offers", F.lit(1))
+        rows = self._needed(rows, order)
+        return first_per_key(rows, self.spec.key, order) if order else rows
 
     @temporary_stages()
-    def _top_up(self, winners: DataFrame) -> InsertCounts:
+    def _top_up(self, rows: DataFrame, order: Sequence[str]) -> InsertCounts:
         """One pass computes the batch, its size and its periods. The rest follows that size."""
         spec, seen = self.spec, Observation()
-        batch = stage(winners.observe(seen, F.sum("offers").alias("offered"), spec.period_set()))
+        rows = self._needed(rows, order)
+        batch = stage(rows.observe(seen, F.count("*").alias("offered"), spec.period_set()))
         measured = seen.get
         if not measured["offered"]:
             return InsertCounts(0, 0)
         periods = [period for (period,) in measured["periods"]] if spec.period else None
         taken = self.matching(batch.select(*spec.key), periods).select(*spec.key)
-        inserted = self.append(lookup_join(batch, taken, spec.key, "left_anti"))
-        return InsertCounts(measured["offered"], inserted)
+        new = lookup_join(batch, taken, spec.key, "left_anti")
+        return InsertCounts(measured["offered"], self.append(self._winners(new, order)))
 
     def _announce(self, periods: Sequence) -> None:
         """Tell the catalog of the periods just written, without listing the others."""
