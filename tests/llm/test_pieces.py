@@ -64,7 +64,7 @@ def codec(model):
     return PieceCodec(model)
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)).map("".join)))
 def test_any_texts_get_the_original_ids_and_decode_alike(codec, original, texts):
     ids, parity = codec.encode(pa.array(texts, pa.string()))

@@ -31,7 +31,7 @@ def plainly_removed(rows, length):
     return [results[row] for row in rows]
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=6).map(bytes), st.integers(1, 6))
 def test_factors_match_their_definition(data, depth):
     starts = range(len(data) - depth + 1)
