@@ -5,20 +5,22 @@ In suffix order, the best earlier match is one of the two nearest suffixes with
 (Crochemore and Ilie, 2008). Where the LPF reaches ``min_length``, those bytes are a later copy.
 
 No task could hold the suffix array of a corpus, so it is built in buckets. A suffix goes to the
-bucket of its anchor, the smallest-hashing substring of its first ``min_length`` bytes. Suffixes
-that agree for so long thus meet, and since neighbours mostly share an anchor, a run of them travels
-as one piece of text. An anchor that occurs once has nothing to match, and its text stays put.
+bucket of its anchor, the substring of its first ``min_length`` bytes whose start hashes lowest.
+Suffixes that agree for so long thus meet, and since neighbours mostly share an anchor, a run of
+them travels as one piece of text. An anchor that occurs once has nothing to match, and its text
+stays where it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.batches import (
@@ -30,81 +32,81 @@ from paytally.llm.batches import (
     positions_within,
 )
 from paytally.llm.columns import KEY, document_key, let, text_of
-from paytally.llm.staging import settle
+from paytally.llm.staging import settle, settle_result
 
 MIN_LENGTH = 100
 BUCKET_SUFFIXES = 250_000
 
-_PLACE_BITS = 15
-_RUNS_PER_BATCH = 100_000
-_BYTES_SORTED_AT_ONCE = 2 << 20
+_SUFFIXES_AT_ONCE = 32_000
+_STRETCHES_PER_BATCH = 100
+_PLACES = np.uint64(2**32 - 1)
+_BYTES_SORTED_AT_ONCE = 6 << 20
+_BYTES_COMPARED_AT_ONCE = 256 << 10
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _RUNS = "key_id long, key_text long, anchor long, start int, suffixes int, occurrences int"
 _STRETCHES = "key_id long, key_text long, start int, suffixes int, repeated boolean, piece binary"
 
 
-def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` neighbours, by doubling the reach in each pass."""
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    changed = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changed[1:])
+    return changed
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        values = combine(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         reach += step
     return values
 
 
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _MIXER
-    mixed ^= mixed >> np.uint64(32)
-    mixed += right
-    return mixed
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    changed = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=changed[1:])
-    return changed.nonzero()[0]
-
-
-def _anchor_runs(data: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
-    """Of each run of suffixes with one anchor: anchor, start, suffixes and anchor occurrences."""
+def _anchors(data: np.ndarray, cuts: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes at which the anchor moves, or that ``cuts`` lists, and their anchors' hashes."""
     width = max(1, min_length * 3 // 10)
-    hashes = _over_windows(data.astype(np.uint64), width, _mix) * _MIXER
+    size = min(8, 2 ** (width.bit_length() - 1))
+    grams = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=1) * _MIXER
     # With the place in the low bits, one minimum finds the leftmost of the smallest hashes.
-    places = np.uint64(2 ** (_PLACE_BITS + min_length.bit_length()) - 1)
-    ranked = hashes & ~places | np.arange(len(hashes), dtype=np.uint64)
-    chosen = _over_windows(ranked, min_length - width + 1, np.minimum)
-    moves = _run_starts(chosen)
-    anchors = hashes[chosen[moves] & places].view(np.int64)
-    firsts = _run_starts(anchors)
-    starts = moves[firsts]
-    ends, lasts = np.append(starts[1:], len(chosen)), np.append(firsts[1:], len(moves))
-    return anchors[firsts], starts, ends - starts, lasts - firsts
+    ranked = grams[: len(data) - width + 1] & ~_PLACES
+    ranked |= np.arange(len(ranked), dtype=np.uint64)
+    chosen = _sliding_minimum(ranked, min_length - width + 1)
+    moves = _changes(chosen)
+    moves[cuts] = True
+    starts = np.flatnonzero(moves)
+
+    places, hashes = (chosen[starts] & _PLACES).astype(np.intp), np.uint64(0)
+    for step in (*range(0, width - size, size), width - size):
+        hashes = (hashes ^ hashes >> np.uint64(32)) * _MIXER + grams[places + step]
+    return starts, hashes.view(np.int64)
+
+
+def _anchor_runs(data: np.ndarray, bounds: np.ndarray, min_length: int) -> Iterator[tuple]:
+    """Runs of suffixes with one anchor: their text, anchor, start, size and anchor occurrences."""
+    edges = np.union1d(bounds, bounds[1:] - min_length + 1)
+    for first in range(0, len(data) - min_length + 1, _SUFFIXES_AT_ONCE):
+        end = min(first + _SUFFIXES_AT_ONCE, len(data) - min_length + 1)
+        cuts = edges[slice(*np.searchsorted(edges, [first, end]))] - first
+        starts, anchors = _anchors(data[first : end + min_length - 1], cuts, min_length)
+        starts += first
+        texts = np.searchsorted(bounds, starts, side="right") - 1
+        long_enough = starts + min_length <= bounds[texts + 1]
+        runs = np.flatnonzero(_changes(anchors) | _changes(2 * texts + long_enough))
+        sizes, occurrences = np.diff(starts[runs], append=end), np.diff(runs, append=len(starts))
+        found = texts[runs], anchors[runs], starts[runs] - bounds[texts[runs]], sizes, occurrences
+        yield tuple(column[long_enough[runs]] for column in found)
 
 
 def _list_runs(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    keys, found, waiting = [], [], 0
-
-    def as_batch() -> pa.RecordBatch:
-        owners = np.repeat(np.array(keys, np.int64), [len(runs[0]) for runs in found], axis=0)
-        anchors, *numbers = map(np.concatenate, zip(*found))
-        columns = [*owners.T, anchors, *(column.astype(np.int32) for column in numbers)]
-        return pa.record_batch(columns, [*KEY, "anchor", "start", "suffixes", "occurrences"])
-
     for batch in batches:
-        data, bounds = joined_bytes(batch["data"]), offsets(byte_lengths(batch["data"])).tolist()
-        for *key, first, end in zip(*(batch[k].to_pylist() for k in KEY), bounds, bounds[1:]):
-            for start in range(first, end - min_length + 1, 2**_PLACE_BITS):
-                stretch = data[start : min(end, start + 2**_PLACE_BITS + min_length - 1)]
-                anchors, starts, *sizes = _anchor_runs(stretch, min_length)
-                keys.append(key)
-                found.append((anchors, starts + (start - first), *sizes))
-                if (waiting := waiting + len(anchors)) >= _RUNS_PER_BATCH:
-                    yield as_batch()
-                    keys, found, waiting = [], [], 0
-    if found:
-        yield as_batch()
+        bounds = offsets(byte_lengths(batch["data"]))
+        runs = _anchor_runs(joined_bytes(batch["data"]), bounds, min_length)
+        while found := list(islice(runs, _STRETCHES_PER_BATCH)):
+            texts, anchors, *numbers = map(np.concatenate, zip(*found))
+            columns = [*batch.select(KEY).take(texts), anchors, *map(np.int32, numbers)]
+            yield pa.record_batch(columns, [*KEY, "anchor", "start", "suffixes", "occurrences"])
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +117,7 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     prefixes = sliding_window_view(data, depth)
     order = np.argsort(prefixes[starts].view(f"S{depth}").ravel())
     shared = np.zeros(len(order), np.int32)
-    step = _BYTES_SORTED_AT_ONCE // depth + 1
+    step = _BYTES_COMPARED_AT_ONCE // depth + 1
     for first in range(0, len(order) - 1, step):
         rows = prefixes[starts[order[first : first + step + 1]]]
         differs = np.ones((len(rows) - 1, depth + 1), bool)
@@ -153,7 +155,7 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch], suffixes: int) -> Iterator
     rest = None
     for batch in batches:
         pieces = batch if rest is None else pa.concat_batches([rest, batch])
-        firsts = _run_starts(pieces["bucket"].to_numpy())
+        firsts = np.flatnonzero(_changes(pieces["bucket"].to_numpy()))
         sizes = np.diff(offsets(pieces["suffixes"].to_numpy())[firsts])
         for buckets in bounded_slices(sizes, suffixes):
             yield pieces[firsts[buckets.start] : firsts[buckets.stop]]
@@ -171,9 +173,14 @@ def _judge_pieces(pieces: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     data, counts = joined_bytes(pieces["piece"]), pieces["suffixes"].to_numpy()
     owner, within = np.repeat(np.arange(len(pieces)), counts), positions_within(counts)
     starts = offsets(byte_lengths(pieces["piece"]))[owner] + within
-    repeated = longest_previous_factors(*suffix_array(data, starts, min_length)) >= min_length
-
-    firsts = _run_starts(2 * owner + repeated)
+    # The suffixes of a piece's later copies would only sort next to its own, so they stay out.
+    wordings = pieces["piece"].dictionary_encode().indices.to_numpy()
+    sortable = np.repeat(_changes(np.maximum.accumulate(wordings)), counts)
+    factors = np.full(len(starts), min_length, np.int32)
+    factors[sortable] = longest_previous_factors(*suffix_array(data, starts[sortable], min_length))
+    repeated = factors >= min_length
+
+    firsts = np.flatnonzero(_changes(repeated) | (within == 0))
     sizes = np.diff(firsts, append=len(owner))
     wanted = repeated[firsts] | pieces["split"].to_numpy(zero_copy_only=False)[owner[firsts]]
     firsts, sizes = firsts[wanted], sizes[wanted]
@@ -211,10 +218,10 @@ def _candidate_pieces(texts: DataFrame, min_length: int, bucket_suffixes: int) -
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), "buckets")).alias("bucket")
     run = F.struct("start", "suffixes", bucket, (F.col("buckets") > 1).alias("split"))
     candidates = settle(
-        runs.join(recurring, "anchor").groupBy(*KEY).agg(F.collect_list(run).alias("runs"))
+        runs.join(recurring, "anchor").groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
     )
 
-    def cut(data):
+    def cut(data: Column) -> Column:
         return F.transform(
             "runs",
             lambda each: each.withField(
@@ -248,6 +255,23 @@ def _repeated_stretches(texts: DataFrame, min_length: int, bucket_suffixes: int)
     return judged.unionByName(_judge(undecided, min_length)).where("repeated")
 
 
+def _removed_runs(texts: DataFrame, min_length: int, bucket_suffixes: int) -> DataFrame:
+    """Per ``KEY``, the arrays ``start`` and ``end`` of the maximal runs of bytes to remove."""
+    end = F.col("start") + F.col("suffixes") + (min_length - 1)
+    covered = (
+        _repeated_stretches(texts, min_length, bucket_suffixes)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", end.alias("end")))).alias("spans"))
+    )
+    # Stretches share no suffix, so their ends rise with their starts and only neighbours merge.
+    spans = F.col("spans")
+    opening = F.filter(spans, lambda span, n: (n == 0) | (F.get(spans, n - 1).end < span.start))
+    closing = F.filter(
+        spans, lambda span, n: (n == F.size(spans) - 1) | (span.end < F.get(spans, n + 1).start)
+    )
+    return covered.select(*KEY, opening.start.alias("start"), closing.end.alias("end"))
+
+
 def remove_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -272,19 +296,10 @@ def remove_repeats(
         F.col(id_col).alias("id"),
         text_of(text_col).cast("binary").alias("data"),
     )
-    end = F.col("start") + F.col("suffixes") + (min_length - 1)
-    covered = (
-        _repeated_stretches(rows.drop("id"), min_length, bucket_suffixes)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", end.alias("end")))).alias("spans"))
-    )
-    # Stretches share no suffix, so their ends rise with their starts and only neighbours merge.
-    spans = F.col("spans")
-    opening = F.filter(spans, lambda span, n: (n == 0) | (F.get(spans, n - 1).end < span.start))
-    closing = F.filter(spans, lambda span, n: ~(F.get(spans, n + 1).start <= span.end).eqNullSafe(True))
-    merged = settle(covered.select(*KEY, opening.start.alias("start"), closing.end.alias("end")))
+    find = partial(_removed_runs, rows.drop("id"), min_length, bucket_suffixes)
+    merged = settle_result(docs.sparkSession, find)
 
-    def kept_parts(data):
+    def kept_parts(data: Column) -> Column:
         return F.zip_with(
             F.array_prepend("end", 0),
             F.array_append("start", F.length(data)),
