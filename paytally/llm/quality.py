@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.llm.columns import BLANKS, WORD, let, sliding, spaced, text_of, total, words
-from paytally.llm.staging import settle
+from paytally.llm.staging import settle, settle_result
+from paytally.operators.selection import top_per_group
 
+COMMON_WORDS = 20
 SYMBOLS = "#*$%&|<>"
 
 # A character belongs to the first class that fits; what fits none forms a last class.
@@ -26,7 +28,8 @@ CHARACTER_CLASSES = {
     "lower case or caseless": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "upper case": r"\p{L}",
     "digit": r"\p{N}",
-    "symbol": SYMBOLS + r"\p{S}",
+    "markup": SYMBOLS,
+    "symbol": r"\p{S}",
     "punctuation": r"\p{P}",
 }
 
@@ -87,18 +90,23 @@ def class_histogram(text: Column) -> Column:
 
 
 def word_histogram(all_words: Column, common: Column) -> Column:
-    """Occurrences of each common word, then of all other words together."""
+    """Occurrences of each common word, then of all other words together.
 
-    def ranks(longest: Column) -> Column:
-        short = F.filter(all_words, lambda word: F.octet_length(word) <= longest)
-        return F.transform(short, lambda word: F.array_position(common, word).cast("int"))
+    Each use of a common word becomes one character, since characters are much quicker to count.
+    """
+
+    def as_characters(longest: Column) -> Column:
+        def character(word: Column) -> Column:
+            return F.when(F.octet_length(word) <= longest, F.char(F.array_position(common, word)))
+
+        return F.replace(F.concat_ws("", F.transform(all_words, character)), F.char(F.lit(0)))
 
-    def count(hits: Column) -> Column:
-        each = F.transform(common, lambda _, n: F.size(hits) - F.size(F.array_remove(hits, n + 1)))
-        return F.array_append(each, F.size(all_words) - F.size(hits))
+    def count(uses: Column, size: Column) -> Column:
+        each = F.transform(common, lambda _, n: size - F.length(F.replace(uses, F.char(n + 1))))
+        return F.array_append(each, F.size(all_words) - size)
 
     longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
-    return let(F.array_remove(let(longest, ranks), 0), count)
+    return let(let(longest, as_characters), lambda uses: let(F.length(uses), partial(count, uses)))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -139,49 +147,81 @@ def _repeated_words(all_words: Column) -> Column:
     return F.when(may_repeat, let(starts, covered)).otherwise(0)
 
 
-def language_profiles(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", common_words: int = 20
-) -> DataFrame:
-    """What is usual per ``language``: ``usual_classes``, ``common_words`` and ``usual_words``.
+def _texts(docs: DataFrame, text_col: str, lang_col: str, *others: Column) -> DataFrame:
+    language, text = text_of(lang_col).alias("language"), text_of(text_col).alias("text")
+    return docs.select(language, text, *others)
 
-    All documents count; a null language is the language ``""``. A class's usual share is the
-    median over the documents, so a minority of junk does not move it. Shares are rounded first,
-    which bounds the state of that exact median. Words of equal frequency rank alphabetically.
-    """
-    texts = docs.select(text_of(lang_col).alias("language"), F.col(text_col).alias("text"))
-    texts = texts.where(F.col("text") != "")
 
-    counted = texts.select(
-        "language", F.length("text").alias("size"), class_histogram(F.col("text")).alias("classes")
-    )
+def _usual_classes(counted: DataFrame) -> DataFrame:
+    """Each class's median share in the ``classes`` of a language's documents.
+
+    A minority of junk does not move a median. Rounding the shares bounds the state that it needs.
+    """
+    sized = counted.withColumn("size", total(F.col("classes")))
     medians = [
-        F.median(F.round(F.col("classes")[n] / F.col("size") * _SHARE_STEPS))
+        F.median(F.round(F.try_divide(F.col("classes")[n], "size") * _SHARE_STEPS))
         for n in range(len(CHARACTER_CLASSES) + 1)
     ]
-    classes = counted.groupBy("language").agg(F.array(*medians).alias("usual_classes"))
-
-    uses = texts.select("language", F.explode(words(F.col("text"))).alias("word"))
-    counts = settle(uses.groupBy("language", "word").agg(F.count("*").alias("uses")))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "word"))
-    commonest = (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= common_words)
-        .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("top"))
-    )
-    sizes = counts.groupBy("language").agg(F.sum("uses").alias("all_uses"))
-    others = F.col("all_uses") - total(F.col("top.uses"))
-    vocabulary = commonest.join(sizes, "language").select(
+    return settle(sized.groupBy("language").agg(F.array(*medians).alias("usual_classes")))
+
+
+def _usual_words(texts: DataFrame) -> DataFrame:
+    """Each language's ``common_words`` and their histogram. Equal counts rank alphabetically."""
+
+    def find() -> DataFrame:
+        uses = texts.select("language", F.explode(words(F.col("text"))).alias("word"))
+        counts = settle(uses.groupBy("language", "word").agg(F.count("*").alias("uses")))
+        top = (
+            top_per_group(counts, ["language"], [F.desc("uses"), "word"], COMMON_WORDS)
+            .groupBy("language")
+            .agg(F.sort_array(F.collect_list(F.struct("position", "word", "uses"))).alias("top"))
+        )
+        sizes = counts.groupBy("language").agg(F.sum("uses").alias("all_uses"))
+        others = F.col("all_uses") - total(F.col("top.uses"))
+        return top.join(sizes, "language").select(
+            "language",
+            F.col("top.word").alias("common_words"),
+            F.array_append("top.uses", others).alias("usual_words"),
+        )
+
+    return settle_result(texts.sparkSession, find)
+
+
+def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """What is usual in each ``language`` of a corpus, to judge another corpus by.
+
+    All documents count, and a null language is the language ``""``.
+    """
+    texts = _texts(docs, text_col, lang_col)
+    counted = texts.withColumn("classes", class_histogram(F.col("text")))
+    return settle(_usual_classes(counted).join(_usual_words(texts), "language", "left"))
+
+
+def _measure(texts: DataFrame) -> DataFrame:
+    """All that needs the ``text`` of rows that carry their language's usual words."""
+    text, classes = F.col("text"), F.col("classes")
+    rows = texts.withColumns({"words": words(text), "classes": class_histogram(text)})
+    of_class = {name: classes[n] for n, name in enumerate(CHARACTER_CLASSES)}
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": total(classes) - of_class["white space"],
+        "n_symbols": of_class["markup"],
+        "n_dup_lines": _repeated_lines(text),
+        "n_repeat_words": _repeated_words(F.col("words")),
+    }
+    own_words = word_histogram(F.col("words"), F.col("common_words"))
+    return rows.select(
+        "id",
         "language",
-        F.col("top.word").alias("common_words"),
-        F.array_append("top.uses", others).alias("usual_words"),
+        "classes",
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        jensen_shannon(own_words, F.col("usual_words")).alias("by_word"),
     )
-    return settle(classes.join(vocabulary, "language", "left"))
 
 
 def judge_quality(
     docs: DataFrame,
-    profiles: DataFrame,
+    profiles: DataFrame | None = None,
     limits: QualityLimits = QualityLimits(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -189,47 +229,28 @@ def judge_quality(
 ) -> DataFrame:
     """One row per input row, repeated ones included, with its counts, distances and ``kept``.
 
+    Documents are held against the given :func:`language_profiles`, or else those of ``docs``.
     ``base_failed`` marks texts that are too short or too repetitive, among them null and empty
     ones. ``class_distance`` and ``word_distance`` are null, and do not count against a document,
     if it is under their minimum length or ``profiles`` lacks its language. A figure equal to its
     limit passes. Texts of any length are read whole, and an empty table gives an empty result.
     """
-    text = F.col("text")
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        text_of(text_col).alias("text"),
-        text_of(lang_col).alias("language"),
-    ).join(profiles, "language", "left")
-    rows = rows.withColumn("words", words(text))
-
-    counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
-        "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(F.col("words")),
-    }
-    by_class = jensen_shannon(class_histogram(text), F.col("usual_classes"))
-    by_word = jensen_shannon(
-        word_histogram(F.col("words"), F.col("common_words")), F.col("usual_words")
-    )
-    measured = rows.select(
-        "id",
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.when(F.length(text) >= limits.min_chars_judged, by_class).alias("class_distance"),
-        F.when(F.size("words") >= limits.min_words_judged, by_word).alias("word_distance"),
-    )
-
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < limits.min_words) | repetitive
-    diverges = (F.col("class_distance") > limits.max_class_distance) | (
-        F.col("word_distance") > limits.max_word_distance
-    )
-    return measured.select(
+    texts = _texts(docs, text_col, lang_col, F.col(id_col).alias("id"))
+    measured = settle(_measure(texts.join(profiles or _usual_words(texts), "language", "left")))
+    compared = measured.join(profiles or _usual_classes(measured), "language", "left")
+
+    n_words, classes = F.col("n_words"), F.col("classes")
+    by_class = jensen_shannon(classes, F.col("usual_classes"))
+    by_class = F.when(total(classes) >= limits.min_chars_judged, by_class)
+    by_word = F.when(n_words >= limits.min_words_judged, F.col("by_word"))
+    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
+    base_failed = (n_words < limits.min_words) | repetitive
+    diverges = (by_class > limits.max_class_distance) | (by_word > limits.max_word_distance)
+    return compared.select(
         F.col("id").alias(id_col),
-        *counts,
+        *measured.drop("id", "language", "classes", "by_word").columns,
         base_failed.alias("base_failed"),
         (~base_failed & ~diverges.eqNullSafe(True)).alias("kept"),
-        "class_distance",
-        "word_distance",
+        by_class.alias("class_distance"),
+        by_word.alias("word_distance"),
     )

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from paytally.llm import quality, queries
+from paytally.llm.staging import settle
 from paytally.llm.tables import read_corpus_table
 from tests.llm.corpus import assert_runs_no_python, documents, odd_rows, prose, words_of
 from tests.support import assert_rows, frame, rows_of
@@ -38,14 +39,15 @@ def plain_classes(text):
             kind in ("Ll", "Lo", "Lm") or kind[0] == "M",
             kind[0] == "L",
             kind[0] == "N",
-            kind[0] == "S" or character in quality.SYMBOLS,
+            character in quality.SYMBOLS,
+            kind[0] == "S",
             kind[0] == "P",
             True,
         ]
         return tests.index(True)
 
     counts = Counter(map(class_of, text))
-    return [counts[number] for number in range(7)]
+    return [counts[number] for number in range(8)]
 
 
 def plain_distance(first, second):
@@ -64,7 +66,9 @@ def sentences(random, common, words):
     return " ".join(word() + "." * (n % 12 == 11) for n in range(words))
 
 
-def test_counts_match_a_plain_count(spark):
+def test_counts_match_a_plain_count(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quality, "settle", lambda rows: stored.append(rows) or settle(rows))
     random = Random(1)
     passage = prose(random, 15)
     texts = [
@@ -78,9 +82,10 @@ def test_counts_match_a_plain_count(spark):
     ]
     rows = [*enumerate(texts), *odd_rows()]
     docs = documents(spark, rows)
-    judged = quality.judge_quality(docs, quality.language_profiles(docs))
+    judged = quality.judge_quality(docs)
     assert_rows(judged.select("doc_id", *COUNTS), [(n, *plain_counts(text)) for n, text in rows])
-    assert_runs_no_python(judged)
+    for step in (*stored, judged):
+        assert_runs_no_python(step)
 
 
 def test_distances_match_a_plain_computation_and_decide(spark):
@@ -123,6 +128,7 @@ def test_distances_match_a_plain_computation_and_decide(spark):
         [*(expected(*row) for row in rows), (99, True, None, None)],
         tolerance=1e-7,
     )
+    assert_rows(quality.judge_quality(documents(spark, rows)), rows_of(judged.where("doc_id < 99")))
 
 
 def test_distance_runs_from_zero_to_one(spark):
@@ -134,7 +140,7 @@ def test_distance_runs_from_zero_to_one(spark):
 
 def test_empty_table(spark):
     docs = documents(spark, [])
-    assert rows_of(quality.judge_quality(docs, quality.language_profiles(docs))) == []
+    assert rows_of(quality.judge_quality(docs)) == []
 
 
 def test_good_documents_stay_and_most_junk_goes(spark, data_dir):
