@@ -38,8 +38,7 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and whether it lies close enough to its language to be kept."""
-    docs = _documents(spark, data_dir)
-    return quality.judge_quality(docs, quality.language_profiles(docs))
+    return quality.judge_quality(_documents(spark, data_dir))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

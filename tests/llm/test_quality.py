@@ -143,6 +143,14 @@ def test_empty_table(spark):
     assert rows_of(quality.judge_quality(docs)) == []
 
 
+def test_a_corpus_judged_by_its_own_profiles_is_read_twice(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quality, "settle", lambda rows: stored.append(rows) or settle(rows))
+    verdicts = queries.quality_verdicts(spark, data_dir)
+    files_read = [" ".join(step.inputFiles()) for step in (*stored, verdicts)]
+    assert sum("documents.parquet" in files for files in files_read) == 2
+
+
 def test_good_documents_stay_and_most_junk_goes(spark, data_dir):
     labelled = queries.quality_verdicts(spark, data_dir).join(
         read_corpus_table(spark, data_dir, "labels"), "doc_id"
