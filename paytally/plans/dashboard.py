@@ -35,7 +35,7 @@ _VOLUME_COLUMNS = ("volume_mn", "total_vol_mn")
 
 
 def _export(mart: Mart, relation: str, output_root: str) -> str:
-    # Checked first, so that no name can point the overwrite at another folder.
+    # Checked first, so that no name can point the export at another folder.
     if relation not in (*mart.tables, *mart.views):
         log.error("the %s mart has no relation %r", mart.kind, relation)
         return FAILED
@@ -50,7 +50,8 @@ def _export(mart: Mart, relation: str, output_root: str) -> str:
 def export_relations(mart: Mart, output_root: str, relations: Sequence[str] = ()) -> dict[str, str]:
     """Write each relation, by default all, to ``<output_root>/<relation>``; return their status.
 
-    Each replaces its own last export and nothing else. A failure does not stop the others.
+    Each supersedes its own last export, as ``storage.csv`` describes. A relation that fails keeps
+    its last export and does not stop the others.
     """
     names = list(dict.fromkeys(relations or [*mart.views, *mart.tables]))
     exports = (partial(_export, mart, name, output_root) for name in names)

@@ -36,9 +36,9 @@ def normalise_feeds(
 ) -> DataFrame:
     """Write each network's chosen feed in canonical form, and return the rows.
 
-    ``<output_root>/monthly/network_id=<id>/`` gets one CSV file in month order, and
-    ``<output_root>/skipped/`` lists the networks without a usable feed. Both replace the output
-    of the last run. See ``read_feeds`` for the input folders and the download log.
+    ``<output_root>/monthly/export=<n>/network_id=<id>/`` gets one CSV file in month order, and
+    ``<output_root>/skipped/export=<n>/`` lists the networks without a usable feed. Both supersede
+    the output of the last run. See ``read_feeds`` for the input folders and the download log.
     """
     feeds = stage(read_feeds(spark, input_root, downloads))
     rows = stage(feed_rows(feeds))

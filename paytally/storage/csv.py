@@ -1,7 +1,13 @@
-"""CSV as dashboards read it: UTF-8, a header, ISO dates, doubled quotes and empty nulls."""
+"""CSV as dashboards read it: UTF-8, a header, ISO dates, doubled quotes and empty nulls.
+
+Each export goes to a new folder ``export=N`` under its location, and replaces the last one at the
+moment when it is marked ``_complete``. So a failed export leaves the last one in force, a reader
+never sees half of one, and nothing under a user's folder is ever deleted.
+"""
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -12,6 +18,11 @@ from pyspark.sql.types import StructType
 from paytally.functions.numbers import finite
 from paytally.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
+_EXPORT = re.compile(r"export=([1-9][0-9]*)")
+_COMPLETE_NOTE = "_complete"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,13 +34,29 @@ _DIALECT = {
 }
 
 
-def _require_export(folder: Folder, partition_by: Sequence[str]) -> None:
-    """Refuse a folder that holds anything, at any depth, that Spark's CSV writer did not make."""
-    partitions = "".join(f"{re.escape(name)}=[^/]*/" for name in partition_by)
-    ours = re.compile(rf"_SUCCESS|_temporary(/.*)?|{partitions}part-\d+-[^/]*\.csv")
-    for path in folder.entries(depth=len(partition_by) + 1):
-        if not ours.fullmatch(path):
-            raise FileExistsError(f"{folder} holds {path}, so it is not an earlier export")
+def _export_numbers(folder: Folder) -> list[int]:
+    """The numbers of all exports, finished or not, newest first."""
+    matches = map(_EXPORT.fullmatch, folder.entries())
+    return sorted((int(match[1]) for match in matches if match), reverse=True)
+
+
+def current_export(spark: SparkSession, location: str) -> str:
+    """The folder of the newest complete export.
+
+    Raises:
+        FileNotFoundError: If no export to the location was ever completed.
+    """
+    for number in _export_numbers(Folder(spark, location)):
+        export = f"{location}/export={number}"
+        if Folder(spark, export).read_note(_COMPLETE_NOTE) is not None:
+            return export
+    raise FileNotFoundError(f"{location} holds no complete export")
+
+
+def superseded_exports(spark: SparkSession, location: str) -> list[str]:
+    """The folders older than the :func:`current_export`, which a retention policy may remove."""
+    exports = [f"{location}/export={number}" for number in _export_numbers(Folder(spark, location))]
+    return exports[exports.index(current_export(spark, location)) + 1 :]
 
 
 def _plain_digits(name: str) -> Column:
@@ -40,18 +67,24 @@ def _plain_digits(name: str) -> Column:
 
 
 def write_csv(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows as a folder of CSV parts in place of an earlier export. NaN becomes null.
+    """Write the rows as CSV parts that become the :func:`current_export`. NaN becomes null.
 
     Raises:
-        FileExistsError: If the folder holds something else, such as a table or a user's files.
+        FileExistsError: If the location holds something else, such as a table or a user's files.
     """
-    _require_export(Folder(rows.sparkSession, location), partition_by)
+    spark = rows.sparkSession
+    folder = Folder(spark, location)
+    for name in folder.entries():
+        if not _EXPORT.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which is not an earlier export")
+    export = f"{location}/export={max(_export_numbers(folder), default=0) + 1}"
     figures = {name: _plain_digits(name) for name, kind in rows.dtypes if kind == "double"}
-    writer = rows.withColumns(figures).write.options(**_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).mode("overwrite").csv(location)
+    rows.withColumns(figures).write.options(**_DIALECT).partitionBy(*partition_by).csv(export)
+    Folder(spark, export).write_note(_COMPLETE_NOTE, "")
+    log.info("exported %s", export)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, failing on any record that does not fit."""
+    """Read back what :func:`write_csv` wrote last, failing on any record that does not fit."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.schema(schema).csv(location)
+    return reader.schema(schema).csv(current_export(spark, location))

@@ -34,7 +34,7 @@ def test_create_load_and_export(spark, tmp_path, caplog):
     assert rows_of(FlatMart(spark, mart).audit.read(), "run", "inserted") == [(1, 1)] * 2
     assert "monthly_rows 1, bank_rows 1" in caplog.text
     assert main(export) == 0
-    (part,) = output.glob("*/*.csv")
+    (part,) = output.glob("*/export=1/*.csv")
     assert part.read_text().splitlines()[1] == "1,FY2023-24,2024,2.0,30.0,150.0,4"
 
 

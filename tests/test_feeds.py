@@ -17,6 +17,7 @@ from paytally.plans.feeds import compare_marts, load_feeds, normalise_feeds, sca
 from paytally.session import temporary_settings
 from paytally.sources.feeds import chosen_feeds, feed_fields, read_feeds
 from paytally.storage.scratch import stage
+from paytally.storage.csv import current_export, read_csv
 from tests.files import write_files
 from tests.support import (
     TINY_TASKS,
@@ -114,14 +115,16 @@ def test_normalising_writes_one_ordered_file_per_network_in_place_of_the_last(sp
     files = {"1/a.csv": feed(9), "1/backup/9:30.csv": feed(2, "%m/%Y"), "2/a.csv": feed(3)}
     normalise_feeds(spark, write_files(tmp_path / "new", files), str(output))
 
-    (part,) = output.glob("monthly/*/*.csv")
+    assert current_export(spark, f"{output}/monthly") == f"{output}/monthly/export=2"
+    (part,) = output.glob("monthly/export=2/*/*.csv")
     assert part.parent.name == "network_id=1"
     assert part.read_text().splitlines() == [
         "banks_live,volume_mn,value_cr,month",
         "7,1.5,1200.0,2023-04-01",
         "7,1.5,1200.0,2023-05-01",
     ]
-    assert "2,no_usable_feed" in "".join(part.read_text() for part in output.glob("skipped/*.csv"))
+    skipped = read_csv(spark, f"{output}/skipped", "network_id bigint, reason string")
+    assert_rows(skipped, [(2, "no_usable_feed")])
     assert (output / "readme.txt").exists()
 
 

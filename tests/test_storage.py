@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paytally.concurrency import together
 from paytally.operators.numbering import number_all
 from paytally.session import temporary_settings
-from paytally.storage.csv import read_csv, write_csv
+from paytally.storage.csv import current_export, read_csv, superseded_exports, write_csv
 from paytally.storage.folders import Folder
 from paytally.storage.scratch import CHECKPOINT_SETTING, scratch_folder, stage, temporary_stages
 from paytally.storage.snapshots import SnapshotTable
@@ -165,7 +165,7 @@ def test_csv_keeps_awkward_names_and_writes_no_nan(spark, tmp_path):
     write_csv(rows.union(rows), str(tmp_path))
     write_csv(rows, str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path), schema), [(name, APR, None) for name in names])
-    (part,) = tmp_path.glob("*.csv")
+    (part,) = Path(current_export(spark, str(tmp_path))).glob("*.csv")
     assert part.read_text("utf-8").startswith('name,month,volume\n"say ""hi"", ok",2024-04-01,\n')
 
 
@@ -173,21 +173,38 @@ def test_csv_writes_large_figures_in_plain_digits_and_loses_none(spark, tmp_path
     texts = ["-0.25", "9999999.0", "10000000.0", "-70598684.82", "12345678.12345679", "1.0E300"]
     figures = [(float(text),) for text in texts]
     write_csv(frame(spark, "value double", figures).coalesce(1), str(tmp_path))
-    (part,) = tmp_path.glob("*.csv")
+    (part,) = Path(current_export(spark, str(tmp_path))).glob("*.csv")
     assert part.read_text().split() == ["value", *texts]
     assert rows_of(read_csv(spark, str(tmp_path), "value double")) == figures
 
 
-@pytest.mark.parametrize(
-    ("folder", "foreign"), [("", "budget.xlsx"), ("", "_notes.txt"), ("id=1/", "id=1/budget.csv")]
-)
-def test_a_foreign_file_among_thousands_of_parts_stops_the_export(spark, tmp_path, folder, foreign):
-    write_files(tmp_path, {f"{folder}part-{n:05d}-x.csv": "" for n in range(3000)} | {foreign: "x"})
-    with pytest.raises(FileExistsError, match=foreign):
-        write_csv(spark.range(1).withColumn("x", F.lit(1)), str(tmp_path), ["id"] * bool(folder))
+@pytest.mark.parametrize("foreign", ["budget.xlsx", "_notes.txt", "id=1/budget.csv"])
+def test_a_foreign_file_among_thousands_of_exports_stops_the_next(spark, tmp_path, foreign):
+    write_files(tmp_path, {f"export={n}/part-0-x.csv": "" for n in range(1, 3001)} | {foreign: "x"})
+    with pytest.raises(FileExistsError, match=Path(foreign).parts[0]):
+        write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / foreign).read_text() == "x"
 
 
+def test_an_export_deletes_nothing_and_a_failed_one_leaves_the_last_in_force(spark, tmp_path):
+    location = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        current_export(spark, location)
+    write_csv(spark.range(1), location)
+    write_files(tmp_path, {"export=1/_notes.txt": "kept by hand"})
+    first_files = set(tmp_path.rglob("*"))
+
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(1).select(F.raise_error("made-up failure").cast("long")), location)
+    assert_rows(read_csv(spark, location, "id bigint"), [(0,)])
+    assert superseded_exports(spark, location) == []
+
+    write_csv(spark.range(5, 7), location)
+    assert_rows(read_csv(spark, location, "id bigint"), [(5,), (6,)])
+    assert f"{location}/export=1" in superseded_exports(spark, location)
+    assert first_files <= set(tmp_path.rglob("*"))
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_are_freed(spark):
     lasting = stage(spark.range(2))
     with temporary_stages():
