@@ -17,12 +17,12 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.batches import bounded_slices, list_lengths, offsets, positions_within
 from paytally.llm.columns import KEY, document_key, text_of
-from paytally.llm.staging import settle
+from paytally.llm.staging import broadcast_if_small, settle
 from paytally.operators.components import connected_components, smallest_reachable
 from paytally.operators.skew import lookup_join
 
@@ -181,6 +181,22 @@ def near_duplicate_groups(
     )
 
 
+def _contested(grouped: DataFrame) -> DataFrame:
+    """Each ``KEY`` that loses a row, and whether one of its rows ``stays`` to stand for a group."""
+    firsts = settle(
+        grouped.groupBy("component")
+        .agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+    )
+    return (
+        grouped.join(broadcast_if_small(firsts), "component")
+        .groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays"))
+        .count()
+        .where(~F.col("stays") | (F.col("count") > 1))
+        .drop("count")
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -191,16 +207,15 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`.
 
     It is the row with the smallest id, a null id counting as the largest. Ties are settled by a
-    hash of the rows' content, and of wholly repeated rows one stays.
+    hash of the rows' content, and of wholly repeated rows one stays, however many there are.
+    While the keys of the duplicates are few enough to broadcast, no other text is shuffled.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
-    firsts = grouped.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
+    contested = settle(_contested(_grouped(docs, shingle_words, max_distance, id_col, text_col)))
     rows = docs.select(F.struct("*").alias("row"), *document_key(id_col, text_col))
-    rest = F.to_json(F.col("row").dropFields(text_col))
-    turn = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(rest)))
-    return (
-        rows.join(settle(firsts.select("first.*")), KEY, "left_semi")
-        .withColumn("turn", turn)
-        .where(F.col("turn") == 1)
-        .select("row.*")
+    undisputed = rows.join(broadcast_if_small(contested), KEY, "left_anti")
+    one_of_each = (
+        lookup_join(rows, broadcast_if_small(contested.where("stays")), KEY, "left_semi")
+        .groupBy(*KEY)
+        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     )
+    return undisputed.unionByName(one_of_each).select("row.*")

@@ -8,8 +8,9 @@ import xxhash
 
 from paytally.llm import queries
 from paytally.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from paytally.session import temporary_settings
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words_of
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, final_plan, frame, rows_of
 
 
 def plain_fingerprint(text):
@@ -86,6 +87,25 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert set(survivors) == {(first, reach[mark]) for _, mark, first in results}
 
 
+def test_rows_of_one_id_and_text_leave_the_same_row_in_any_order(spark):
+    tied = [(1, "a b c d", f"language {n % 7}") for n in range(3000)]
+    rows = [*tied, (2, "A B C D", "en"), (3, None, "en"), (3, "", "en"), (4, "e f g h", "en")]
+    forward, backward = (
+        rows_of(drop_near_duplicates(documents(spark, ordered)), "doc_id", "text", "lang")
+        for ordered in (rows, rows[::-1])
+    )
+    assert sorted(number for number, _, _ in forward) == [1, 3, 4]
+    assert_rows(forward, backward)
+
+
+def test_kept_texts_are_not_shuffled(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, "a b c"), (2, "a b c"), (3, "d e f")])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_near_duplicates(docs)
+        assert "Exchange hashpartitioning" not in final_plan(kept)
+        assert_rows(kept, [(1, "a b c"), (3, "d e f")])
+
+
 def test_empty_table(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
