@@ -76,8 +76,12 @@ def _contained_items(
         .select(*KEY, "item")
     )
 
-    held = texts.join(broadcast_if_small(candidates), KEY, "left_semi").select(
-        *KEY, "id", F.explode(distinct_shingles).alias("shingle")
+    # Of a long candidate, only the few shingles that some item has are worth a shuffle.
+    in_items = settle(item_shingles.select(F.xxhash64("shingle").alias("hash")).distinct())
+    held = (
+        texts.join(broadcast_if_small(candidates), KEY, "left_semi")
+        .select(*KEY, "id", F.explode(distinct_shingles).alias("shingle"))
+        .join(broadcast_if_small(in_items), F.xxhash64("shingle") == F.col("hash"), "left_semi")
     )
     return (
         candidates.join(item_shingles, "item")
