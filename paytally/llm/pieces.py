@@ -33,9 +33,9 @@ from paytally.llm.staging import broadcast_object
 
 THREADS = 2
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _BYTES_PER_CALL = 64 << 10
-_BYTES_REMEMBERED = 40 << 20
+_BYTES_REMEMBERED = 16 << 20
 _IDS = pa.list_(pa.int32())
 
 
