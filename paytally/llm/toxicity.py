@@ -8,9 +8,11 @@ than each does alone, which no sum of weights can express.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +31,21 @@ THRESHOLD = 0.3
 
 _STEM_LENGTH = 5
 _TERMS_AT_ONCE = 500_000
+_SKETCHES = 4
+_SKETCH_TERMS = 8
+# Shares are whole multiples of this, so that their sums are exact in any order.
+_SHARE_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    Its terms are chosen by their counts in all labelled documents: up to ``telling_terms`` that
-    lean clearly to one label, and the ``frequent_terms``, which may matter only in company. Their
-    parameters are fitted on at most ``max_rows`` labelled documents, picked by a hash of the text.
+    The strength of a term comes from its counts in all labelled documents. Weights and factors are
+    fitted on at most ``max_rows`` of them, picked by a hash of the text, for every term they hold.
     """
 
     max_rows: int = 30_000
-    telling_terms: int = 4096
-    frequent_terms: int = 256
     factors: int = 8
     steps: int = 600
     batch_rows: int = 128
@@ -55,8 +58,8 @@ class Training:
 class FactorizationMachine:
     """A ``bias``, and a weight and a row of ``factors`` for each of the sorted term ``hashes``.
 
-    A telling term enters with its ``strength``. The others have none: they act only in pairs, and
-    share a vector of length one, so that a long text cannot bury an insult under common words.
+    A term that leans clearly to one label enters with its ``strength``. The others have none, and
+    share an input vector of length one, so that a long text cannot bury an insult under them.
     """
 
     hashes: np.ndarray
@@ -67,21 +70,29 @@ class FactorizationMachine:
 
     def values(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The input value of each term of some documents, given end to end."""
-        is_context = self.strength[slots] == 0
-        shared = np.repeat(np.maximum(sum_runs(is_context, sizes), 1) ** -0.5, sizes)
-        return np.where(is_context, shared, self.strength[slots])
-
-    def predict(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Each document's chance of label 1. The sum over pairs takes time linear in the terms."""
-        vectors = self.factors[slots] * self.values(slots, sizes)[:, None]
-        alone = self.weights[slots] * self.strength[slots] - (vectors**2).sum(axis=1) / 2
-        paired = (sum_runs(vectors, sizes) ** 2).sum(axis=1) / 2
-        return np.exp(-np.logaddexp(0, -(self.bias + sum_runs(alone, sizes) + paired)))
+        strength = self.strength[slots]
+        shared = np.maximum(sum_runs(strength == 0, sizes), 1).astype(strength.dtype) ** -0.5
+        return np.where(strength == 0, np.repeat(shared, sizes), strength)
+
+    def predict(
+        self, slots: np.ndarray, sizes: np.ndarray, values: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's chance of label 1, and the sum of its terms' vectors.
+
+        By way of that sum, the sum over pairs takes time linear in the terms.
+        """
+        vectors = self.factors.take(slots, axis=0)
+        vectors *= values[:, None]
+        alone = self.weights[slots] * values - np.einsum("ij,ij->i", vectors, vectors) / 2
+        summed = sum_runs(vectors, sizes).astype(float)
+        log_odds = self.bias + sum_runs(alone, sizes) + (summed**2).sum(axis=1) / 2
+        return np.exp(-np.logaddexp(0, -log_odds)), summed
 
     def probabilities(self, hashed: pa.Array) -> np.ndarray:
         """The chance of label 1 for each list of distinct term hashes."""
         present = _slots(self.hashes, hashed)
-        return self.predict(present.flatten().to_numpy(), list_lengths(present))
+        slots, sizes = present.flatten().to_numpy(), list_lengths(present)
+        return self.predict(slots, sizes, self.values(slots, sizes))[0]
 
 
 def hashed_terms(text: Column) -> Column:
@@ -96,57 +107,120 @@ def hashed_terms(text: Column) -> Column:
 
 def _slots(hashes: np.ndarray, hashed: pa.Array) -> pa.Array:
     """Of each list, the places in ``hashes`` of the terms that are there."""
-    values = hashed.flatten().to_numpy()
-    places = np.searchsorted(hashes, values)
-    found = np.append(hashes.astype(np.int64), 2**32)[places] == values
+    distinct, uses = np.unique(hashed.flatten().to_numpy(), return_inverse=True)
+    places = np.searchsorted(hashes, distinct)
+    found = places < len(hashes)
+    found[found] = hashes[places[found]] == distinct[found]
+    places, found = places[uses], found[uses]
     bounds = offsets(sum_runs(found, list_lengths(hashed)))
     return pa.ListArray.from_arrays(bounds.astype(np.int32), places[found].astype(np.int32))
 
 
-def _fit(
-    hashes: np.ndarray, strength: np.ndarray, rows: pa.Array, labels: np.ndarray, training: Training
-) -> FactorizationMachine:
-    """Minimise the logistic loss by AdaGrad on random batches of the rows."""
+class _AdaGrad:
+    """Steps in place on just those rows of ``learnt`` that a batch touches.
+
+    The penalty shrinks every row at every step; a row catches up on that when it is next needed.
+    """
+
+    def __init__(self, learnt: np.ndarray, training: Training):
+        self.learnt, self.training = learnt, training
+        self.squares = np.full_like(learnt, 1e-6)
+        self.shrunk_until = np.zeros((len(learnt), 1), learnt.dtype)
+
+    def shrink(self, rows: np.ndarray, step: int) -> None:
+        rates = self.training.learning_rate / np.sqrt(self.squares.take(rows, axis=0))
+        owed = self.training.penalty * (step - self.shrunk_until.take(rows, axis=0))
+        self.learnt[rows] = self.learnt.take(rows, axis=0) * np.exp(-rates * owed)
+        self.shrunk_until[rows] = step
+
+    def descend(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        self.squares[rows] = squares = self.squares.take(rows, axis=0) + gradient**2
+        move = self.training.learning_rate * gradient / np.sqrt(squares)
+        self.learnt[rows] = self.learnt.take(rows, axis=0) - move
+
+
+def _fit(sample: pa.Table, telling: pa.Table, training: Training) -> FactorizationMachine:
+    """Minimise the logistic loss by AdaGrad on batches of rows, drawn by their ``share``."""
+    hashes = np.sort(pc.unique(pc.list_flatten(sample["terms"])).to_numpy())
+    strength = np.zeros(len(hashes), np.float32)
+    strength[np.searchsorted(hashes, telling["term"].to_numpy())] = telling["strength"].to_numpy()
+    labels, shares = sample["label"].to_numpy().astype(float), sample["share"].to_numpy()
+    rows = sample["terms"].combine_chunks()
+
     random = np.random.default_rng(training.seed)
-    all_slots, all_sizes = rows.flatten().to_numpy(), list_lengths(rows)
-    firsts = offsets(all_sizes)
-    prior = np.log((labels.sum() + 0.01) / (len(labels) - labels.sum() + 1))
-    # The model's weights and factors are views of this array.
-    learnt = random.normal(scale=0.02, size=(len(hashes), 1 + training.factors))
-    model = FactorizationMachine(hashes, strength, prior, learnt[:, 0], learnt[:, 1:])
-    squares, bias_squares = np.full_like(learnt, 1e-6), 1e-2
-
-    for _ in range(training.steps if len(labels) else 0):
-        chosen = random.integers(len(labels), size=training.batch_rows)
-        sizes = all_sizes[chosen]
-        slots = all_slots[np.repeat(firsts[chosen], sizes) + positions_within(sizes)]
-        errors = (model.predict(slots, sizes) - labels[chosen]) / len(chosen)
-
-        values = model.values(slots, sizes)[:, None]
-        vectors = model.factors[slots] * values
-        partners = np.repeat(sum_runs(vectors, sizes), sizes, axis=0) - vectors
-        slopes = np.column_stack([strength[slots], partners * values]).T * np.repeat(errors, sizes)
-        gradient = np.transpose([np.bincount(slots, slope, len(hashes)) for slope in slopes])
-        gradient = gradient + training.penalty * learnt
-        squares += gradient**2
-        learnt -= training.learning_rate * gradient / np.sqrt(squares)
+    prior = np.log((shares.dot(labels) + 0.01) / (shares.dot(1 - labels) + 1))
+    factors = 0.02 * random.standard_normal((len(hashes), training.factors), np.float32)
+    model = FactorizationMachine(hashes, strength, prior, np.zeros_like(strength), factors)
+    descents = [_AdaGrad(learnt, training) for learnt in (model.weights[:, None], factors)]
+    bias_squares = 1e-2
+
+    for step in range(training.steps if len(labels) else 0):
+        chosen = random.choice(len(labels), training.batch_rows, p=shares / shares.sum())
+        batch = rows.take(chosen)
+        distinct, uses = np.unique(batch.flatten().to_numpy(), return_inverse=True)
+        sizes, touched = list_lengths(batch), np.searchsorted(hashes, distinct)
+        for descent in descents:
+            descent.shrink(touched, step)
+        slots = touched[uses]
+        values = model.values(slots, sizes)
+        chances, summed = model.predict(slots, sizes, values)
+        errors = (chances - labels[chosen]) / len(chosen)
+
+        slopes = values * np.repeat(errors, sizes)
+        with_all = [np.bincount(uses, slopes * np.repeat(factor, sizes)) for factor in summed.T]
+        with_itself = np.bincount(uses, slopes * values)[:, None] * factors.take(touched, axis=0)
+        gradients = np.bincount(uses, slopes)[:, None], np.transpose(with_all) - with_itself
+        for descent, gradient in zip(descents, gradients):
+            descent.descend(touched, gradient.astype(np.float32, order="C"))
         bias_squares += errors.sum() ** 2
         model.bias -= errors.sum() / np.sqrt(bias_squares)
+
+    for descent, first in product(descents, range(0, len(hashes), _TERMS_AT_ONCE)):
+        descent.shrink(np.arange(first, min(first + _TERMS_AT_ONCE, len(hashes))), training.steps)
     return model
 
 
-def _choose_terms(
-    examples: DataFrame, rows: int, toxic: int, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the model's terms, and their strength.
+def _sketches(hashed: Column, label: Column) -> Column:
+    """Bottom-k MinHash keys, of which near copies with one label very likely share one."""
+
+    def sketch(seed: int) -> Column:
+        shuffled = F.sort_array(F.transform(hashed, lambda term: F.hash(term, F.lit(seed))))
+        return F.xxhash64(F.lit(seed), label, F.slice(shuffled, 1, _SKETCH_TERMS))
+
+    return F.array(*map(sketch, range(_SKETCHES)))
+
+
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Every example with its ``share``: near copies divide the say of one document among them.
+
+    Otherwise every word of a much copied text would seem to lean to that text's label.
+    """
+    keys = examples.select("lot", "label", F.explode("sketches").alias("sketch"))
+    groups = settle(keys.groupBy("sketch").count().where(F.col("count") > 1))
+    shares = settle(
+        keys.join(broadcast_if_small(groups), "sketch")
+        .groupBy("lot", "label")
+        .agg((F.ceil(1 / _SHARE_UNIT / F.max("count")) * _SHARE_UNIT).alias("share"))
+    )
+    joined = examples.join(broadcast_if_small(shares), ["lot", "label"], "left")
+    return joined.drop("sketches").fillna({"share": 1.0})
+
+
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Each ``term`` that leans clearly to one label, with its ``strength``.
 
     A term is telling if chance would give its G statistic to only a few of so many terms. Its
     strength is then the size of its log odds ratio.
     """
+    sums = [
+        F.coalesce(F.sum(F.when(counted, F.col("share"))), F.lit(0.0)).alias(name)
+        for name, counted in {"uses": F.lit(True), "toxic": F.col("label")}.items()
+    ]
+    rows, toxic = examples.agg(*sums).first()
     counts = settle(
-        examples.select("label", F.explode("terms").alias("term"))
+        examples.select("label", "share", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("uses"), F.count_if("label").alias("toxic"))
+        .agg(*sums)
         .where(F.col("uses") > 1)
     )
     uses, in_toxic, in_clean = F.col("uses"), F.col("toxic"), F.col("uses") - F.col("toxic")
@@ -159,16 +233,17 @@ def _choose_terms(
     ]
     g = 2 * sum(F.when(n > 0, n * F.ln(n / a / b * rows)).otherwise(0) for n, a, b in cells)
     log_odds = sum(sign * F.ln(n + 0.5) for sign, (n, _, _) in zip((1, -1, -1, 1), cells))
-    telling = (
-        counts.where(g > 1.5 * np.log(counts.count() + 1))
-        .orderBy(g.desc(), "term")
-        .limit(training.telling_terms)
-        .select("term", F.abs(log_odds))
-    )
-    frequent = counts.orderBy(uses.desc(), "term").limit(training.frequent_terms)
-    values = {row.term: 0.0 for row in frequent.collect()} | dict(telling.collect())
-    hashes = sorted(values)
-    return np.array(hashes, np.int32), np.array([values[term] for term in hashes], float)
+    telling = counts.where(g > 1.5 * np.log(counts.count() + 1))
+    return settle(telling.select("term", F.abs(log_odds).alias("strength")))
+
+
+def _draw(examples: DataFrame, max_rows: int) -> DataFrame:
+    """The first ``max_rows`` examples by lot and label. Only these keys are sorted."""
+    key = ["lot", "label"]
+    # Lots are spread evenly, so only twice the rows that are wanted get as far as the final cut.
+    near_first = (F.col("lot") / 2.0**64 + 0.5) * examples.count() < 2 * max_rows
+    first = examples.where(near_first).select(key).orderBy(key).limit(max_rows)
+    return examples.join(F.broadcast(settle(first)), key, "left_semi")
 
 
 @temporary_stages()
@@ -182,8 +257,9 @@ def train_toxicity_model(
 ) -> FactorizationMachine:
     """Learn from the whole texts of the documents that ``labels`` marks 1 or 0, and nothing else.
 
-    Null labels and null ids teach nothing. An id labelled twice is toxic if either says so, and
-    copies of a text with one label count once. Without any example, every text scores about 0.01.
+    Null labels and null ids teach nothing. An id labelled twice is toxic if either says so. Copies
+    of a text with one label count once, and its near copies together about once. Without any
+    example, every text scores about 0.01.
     """
     verdicts = settle(
         labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("label"))
@@ -197,20 +273,14 @@ def train_toxicity_model(
         .withColumns({"lot": F.xxhash64("text"), "terms": hashed_terms(F.col("text"))})
         .select("lot", "label", "terms")
         .dropDuplicates(["lot", "label"])
+        .withColumn("sketches", _sketches(F.col("terms"), F.col("label")))
     )
-    rows, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
-    hashes, strength = _choose_terms(examples, rows, toxic, training)
-
-    @F.arrow_udf("array<int>")
-    def slots(hashed: pa.Array) -> pa.Array:
-        return _slots(hashes, hashed)
-
-    # Lots are spread evenly, so only twice the rows that are wanted get as far as the final cut.
-    near_first = (F.col("lot") / 2.0**64 + 0.5) * rows < 2 * training.max_rows
-    drawn = examples.where(near_first).select("lot", "label", slots("terms").alias("slots"))
-    sample = settle(drawn).orderBy("lot", "label").limit(training.max_rows).toArrow()
-    targets = sample["label"].to_numpy().astype(float)
-    return _fit(hashes, strength, sample["slots"].combine_chunks(), targets, training)
+    examples = _with_shares(examples)
+    drawn = _draw(examples, training.max_rows)
+    fitted_terms = drawn.select(F.explode("terms").alias("term")).distinct()
+    telling = fitted_terms.join(broadcast_if_small(_telling_terms(examples)), "term")
+    sample = drawn.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
+    return _fit(sample, telling.toArrow(), training)
 
 
 def _toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str) -> Column:

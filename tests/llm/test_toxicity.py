@@ -1,9 +1,17 @@
 from random import Random
 from statistics import mean
 
+from pyspark.sql import functions as F
+
 from paytally.llm import queries
 from paytally.llm.tables import SCHEMAS, read_corpus_table
-from paytally.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity_model
+from paytally.llm.toxicity import (
+    Training,
+    drop_toxic,
+    hashed_terms,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, frame, rows_of
 
@@ -26,6 +34,24 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_tell(spark):
     assert mean(predicted[number] == toxic for number, toxic in verdicts[700:]) > 0.95
 
 
+def test_long_near_copies_do_not_crowd_out_insults(spark):
+    # Made-up insults, each rarer than the ordinary words of two long, much copied toxic texts.
+    random = Random(3)
+    insults = ["soggy", "rusty", "mouldy", "wonky"]
+    rows = [(n, f"{prose(random, 30)} {insults[n % 4] * (n % 5 == 0)}") for n in range(800)]
+    verdicts = [(n, int(n % 5 == 0)) for n in range(800)]
+    originals = [f"{prose(random, 4000)} {insult}" for insult in insults[:2]]
+    copies = [(n, f"{originals[n % 2]} {prose(random, 20)}") for n in range(1000, 1160)]
+    labels = labels_of(spark, [*verdicts[:500], *((n, 1) for n, _ in copies)])
+    docs = documents(spark, [*rows, *copies])
+    model = train_toxicity_model(docs, labels)
+    predicted = dict(rows_of(score_toxicity(docs, model), "doc_id", "predicted"))
+    assert all(predicted[number] == toxic for number, toxic in verdicts[500:])
+    assert all(predicted[number] for number, _ in copies)
+    every_term = docs.join(labels, "doc_id", "left_semi").select(F.explode(hashed_terms(docs.text)))
+    assert set(model.hashes) == {term for (term,) in rows_of(every_term.distinct())}
+
+
 def test_odd_rows_and_labels(spark):
     random = Random(2)
     rows = [(n, f"{prose(random, 30)} {'Soggy, fool!' * (n % 5 == 0)}") for n in range(300)]
