@@ -1,3 +1,4 @@
+from itertools import product
 from random import Random
 from statistics import mean
 
@@ -52,6 +53,21 @@ def test_long_near_copies_do_not_crowd_out_insults(spark):
     assert set(model.hashes) == {term for (term,) in rows_of(every_term.distinct())}
 
 
+def test_pairs_of_uncommon_words_are_learnt(spark):
+    # Made-up slang that leans to no label alone and is rarer than each of 300 filler words.
+    random = Random(4)
+    insults = {("soggy", "elves"), ("rusty", "gnomes")}
+    pairs = list(product(["soggy", "rusty"], ["elves", "gnomes"])) * 200
+    rows = [(n, f"{a} {prose(random, 12)} {b}") for n, (a, b) in enumerate(pairs)]
+    verdicts = [(n, int(pair in insults)) for n, pair in enumerate(pairs)]
+    filler, others = [f"w{n}" for n in range(300)], [(n, n % 2) for n in range(1000, 1900)]
+    rows += [(n, " ".join(random.sample(filler, 150)) + " fool" * toxic) for n, toxic in others]
+    docs = documents(spark, rows)
+    model = train_toxicity_model(docs, labels_of(spark, [*verdicts[:600], *others]))
+    predicted = dict(rows_of(score_toxicity(docs, model), "doc_id", "predicted"))
+    assert mean(predicted[number] == toxic for number, toxic in verdicts[600:]) > 0.95
+
+
 def test_odd_rows_and_labels(spark):
     random = Random(2)
     rows = [(n, f"{prose(random, 30)} {'Soggy, fool!' * (n % 5 == 0)}") for n in range(300)]
