@@ -26,6 +26,9 @@ from paytally.storage.scratch import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
+# Above this many rows, shuffling a batch costs more than the extra job that avoids it.
+_LARGE_BATCH_ROWS = 100_000
+
 _NEXT_ID_NOTE = "_next_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,6 +51,8 @@ class TableSpec:
         numbering: Makes the ids consecutive in key order. Without it they have gaps, and cost
             nothing: each task numbers its rows while it writes them.
         verbatim: Keeps NaN and infinities as evidence. Other tables store them as null.
+        gathered: Whether a partitioned write first shuffles each period's rows together.
+            Otherwise each task writes a file per period, which suits batches of few periods.
     """
 
     name: str
@@ -58,6 +63,7 @@ class TableSpec:
     id_column: str | None = None
     numbering: Numbering | None = None
     verbatim: bool = False
+    gathered: bool = True
 
     def with_columns(self, **columns: str) -> TableSpec:
         """The same table with more columns, which readers of the plain definition ignore."""
@@ -145,7 +151,7 @@ class Table:
         first_id = self.next_id() if self.spec.id_column else None
         if spec.numbering:
             rows = spec.numbering(rows, spec.key, spec.id_column, first_id)
-        if spec.partitioned:
+        if spec.partitioned and spec.gathered:
             # Gathers each period into few files, yet splits a period that is too large for one.
             rows = rows.hint("rebalance", spec.period)
         elif spec.period:
@@ -227,6 +233,9 @@ class Table:
             return InsertCounts(0, 0)
         periods = [period for (period,) in measured["periods"]] if spec.period else None
         taken = self.matching(batch.select(*spec.key), periods).select(*spec.key)
+        if measured["offered"] > _LARGE_BATCH_ROWS:
+            # Unless Spark knows beforehand that these keys are few, it shuffles the whole batch.
+            taken = stage(taken)
         new = lookup_join(batch, taken, spec.key, "left_anti")
         return InsertCounts(measured["offered"], self.append(self._winners(new, order)))
 

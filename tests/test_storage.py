@@ -78,6 +78,18 @@ def test_a_small_batch_shuffles_no_unrelated_stored_key(spark, tmp_path, monkeyp
     assert "LeftSemi, BuildRight" in stored_side and "Exchange hashpartitioning" not in stored_side
 
 
+def test_a_large_batch_is_not_shuffled_to_drop_a_few_stored_keys(spark, tmp_path, monkeypatch):
+    table = Table(spark, TableSpec("keys", {"key": "bigint"}, ("key",)), tmp_path)
+    key = F.when(F.col("id") != 0, F.xxhash64("id")).alias("key")
+    table.append(spark.range(-200_000, 5).select(key))
+    plans, append = [], table.append
+    monkeypatch.setattr(table, "append", lambda new: plans.append(final_plan(new)) or append(new))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert table.insert_absent(spark.range(200_000).select(key)) == 199_995
+    assert "Exchange hashpartitioning" not in plans[0]
+    assert table.read().count() == table.read().distinct().count() == 400_000
+
+
 def test_ids_stay_unique_after_a_write_that_was_never_confirmed(spark, tmp_path, monkeypatch):
     table, revise = Table(spark, VOLUMES, tmp_path), Folder.revise_note
     _insert(table, (MAR, 1.0))

@@ -13,9 +13,10 @@ from paytally.queries import sql
 from paytally.session import temporary_settings
 from paytally.sources.tables import read_table, watch_table
 from paytally.storage.snapshots import SnapshotTable
+from paytally.streaming import matching
 from paytally.streaming.arrivals import ArrivalMonitor
 from paytally.streaming.ingest import BankIngest, WorkbookIngest
-from paytally.streaming.matching import ReturnMatcher
+from paytally.streaming.matching import ReturnMatcher, both_returns, match_returns
 from paytally.streaming.views import LiveFySummary, LiveGrowth, LiveMarketShare
 from tests.files import YEARLY_HEADER, workbook, write_files
 from tests.support import NAN, assert_matches_sql, assert_rows, instant, month, rows_of, table
@@ -160,6 +161,58 @@ def test_a_return_that_is_delivered_far_out_of_order_is_still_paired(spark, tmp_
     assert_rows(pairs, [(1, 11), (2, 12)])
 
 
+def _returns(spark, quality: list[tuple], flows: list[tuple]):
+    """A batch of January's returns, each given as its row id, hour of arrival and bank."""
+
+    def row(row_id: int, hours: float, bank: str) -> dict:
+        dated = {"month": JANUARY, "report_month": JANUARY}
+        return dict(dated, row_id=row_id, received_at=instant(hours), bank_name=bank)
+
+    return both_returns(
+        table(spark, "bank_quality", [row(*given) for given in quality]),
+        table(spark, "bank_flows", [row(*given) for given in flows]),
+    )
+
+
+@pytest.mark.parametrize("other_banks", [0, 20])
+def test_a_batch_meets_only_returns_in_reach_and_makes_no_pair_again(
+    spark, tmp_path, monkeypatch, other_banks
+):
+    job = ReturnMatcher(spark, str(tmp_path))
+    quality = [(1, 279.99, "Alpha"), (2, 280, "Alpha"), (3, 1721, "Alpha"), (4, 1721.01, "Alpha")]
+    others = [(100 + number, 1000, f"Bank {number}") for number in range(other_banks)]
+    job.apply(_returns(spark, quality + others, [(11, 300, "Alpha")]), 0)
+
+    joined, made = [], []
+
+    def watched(returns, *limits):
+        pairs = match_returns(returns, *limits)
+        joined.extend(rows_of(returns, "row_id"))
+        made.extend(rows_of(pairs, "quality_row_id", "flow_row_id"))
+        return pairs
+
+    monkeypatch.setattr(matching, "match_returns", watched)
+    flows = [(12, 1000, "Alpha"), (13, 1001, "Alpha"), (14, 1001, "Beta")]
+    job.apply(_returns(spark, [], flows), 1)
+    assert_rows(joined, [(2,), (3,), (11,), (12,), (13,), (14,)])
+    assert_rows(made, [(2, 12), (3, 13)])
+    stored = rows_of(job.result(), "quality_row_id", "flow_row_id")
+    assert_rows(stored, [(1, 11), (2, 11), (2, 12), (3, 13)])
+
+
+def test_pairs_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path, monkeypatch):
+    job = ReturnMatcher(spark, str(tmp_path))
+    job.apply(_returns(spark, [(1, 0, "Alpha")], [(11, 1, "Alpha")]), 0)
+    batch = _returns(spark, [(2, 2, "Alpha")], [(12, 3, "Alpha")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(job.pairs, "insert_absent", _fail)
+        job.apply(batch, 1)
+    job.apply(batch, 1)
+    job.apply(_returns(spark, [], []), 2)
+    pairs = rows_of(job.result(), "quality_row_id", "flow_row_id")
+    assert_rows(pairs, [(1, 11), (1, 12), (2, 11), (2, 12)])
+
+
 def test_workbooks_add_months_in_the_order_in_which_they_land(spark, tmp_path):
     inbox = tmp_path / "in"
 
