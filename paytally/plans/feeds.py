normalise_feed: let tasks write each network's CSV file directly

Symptom: Normalising feeds cost far more CPU than its rows need, and the cost rose with the number of networks.
Evidence: For 134,855 rows in 4,089 files, Spark's file writer took 7 of 12.6 JVM CPU seconds, nearly all of it paid per file, and then moved every folder into place from one thread.
Fix: Spark still sorts and formats the rows, but each task writes its parts through Arrow and names them when whole; the export's own mark publishes them, and a store that Arrow cannot reach keeps Spark's writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 442 s, shuffle 0.13 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5667 -> 1021 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 1452 -> 436 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -16,7 +16,7 @@ from paytally.marts.mart import require_months
 from paytally.marts.star import StarMart
 from paytally.operators.networks import networks_without
 from paytally.quality.alerts import warn_of
-from paytally.schemas import MONTH_KEY, TOTAL_FIGURES
+from paytally.schemas import TOTAL_FIGURES
 from paytally.sources.feeds import feed_fields, read_feeds, unreadable_feeds
 from paytally.storage.csv import write_csv
 from paytally.storage.scratch import stage
@@ -46,12 +46,12 @@ def normalise_feeds(
     # A network gets one file, no larger than the one it came from. The cost lies in the number of
     # files, not in their size, so the tasks must not be merged.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_month = rows.repartition(tasks, "network_id").sortWithinPartitions(*MONTH_KEY, "record_no")
-    canonical = by_month.select("network_id", *TOTAL_FIGURES, "month")
+    canonical = rows.repartition(tasks, "network_id").select("network_id", *TOTAL_FIGURES, "month")
+    by_month = ["month", "record_no"]
     span, *_ = together(
         spark,
         lambda: rows.agg(F.count("*"), F.min("month"), F.max("month")).first(),
-        lambda: write_csv(canonical, f"{output_root}/monthly", partition_by=["network_id"]),
+        lambda: write_csv(canonical, f"{output_root}/monthly", ["network_id"], by_month),
         lambda: write_csv(skipped, f"{output_root}/skipped"),
         lambda: warn_of(skipped, "networks without a usable feed"),
     )

@@ -7,15 +7,22 @@ never sees half of one, and nothing under a user's folder is ever deleted.
 
 from __future__ import annotations
 
+import io
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytally.functions.numbers import finite
+from paytally.sources.files import open_location
 from paytally.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -23,6 +30,10 @@ log = logging.getLogger(__name__)
 _EXPORT = re.compile(r"export=([1-9][0-9]*)")
 _COMPLETE_NOTE = "_complete"
 
+# How Spark spells a value in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -66,9 +77,63 @@ def _plain_digits(name: str) -> Column:
     return F.coalesce(F.when(F.abs(figure) >= 1e7, digits), figure.cast("string"))
 
 
-def write_csv(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+def _line(fields: Iterable[Column]) -> Column:
+    return F.concat(F.to_csv(F.struct(*fields), _DIALECT), F.lit("\n")).cast("binary")
+
+
+def _partition_value(value: Column) -> Column:
+    return F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(_NO_VALUE))
+
+
+def _partition_folder(name: str, value: str) -> str:
+    escaped = partial(_ESCAPED_IN_FOLDERS.sub, lambda found: f"%{ord(found[0]):02X}")
+    return f"{escaped(name)}={escaped(value)}"
+
+
+def _arrow_reaches(folder: Folder) -> bool:
+    """Whether Arrow finds a folder that Spark made; it lacks Hadoop's settings and some stores."""
+    try:
+        store, path = open_location(str(folder))
+        return store.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _write_partitions(rows: DataFrame, export: str, partition_by: Sequence[str]) -> None:
+    """Let each task write its rows, sorted by partition, straight into the partitions' folders.
+
+    Spark's writer pays for each file far more than a short one's rows cost, and its driver then
+    moves the folders into place one by one. An export needs no such commit, as it counts only
+    once it is marked. A part is named after its task when it is whole, so a retry replaces it.
+    """
+    names = [name for name in rows.columns if name not in partition_by]
+    (header,) = rows.sparkSession.sql("VALUES (0)").select(_line(map(F.lit, names))).first()
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (store, base), task = open_location(export), TaskContext.get()
+        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
+        for values, group in groupby(records, key=lambda record: record[:-1]):
+            folder = "/".join([base, *map(_partition_folder, partition_by, values)])
+            draft = f"{folder}/_attempt-{task.taskAttemptId()}"
+            store.create_dir(folder)
+            with store.open_output_stream(draft, buffer_size=io.DEFAULT_BUFFER_SIZE) as part:
+                part.write(header)
+                part.writelines(record[-1] for record in group)
+            store.move(draft, f"{folder}/part-{task.partitionId():05}.csv")
+        yield from ()
+
+    lines = rows.select(*partition_by, _line(F.col(f"`{name}`") for name in names).alias("_line"))
+    lines.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
+
+
+def write_csv(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), order: Sequence[str] = ()
+) -> None:
     """Write the rows as CSV parts that become the :func:`current_export`. NaN becomes null.
 
+    A task writes one part for each value of ``partition_by`` that it holds, sorted by ``order``.
+    As in any sort, that may name columns which the last ``select`` left out.
+
     Raises:
         FileExistsError: If the location holds something else, such as a table or a user's files.
     """
@@ -77,10 +142,20 @@ def write_csv(rows: DataFrame, location: str, partition_by: Sequence[str] = ())
     for name in folder.entries():
         if not _EXPORT.fullmatch(name):
             raise FileExistsError(f"{folder} holds {name}, which is not an earlier export")
-    export = f"{location}/export={max(_export_numbers(folder), default=0) + 1}"
+    export = Folder(spark, f"{location}/export={max(_export_numbers(folder), default=0) + 1}")
     figures = {name: _plain_digits(name) for name, kind in rows.dtypes if kind == "double"}
-    rows.withColumns(figures).write.options(**_DIALECT).partitionBy(*partition_by).csv(export)
-    Folder(spark, export).write_note(_COMPLETE_NOTE, "")
+    for name in partition_by:
+        # Values that share a folder, such as null and the empty text, must be sorted as one.
+        rows = rows.withColumn(name, _partition_value(figures.pop(name, F.col(name))))
+    if partition_by or order:
+        rows = rows.sortWithinPartitions(*partition_by, *order)
+    texts = rows.withColumns(figures)
+    folder.create()
+    if partition_by and _arrow_reaches(folder):
+        _write_partitions(texts, str(export), partition_by)
+    else:
+        texts.write.options(**_DIALECT).partitionBy(*partition_by).csv(str(export))
+    export.write_note(_COMPLETE_NOTE, "")
     log.info("exported %s", export)
 
 

@@ -190,6 +190,47 @@ def test_csv_writes_large_figures_in_plain_digits_and_loses_none(spark, tmp_path
     assert rows_of(read_csv(spark, str(tmp_path), "value double")) == figures
 
 
+def _parts(export: Path) -> list[tuple[str, bytes]]:
+    parts = export.rglob("*.csv")
+    return sorted((str(part.parent.relative_to(export)), part.read_bytes()) for part in parts)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_tasks_write_the_same_partitions_as_sparks_writer(spark, tmp_path, monkeypatch, copies):
+    # Made-up names that need quotes in a file or escapes in a folder's name.
+    names = ['say "hi", ok', "two\r\nlines", " pad ", "../a=b%\\", "#1 Bánk", "", None]
+    figures = [(MAY, 1e7), (None, NAN), (APR, None)]
+    given = [(no, name, name, *each) for no in (-1, None) for name in names for each in figures]
+    schema = "network bigint, bank string, name string, month date, volume double"
+    rows = frame(spark, schema, given * copies).coalesce(1)
+
+    def export(name: str) -> Path:
+        write_csv(rows, str(tmp_path / name), ["bank", "network"], ["month"])
+        return Path(current_export(spark, str(tmp_path / name)))
+
+    def unreachable(_):
+        raise OSError("made-up failure")
+
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        direct = export("by tasks")
+    monkeypatch.setattr("paytally.storage.csv.open_location", unreachable)
+    committed = export("by Spark")
+    assert _parts(direct) == _parts(committed) and bool(_parts(direct)) == bool(copies)
+    assert (committed / "_SUCCESS").exists() and not (direct / "_SUCCESS").exists()
+
+
+def test_a_task_that_fails_amid_its_partitions_doubles_no_row(spark, tmp_path, monkeypatch):
+    def fail_once(name: str, value: str) -> str:
+        if value == "5" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+        return f"{name}={value}"
+
+    monkeypatch.setattr("paytally.storage.csv._partition_folder", fail_once)
+    rows = spark.range(100, numPartitions=2).withColumn("network", F.col("id") % 10)
+    write_csv(rows, str(tmp_path), ["network"])
+    assert_rows(read_csv(spark, str(tmp_path), rows.schema), rows_of(rows))
+
+
 @pytest.mark.parametrize("foreign", ["budget.xlsx", "_notes.txt", "id=1/budget.csv"])
 def test_a_foreign_file_among_thousands_of_exports_stops_the_next(spark, tmp_path, foreign):
     write_files(tmp_path, {f"export={n}/part-0-x.csv": "" for n in range(1, 3001)} | {foreign: "x"})
