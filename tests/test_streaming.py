@@ -13,6 +13,7 @@ from paytally.queries import sql
 from paytally.session import temporary_settings
 from paytally.sources.tables import read_table, watch_table
 from paytally.storage.snapshots import SnapshotTable
+from paytally.storage.tables import Table
 from paytally.streaming import matching
 from paytally.streaming.arrivals import ArrivalMonitor
 from paytally.streaming.ingest import BankIngest, WorkbookIngest
@@ -200,6 +201,57 @@ def test_a_batch_meets_only_returns_in_reach_and_makes_no_pair_again(
     assert_rows(stored, [(1, 11), (2, 11), (2, 12), (3, 13)])
 
 
+def test_the_matcher_reads_each_delivered_row_once(spark, tmp_path, deliver):
+    for number in range(2):
+        row = {"month": JANUARY, "report_month": JANUARY, "bank_name": "Alpha", "row_id": number}
+        streams = deliver("bank_quality", [row]), deliver("bank_flows", [row])
+        query = ReturnMatcher(spark, str(tmp_path / "job")).catch_up(*streams)
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+
+
+def test_stored_returns_out_of_reach_are_not_read_for_pairing(spark, tmp_path, monkeypatch):
+    job, scanned = ReturnMatcher(spark, str(tmp_path)), []
+    job.apply(_returns(spark, [(number, number, "Alpha") for number in range(50)], []), 0)
+
+    def watched(returns, *limits):
+        execution = returns._jdf.queryExecution()
+        execution.toRdd().count()
+        scan = execution.executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return match_returns(returns, *limits)
+
+    monkeypatch.setattr(matching, "match_returns", watched)
+    job.apply(_returns(spark, [(50, 2000, "Alpha")], [(51, 2001, "Alpha")]), 1)
+    assert scanned == [2]
+    assert_rows(rows_of(job.result(), "quality_row_id", "flow_row_id"), [(50, 51)])
+
+
+def test_empty_batches_nulls_and_repeated_ids_make_no_pairs(spark, tmp_path):
+    job = ReturnMatcher(spark, str(tmp_path))
+
+    def without(column: str, row_id: int):
+        rows = _returns(spark, [(row_id, 0, "Alpha")], [(row_id, 0, "Alpha")])
+        return matching.RETURNS.pad(rows.drop(column))
+
+    batches = [
+        _returns(spark, [], []),
+        without("received_at", 5),
+        without("network_id", 6),
+        _returns(spark, [(1, 0, "Alpha"), (1, 1, "Beta"), (2, 0, None)], [(11, 1, "Alpha")]),
+        _returns(spark, [(1, 5000, "Alpha")], [(12, 5000, "Alpha"), (13, 1, "Beta")]),
+    ]
+    for number, batch in enumerate(batches):
+        job.apply(batch, number)
+    assert_rows(rows_of(job.result(), "quality_row_id", "flow_row_id"), [(1, 11)])
+
+
+def test_returns_stored_with_sparks_default_timestamps_still_find_partners(spark, tmp_path):
+    Table(spark, matching.RETURNS, str(tmp_path)).append(_returns(spark, [(1, 0, "Alpha")], []))
+    job = ReturnMatcher(spark, str(tmp_path))
+    job.apply(_returns(spark, [(1, 0, "Alpha")], [(11, 720, "Alpha"), (12, 721, "Alpha")]), 1)
+    assert_rows(rows_of(job.result(), "quality_row_id", "flow_row_id"), [(1, 11)])
+
+
 def test_pairs_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path, monkeypatch):
     job = ReturnMatcher(spark, str(tmp_path))
     job.apply(_returns(spark, [(1, 0, "Alpha")], [(11, 1, "Alpha")]), 0)
