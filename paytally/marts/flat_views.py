@@ -57,15 +57,24 @@ _SHARE_COLUMNS = f"""
     rank
 """
 
+# The networks may be too many to broadcast their latest months, but a fixed number of buckets is
+# not. No row before its bucket's earliest such month can count, so it goes before any shuffle.
+_NETWORK_BUCKET = "(hash(network_id) & 65535)"
+
 # DISTINCT drops nothing. It keeps the uses of ``latest`` alike, so that they share one join.
 BANK_MARKET_SHARE = f"""
-    WITH latest AS (
-        SELECT DISTINCT network_id, bank_name, {", ".join(MARKET_SHARE_FIGURES)}
+    WITH latest_months AS (
+        SELECT network_id, max(report_month) AS report_month
+        FROM {{bank_performance}} WHERE network_id IS NOT NULL GROUP BY ALL
+    ), cutoffs AS (
+        SELECT {_NETWORK_BUCKET} AS bucket, min(report_month) AS cutoff
+        FROM latest_months GROUP BY ALL
+    ), latest AS (
+        SELECT /*+ BROADCAST(cutoffs) */
+               DISTINCT network_id, bank_name, {", ".join(MARKET_SHARE_FIGURES)}
         FROM {{bank_performance}}
-        LEFT SEMI JOIN (
-            SELECT network_id, max(report_month) AS report_month
-            FROM {{bank_performance}} GROUP BY ALL
-        ) USING (network_id, report_month)
+        LEFT SEMI JOIN cutoffs ON {_NETWORK_BUCKET} = bucket AND report_month >= cutoff
+        LEFT SEMI JOIN latest_months USING (network_id, report_month)
     )
     SELECT {_SHARE_COLUMNS} FROM ({rank_and_total_sql("latest", ["network_id"], "volume_mn")})
 """

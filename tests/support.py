@@ -125,3 +125,18 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
     rows._jdf.queryExecution().toRdd().count()
     return physical_plan(rows).split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run the query and return how many rows each of its shuffles wrote."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    counts, nodes = [], [execution.executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return counts

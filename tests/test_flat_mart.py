@@ -10,9 +10,20 @@ from paytally.marts.flat_views import fy_summary, growth_momentum
 from paytally.marts.mart import NoMonthlyData
 from paytally.plans import dashboard, increments
 from paytally.plans.flat_load import load_flat, load_flat_from_folder, top_up_flat
+from paytally.session import temporary_settings
 from paytally.storage.snapshots import SnapshotTable
 from tests.files import QUALITY_HEADER, YEARLY_HEADER, workbook, write_files
-from tests.support import NAN, assert_rows, instant, month, months_from, rows_of, sheet, table
+from tests.support import (
+    NAN,
+    assert_rows,
+    instant,
+    month,
+    months_from,
+    rows_of,
+    sheet,
+    shuffled_rows,
+    table,
+)
 
 # The published first sixteen months of a network: banks live, volume and value, then the growth
 # over the month and over the year, and the three-month average.
@@ -123,6 +134,36 @@ def test_reloading_adds_late_months_and_changes_no_stored_row(spark, tmp_path):
     )
 
 
+def _mart_with_banks(spark, root, rows) -> FlatMart:
+    mart = FlatMart(spark, root).create()
+    names = ("network_id", "report_month", "bank_name", "volume_mn")
+    banks = table(spark, "bank_quality", (dict(zip(names, row)) for row in rows))
+    increments.insert_bank_rows(mart.banks, banks)
+    return mart
+
+
+def test_the_share_view_shuffles_no_rows_of_earlier_months(spark, tmp_path):
+    months = months_from("2023-04", 12)
+    history = [(1, each) for each in months] + [(2, each) for each in months[:3]]
+    rows = [(*issue, f"Bank {number}", 1.0) for issue in history for number in range(20)]
+    mart = _mart_with_banks(spark, tmp_path, rows)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert max(shuffled_rows(mart.relation("bank_market_share"))) == 2 * 20
+
+
+def test_the_share_view_keeps_each_networks_own_latest_month(spark, tmp_path):
+    # So many networks that some with different latest months share a bucket.
+    months, networks = months_from("2023-04", 3), range(-1500, 1500)
+    rows = [(no, each, f"Bank {each}", 1.0) for no in networks for each in months[: no % 3 + 1]]
+    odd = [(None, APRIL, "Alpha", 1.0), (1, None, "Alpha", 1.0), (9000, None, "Alpha", 1.0)]
+    mart = _mart_with_banks(spark, tmp_path, [])
+    assert mart.relation("bank_market_share").isEmpty()
+    mart = _mart_with_banks(spark, tmp_path, [*rows, *odd, *[(9001, APRIL, "Beta", None)] * 2])
+    shares = mart.relation("bank_market_share").select("network_id", "bank_name", "vol_share_pct")
+    expected = [(no, f"Bank {months[no % 3]}", 100) for no in networks]
+    assert_rows(shares, [*expected, (9001, "Beta", None)])
+
+
 def test_the_audit_accounts_for_every_offered_row(spark, tmp_path):
     def load(run: int, months: list, banks: list):
         rows = sheet("a.xlsx", [YEARLY_HEADER, *months])
